@@ -7,8 +7,7 @@ from quotemill.functions.decimals import percent_change
 from quotemill.marts.daily import dated
 from quotemill.marts.prices import BY_DAY, with_moment
 from quotemill.marts.staging import upper_symbol
-from quotemill.operators.ranking import first_per
-from quotemill.operators.series import Slicing, along, following, least_before, previous, sum_before
+from quotemill.operators.series import Slicing, along, following, least_before, previous, sum_before, without_ties
 from quotemill.sources.scratch import materialize
 
 
@@ -18,22 +17,20 @@ def identity_history(history: DataFrame) -> DataFrame:
     The first pass keeps the last observation of every version; the second reads each version's
     start and size off the one before. No version's rows are ever grouped.
     """
-    timed = history.where("extraction_timestamp is not null").select("id", "coin_id", "symbol", "name", "extraction_timestamp")
-    slicing = Slicing.measure(with_moment(timed), "coin_id", "moment")
-    observations = with_moment(upper_symbol(first_per(timed, ["coin_id", "extraction_timestamp"], "id desc")))
+    timed = with_moment(upper_symbol(history.where("extraction_timestamp is not null")))
+    slicing = Slicing.measure(timed, "coin_id", "moment")
     ends = along(
-        observations,
+        without_ties(timed, slicing, "id"),
         slicing,
         next=following("struct(symbol, name, extraction_timestamp)"),
         first_seen=least_before("extraction_timestamp"),
         earlier=sum_before("1"),
     ).where("next is null or next.symbol <> symbol or next.name <> name")
-    versions = along(
-        ends.selectExpr("* except (next)", "next.extraction_timestamp as valid_to"),
-        slicing,
-        before=previous("struct(valid_to, earlier)"),
-        older_versions=sum_before("1"),
-    )
+    kept = ("coin_id", "moment", "symbol", "name", "extraction_timestamp", "first_seen", "earlier")
+    ends = ends.selectExpr(*kept, "next.extraction_timestamp as valid_to")
+    if slicing.cuts:
+        ends = materialize(ends, "versions")
+    versions = along(ends, slicing, before=previous("struct(valid_to, earlier)"), older_versions=sum_before("1"))
     return versions.selectExpr(
         "coin_id",
         "int(older_versions + 1) as version",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.decimals import percent_change
 from quotemill.functions.labels import STRONG_DUMP, STRONG_PUMP
 from quotemill.marts.daily import dated
-from quotemill.marts.prices import days_window, quote_slicing, quotes
+from quotemill.marts.prices import days_window, quotes
 from quotemill.operators.ranking import greatest
 from quotemill.operators.series import along, greatest_before, least_before
 
@@ -60,8 +60,7 @@ def volume_spikes(daily: DataFrame, factor: int = 3, baseline_days: int = 14, mi
 def record_breaks(history: DataFrame) -> DataFrame:
     """Quotes above every earlier price and reported high of their coin, or below every price and low."""
     standing = along(
-        quotes(history, "ath", "atl"),
-        quote_slicing(history),
+        *quotes(history),
         high=greatest_before("greatest(current_price, ath)"),
         low=least_before("least(current_price, if(atl > 0, atl, null))"),
     )

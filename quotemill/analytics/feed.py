@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from quotemill.functions.decimals import percent_change
 from quotemill.functions.times import DAY_MICROS, HOUR_MICROS, hour_start, micros_between
 from quotemill.marts.daily import dated, with_extract_date
-from quotemill.marts.prices import priced, quote_slicing, quotes, with_moment
+from quotemill.marts.prices import priced, quotes, with_moment
 from quotemill.operators.median import exact_median
-from quotemill.operators.series import Slicing, along, following, last_known, previous
+from quotemill.operators.series import Slicing, along, following, last_known, previous, without_ties
 from quotemill.schemas import NUMBER_COLUMNS
 
 
@@ -70,21 +70,18 @@ def freshness(history: DataFrame, limit_seconds: float = 3600) -> DataFrame:
     )
 
 
-def _quotes_and_questions(rows: DataFrame) -> DataFrame:
-    """Each row at its own time and, if it reports a change, once more as a question 24 hours earlier.
+def reported_change_check(history: DataFrame, tolerance_points: int = 1) -> DataFrame:
+    """Each reported 24-hour change beside the change since the coin's latest quote 24 to 48 hours earlier.
 
-    ``turn`` orders both kinds, and puts a question just after a quote of the same moment.
+    This as-of join is a window: every row enters its coin's series once as a quote, and once as a
+    question 24 hours earlier. ``turn`` puts a question just after a quote of the same moment.
     """
     turns = f"stack(2, 2 * moment, false, 2 * (moment - {DAY_MICROS}) + 1, true) as (turn, asks)"
-    return rows.selectExpr("*", turns).where("not asks or price_change_percentage_24h is not null")
-
-
-def reported_change_check(history: DataFrame, tolerance_points: int = 1) -> DataFrame:
-    """Each reported 24-hour change beside the change since the coin's latest quote 24 to 48 hours earlier."""
-    slicing = Slicing.measure(_quotes_and_questions(with_moment(priced(history))), "coin_id", "turn")
-    events = _quotes_and_questions(quotes(history, "price_change_percentage_24h"))
-    answered = along(events, slicing, found=last_known("if(asks, null, struct(moment, id, current_price as price))"))
-    compared = answered.where("asks").selectExpr(
+    events = with_moment(priced(history)).selectExpr("*", turns)
+    slicing = Slicing.measure(events, "coin_id", "turn")
+    quote = "if(asks, null, struct(moment, id, current_price as price))"
+    answered = along(without_ties(events, slicing, "id"), slicing, found=last_known(quote))
+    compared = answered.where("asks and price_change_percentage_24h is not null").selectExpr(
         "id",
         "coin_id",
         "current_price",
@@ -111,7 +108,7 @@ def bad_price_ticks(history: DataFrame, factor: int = 3) -> DataFrame:
             when {factor} * current_price <= previous_price and {factor} * current_price <= next_price then 'dip'
         end as direction"""
     return (
-        along(quotes(history), quote_slicing(history), **neighbours)
+        along(*quotes(history), **neighbours)
         .selectExpr("id", "coin_id", "extraction_timestamp", "current_price", *neighbours, direction)
         .where("direction is not null")
     )

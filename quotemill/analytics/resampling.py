@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import DAY_MICROS, HOUR_MICROS, from_epoch_micros
 from quotemill.marts.daily import COIN_DAY, with_extract_date
-from quotemill.marts.prices import priced, quote_slicing, quotes, with_moment
+from quotemill.marts.prices import priced, quotes, with_moment
 from quotemill.operators.ranking import first_per, greatest
 from quotemill.operators.series import Slicing, along, following, last_known
 from quotemill.sources.scratch import materialize
@@ -13,7 +13,7 @@ from quotemill.sources.scratch import materialize
 
 def daily_candles(history: DataFrame) -> DataFrame:
     """Open, high, low, close and the mean price by time, per coin and day."""
-    series = along(quotes(history), quote_slicing(history), next_moment=following("moment"))
+    series = along(*quotes(history), next_moment=following("moment"))
     held = f"cast(least(next_moment - moment, {DAY_MICROS} - pmod(moment, {DAY_MICROS})) as decimal(11,0)) as held"
     candles = with_extract_date(series).selectExpr("*", held).groupBy(*COIN_DAY).agg(
         F.expr("min_by(current_price, moment) as open_price"),
@@ -57,7 +57,8 @@ def prices_in_lead_coin(history: DataFrame, max_age_hours: int = 24) -> DataFram
     The lead price is found once per distinct moment, along a sliced time line, and reaches the
     quotes by an equality join. The lead coin's series is neither broadcast nor held by one task.
     """
-    rows = materialize(quotes(history, "market_cap_rank").drop("extraction_timestamp"), "quotes")
+    rows, _ = quotes(history)
+    rows = materialize(rows.select("id", "coin_id", "moment", "current_price", "market_cap_rank"), "quotes")
     leaders = rows.where("market_cap_rank = 1").groupBy("coin_id").count()
     is_lead = F.col("coin_id") == leaders.selectExpr("min(struct(-count, coin_id)).coin_id").scalar()
     moments = rows.withColumn("is_lead", is_lead).groupBy("moment").agg(

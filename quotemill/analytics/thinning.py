@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import from_epoch_micros
-from quotemill.marts.prices import quote_slicing, quotes
+from quotemill.marts.prices import quotes
 from quotemill.operators.series import SLICE
 from quotemill.operators.walks import walk_rows
 
@@ -86,13 +86,13 @@ class _Band:
 
 def thinned_series(history: DataFrame, least_move: Decimal = Decimal("0.01")) -> DataFrame:
     """Each coin's first quote and every quote that differs by ``least_move`` or more from the last kept one."""
-    band, slicing = _Band(1 - least_move, 1 + least_move), quote_slicing(history)
-    slices = ["coin_id", SLICE]
-    rows = slicing.assign(quotes(history)).withColumn("covers", F.expr("1L")).select(*_COLUMNS)
+    band = _Band(1 - least_move, 1 + least_move)
+    rows, slicing = quotes(history)
+    rows = slicing.assign(rows).withColumn("covers", F.expr("1L")).select(*_COLUMNS)
     if slicing.cuts:
-        routes = walk_rows(rows.where(slicing.is_long), slices, "moment", band.routes, _ROUTE)
+        routes = walk_rows(rows.where(slicing.is_long), slicing.groups, "moment", band.routes, _ROUTE)
         rows = rows.union(walk_rows(routes, ["coin_id"], "first_moment", band.anchors, _ROW))
-    kept = walk_rows(rows, slices, "moment", band.thin, _ROW)
+    kept = walk_rows(rows, slicing.groups, "moment", band.thin, _ROW)
     if slicing.cuts:
         kept = kept.groupBy("id", "coin_id", "moment", "current_price").agg(F.expr("sum(covers) as covers"))
     return kept.select("id", "coin_id", from_epoch_micros("moment").alias("extraction_timestamp"), "current_price", "covers")

@@ -78,14 +78,14 @@ def transform(files: DataFrame, zero_as_null: bool = True) -> Transformed:
     elements = snapshot_elements(stamped).withColumn("raw", members("element", SOURCE_KEYS.values()))
     fields = elements.withColumns({name: _field(name, zero_as_null) for name in SOURCE_KEYS})
     judged = fields.withColumns({"reason": _reason(), "named_coin": string_value("raw.id")})
-    return Transformed(
-        judged.selectExpr(
-            *PROCESSED,
-            "file_name",
-            "status",
-            "body",
-            "reason",
-            "if(reason is null, null, named_coin) as named_coin",
-            "if(reason is null, null, to_json(element)) as element_json",
-        )
-    )
+    outcome = [
+        *PROCESSED,
+        "file_name",
+        "status",
+        "body",
+        "reason",
+        "if(reason is null, null, named_coin) as named_coin",
+        "if(reason is null, null, to_json(element)) as element_json",
+    ]
+    # A filter stops at the generator. Pushed further down, it would repeat every conversion that it reads.
+    return Transformed(judged.selectExpr(f"inline(array(struct({', '.join(outcome)})))"))

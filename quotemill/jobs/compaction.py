@@ -25,7 +25,7 @@ def read_compacted(folder: Folder) -> DataFrame:
 
 def _fingerprints(rows: DataFrame) -> dict:
     """Per day, the row count and a checksum over all columns that does not depend on the order of rows."""
-    checksum = F.expr(f"sum(cast(xxhash64({', '.join(HISTORY)}) as decimal(38,0)))")
+    checksum = F.expr(f"sum(hash({', '.join(HISTORY)}))")
     return {day: (count, total) for day, count, total in rows.groupBy(_DAY).agg(F.count("*"), checksum).collect()}
 
 

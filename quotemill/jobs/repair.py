@@ -25,6 +25,7 @@ def remove_copies(history: DataFrame, repaired_path: str, audit_path: str) -> Da
     Only keys, ids and prices are shuffled to find the copies. While these are few, Spark joins
     them to the full rows without moving those.
     """
+    history = history.drop("copies", "price_revised")
     with Scratch(history.sparkSession, "copies") as scratch:
         repeats = scratch.keep(repeated_observations(history))
         kept = history.join(repeats, _OBSERVATION, "left").where("id = coalesce(kept_id, id)")

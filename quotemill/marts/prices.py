@@ -1,11 +1,10 @@
 """The three price series that analytics share: quotes, daily closes and daily returns."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.functions.times import epoch_micros
 from quotemill.marts.daily import dated
-from quotemill.operators.series import Slicing
+from quotemill.operators.series import Slicing, without_ties
 
 # A coin's daily rows in order. The calendar bounds them, so a plain window is safe.
 BY_DAY = "partition by coin_id order by extract_date"
@@ -27,18 +26,11 @@ def with_moment(rows: DataFrame) -> DataFrame:
     return rows.withColumn("moment", epoch_micros("extraction_timestamp"))
 
 
-def quotes(history: DataFrame, *figures: str) -> DataFrame:
-    """One priced row per coin and ``moment``, with the numeric columns ``figures``; of reloads, the last.
-
-    Reloads are merged before the shuffle, so any number of them costs nothing.
-    """
-    latest = (F.expr(f"max_by({name}, id) as {name}") for name in ("current_price", *figures))
-    return with_moment(priced(history).groupBy("coin_id", "extraction_timestamp").agg(F.expr("max(id) as id"), *latest))
-
-
-def quote_slicing(history: DataFrame) -> Slicing:
-    """Cuts for windows over each coin's ``quotes``, measured without building them."""
-    return Slicing.measure(with_moment(priced(history)), "coin_id", "moment")
+def quotes(history: DataFrame) -> tuple[DataFrame, Slicing]:
+    """One priced row per coin and ``moment``, of reloads the last; and the cuts for windows over them."""
+    rows = with_moment(priced(history))
+    slicing = Slicing.measure(rows, "coin_id", "moment")
+    return without_ties(rows, slicing, "id"), slicing
 
 
 def closes(daily: DataFrame, *columns: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.ranking import first_per
 from quotemill.session import shuffle_partitions
 
 # Session setting: the most rows of one series that a task takes. Unset, it is a task's fair share.
@@ -28,12 +29,16 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Slicing:
-    """Which series are cut, and at which values of the numeric column ``order``."""
+    """Which series are cut, and at which values of the numeric column ``order``.
+
+    ``heavy_ties`` tells that a single value of ``order`` fills a slice or more, which no cut can divide.
+    """
 
     key: str
     order: str
     long_keys: tuple = ()
     cuts: tuple[float, ...] = ()
+    heavy_ties: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, order: str) -> "Slicing":
@@ -57,14 +62,26 @@ class Slicing:
         slices = min(MAX_SLICES, ceil(long_rows * SLICES_PER_TASK / task_rows))
         probes = rows.where(F.col(key).isin(*long)).sample(min(1.0, slices * PROBES_PER_SLICE / long_rows), seed=0)
         cuts = probes.approxQuantile(order, [step / slices for step in range(1, slices)], 0.1 / slices)
-        return cls(key, order, tuple(long), tuple(sorted(set(cuts))))
+        return cls(key, order, tuple(long), tuple(sorted(set(cuts))), len(set(cuts)) < len(cuts))
 
     @property
     def is_long(self) -> Column:
         return F.col(self.key).isin(*self.long_keys)
 
+    @property
+    def groups(self) -> list[str]:
+        """The columns that name a slice, for rows that went through ``assign``."""
+        return [self.key, SLICE] if self.cuts else [self.key]
+
+    @property
+    def series(self) -> str:
+        """The SQL window over one slice."""
+        return f"partition by {', '.join(self.groups)} order by {self.order}"
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which rises with ``order`` and is 0 throughout a short series."""
+        if SLICE in rows.columns:
+            return rows
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
         search = Bucketizer(splits=[float("-inf"), *self.cuts, float("inf")], inputCol=self.order, outputCol=SLICE)
@@ -119,21 +136,31 @@ def sum_before(value: str) -> Lookup:
     return Lookup(value, "coalesce(sum({value}) " + _BEFORE + ", 0)", "sum({value})", "{inside} + coalesce({outside}, 0)")
 
 
+def without_ties(rows: DataFrame, slicing: Slicing, keep_greatest: str) -> DataFrame:
+    """One row per key and order: the one with the greatest value of ``keep_greatest``.
+
+    This shares its shuffle and its sort with a following ``along``. Only heavy ties get a shuffle
+    of their own, ahead of which every task reduces them to one row.
+    """
+    if slicing.heavy_ties:
+        return first_per(rows, [slicing.order, slicing.key], f"{keep_greatest} desc")
+    is_last = f"not lead({slicing.order}) over ({slicing.series}, {keep_greatest}) <=> {slicing.order}"
+    return slicing.assign(rows).selectExpr("*", f"{is_last} as _is_last").where("_is_last").drop("_is_last")
+
+
 def along(rows: DataFrame, slicing: Slicing, **lookups: Lookup) -> DataFrame:
     """Add one column per lookup. Key and order may not be null, and together they must be unique."""
     key, order = slicing.key, slicing.order
     if not slicing.cuts:
-        series = f"partition by {key} order by {order}"
-        found = (f"{look.window.format(value=look.value, series=series)} as {name}" for name, look in lookups.items())
+        found = (f"{look.window.format(value=look.value, series=slicing.series)} as {name}" for name, look in lookups.items())
         return rows.selectExpr("*", *found)
 
-    among_rows = f"partition by {key}, {SLICE} order by {order}"
     among_slices = f"partition by {key} order by {SLICE}"
     summaries, carried, found = [], [], []
     for name, look in lookups.items():
         summaries.append(F.expr(look.summary.format(value=look.value, order=order)).alias(name))
         carried.append(f"{look.window.format(value=name, series=among_slices)} as _outside_{name}")
-        inside = look.window.format(value=look.value, series=among_rows)
+        inside = look.window.format(value=look.value, series=slicing.series)
         found.append(f"{look.combine.format(inside=inside, outside=f'_outside_{name}')} as {name}")
 
     slices = slicing.assign(rows.where(slicing.is_long)).groupBy(key, SLICE).agg(*summaries)

@@ -13,6 +13,16 @@ from pyspark.sql import DataFrame
 _ROWS_PER_BATCH = 10_000
 
 
+def _in_order(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Bring each series together and sort it.
+
+    A window asks for just that. Unlike ``repartition``, it adds no shuffle where the rows are in
+    place already, as they are after another window over the same series.
+    """
+    placed = rows.selectExpr("*", f"row_number() over (partition by {', '.join(keys)} order by {order}) as _place")
+    return placed.where("_place > 0").drop("_place").sortWithinPartitions(*keys, order)
+
+
 def walk_rows(
     rows: DataFrame, keys: Sequence[str], order: str, walk: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:
@@ -25,7 +35,7 @@ def walk_rows(
         while batch := list(islice(results, _ROWS_PER_BATCH)):
             yield pd.DataFrame(batch)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInPandas(walk_partition, schema)
+    return _in_order(rows, keys, order).mapInPandas(walk_partition, schema)
 
 
 def map_short_series(
@@ -44,4 +54,4 @@ def map_short_series(
         if unfinished is not None:
             yield compute(unfinished.reset_index(drop=True))
 
-    return rows.repartition(key).sortWithinPartitions(key, order).mapInPandas(map_partition, schema)
+    return _in_order(rows, [key], order).mapInPandas(map_partition, schema)

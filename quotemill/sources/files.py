@@ -15,6 +15,11 @@ class Folder:
         self._location = self._to_path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def mounted_path(self) -> str | None:
+        """The operating system's path of this folder, if it lies on a mounted file system."""
+        location = self._system.makeQualified(self._location).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 

@@ -6,13 +6,17 @@ Two layouts are read, also side by side:
 * files named ``…yyyyMMdd_HHmmss.json`` or ``…yyyyMMdd_HHmmss_p<page>.json``, at any depth.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from pathlib import Path
+from urllib.parse import quote
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.times import batch_day
 from quotemill.sources.files import Folder
-from quotemill.sources.tables import empty_table, write_batches
+from quotemill.sources.tables import BATCH_FOLDERS, empty_table
 
 LANDED_FILE = {"file_name": "string", "batch_id": "string", "page": "int", "body": "string"}
 
@@ -69,5 +73,30 @@ def land(pages: DataFrame, folder: str) -> None:
     if landing.names("batch_day="):
         landed = read_landing(spark, folder, batch_days(pages))
         pages = pages.join(landed.select("batch_id", "page"), ["batch_id", "page"], "anti")
-    below = [name for name in ("page", "file_name") if name in pages.columns]
-    write_batches(pages.select("batch_id", *below, "body"), folder, "text", below)
+    levels = [*BATCH_FOLDERS, *(name for name in ("page", "file_name") if name in pages.columns)]
+    files = pages.withColumn("batch_day", batch_day("batch_id")).select(*levels, "body")
+    landing.create()
+    if mounted := landing.mounted_path():
+        _write_in_place(files, mounted)
+    else:
+        files.write.partitionBy(*levels).mode("append").text(folder)
+
+
+def _write_in_place(files: DataFrame, root: str) -> None:
+    """Let the tasks put each file in its place, which spares Spark's commit of one folder after another.
+
+    A file appears by rename under a fixed name, so a repeated task leaves the same files. It ends
+    in a line break because Spark does not list files of no length.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            text = file.pop("body") + "\n"
+            folder = Path(root, *(f"{level}={quote(str(value), safe='')}" for level, value in file.items()))
+            folder.mkdir(parents=True, exist_ok=True)
+            draft = folder / f".{uuid4().hex}"
+            draft.write_bytes(text.encode())
+            draft.replace(folder / "listing.json")
+        yield from ()
+
+    files.mapInArrow(write, "unused int").write.format("noop").mode("append").save()

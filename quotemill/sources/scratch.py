@@ -6,6 +6,8 @@ them without recomputing, and survives the loss of any executor.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,12 +28,12 @@ def _shared_root(spark: SparkSession) -> str:
 class Scratch(Folder):
     """A new folder, by default under ``spark.checkpoint.dir``. As a context manager, it is removed on exit."""
 
-    _unreleased: list["Scratch"] = []
+    _unreleased: set["Scratch"] = set()
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         super().__init__(spark, f"{parent or _shared_root(spark)}/quotemill-{purpose}-{uuid.uuid4().hex}")
         self.create()
-        self._unreleased.append(self)
+        self._unreleased.add(self)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -53,15 +55,20 @@ class Scratch(Folder):
     def release(self) -> None:
         """Remove this folder. DataFrames that read from it stop working."""
         self._system.delete(self._location, True)
-        self._unreleased.remove(self)
+        self._unreleased.discard(self)
 
     @classmethod
-    def release_all(cls) -> None:
-        """Remove every scratch folder that this process made, once their results are consumed."""
-        for scratch in list(cls._unreleased):
-            scratch.release()
+    @contextmanager
+    def released_afterwards(cls) -> Iterator[None]:
+        """Remove the scratch folders that a block makes when it ends; consume their results inside it."""
+        older = set(cls._unreleased)
+        try:
+            yield
+        finally:
+            for scratch in cls._unreleased - older:
+                scratch.release()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store rows that a lazy result goes on to read; they stay until ``Scratch.release_all``."""
+    """Store rows that a lazy result goes on to read; ``Scratch.released_afterwards`` removes them."""
     return Scratch(rows.sparkSession, purpose).keep(rows)

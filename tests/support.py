@@ -1,7 +1,9 @@
 """Comparing results, and running the plain SQL definitions."""
 
+import json
 from collections.abc import Sequence
 from math import isclose
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -42,3 +44,26 @@ def assert_same_rows(actual: list[dict], expected: list[dict], ignore: Sequence[
         for name, a, b in zip(exact_first, got, wanted):
             same = isclose(a, b, rel_tol=1e-9, abs_tol=1e-13) if isinstance(a, float) and isinstance(b, float) else a == b
             assert same and type(a) is type(b), f"{name} is {a!r}, expected {b!r}, in {dict(zip(exact_first, wanted))}"
+
+
+def values(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of a result, by default all, as sorted tuples."""
+    return pick(rows_of(result), *(columns or result.columns))
+
+
+def data_files(folder: str) -> dict[str, int]:
+    """The data files under a folder, by relative path, with their modification times."""
+    found = (path for path in Path(folder).rglob("*") if path.is_file() and path.name[0] not in "._")
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
+def json_lines(folder: str) -> list[dict]:
+    return [json.loads(line) for name in sorted(data_files(folder)) for line in Path(folder, name).open(encoding="utf-8")]
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_, **__) -> None:
+    raise Stop("stopped by the test")
