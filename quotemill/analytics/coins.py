@@ -8,7 +8,7 @@ from quotemill.marts.daily import dated
 from quotemill.marts.prices import BY_DAY, with_moment
 from quotemill.marts.staging import upper_symbol
 from quotemill.operators.series import Slicing, along, following, least_before, previous, sum_before, without_ties
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import broadcast_if_small, materialize
 
 
 def identity_history(history: DataFrame) -> DataFrame:
@@ -52,9 +52,11 @@ def symbol_collisions(history: DataFrame) -> DataFrame:
     )
     uses = materialize(uses, "symbols")
     symbols = uses.groupBy("symbol").agg(
-        F.expr("count(*) as coins"), F.expr("min(struct(best_rank is null, best_rank, coin_id)).coin_id as primary_coin")
+        F.expr("count(*) as coins"),
+        F.expr("min(struct(best_rank is null, best_rank, coin_id)).coin_id as primary_coin"),
     )
-    return uses.join(symbols.where("coins > 1"), "symbol").selectExpr(
+    shared = materialize(symbols.where("coins > 1"), "symbols")
+    return uses.join(broadcast_if_small(shared), "symbol").selectExpr(
         "symbol", "coin_id", "coins", "first_seen", "last_seen", "best_rank", "coin_id = primary_coin as is_primary"
     )
 

@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from quotemill.analytics.return_vectors import MIN_RETURNS, return_vectors, to_matrix
 from quotemill.operators.components import components
 from quotemill.session import shuffle_partitions
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import broadcast_if_small, materialize
 
 MIN_CORRELATION = 0.9
 
 # Coins per side of a tile. Large tiles keep the shuffle small; small ones keep all tasks busy.
 BLOCK_COINS = (256, 16_384)
 
+# What a task holds at once: a patch of its tile, and some of the pairs that passed the screen.
 _PATCH_COINS = 256
+_PAIRS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class _Rule:
         return np.nonzero((days >= self.min_days) & (square_x > 0) & (square_y > 0) & (close | inexact))
 
     def measure(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Shared days and correlation of each row of ``left`` with the same row of ``right``; NaN if one is constant."""
+        """Shared days and correlation of ``left`` and ``right``, row by row; NaN where one is constant."""
         x, y = left + 0 * right, right + 0 * left
         varies = (np.nanmax(x, 1) > np.nanmin(x, 1)) & (np.nanmax(y, 1) > np.nanmin(y, 1))
         x, y = x - np.nanmean(x, 1, keepdims=True), y - np.nanmean(y, 1, keepdims=True)
@@ -60,21 +62,24 @@ class _Rule:
         centred = matrix - np.nanmedian(matrix, 1, keepdims=True)
         block, low, high = (np.asarray(tile[name]) for name in ("block", "low", "high"))
         on_diagonal = low[0] == high[0]
-        for rows in _patches(block == low):
-            for columns in _patches(block == high):
+        for rows in _pieces(np.flatnonzero(block == low), _PATCH_COINS):
+            for columns in _pieces(np.flatnonzero(block == high), _PATCH_COINS):
                 if on_diagonal and columns[0] < rows[0]:
                     continue
                 i, j = self.screen(centred[rows], centred[columns])
                 a, b = rows[i], columns[j]
                 a, b = (a[a < b], b[a < b]) if on_diagonal else (np.minimum(a, b), np.maximum(a, b))
-                days, correlation = self.measure(matrix[a], matrix[b])
-                linked = correlation >= self.threshold
-                yield a[linked], b[linked], days[linked], correlation[linked]
+                for some_a, some_b in zip(_pieces(a, _PAIRS_AT_ONCE), _pieces(b, _PAIRS_AT_ONCE)):
+                    days, correlation = self.measure(matrix[some_a], matrix[some_b])
+                    linked = correlation >= self.threshold
+                    yield some_a[linked], some_b[linked], days[linked], correlation[linked]
 
     def pairs(self, tile: pa.Table) -> Iterator[pa.Table]:
         coins = tile["coin_id"]
         for a, b, days, correlation in self.links(tile):
-            yield pa.table({"coin_a": coins.take(a), "coin_b": coins.take(b), "common_days": days, "correlation": correlation})
+            yield pa.table(
+                {"coin_a": coins.take(a), "coin_b": coins.take(b), "common_days": days, "correlation": correlation}
+            )
 
     def groups(self, tile: pa.Table) -> Iterator[pa.Table]:
         """One row per linked coin: its number of links in the tile, and the least coin that it reaches there."""
@@ -89,22 +94,22 @@ class _Rule:
         yield pa.table({"coin_id": coins, "reaches": coins.take(least), "links": links}).filter(links > 0)
 
 
-def _patches(selected: np.ndarray) -> list[np.ndarray]:
-    rows = np.flatnonzero(selected)
-    return [rows[start : start + _PATCH_COINS] for start in range(0, len(rows), _PATCH_COINS)]
+def _pieces(numbers: np.ndarray, size: int) -> list[np.ndarray]:
+    return [numbers[start : start + size] for start in range(0, len(numbers), size)]
 
 
 def _map_tiles(
     vectors: DataFrame, compute: Callable[[pa.Table], Iterator[pa.Table]], schema: str, block_coins: tuple[int, int]
 ) -> DataFrame:
     """Hash the coins into blocks and call ``compute`` on the coins of each two blocks, sorted by ``coin_id``."""
-    coins, (fewest, most) = vectors.count(), block_coins
-    for_all_tasks = ceil(sqrt(4 * shuffle_partitions(vectors.sparkSession)))
-    blocks = max(1, ceil(coins / most), min(for_all_tasks, ceil(coins / fewest)))
+    fewest, most = block_coins
+    coins, tasks = vectors.count(), shuffle_partitions(vectors.sparkSession)
+    blocks = max(1, ceil(coins / most), min(ceil(sqrt(4 * tasks)), ceil(coins / fewest)))
     tiles = (
-        vectors.selectExpr("*", f"int(pmod(xxhash64(coin_id), {blocks})) as block", f"explode(sequence(0, {blocks - 1})) as other")
+        vectors.withColumn("block", F.expr(f"int(pmod(xxhash64(coin_id), {blocks}))"))
+        .withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
         .selectExpr("* except (other)", "least(block, other) as low", "greatest(block, other) as high")
-        .repartition(min(blocks**2, shuffle_partitions(vectors.sparkSession)), "low", "high")
+        .repartition(min(blocks**2, tasks), "low", "high")
     )
 
     def map_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +120,10 @@ def _map_tiles(
 
 
 def correlated_pairs(
-    daily: DataFrame, threshold: float = MIN_CORRELATION, min_days: int = MIN_RETURNS, block_coins: tuple[int, int] = BLOCK_COINS
+    daily: DataFrame,
+    threshold: float = MIN_CORRELATION,
+    min_days: int = MIN_RETURNS,
+    block_coins: tuple[int, int] = BLOCK_COINS,
 ) -> DataFrame:
     """Every pair of coins with ``min_days`` shared returns and a correlation of at least ``threshold``."""
     vectors = materialize(return_vectors(daily, min_days), "vectors")
@@ -124,7 +132,10 @@ def correlated_pairs(
 
 
 def comovement_groups(
-    daily: DataFrame, threshold: float = MIN_CORRELATION, min_days: int = MIN_RETURNS, block_coins: tuple[int, int] = BLOCK_COINS
+    daily: DataFrame,
+    threshold: float = MIN_CORRELATION,
+    min_days: int = MIN_RETURNS,
+    block_coins: tuple[int, int] = BLOCK_COINS,
 ) -> DataFrame:
     """Each coin's group under chains of ``correlated_pairs``: holdings that are really one bet.
 
@@ -139,8 +150,11 @@ def comovement_groups(
     linked = (
         links.join(roots, "coin_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "coin_id"))
-        .join(sizes, "group_id")
+        .join(broadcast_if_small(materialize(sizes, "groups")), "group_id")
     )
     return coins.join(linked, "coin_id", "left").selectExpr(
-        "coin_id", "coalesce(group_id, coin_id) as group_id", "coalesce(group_size, 1) as group_size", "coalesce(links, 0) as links"
+        "coin_id",
+        "coalesce(group_id, coin_id) as group_id",
+        "coalesce(group_size, 1) as group_size",
+        "coalesce(links, 0) as links",
     )

@@ -53,7 +53,11 @@ def volume_spikes(daily: DataFrame, factor: int = 3, baseline_days: int = 14, mi
         .selectExpr("coin_id", "extract_date", "total_volume", volumes)
         .selectExpr("* except (volumes)", "bigint(size(volumes)) as baseline_days", f"({middle_two}) * 0.5 as median")
         .where(f"baseline_days >= {min_days} and median > 0 and total_volume > {factor} * median")
-        .selectExpr("* except (median)", "double(median) as median_volume", "double(total_volume) / double(median) as spike_ratio")
+        .selectExpr(
+            "* except (median)",
+            "double(median) as median_volume",
+            "double(total_volume) / double(median) as spike_ratio",
+        )
     )
 
 

@@ -37,8 +37,8 @@ def missed_hours(history: DataFrame) -> DataFrame:
     covering = history.where("batch_id is not null and extraction_timestamp is not null").select(
         hour_start("extraction_timestamp").alias("hour"), "coin_id"
     )
-    hours = covering.select("hour").distinct()
-    gaps = hours.selectExpr("hour", "lead(hour) over (order by hour) as gap_end").where("gap_end > hour + interval 1 hour")
+    hours = covering.select("hour").distinct().selectExpr("hour", "lead(hour) over (order by hour) as gap_end")
+    gaps = hours.where("gap_end > hour + interval 1 hour")
     return (
         covering.join(F.broadcast(gaps), "hour")
         .groupBy(F.expr("hour + interval 1 hour as gap_start"), "gap_end")
@@ -64,10 +64,10 @@ def freshness(history: DataFrame, limit_seconds: float = 3600) -> DataFrame:
         F.expr("max(age) as max_age_seconds"),
         F.expr("max(lag) as max_lag_seconds"),
     )
-    return days.join(exact_median(rows, "extract_date", "age", "median_age_seconds"), "extract_date", "left").selectExpr(
-        "extract_date", "row_count", "stale_rows", "stale_coins", "late_rows",
-        "median_age_seconds", "max_age_seconds", "max_lag_seconds",
-    )
+    medians = exact_median(rows, "extract_date", "age", "median_age_seconds")
+    counts = ("row_count", "stale_rows", "stale_coins", "late_rows")
+    seconds = ("median_age_seconds", "max_age_seconds", "max_lag_seconds")
+    return days.join(medians, "extract_date", "left").select("extract_date", *counts, *seconds)
 
 
 def reported_change_check(history: DataFrame, tolerance_points: int = 1) -> DataFrame:
@@ -116,7 +116,7 @@ def bad_price_ticks(history: DataFrame, factor: int = 3) -> DataFrame:
 
 def market_cap_discrepancies(daily: DataFrame, tolerance_pct: int = 5) -> DataFrame:
     """Coin-days whose reported market cap is more than ``tolerance_pct`` off price times circulating supply."""
-    cap = "cast(market_cap as decimal(19,0))"
-    in_range = f"calculated_market_cap between {cap} * {100 - tolerance_pct} * 0.01 and {cap} * {100 + tolerance_pct} * 0.01"
+    low, high = (f"cast(market_cap as decimal(19,0)) * {100 + pct} * 0.01" for pct in (-tolerance_pct, tolerance_pct))
+    off = dated(daily).where(f"calculated_market_cap not between {low} and {high}")
     deviation = percent_change("calculated_market_cap", "market_cap").alias("deviation_pct")
-    return dated(daily).where(f"not ({in_range})").select("coin_id", "extract_date", "market_cap", "calculated_market_cap", deviation)
+    return off.select("coin_id", "extract_date", "market_cap", "calculated_market_cap", deviation)

@@ -36,7 +36,9 @@ def hourly_grid(history: DataFrame, carry_hours: int = 24) -> DataFrame:
     due = rows.selectExpr("*", f"moment + pmod(-moment, {HOUR_MICROS}) as first_hour")
     latest = first_per(due, ["first_hour", "coin_id"], "moment desc, id desc")
     spans = latest.selectExpr("*", "lead(first_hour) over (partition by coin_id order by first_hour) as next_hour")
-    end = F.least(F.expr("next_hour - 1"), F.expr(f"moment + {carry_hours * HOUR_MICROS} - 1"), greatest(rows, "moment"))
+    end = F.least(
+        F.expr("next_hour - 1"), F.expr(f"moment + {carry_hours * HOUR_MICROS} - 1"), greatest(rows, "moment")
+    )
     return (
         spans.withColumn("end", end)
         .selectExpr("*", f"explode(if(first_hour <= end, sequence(first_hour, end, {HOUR_MICROS}), null)) as hour")
@@ -74,6 +76,5 @@ def prices_in_lead_coin(history: DataFrame, max_age_hours: int = 24) -> DataFram
         .where(f"moment - lead.moment <= {max_age_hours * HOUR_MICROS}")
         .select("moment", "lead.lead_id", "lead.lead_price")
     )
-    return rows.join(matches, "moment", "left").selectExpr(
-        "id", "coin_id", "current_price", "lead_id", "lead_price", "double(current_price) / double(lead_price) as price_in_lead"
-    )
+    matched = rows.join(matches, "moment", "left").select("id", "coin_id", "current_price", "lead_id", "lead_price")
+    return matched.selectExpr("*", "double(current_price) / double(lead_price) as price_in_lead")

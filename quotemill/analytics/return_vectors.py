@@ -15,7 +15,9 @@ def return_vectors(daily: DataFrame, min_returns: int = MIN_RETURNS) -> DataFram
     """``(coin_id, days, returns)``: two arrays of equal length, which the calendar bounds."""
     entry = "if(daily_return is null, null, struct(unix_date(extract_date) as day, daily_return))"
     coins = with_returns(closes(daily)).groupBy("coin_id").agg(F.expr(f"collect_list({entry}) as entries"))
-    return coins.where(f"size(entries) >= {min_returns}").selectExpr("coin_id", "entries.day as days", "entries.daily_return as returns")
+    return coins.where(f"size(entries) >= {min_returns}").selectExpr(
+        "coin_id", "entries.day as days", "entries.daily_return as returns"
+    )
 
 
 def calendar(vectors: DataFrame) -> np.ndarray:

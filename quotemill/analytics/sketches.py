@@ -15,10 +15,11 @@ def coverage_sketches(history: DataFrame, log2_buckets: int = 14) -> DataFrame:
 
     By default a sketch takes about 8 KB and has a standard error below 1%.
     """
+    quote = "if(last_updated is null, null, xxhash64(coin_id, last_updated))"
     return dated(with_extract_date(history)).groupBy("extract_date").agg(
         F.expr("count(*) as row_count"),
         F.expr(f"hll_sketch_agg(xxhash64(coin_id), {log2_buckets}) as coins"),
-        F.expr(f"hll_sketch_agg(if(last_updated is null, null, xxhash64(coin_id, last_updated)), {log2_buckets}) as quotes"),
+        F.expr(f"hll_sketch_agg({quote}, {log2_buckets}) as quotes"),
     )
 
 
@@ -41,10 +42,16 @@ def coverage(sketches: DataFrame) -> DataFrame:
 
 def change_quantiles(history: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Quantiles of all observed 24-hour changes per week and tier, within ``1 / accuracy`` in rank."""
-    rows = dated(with_extract_date(history)).where("current_price is not null and price_change_percentage_24h is not null")
-    groups = rows.groupBy(week_start("extract_date").alias("week_start"), tier("market_cap_rank").alias("market_cap_category"))
+    rows = dated(with_extract_date(history)).where(
+        "current_price is not null and price_change_percentage_24h is not null"
+    )
+    groups = rows.groupBy(
+        week_start("extract_date").alias("week_start"), tier("market_cap_rank").alias("market_cap_category")
+    )
     spreads = groups.agg(
         F.expr("count(*) as observations"),
         F.percentile_approx("price_change_percentage_24h", list(QUANTILES.values()), accuracy).alias("spread"),
     )
-    return spreads.selectExpr("* except (spread)", *(f"spread[{place}] as {name}" for place, name in enumerate(QUANTILES)))
+    return spreads.selectExpr(
+        "* except (spread)", *(f"spread[{place}] as {name}" for place, name in enumerate(QUANTILES))
+    )

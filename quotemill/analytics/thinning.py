@@ -95,4 +95,6 @@ def thinned_series(history: DataFrame, least_move: Decimal = Decimal("0.01")) ->
     kept = walk_rows(rows, slicing.groups, "moment", band.thin, _ROW)
     if slicing.cuts:
         kept = kept.groupBy("id", "coin_id", "moment", "current_price").agg(F.expr("sum(covers) as covers"))
-    return kept.select("id", "coin_id", from_epoch_micros("moment").alias("extraction_timestamp"), "current_price", "covers")
+    return kept.select(
+        "id", "coin_id", from_epoch_micros("moment").alias("extraction_timestamp"), "current_price", "covers"
+    )

@@ -31,7 +31,9 @@ def movement_totals(daily: DataFrame) -> DataFrame:
         for label in _LABELS:
             rows = rows.withColumn(label, F.expr(f"explode(array({label}, 'All'))"))
         return rows.groupBy("extract_date", *_LABELS).agg(
-            F.expr("sum(coin_days) as coin_days"), F.expr(f"{coins} as coins"), F.expr("sum(total_volume) as total_volume")
+            F.expr("sum(coin_days) as coin_days"),
+            F.expr(f"{coins} as coins"),
+            F.expr("sum(total_volume) as total_volume"),
         )
 
     all_days = cells("coin_id").withColumn("extract_date", F.expr("date(null)"))
@@ -53,14 +55,17 @@ def _steps(daily: DataFrame) -> DataFrame:
 
 def tier_changes(daily: DataFrame) -> DataFrame:
     """Promotions and demotions between tiers, such as entering or leaving the top ten."""
-    return _steps(daily).where("from_tier <> to_tier").selectExpr("*", "if(to_rank < from_rank, 'up', 'down') as direction")
+    return _steps(daily).where("from_tier <> to_tier").selectExpr(
+        "*", "if(to_rank < from_rank, 'up', 'down') as direction"
+    )
 
 
 def tier_outlook(daily: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """The chance of being in each tier some days later, from a Markov chain of the observed one-day moves."""
     pairs = list(product(TIERS, TIERS))
     moves = _steps(daily).where("datediff(extract_date, previous_date) = 1")
-    counts = moves.selectExpr(f"array({', '.join(f'count_if(from_tier = {a!r} and to_tier = {b!r})' for a, b in pairs)}) as moves")
+    cells = ", ".join(f"count_if(from_tier = '{start}' and to_tier = '{end}')" for start, end in pairs)
+    counts = moves.selectExpr(f"array({cells}) as moves")
 
     def project(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for observed in (counted for frame in frames for counted in frame.moves):
@@ -69,6 +74,10 @@ def tier_outlook(daily: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> Data
             step = matrix / matrix.sum(axis=1, keepdims=True)
             for days in horizons:
                 chances = np.linalg.matrix_power(step, days).ravel()
-                yield pd.DataFrame(pairs, columns=["from_tier", "to_tier"]).assign(horizon_days=days, moves=observed, probability=chances)
+                yield pd.DataFrame(pairs, columns=["from_tier", "to_tier"]).assign(
+                    horizon_days=days, moves=observed, probability=chances
+                )
 
-    return counts.mapInPandas(project, "from_tier string, to_tier string, horizon_days int, moves bigint, probability double")
+    return counts.mapInPandas(
+        project, "from_tier string, to_tier string, horizon_days int, moves bigint, probability double"
+    )

@@ -1,7 +1,7 @@
 """Each coin's performance and risk, from its daily closes."""
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.decimals import percent_change, ratio_order
@@ -46,13 +46,19 @@ def rolling_stats(daily: DataFrame) -> DataFrame:
 
 def max_drawdown(daily: DataFrame) -> DataFrame:
     """Each coin's worst fall from an earlier peak close, and the day on which it was made good."""
-    peaks = closes(daily).selectExpr("*", f"max(close_price) over ({BY_DAY}) as peak")
-    falls = peaks.withColumn("depth", F.when(F.expr("close_price < peak"), ratio_order("close_price", "peak")))
-    fall = "if(depth is null, null, struct(depth, extract_date as trough_date, close_price as trough_price, peak as peak_price))"
-    worst = falls.selectExpr("coin_id", "extract_date", "close_price", f"min({fall}) over (partition by coin_id) as worst")
-    coins = worst.groupBy("coin_id", "worst.peak_price", "worst.trough_date", "worst.trough_price").agg(
-        F.expr("min(extract_date) filter (where close_price = worst.peak_price) as peak_date"),
-        F.expr("min(extract_date) filter (where close_price >= worst.peak_price and extract_date > worst.trough_date) as recovery_date"),
+    peaks = closes(daily).selectExpr("*", f"max(close_price) over ({BY_DAY}) as peak_price")
+    fall = F.struct(
+        ratio_order("close_price", "peak_price").alias("depth"),
+        F.expr("extract_date as trough_date"),
+        F.expr("close_price as trough_price"),
+        "peak_price",
+    )
+    worst = F.min(F.when(F.expr("close_price < peak_price"), fall)).over(Window.partitionBy("coin_id"))
+    beside_worst = peaks.withColumn("worst", worst).select("coin_id", "extract_date", "close_price", "worst.*")
+    recovered = "close_price >= peak_price and extract_date > trough_date"
+    coins = beside_worst.groupBy("coin_id", "peak_price", "trough_date", "trough_price").agg(
+        F.expr("min(extract_date) filter (where close_price = peak_price) as peak_date"),
+        F.expr(f"min(extract_date) filter (where {recovered}) as recovery_date"),
     )
     drawdown = F.zeroifnull(percent_change("trough_price", "peak_price")).alias("max_drawdown_pct")
     return coins.select("coin_id", drawdown, "peak_date", "peak_price", "trough_date", "trough_price", "recovery_date")
@@ -74,7 +80,10 @@ def exponential_trend(daily: DataFrame) -> DataFrame:
     """Each close with the coin's 12- and 26-day exponential averages and its 14-day relative strength."""
     steps = closes(daily).selectExpr("*", f"double(close_price - lag(close_price) over ({BY_DAY})) as step")
     rows = steps.selectExpr(
-        "* except (step)", "double(close_price) as close", "(abs(step) + step) / 2 as gain", "(abs(step) - step) / 2 as loss"
+        "* except (step)",
+        "double(close_price) as close",
+        "(abs(step) + step) / 2 as gain",
+        "(abs(step) - step) / 2 as loss",
     )
     schema = "coin_id string, extract_date date, close_price decimal(20,8), ema_12 double, ema_26 double, rsi_14 double"
     return map_short_series(rows, "coin_id", "extract_date", _smooth, schema)

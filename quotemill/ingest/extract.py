@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from quotemill.ingest.snapshots import parse_bodies
 from quotemill.sources.endpoint import Endpoint
+from quotemill.sources.landing import PAGE
 from quotemill.sources.scratch import Scratch
 
 RETRIES = 2
 
-_PAGE = ["batch_id", "page"]
+
+def with_record_counts(replies: DataFrame) -> DataFrame:
+    """``(batch_id, page, records, body)``, where ``records`` is null unless the body is a JSON array."""
+    return parse_bodies(replies).selectExpr(*PAGE, "bigint(array_size(elements)) as records", "body")
 
 
 def fetch_pages(
@@ -26,11 +30,11 @@ def fetch_pages(
     """
     open_pages, replies = pages, []
     for attempt in range(1, retries + 2):
-        answered = parse_bodies(endpoint(open_pages, attempt).where("http_status < 400"))
-        counted = answered.selectExpr(*_PAGE, f"{attempt} as attempt", "bigint(array_size(elements)) as records", "body")
-        replies.append(scratch.keep(counted).where("records is not null"))
+        counted = with_record_counts(endpoint(open_pages, attempt).where("http_status < 400"))
+        kept = scratch.keep(counted).where("records is not null")
+        replies.append(kept.selectExpr(*PAGE, f"{attempt} as attempt", "records", "body"))
         good = reduce(DataFrame.union, replies)
-        open_pages = pages.join(good.select(*_PAGE), _PAGE, "anti")
+        open_pages = pages.join(good.select(*PAGE), PAGE, "anti")
         if attempt > retries or open_pages.isEmpty():
             break
         time.sleep(retry_delay_seconds)
@@ -39,7 +43,8 @@ def fetch_pages(
 
 def run_outcomes(fetched: DataFrame) -> DataFrame:
     """One row per run: ``landed`` if every page was fetched, else ``failed``, with its counts."""
-    runs = fetched.groupBy("batch_id").agg(
+    pages = fetched.groupBy(*PAGE).agg(F.expr("max(records) as records"))
+    runs = pages.groupBy("batch_id").agg(
         F.expr("count(*) as pages"),
         F.expr("count_if(records is null) as failed_pages"),
         F.expr("sum(records) as records"),

@@ -9,6 +9,7 @@ from quotemill.functions.decimals import to_decimal
 from quotemill.functions.times import batch_day, parse_time
 from quotemill.operators.series import running_total
 from quotemill.schemas import INTEGER_COLUMNS, LABEL_LIMITS, OBSERVATION, PLACE, TIME_COLUMNS
+from quotemill.sources.scratch import Scratch, broadcast_if_small
 
 # How much one violation takes with it: the records that share these columns.
 WHOLE_BATCH = ("batch_id",)
@@ -66,7 +67,7 @@ def violations(conformed: DataFrame) -> DataFrame:
     return faults.where("column_name is not null").distinct()
 
 
-def split_refused(conformed: DataFrame, unit: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_refused(conformed: DataFrame, unit: Sequence[str], scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The accepted records, and the refused ones with the columns of ``REFUSED``.
 
     ``unit`` is ``WHOLE_BATCH``, ``WHOLE_FILE`` or ``RECORD_ONLY``.
@@ -75,13 +76,13 @@ def split_refused(conformed: DataFrame, unit: Sequence[str]) -> tuple[DataFrame,
     if tuple(unit) == RECORD_ONLY:
         accepted, refused = conformed.where("record is null"), invalid
     else:
-        spoiled = invalid.select(*unit).distinct()
+        spoiled = broadcast_if_small(scratch.keep(invalid.select(*unit).distinct()))
         accepted, refused = (conformed.join(spoiled, list(unit), how) for how in ("anti", "semi"))
     refused = refused.selectExpr(*PLACE, "violations", f"coalesce(record, {_record_json()}) as record")
     return accepted.drop("violations", "record"), refused
 
 
-def assign_ids(records: DataFrame, last_id: int) -> DataFrame:
+def assign_ids(records: DataFrame, last_id: int, scratch: Scratch) -> DataFrame:
     """Add an ``id`` above ``last_id`` that rises with ``(batch_id, page, pos)``, which must be unique.
 
     Each batch reserves a block with room for all its pages and places, and a record's id follows
@@ -96,4 +97,5 @@ def assign_ids(records: DataFrame, last_id: int) -> DataFrame:
     )
     blocks = running_total(extents, "_pages * _places", "batch_id", batch_day("batch_id"), "_end")
     offset = "_end + (page - _first_page - _pages) * _places + pos - _first_pos"
-    return records.join(blocks, "batch_id").selectExpr(*records.columns, f"{last_id} + 1L + ({offset}) as id")
+    placed = records.join(broadcast_if_small(scratch.keep(blocks)), "batch_id")
+    return placed.selectExpr(*records.columns, f"{last_id} + 1L + ({offset}) as id")

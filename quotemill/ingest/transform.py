@@ -74,7 +74,9 @@ def _reason() -> Column:
 
 def transform(files: DataFrame, zero_as_null: bool = True) -> Transformed:
     """Transform ``(file_name, batch_id, page, body)`` rows, without a shuffle."""
-    stamped = files.select("file_name", "batch_id", "page", "body", batch_time("batch_id").alias("extraction_timestamp"))
+    stamped = files.select(
+        "file_name", "batch_id", "page", "body", batch_time("batch_id").alias("extraction_timestamp")
+    )
     elements = snapshot_elements(stamped).withColumn("raw", members("element", SOURCE_KEYS.values()))
     fields = elements.withColumns({name: _field(name, zero_as_null) for name in SOURCE_KEYS})
     judged = fields.withColumns({"reason": _reason(), "named_coin": string_value("raw.id")})

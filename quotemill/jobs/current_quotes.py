@@ -35,11 +35,12 @@ def _latest_quotes(rows: DataFrame) -> DataFrame:
 
 def _newer_quotes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     quote = f"struct({', '.join(_QUOTE)})"
-    both = stored.selectExpr("coin_id", f"{quote} as old").join(arrived.selectExpr("coin_id", f"{quote} as new"), "coin_id", "full")
+    old, new = stored.selectExpr("coin_id", f"{quote} as old"), arrived.selectExpr("coin_id", f"{quote} as new")
     action = """
         case
             when old is null then 'inserted'
             when (new.extraction_timestamp, new.id) > (old.extraction_timestamp, old.id) then 'updated'
             else 'kept'
         end as action"""
-    return both.selectExpr("*", action).selectExpr("if(action = 'kept', old, new) as quote", "action").select("quote.*", "action")
+    judged = old.join(new, "coin_id", "full").selectExpr("*", action)
+    return judged.selectExpr("if(action = 'kept', old, new) as quote", "action").select("quote.*", "action")

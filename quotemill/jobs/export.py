@@ -1,6 +1,7 @@
 """Exporting the daily mart in its published order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.marts.daily import in_published_order
 from quotemill.sources.tables import write_table
@@ -13,13 +14,8 @@ def export_ranked(daily: DataFrame, path: str) -> DataFrame:
     earlier files, so only one count per file passes through a single task.
     """
     write_table(in_published_order(daily), path)
-    part = r"regexp_extract(_metadata.file_name, r'^part-(\d+)', 1)"
-    piece = r"regexp_extract(_metadata.file_name, r'c(\d+)\.', 1)"
     files = daily.sparkSession.read.schema(daily.schema).parquet(path)
-    rows = files.selectExpr("*", f"int({part}) as _part", f"int({piece}) as _piece", "_metadata.row_index as _index")
-    starts = (
-        rows.groupBy("_part", "_piece")
-        .count()
-        .selectExpr("_part", "_piece", "sum(count) over (order by _part, _piece) - count + 1 as _start")
-    )
-    return rows.join(starts.hint("broadcast"), ["_part", "_piece"]).selectExpr("_start + _index as position", *daily.columns)
+    rows = files.selectExpr("*", "_metadata.file_name as _file", "_metadata.row_index as _index")
+    order = r"int(regexp_extract(_file, r'^part-(\d+)')), int(regexp_extract(_file, r'c(\d+)\.'))"
+    starts = rows.groupBy("_file").count().selectExpr("_file", f"sum(count) over (order by {order}) - count as _start")
+    return rows.join(F.broadcast(starts), "_file").selectExpr("_start + _index + 1 as position", *daily.columns)

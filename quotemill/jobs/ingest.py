@@ -4,14 +4,14 @@ Each job takes any number of runs in one go, and one run's failure never affects
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import Clock, batch_day, utc_now, wall_time
-from quotemill.ingest.extract import fetch_pages, run_outcomes
+from quotemill.ingest.extract import fetch_pages, run_outcomes, with_record_counts
 from quotemill.ingest.load import REFUSED, WHOLE_BATCH, assign_ids, conform, split_refused
 from quotemill.ingest.transform import Transformed, transform
 from quotemill.operators.series import running_total
@@ -19,8 +19,8 @@ from quotemill.schemas import PLACE
 from quotemill.session import run_together
 from quotemill.sources.endpoint import Endpoint
 from quotemill.sources.history import History
-from quotemill.sources.landing import batch_days, land, read_landing
-from quotemill.sources.scratch import Scratch, materialize
+from quotemill.sources.landing import PAGE, batch_days, land, landed_among, read_landing
+from quotemill.sources.scratch import Scratch, broadcast_if_small, materialize
 from quotemill.sources.tables import read_batches, write_batches
 from quotemill.warehouse import Warehouse
 
@@ -35,61 +35,76 @@ RUN_REPORT = {
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. Its rows are those with an id greater than ``ids_above``."""
+    """What a load did. ``batches`` has ``records_loaded`` and ``load_timestamp`` for each accepted batch."""
 
     loaded_records: int
     total_records_in_db: int
-    load_timestamp: datetime
-    ids_above: int
+    batches: DataFrame = field(repr=False)
 
 
 def extract(pages: DataFrame, endpoint: Endpoint, landing: str, retry_delay_seconds: float = 0) -> DataFrame:
-    """Fetch ``pages`` and land the runs that got all of theirs. Returns one row per run."""
+    """Fetch ``pages`` and land the runs that got all of theirs. Returns one row per run.
+
+    Landed files are evidence: a page that is already there is neither asked for nor written again.
+    """
     with Scratch(pages.sparkSession, "extract") as scratch:
-        fetched = fetch_pages(pages, endpoint, scratch, retry_delay_seconds=retry_delay_seconds)
-        runs = materialize(run_outcomes(fetched), "runs")
-        land(fetched.where("body is not null").join(runs.where("status = 'landed'"), "batch_id", "semi"), landing)
+        earlier = landed_among(pages, landing)
+        wanted = pages.join(earlier, PAGE, "anti")
+        fetched = fetch_pages(wanted, endpoint, scratch, retry_delay_seconds=retry_delay_seconds)
+        runs = materialize(run_outcomes(fetched.drop("attempt").union(with_record_counts(earlier))), "runs")
+        complete = broadcast_if_small(runs.where("status = 'landed'"))
+        land(fetched.where("body is not null").join(complete, "batch_id", "semi"), landing)
     return runs
 
 
-def transform_files(files: DataFrame, warehouse: Warehouse, scratch: Scratch) -> Transformed:
+def write_transformed(transformed: Transformed, warehouse: Warehouse) -> None:
     """Write each batch's good records as processed JSON, and quarantine bad files and records."""
-    transformed = transform(files).kept_in(scratch)
     run_together(
         warehouse.spark,
         lambda: write_batches(transformed.records, warehouse.processed, "json"),
         lambda: write_batches(transformed.rejected, warehouse.rejected_records),
         lambda: write_batches(transformed.unreadable_files, warehouse.unreadable_files),
     )
-    return transformed
 
 
-def load(records: DataFrame, warehouse: Warehouse, clock: Clock = utc_now, unit: Sequence[str] = WHOLE_BATCH) -> LoadReport:
-    """Validate processed records and store the accepted ones, each batch replacing its earlier load.
+def load(
+    records: DataFrame, warehouse: Warehouse, clock: Clock = utc_now, unit: Sequence[str] = WHOLE_BATCH
+) -> LoadReport:
+    """Validate processed records and store the accepted ones.
 
     By default one violation refuses a whole batch; ``unit=RECORD_ONLY`` sets aside only the record.
-    Refused records go to the quarantine with their violations.
+    Refused records go to the quarantine with their violations. A batch that is already stored with
+    the same records is left alone, and one that has changed replaces its earlier load.
     """
-    history, now = warehouse.history, clock()
+    spark, history = warehouse.spark, warehouse.history
     history.create()
-    with Scratch(warehouse.spark, "load") as scratch:
-        conformed, last_id = run_together(
-            warehouse.spark, lambda: scratch.keep(conform(records.dropDuplicates(list(PLACE)))), history.last_id
-        )
-        accepted, refused = split_refused(conformed, unit)
-        loaded, _, _ = run_together(
-            warehouse.spark,
-            accepted.count,
-            lambda: history.replace_batches(assign_ids(accepted, last_id).withColumn("created_at", wall_time(now))),
+    with Scratch(spark, "load") as scratch:
+        checked = conform(records.dropDuplicates(list(PLACE)))
+        conformed, last_id = run_together(spark, lambda: scratch.keep(checked), history.last_id)
+        accepted, refused = split_refused(conformed, unit, scratch)
+        batches, _ = run_together(
+            spark,
+            lambda: _store(accepted, history, last_id, clock(), scratch),
             lambda: write_batches(refused, warehouse.refused_records),
         )
-    return LoadReport(loaded, history.row_count(), now, last_id)
+    loaded, total = run_together(spark, batches.selectExpr("coalesce(sum(records_loaded), 0)").first, history.row_count)
+    return LoadReport(loaded[0], total, batches)
+
+
+def _store(accepted: DataFrame, history: History, last_id: int, now: datetime, scratch: Scratch) -> DataFrame:
+    batches = materialize(history.match_batches(accepted), "batches")
+    new = accepted.join(broadcast_if_small(batches.where("stored_at is null")), "batch_id", "semi")
+    history.replace_batches(assign_ids(new, last_id, scratch).withColumn("created_at", wall_time(now)))
+    loaded_at = F.coalesce("stored_at", wall_time(now)).alias("load_timestamp")
+    return batches.select("batch_id", F.expr("records as records_loaded"), loaded_at)
 
 
 def load_outcomes(warehouse: Warehouse) -> DataFrame:
     """Per batch, from the written tables: how many records were loaded and how many quarantined."""
     loaded = warehouse.history.batches().selectExpr("batch_id", "true as loaded", "current_price", "last_updated")
-    refused = read_batches(warehouse.spark, warehouse.refused_records, REFUSED).selectExpr("batch_id", "false as loaded")
+    refused = read_batches(
+        warehouse.spark, warehouse.refused_records, REFUSED
+    ).selectExpr("batch_id", "false as loaded")
     return (
         loaded.unionByName(refused, allowMissingColumns=True)
         .groupBy("batch_id")
@@ -103,24 +118,33 @@ def load_outcomes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _transform_and_load(files: DataFrame, warehouse: Warehouse, clock: Clock) -> tuple[DataFrame, LoadReport]:
+    """Parse the files once and run every step that follows from them; the counts per batch, and the load's report."""
+    with Scratch(warehouse.spark, "ingest") as scratch:
+        transformed = transform(files).kept_in(scratch)
+        counts, report, _ = run_together(
+            warehouse.spark,
+            lambda: materialize(transformed.batch_counts, "counts"),
+            lambda: load(transformed.records, warehouse, clock),
+            lambda: write_transformed(transformed, warehouse),
+        )
+    return counts, report
+
+
 def _reconcile(counts: DataFrame, history: History, report: LoadReport) -> DataFrame:
     """Add what the load did to each batch, and the history's size as if batches had come one by one.
 
     Sizes are worked back from the final one, so a replay reports the same sizes as the first run.
     """
-    new_rows = history.batches().where(F.col("id") > report.ids_above)
-    loaded = new_rows.groupBy("batch_id").agg(F.expr("count(*) as records_loaded"))
-    growth = loaded.join(history.replaced_counts(), "batch_id", "left").selectExpr(
-        "batch_id", "records_loaded", "records_loaded - coalesce(replaced, 0) as growth"
-    )
-    batches = materialize(counts.join(growth, "batch_id", "left").fillna(0), "batches")
+    joined = counts.join(report.batches, "batch_id", "left").join(history.replaced_counts(), "batch_id", "left")
+    batches = materialize(joined.fillna(0).selectExpr("*", "records_loaded - replaced as growth"), "batches")
     size_before = F.lit(report.total_records_in_db) - batches.selectExpr("sum(growth)").scalar()
     return running_total(batches, "growth", "batch_id", batch_day("batch_id"), "grown").select(
         *counts.columns,
         F.expr("records_loaded < records_transformed as refused"),
         "records_loaded",
         (size_before + F.col("grown")).alias("total_records_in_db"),
-        wall_time(report.load_timestamp).alias("load_timestamp"),
+        "load_timestamp",
     )
 
 
@@ -131,7 +155,7 @@ def run_reports(batches: DataFrame, now: datetime) -> DataFrame:
         wall_time(now).alias("pipeline_execution_time"),
         F.expr("struct(records_extracted, batch_id as extraction_time) as extraction"),
         F.expr("struct(records_transformed, batch_id as processing_time) as transformation"),
-        F.expr("struct(records_loaded, total_records_in_db, if(refused, null, load_timestamp) as load_timestamp) as loading"),
+        F.expr("struct(records_loaded, total_records_in_db, load_timestamp) as loading"),
     )
 
 
@@ -145,32 +169,26 @@ def hourly_ingest(
     runs = extract(pages, endpoint, warehouse.landing, retry_delay_seconds)
     landed = runs.where("status = 'landed'")
     first, last = landed.selectExpr("min(batch_id)", "max(batch_id)").first()
-    files = read_landing(warehouse.spark, warehouse.landing, batch_days(landed)).where(F.col("batch_id").between(first, last))
-    with Scratch(warehouse.spark, "ingest") as scratch:
-        transformed = transform_files(files.join(landed, "batch_id", "semi"), warehouse, scratch)
-        report = load(transformed.records, warehouse, clock)
-        counts = runs.select("batch_id", "status").join(transformed.batch_counts, "batch_id", "left")
-        batches = _reconcile(counts, warehouse.history, report)
+    files = read_landing(warehouse.spark, warehouse.landing, batch_days(landed))
+    files = files.where(F.col("batch_id").between(first, last)).join(broadcast_if_small(landed), "batch_id", "semi")
+    counts, report = _transform_and_load(files, warehouse, clock)
+
+    counts = runs.select("batch_id", "status").join(counts, "batch_id", "left")
     status = "case when status = 'failed' then 'extract_failed' when refused then 'load_refused' else 'loaded' end"
-    batches = batches.withColumn("status", F.expr(status))
-    write_batches(run_reports(batches.where("status = 'loaded'"), clock()), warehouse.run_reports, "json")
-    return batches.selectExpr(
-        "batch_id",
-        "status",
-        "records_extracted",
-        "records_transformed",
-        "records_loaded",
-        "total_records_in_db",
-        "if(status = 'loaded', load_timestamp, null) as load_timestamp",
+    loaded_at = F.when(F.expr("status = 'loaded'"), F.coalesce("load_timestamp", wall_time(clock())))
+    batches = (
+        _reconcile(counts, warehouse.history, report)
+        .withColumn("status", F.expr(status))
+        .withColumn("load_timestamp", loaded_at)
     )
+    write_batches(run_reports(batches.where("status = 'loaded'"), clock()), warehouse.run_reports, "json")
+    return batches.drop("files", "bad_files", "records_rejected", "refused")
 
 
 def load_files(files: DataFrame, warehouse: Warehouse, clock: Clock = utc_now) -> DataFrame:
     """Transform and load raw files and write a report per batch. Returns the counts that reconcile each batch."""
-    with Scratch(warehouse.spark, "backfill") as scratch:
-        transformed = transform_files(files, warehouse, scratch)
-        report = load(transformed.records, warehouse, clock)
-        batches = _reconcile(transformed.batch_counts, warehouse.history, report)
+    counts, report = _transform_and_load(files, warehouse, clock)
+    batches = _reconcile(counts, warehouse.history, report)
     write_batches(run_reports(batches, clock()), warehouse.run_reports, "json")
     return batches.drop("load_timestamp")
 

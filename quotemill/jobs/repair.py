@@ -3,19 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.marts.quality import repeated_values
 from quotemill.schemas import HISTORY
 from quotemill.session import run_together
-from quotemill.sources.scratch import Scratch
+from quotemill.sources.scratch import Scratch, broadcast_if_small, materialize
 from quotemill.sources.tables import stored, write_table
 
 _OBSERVATION = ["coin_id", "extraction_timestamp"]
+_COMPARED = sorted(name for name in HISTORY if name != "id")
+
+
+def _is_mixed(column: str) -> str:
+    """SQL aggregate: whether a group's rows differ in the column, null being a value of its own."""
+    return f"(count({column}) not in (0, count(*)) or not min({column}) <=> max({column}))"
 
 
 def repeated_observations(history: DataFrame) -> DataFrame:
     """Per coin and time that was loaded more than once: its ``copies`` and the highest id among them."""
     observations = history.where("extraction_timestamp is not null").groupBy(*_OBSERVATION)
-    revised = "count(current_price) not in (0, count(*)) or not min(current_price) <=> max(current_price)"
-    counted = observations.agg(F.expr("count(*) as copies"), F.expr(f"{revised} as price_revised"), F.expr("max(id) as kept_id"))
+    counted = observations.agg(
+        F.expr("count(*) as copies"),
+        F.expr(f"{_is_mixed('current_price')} as price_revised"),
+        F.expr("max(id) as kept_id"),
+    )
     return counted.where("copies > 1")
 
 
@@ -27,9 +37,11 @@ def remove_copies(history: DataFrame, repaired_path: str, audit_path: str) -> Da
     """
     history = history.drop("copies", "price_revised")
     with Scratch(history.sparkSession, "copies") as scratch:
-        repeats = scratch.keep(repeated_observations(history))
+        repeats = broadcast_if_small(scratch.keep(repeated_observations(history)))
         kept = history.join(repeats, _OBSERVATION, "left").where("id = coalesce(kept_id, id)")
-        kept = kept.selectExpr(*history.columns, "coalesce(copies, 1) as copies", "price_revised is true as price_revised")
+        kept = kept.selectExpr(
+            *history.columns, "coalesce(copies, 1) as copies", "price_revised is true as price_revised"
+        )
         removed = history.join(repeats, _OBSERVATION).where("id <> kept_id").selectExpr(*history.columns, "kept_id")
         repaired, _ = run_together(
             history.sparkSession, lambda: stored(kept, repaired_path), lambda: write_table(removed, audit_path)
@@ -37,28 +49,35 @@ def remove_copies(history: DataFrame, repaired_path: str, audit_path: str) -> Da
     return repaired
 
 
+def _spreads_per_id(export: DataFrame) -> DataFrame:
+    """One row per id, with each column's value and whether the id's rows are ``mixed`` in it.
+
+    Only ids that repeat are aggregated, and those before the shuffle, however often they repeat.
+    """
+    rows = export.where("id is not null")
+    repeated = broadcast_if_small(materialize(repeated_values(rows, "id"), "repeats"))
+    single = rows.join(repeated, "id", "anti").selectExpr(
+        "id", "1L as export_rows", *(f"struct({name} as value, false as mixed) as _{name}" for name in _COMPARED)
+    )
+    spreads = (F.expr(f"struct(min({name}) as value, {_is_mixed(name)} as mixed)") for name in _COMPARED)
+    return single.union(rows.join(repeated, "id", "semi").groupBy("id").agg(F.count("*"), *spreads))
+
+
 def reconcile_export(history: DataFrame, export: DataFrame) -> DataFrame:
-    """Every id that is ``missing`` from a file copy of the history, or ``unknown``, ``changed`` or ``repeated`` in it.
+    """Every id that a file copy of the history has ``missing``, ``unknown``, ``changed`` or ``repeated``.
 
-    The copy is reduced to one row per id before the join, however often an id repeats: its rows all
-    equal the history's in a column if their least and greatest value do and nulls are all or none.
     Of the history only the copy's period and id range are joined.
     """
-    compared = sorted(name for name in HISTORY if name != "id")
-    spreads = (F.expr(f"struct(min({name}) low, max({name}) high, count({name}) known) as _{name}") for name in compared)
-    copies = export.where("id is not null").groupBy("id").agg(F.expr("count(*) as export_rows"), *spreads)
-
     bounds = "struct(min(created_at) first_time, max(created_at) last_time, min(id) first_id, max(id) last_id)"
     originals = (
         history.withColumn("bounds", export.selectExpr(bounds).scalar())
-        .selectExpr(*HISTORY, "(created_at between bounds.first_time and bounds.last_time) is true as in_period", "bounds")
+        .selectExpr("*", "(created_at between bounds.first_time and bounds.last_time) is true as in_period")
         .where("in_period or id between bounds.first_id and bounds.last_id")
     )
-    differing = ", ".join(
-        f"if(_{name}.low <=> {name} and _{name}.high <=> {name} and _{name}.known in (0, export_rows), null, '{name}')"
-        for name in compared
+    differing = ", ".join(f"if(_{name}.mixed or not _{name}.value <=> {name}, '{name}', null)" for name in _COMPARED)
+    matched = originals.join(_spreads_per_id(export), "id", "full").selectExpr(
+        "id", "in_period", "export_rows", f"concat_ws(',', {differing}) as differing"
     )
-    matched = originals.join(copies, "id", "full").selectExpr("id", "in_period", "export_rows", f"concat_ws(',', {differing}) as differing")
     finding = """
         case
             when export_rows is null then if(in_period, 'missing', null)
@@ -69,5 +88,10 @@ def reconcile_export(history: DataFrame, export: DataFrame) -> DataFrame:
     return (
         matched.selectExpr("*", finding)
         .where("finding is not null")
-        .selectExpr("id", "finding", "coalesce(export_rows, 0) as export_rows", "if(finding = 'changed', differing, null) as changed_columns")
+        .selectExpr(
+            "id",
+            "finding",
+            "coalesce(export_rows, 0) as export_rows",
+            "if(finding = 'changed', differing, null) as changed_columns",
+        )
     )

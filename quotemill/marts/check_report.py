@@ -68,10 +68,12 @@ def check_report(spark: SparkSession, relations: Relations) -> DataFrame:
     A relation that could not be opened has no count and a line in the section ``errors``. The
     sections that do not need it still come.
     """
-    parts = [section(row_counts(spark, relations), LAYOUT, "relations", position="position", label="table_name", n="row_count")]
+    counts = row_counts(spark, relations)
+    parts = [section(counts, LAYOUT, "relations", position="position", label="table_name", n="row_count")]
     failed = {name: error for name, error in relations.items() if isinstance(error, Exception)}
     if failed:
-        parts.append(section(row_counts(spark, failed), LAYOUT, "errors", position="position", label="table_name || ': ' || error"))
+        errors = row_counts(spark, failed)
+        parts.append(section(errors, LAYOUT, "errors", position="position", label="table_name || ': ' || error"))
     if "top_performers" not in failed:
         boards = top_k(summaries.leaderboard_counts(relations["top_performers"]), ["category"], len(BOARDS))
         parts.append(section(boards, LAYOUT, "leaderboards", position="position", label="category", n="count"))

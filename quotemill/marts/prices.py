@@ -45,7 +45,9 @@ def with_returns(close_rows: DataFrame, *columns: str) -> DataFrame:
     Closes are divided as decimals, so that equal ratios give equal returns.
     """
     follows = f"datediff(extract_date, lag(extract_date) over ({BY_DAY})) = 1"
-    earlier = (f"if({follows}, lag({name}) over ({BY_DAY}), null) as previous_{name}" for name in ("close_price", *columns))
+    earlier = (
+        f"if({follows}, lag({name}) over ({BY_DAY}), null) as previous_{name}" for name in ("close_price", *columns)
+    )
     change = "double((close_price - previous_close_price) / previous_close_price) as daily_return"
     return close_rows.selectExpr("*", *earlier).selectExpr("*", change)
 

@@ -48,7 +48,9 @@ def failures(rows: DataFrame, checks: Checks = SOURCE_CHECKS) -> DataFrame:
 def verdicts(found: DataFrame, checks: Checks = SOURCE_CHECKS) -> DataFrame:
     """One row per check, with the number of its ``failures`` and the status ``pass`` or ``warn``."""
     names = [("not_null", column) for column in checks.not_null] + [("unique", column) for column in checks.unique]
-    declared = found.sparkSession.sql(f"select *, 0 as failed from values {', '.join(map(str, names))} as checks({', '.join(CHECK)})")
+    declared = found.sparkSession.sql(
+        f"select *, 0 as failed from values {', '.join(map(str, names))} as checks({', '.join(CHECK)})"
+    )
     counted = declared.union(found.selectExpr(*CHECK, "1 as failed"))
     return counted.groupBy(*CHECK).agg(
         F.expr("sum(failed) as failures"), F.expr("if(sum(failed) = 0, 'pass', 'warn') as status")

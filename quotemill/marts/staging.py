@@ -30,9 +30,9 @@ def upper_symbol(rows: DataFrame) -> DataFrame:
     return rows.withColumn("symbol", F.expr("upper(symbol)"))
 
 
-def clean(rows: DataFrame) -> DataFrame:
+def clean(rows: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
     """All cleaning steps. The filter comes first, so a zero or negative price stays as a row with a null price."""
-    return upper_symbol(null_out_of_range(filter_required(rows)))
+    return upper_symbol(null_out_of_range(filter_required(rows, required)))
 
 
 def staged_prices(history: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from quotemill.functions.decimals import exact_sum, mean_price
 from quotemill.functions.labels import TIERS, tier_number
 from quotemill.marts.daily import dated
 from quotemill.operators.ranking import at_greatest, greatest, top_k
+from quotemill.sources.scratch import materialize
 
 CHANGE = "price_change_percentage_24h"
 
@@ -42,8 +43,9 @@ def batch_overviews(history: DataFrame) -> DataFrame:
     """The market overview of every whole batch, whether its records share one extraction time or not."""
     rows, *figures = _overview_figures()
     coins = F.expr("count(distinct coin_id) as distinct_coins")
-    overviews = history.where("batch_id is not null").groupBy("batch_id").agg(rows, coins, *figures)
-    return overviews.withColumn("is_latest", F.col("batch_id") == greatest(history, "batch_id"))
+    batches = history.where("batch_id is not null").groupBy("batch_id")
+    overviews = materialize(batches.agg(rows, coins, *figures), "overviews")
+    return overviews.withColumn("is_latest", F.col("batch_id") == greatest(overviews, "batch_id"))
 
 
 def top_by_rank(day: DataFrame, k: int) -> DataFrame:
@@ -69,7 +71,9 @@ def tier_distribution(day: DataFrame) -> DataFrame:
         F.expr("count(*) as coins"), mean_price("current_price").alias("avg_price")
     )
     height = F.col("coins") / F.max("coins").over(Window.partitionBy()) * BAR_SPAN + BAR_BASE
-    return in_tier_order(tiers).select("market_cap_category", "position", "coins", "avg_price", height.alias("bar_height"))
+    return in_tier_order(tiers).select(
+        "market_cap_category", "position", "coins", "avg_price", height.alias("bar_height")
+    )
 
 
 def leaderboard_counts(boards: DataFrame) -> DataFrame:
@@ -80,7 +84,9 @@ def leaderboard_counts(boards: DataFrame) -> DataFrame:
 def daily_summary(daily: DataFrame) -> DataFrame:
     """One row over the whole mart. ``total_coins`` counts coin-days, not coins."""
     days = daily.groupBy("extract_date").agg(
-        F.expr("count(*) as coins"), F.expr("count(current_price) as prices"), exact_sum("current_price", 8).alias("total")
+        F.expr("count(*) as coins"),
+        F.expr("count(current_price) as prices"),
+        exact_sum("current_price", 8).alias("total"),
     )
     return days.selectExpr(
         "coalesce(sum(coins), 0) as total_coins",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.marts.daily import COIN_DAY, dated, with_extract_date
 from quotemill.marts.prices import BY_DAY, days_window
+from quotemill.marts.staging import NON_NEGATIVE, POSITIVE
 
 # Each aspect of an observation, as a logarithm, with the least spread that counts as normal for it.
 ASPECTS = {
@@ -17,7 +18,7 @@ ASPECTS = {
 REVIEW_SCORE = 8.0
 IMPOSSIBLE_SCORE = 100.0
 
-_IMPOSSIBLE = "current_price <= 0 or market_cap <= 0 or total_volume < 0 or circulating_supply <= 0 or total_supply <= 0"
+_IMPOSSIBLE = " or ".join([*(f"{name} <= 0" for name in POSITIVE), *(f"{name} < 0" for name in NON_NEGATIVE)])
 _MAD_TO_SIGMA = 1.4826
 
 
@@ -32,9 +33,10 @@ def learn_norms(daily: DataFrame, nearby_days: int = 3) -> DataFrame:
     day-to-day step. Both are medians, so the errors that they are meant to find do not move them.
     """
     rows = dated(daily).selectExpr(*COIN_DAY, *(f"{value} as {name}" for name, (value, _) in ASPECTS.items()))
+    nearby = days_window(-nearby_days, nearby_days)
     local = rows.selectExpr(
         *COIN_DAY,
-        *(f"sort_array(collect_list({name}) over {days_window(-nearby_days, nearby_days)}) as {name}_nearby" for name in ASPECTS),
+        *(f"sort_array(collect_list({name}) over {nearby}) as {name}_nearby" for name in ASPECTS),
         *(f"abs({name} - lag({name}) over ({BY_DAY})) as {name}_step" for name in ASPECTS),
     )
     return local.selectExpr(

@@ -33,7 +33,7 @@ FEATURES = {
 
 
 def examples(daily: DataFrame) -> DataFrame:
-    """The features and the outcome ``big_move`` of each day with a known change whose coin was listed the day before."""
+    """Features and the outcome ``big_move`` of each day with a known change whose coin was listed the day before."""
     labelled = dated(daily).withColumn("big_move", movement("price_change_percentage_24h", null_label=None) != STABLE)
     rows = labelled.selectExpr(
         "coin_id",
@@ -58,7 +58,9 @@ class BigMoveModel:
         big, small = training.selectExpr("count_if(big_move)", "count_if(not big_move)").first()
         if not big or not small:
             return cls(log((big + 1) / (small + 1)), {})
-        points = training.select(F.expr("double(big_move) as label"), array_to_vector(F.array(*FEATURES)).alias("features"))
+        points = training.select(
+            F.expr("double(big_move) as label"), array_to_vector(F.array(*FEATURES)).alias("features")
+        )
         fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(points)
         return cls(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
 

@@ -30,7 +30,12 @@ def examples(daily: DataFrame) -> DataFrame:
     scale = f"greatest(0.6 * {usual} + 0.4 * coalesce(avg(move) over {week}, {usual}), {_LEAST_SCALE}) as scale"
     is_suspect = f"abs(back_1 - back_2) > {_SUSPECT_JUMP} and abs(back_1 - back_3) > {_SUSPECT_JUMP}"
     return rows.selectExpr(
-        "coin_id", "extract_date", "previous_close_price as previous_close", "close_price", f"if({is_suspect}, back_2, back_1) as centre", scale
+        "coin_id",
+        "extract_date",
+        "previous_close_price as previous_close",
+        "close_price",
+        f"if({is_suspect}, back_2, back_1) as centre",
+        scale,
     ).where("previous_close is not null")
 
 

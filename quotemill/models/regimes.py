@@ -66,11 +66,14 @@ def volatility_regimes(daily: DataFrame) -> DataFrame:
     """
     move = f"ln(least(greatest(1 + daily_return, exp(-{_GREATEST_MOVE})), exp({_GREATEST_MOVE}))) as move"
     moves = returns(daily).selectExpr("coin_id", "extract_date", move)
-    days = map_short_series(moves, "coin_id", "extract_date", _turbulence, "coin_id string, extract_date date, move double, turbulent double")
-    labelled = days.selectExpr("*", "if(turbulent > 0.5, 'turbulent', 'calm') as regime")
-    switches = labelled.selectExpr("*", f"regime <> lag(regime) over ({BY_DAY}) as switches")
-    spells = switches.selectExpr("*", f"count_if(switches) over ({BY_DAY}) as spell").groupBy("coin_id", "spell", "regime")
-    return spells.agg(
+    schema = "coin_id string, extract_date date, move double, turbulent double"
+    days = (
+        map_short_series(moves, "coin_id", "extract_date", _turbulence, schema)
+        .selectExpr("*", "if(turbulent > 0.5, 'turbulent', 'calm') as regime")
+        .selectExpr("*", f"regime <> lag(regime) over ({BY_DAY}) as switches")
+        .selectExpr("*", f"count_if(switches) over ({BY_DAY}) as spell")
+    )
+    return days.groupBy("coin_id", "spell", "regime").agg(
         F.expr("min(extract_date) as start_date"),
         F.expr("max(extract_date) as end_date"),
         F.expr("count(*) as days"),

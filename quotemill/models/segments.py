@@ -41,7 +41,9 @@ class Segments:
     @classmethod
     def fit(cls, features: DataFrame, count: int = 5) -> "Segments":
         """K-means over ``coin_features``, started anew in the rare case that a segment stays empty."""
-        moments = features.selectExpr(*(f"coalesce({kind}({name}), 0)" for kind in ("avg", "stddev_pop") for name in FEATURES)).first()
+        moments = features.selectExpr(
+            *(f"coalesce({kind}({name}), 0)" for kind in ("avg", "stddev_pop") for name in FEATURES)
+        ).first()
         means, spreads = list(moments[: len(FEATURES)]), moments[len(FEATURES) :]
         scales = [1 / spread if spread > _LEAST_SPREAD else 0.0 for spread in spreads]
         if not any(scales):
@@ -51,7 +53,9 @@ class Segments:
         vectors = points.select(array_to_vector("point").alias("features"))
         for seed in range(_STARTS):
             fitted = KMeans(k=count, seed=seed, initSteps=2 + seed, maxIter=100, tol=1e-3).fit(vectors)
-            centres = [centre.tolist() for centre, size in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if size]
+            centres = [
+                centre.tolist() for centre, size in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if size
+            ]
             if len(centres) == count or len(centres) == points.distinct().count():
                 break
         return cls(means, scales, sorted(centres, reverse=True))
@@ -59,6 +63,10 @@ class Segments:
     def assign(self, features: DataFrame) -> DataFrame:
         """Add the nearest centre's number as ``segment``; 0 has the largest coins."""
         point = _scaled(self.means, self.scales)
-        distances = (" + ".join(f"pow({value} - {at!r}D, 2)" for value, at in zip(point, centre)) for centre in self.centres)
-        options = ", ".join(f"struct({distance} as distance, {number} as segment)" for number, distance in enumerate(distances))
+        distances = (
+            " + ".join(f"pow({value} - {at!r}D, 2)" for value, at in zip(point, centre)) for centre in self.centres
+        )
+        options = ", ".join(
+            f"struct({distance} as distance, {number} as segment)" for number, distance in enumerate(distances)
+        )
         return features.selectExpr("*", f"array_min(array({options})).segment as segment")

@@ -7,19 +7,22 @@ other, and the number of passes grows with the logarithm of a chain's length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import Scratch, broadcast_if_small, materialize
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.expr("least(min(other), node) as least")), "node")
+def _with_least_neighbour(links: DataFrame, scratch: Scratch) -> DataFrame:
+    least = links.groupBy("node").agg(F.expr("least(min(other), node) as least"))
+    return links.join(broadcast_if_small(scratch.keep(least)), "node")
 
 
 def _contract(links: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours, and then its smaller ones, to the least of its neighbourhood."""
-    both_ways = links.union(links.select("other", "node"))
-    larger = _with_least_neighbour(both_ways).where("other > node").selectExpr("other as node", "least as other")
-    smaller = _with_least_neighbour(larger).selectExpr("if(other = least, node, other) as node", "least as other")
-    return smaller.distinct()
+    with Scratch(links.sparkSession, "components") as scratch:
+        both_ways = _with_least_neighbour(links.union(links.select("other", "node")), scratch)
+        larger = both_ways.where("other > node").selectExpr("other as node", "least as other")
+        smaller = _with_least_neighbour(larger, scratch)
+        stars = smaller.selectExpr("if(other = least, node, other) as node", "least as other")
+        return materialize(stars.distinct(), "components")
 
 
 def _is_settled(links: DataFrame) -> bool:

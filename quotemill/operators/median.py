@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.series import Slicing, along, sum_before
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import broadcast_if_small, materialize
 
 _SKETCH_ACCURACY = 1000
 _MARGIN = 3 / _SKETCH_ACCURACY
@@ -23,7 +23,7 @@ def exact_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
         F.percentile_approx("value", [0.5 - _MARGIN, 0.5 + _MARGIN], _SKETCH_ACCURACY).alias("bracket"),
     )
     counts = (
-        values.join(materialize(brackets, "median"), key)
+        values.join(broadcast_if_small(materialize(brackets, "median")), key)
         .groupBy(key, "size", F.expr("least(greatest(value, bracket[0]), bracket[1]) as value"))
         .count()
     )

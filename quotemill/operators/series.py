@@ -118,7 +118,8 @@ def following(value: str) -> Lookup:
 
 def last_known(value: str) -> Lookup:
     """The last non-null ``value`` on an earlier row."""
-    return Lookup(value, "last({value}, true) " + _BEFORE, "max_by({value}, {order}) filter (where {value} is not null)")
+    summary = "max_by({value}, {order}) filter (where {value} is not null)"
+    return Lookup(value, "last({value}, true) " + _BEFORE, summary)
 
 
 def greatest_before(value: str) -> Lookup:
@@ -133,7 +134,8 @@ def least_before(value: str) -> Lookup:
 
 def sum_before(value: str) -> Lookup:
     """The sum of ``value`` over all earlier rows, 0 on the first."""
-    return Lookup(value, "coalesce(sum({value}) " + _BEFORE + ", 0)", "sum({value})", "{inside} + coalesce({outside}, 0)")
+    window = "coalesce(sum({value}) " + _BEFORE + ", 0)"
+    return Lookup(value, window, "sum({value})", "{inside} + coalesce({outside}, 0)")
 
 
 def without_ties(rows: DataFrame, slicing: Slicing, keep_greatest: str) -> DataFrame:
@@ -150,18 +152,18 @@ def without_ties(rows: DataFrame, slicing: Slicing, keep_greatest: str) -> DataF
 
 def along(rows: DataFrame, slicing: Slicing, **lookups: Lookup) -> DataFrame:
     """Add one column per lookup. Key and order may not be null, and together they must be unique."""
-    key, order = slicing.key, slicing.order
+    inside = {name: look.window.format(value=look.value, series=slicing.series) for name, look in lookups.items()}
     if not slicing.cuts:
-        found = (f"{look.window.format(value=look.value, series=slicing.series)} as {name}" for name, look in lookups.items())
-        return rows.selectExpr("*", *found)
+        return rows.selectExpr("*", *(f"{value} as {name}" for name, value in inside.items()))
 
+    key = slicing.key
     among_slices = f"partition by {key} order by {SLICE}"
     summaries, carried, found = [], [], []
     for name, look in lookups.items():
-        summaries.append(F.expr(look.summary.format(value=look.value, order=order)).alias(name))
-        carried.append(f"{look.window.format(value=name, series=among_slices)} as _outside_{name}")
-        inside = look.window.format(value=look.value, series=slicing.series)
-        found.append(f"{look.combine.format(inside=inside, outside=f'_outside_{name}')} as {name}")
+        outside = f"_outside_{name}"
+        summaries.append(F.expr(look.summary.format(value=look.value, order=slicing.order)).alias(name))
+        carried.append(f"{look.window.format(value=name, series=among_slices)} as {outside}")
+        found.append(f"{look.combine.format(inside=inside[name], outside=outside)} as {name}")
 
     slices = slicing.assign(rows.where(slicing.is_long)).groupBy(key, SLICE).agg(*summaries)
     joined = slicing.assign(rows).join(slices.selectExpr(key, SLICE, *carried), [key, SLICE], "left")
@@ -176,6 +178,7 @@ def running_total(rows: DataFrame, value: str, order: str, section: Column, name
     """
     sectioned = rows.withColumn("_section", section)
     earlier = sum_before("_total").window.format(value="_total", series="order by _section")
-    offsets = sectioned.groupBy("_section").agg(F.expr(f"sum({value}) _total")).selectExpr("_section", f"{earlier} _earlier")
+    totals = sectioned.groupBy("_section").agg(F.expr(f"sum({value}) as _total"))
+    offsets = totals.selectExpr("_section", f"{earlier} as _earlier")
     total = f"_earlier + sum({value}) over (partition by _section order by {order}) as {name}"
     return sectioned.join(offsets, "_section").selectExpr(*rows.columns, total)

@@ -78,7 +78,9 @@ def leaderboard_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame
 
 def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's size, volume and breadth by day."""
-    return market.daily_summary(reusable_daily(spark, data_dir, "market_cap", "total_volume", "price_change_percentage_24h"))
+    return market.daily_summary(
+        reusable_daily(spark, data_dir, "market_cap", "total_volume", "price_change_percentage_24h")
+    )
 
 
 def market_dominance(spark: SparkSession, data_dir: str) -> DataFrame:

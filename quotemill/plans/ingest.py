@@ -10,7 +10,7 @@ from quotemill.ingest.snapshots import snapshot_elements
 from quotemill.ingest.transform import transform
 from quotemill.jobs import ingest as jobs
 from quotemill.plans import inputs
-from quotemill.schemas import OBSERVATION, PLACE, PROCESSED, TIME_COLUMNS
+from quotemill.schemas import OBSERVATION, PLACE, TIME_COLUMNS
 from quotemill.sources.database import DatabaseTable, embedded_database
 from quotemill.sources.endpoint import RecordedEndpoint
 from quotemill.sources.landing import read_landing
@@ -105,13 +105,16 @@ def transform_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the landing folder into processed JSON, quarantining bad files and records."""
     warehouse = inputs.warehouse(spark)
     with Scratch(spark, "transform") as scratch:
-        columns = dict(jobs.transform_files(inputs.landed_files(spark, data_dir), warehouse, scratch).records.dtypes)
-    return read_batches(spark, warehouse.processed, columns, "json")
+        transformed = transform(inputs.landed_files(spark, data_dir)).kept_in(scratch)
+        jobs.write_transformed(transformed, warehouse)
+    return read_batches(spark, warehouse.processed, dict(transformed.records.dtypes), "json")
 
 
 def run_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start time that each landed file's stamp spells, beside the time at which the file arrived."""
-    return _snapshots(spark, data_dir).select("file_name", "batch_id", batch_time("batch_id").alias("started_at"), "landed_at")
+    return _snapshots(spark, data_dir).select(
+        "file_name", "batch_id", batch_time("batch_id").alias("started_at"), "landed_at"
+    )
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +135,7 @@ def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each processed record would get on top of the history."""
     last_id = inputs.warehouse(spark, inputs.history(spark, data_dir)).history.last_id()
-    return load.assign_ids(_processed(spark, data_dir).select(*PLACE).distinct(), last_id)
+    return load.assign_ids(_processed(spark, data_dir).select(*PLACE).distinct(), last_id, Scratch(spark, "ids"))
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:

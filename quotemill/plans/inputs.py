@@ -14,9 +14,14 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_history")
 
 
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history admits no null name or symbol, so those wide columns are not read just to be checked."""
+    return clean(history(spark, data_dir), required=["current_price"])
+
+
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart, computed on the fly; Spark drops the columns that a query does not use."""
-    return daily_metrics(clean(history(spark, data_dir)))
+    return daily_metrics(_staged(spark, data_dir))
 
 
 def reusable_daily(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -25,7 +30,7 @@ def reusable_daily(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 
 def _last_staged_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_day(with_extract_date(clean(history(spark, data_dir))))
+    return latest_day(with_extract_date(_staged(spark, data_dir)))
 
 
 def last_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,9 @@ def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by day and batch, compact it by day, and report on the compacted table."""
     folder = inputs.output(spark, "compaction")
-    scattered = stored(with_extract_date(inputs.history(spark, data_dir)), f"{folder}/by_batch", ["extract_date", "batch_id"])
+    scattered = stored(
+        with_extract_date(inputs.history(spark, data_dir)), f"{folder}/by_batch", ["extract_date", "batch_id"]
+    )
     return compaction.day_report(compaction.compact(scattered, f"{folder}/by_day"))
 
 

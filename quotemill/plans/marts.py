@@ -21,7 +21,9 @@ def filter_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's figures, with the impossible ones replaced by null."""
-    return staging.null_out_of_range(inputs.history(spark, data_dir)).select("id", *staging.POSITIVE, *staging.NON_NEGATIVE)
+    return staging.null_out_of_range(inputs.history(spark, data_dir)).select(
+        "id", *staging.POSITIVE, *staging.NON_NEGATIVE
+    )
 
 
 def upper_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

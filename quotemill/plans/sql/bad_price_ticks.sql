@@ -7,4 +7,5 @@ WITH neighbours AS (
 SELECT *, if(current_price > next_price, 'spike', 'dip') AS direction
 FROM neighbours
 WHERE previous_price IS NOT NULL AND next_price IS NOT NULL
-    AND (current_price >= 3 * greatest(previous_price, next_price) OR 3 * current_price <= least(previous_price, next_price))
+    AND (current_price >= 3 * greatest(previous_price, next_price)
+        OR 3 * current_price <= least(previous_price, next_price))

@@ -3,4 +3,5 @@ SELECT batch_id, page, pos, coin_id, symbol, name, current_price, market_cap, ma
     ath, ath_date, atl, atl_date, last_updated, extraction_timestamp,
     faults IS NULL AS is_valid
 FROM {{typed_records}}
-LEFT JOIN (SELECT batch_id, page, pos, count(*) AS faults FROM {{load_violations}} GROUP BY ALL) USING (batch_id, page, pos)
+LEFT JOIN (SELECT batch_id, page, pos, count(*) AS faults FROM {{load_violations}} GROUP BY ALL)
+    USING (batch_id, page, pos)

@@ -6,5 +6,6 @@ SELECT *,
     ['Large Cap', 'Mid Cap', 'Small Cap', 'Micro Cap']
         [4 - len([bound FOR bound IN [10, 50, 200] IF market_cap_rank <= bound])] AS market_cap_category,
     ['Strong Pump', 'Pump', 'Stable', 'Dump', 'Strong Dump']
-        [5 - len([bound FOR bound IN [10, 5, -5, -10] IF price_change_percentage_24h >= bound])] AS price_movement_category
+        [5 - len([bound FOR bound IN [10, 5, -5, -10] IF price_change_percentage_24h >= bound])]
+            AS price_movement_category
 FROM {{latest_per_coin_day}}

@@ -2,7 +2,8 @@
 WITH periods AS (
     SELECT *, extraction_timestamp::DATE AS day,
         unnest(['day', 'week', 'all']) AS period_type,
-        unnest([day, date_trunc('week', day)::DATE, (SELECT min(extraction_timestamp)::DATE FROM price_history)]) AS period_start
+        unnest([day, date_trunc('week', day)::DATE, (SELECT min(extraction_timestamp)::DATE FROM price_history)])
+            AS period_start
     FROM price_history
     WHERE extraction_timestamp IS NOT NULL
 )

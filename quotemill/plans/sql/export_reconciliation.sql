@@ -4,7 +4,8 @@ WITH cells AS (
 ), changes AS (
     SELECT id, string_agg(DISTINCT column_name, ',' ORDER BY column_name) AS changed_columns
     FROM cells
-    WHERE json_extract_string(copied, '/' || column_name) IS DISTINCT FROM json_extract_string(stored, '/' || column_name)
+    WHERE json_extract_string(copied, '/' || column_name)
+        IS DISTINCT FROM json_extract_string(stored, '/' || column_name)
     GROUP BY id
 ), exported AS (
     SELECT id, count(*) AS export_rows FROM history_export WHERE id IS NOT NULL GROUP BY id

@@ -1,5 +1,6 @@
 WITH figures AS (
-    SELECT extraction_timestamp::DATE AS extract_date, COLUMNS('price|market_cap|volume|supply|^at[hl]$')::DECIMAL(31, 8)
+    SELECT extraction_timestamp::DATE AS extract_date,
+        COLUMNS('price|market_cap|volume|supply|^at[hl]$')::DECIMAL(31, 8)
     FROM price_history
 )
 SELECT extract_date, column_name, count(*) AS row_count,

@@ -4,6 +4,7 @@ WITH usable AS (
 )
 SELECT coin_id, id, upper(replace(symbol, 'ß', 'SS')) AS symbol, name, current_price, market_cap, market_cap_rank,
     extraction_timestamp,
-    CASE WHEN bool_and(is_new) OVER (PARTITION BY coin_id) THEN 'inserted' WHEN is_new THEN 'updated' ELSE 'kept' END AS action
+    CASE WHEN bool_and(is_new) OVER (PARTITION BY coin_id) THEN 'inserted'
+        WHEN is_new THEN 'updated' ELSE 'kept' END AS action
 FROM usable
 QUALIFY row_number() OVER (PARTITION BY coin_id ORDER BY extraction_timestamp DESC, id DESC, is_new) = 1

@@ -7,7 +7,8 @@ WITH cells AS (
         json_extract_string(before, '/' || column_name) AS text,
         CASE
             WHEN column_name IN ('coin_id', 'symbol', 'name') THEN
-                CASE WHEN text IS NULL THEN 'null' WHEN length(text) > if(column_name = 'symbol', 10, 100) THEN 'too_long' END
+                CASE WHEN text IS NULL THEN 'null'
+                    WHEN length(text) > if(column_name = 'symbol', 10, 100) THEN 'too_long' END
             WHEN text IS NULL OR json_type(after, '/' || column_name) <> 'NULL' THEN NULL
             WHEN column_name IN ('ath_date', 'atl_date', 'last_updated', 'extraction_timestamp') THEN 'bad_timestamp'
             ELSE 'overflow'

@@ -4,7 +4,8 @@ WITH steps AS (
     FROM {{dated_days}}
     WINDOW series AS (PARTITION BY coin_id ORDER BY extract_date)
 ), days AS (
-    SELECT *, max(extract_date) FILTER (starts) OVER (PARTITION BY coin_id ORDER BY extract_date) AS start_date FROM steps
+    SELECT *, max(extract_date) FILTER (starts) OVER (PARTITION BY coin_id ORDER BY extract_date)
+        AS start_date FROM steps
 )
 SELECT coin_id, start_date, max(extract_date) AS end_date, price_movement_category, count(*) AS days,
     end_date = max(end_date) OVER () AS is_current

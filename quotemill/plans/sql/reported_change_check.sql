@@ -8,6 +8,7 @@ WITH compared AS (
 )
 SELECT id, coin_id, price_change_percentage_24h AS reported_pct, baseline_id,
     (current_price - baseline)::DOUBLE / baseline::DOUBLE * 100 AS computed_pct,
-    (current_price - baseline) * 100 NOT BETWEEN (reported_pct - 1) * baseline AND (reported_pct + 1) * baseline AS disagrees
+    (current_price - baseline) * 100 NOT BETWEEN (reported_pct - 1) * baseline AND (reported_pct + 1) * baseline
+        AS disagrees
 FROM compared
 WHERE reported_pct IS NOT NULL

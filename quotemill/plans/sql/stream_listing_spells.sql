@@ -6,6 +6,7 @@ WITH gaps AS (
 ), spells AS (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY coin_id ORDER BY extraction_timestamp) AS spell FROM gaps
 )
-SELECT coin_id, min(extraction_timestamp) AS first_seen, max(extraction_timestamp) AS last_seen, count(*) AS observations
+SELECT coin_id, min(extraction_timestamp) AS first_seen, max(extraction_timestamp) AS last_seen,
+    count(*) AS observations
 FROM spells
 GROUP BY coin_id, spell

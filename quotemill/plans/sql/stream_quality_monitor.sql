@@ -10,6 +10,7 @@ SELECT load_hour, count(*) AS row_count,
     count(*) - count(current_price) AS null_price,
     count(*) - count(extraction_timestamp) AS null_time,
     count(DISTINCT id) FILTER (copies > 1) AS repeated_ids,
-    if(null_id + null_coin_id + null_symbol + null_name + null_price + null_time + repeated_ids = 0, 'pass', 'warn') AS status
+    if(null_id + null_coin_id + null_symbol + null_name + null_price + null_time + repeated_ids = 0, 'pass', 'warn')
+        AS status
 FROM counted
 GROUP BY load_hour

@@ -6,7 +6,8 @@ WITH RECURSIVE tiers AS (
     LEFT JOIN (FROM {{tier_steps}} WHERE extract_date = previous_date + 1) USING (from_tier, to_tier)
     GROUP BY ALL
 ), step AS (
-    SELECT *, coalesce(moves / nullif(sum(moves) OVER (PARTITION BY from_tier), 0), (from_tier = to_tier)::DOUBLE) AS chance
+    SELECT *, coalesce(moves / nullif(sum(moves) OVER (PARTITION BY from_tier), 0), (from_tier = to_tier)::DOUBLE)
+        AS chance
     FROM counted
 ), walk AS (
     SELECT from_tier, to_tier, 1 AS horizon_days, chance AS probability FROM step

@@ -23,7 +23,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each coin's last observation of each day current, allowing the history's whole span as lateness."""
-    span = inputs.history(spark, data_dir).selectExpr("datediff(max(extraction_timestamp), min(extraction_timestamp))").first()[0]
+    history = inputs.history(spark, data_dir)
+    span = history.selectExpr("datediff(max(extraction_timestamp), min(extraction_timestamp))").first()[0]
     columns = ["id", "extraction_timestamp", *(name for name in DAILY_OBSERVATION if name != "extract_date")]
     rows = replay_table(spark, data_dir, "price_history", columns)
     return marts.daily_latest(rows, inputs.output(spark, "daily"), f"{(span or 0) + 2} days").catch_up()
@@ -62,11 +63,12 @@ def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_change_since_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each incoming observation the change since its coin's last stored close."""
-    stored_closes = closes(inputs.reusable_daily(spark, data_dir, "current_price"))
+    stored_closes = closes(inputs.daily(spark, data_dir))
     rows = replay_table(spark, data_dir, "history_increment", _QUOTE)
     return market.change_since_close(rows, stored_closes, inputs.output(spark, "changes")).catch_up()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the data tests' failure counts per load hour while the history's file copy streams in."""
-    return quality.monitor_quality(replay_table(spark, data_dir, "history_export"), inputs.output(spark, "quality")).catch_up()
+    rows = replay_table(spark, data_dir, "history_export")
+    return quality.monitor_quality(rows, inputs.output(spark, "quality")).catch_up()

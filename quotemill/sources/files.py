@@ -33,6 +33,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._location))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 

@@ -5,10 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.schemas import HISTORY, LOADED, ddl
+from quotemill.schemas import HISTORY, LOADED, OBSERVATION, PLACE, ddl
 from quotemill.sources.files import Folder
 from quotemill.sources.tables import empty_table, read_batches, write_batches
 
+# The most batches whose stamps are broadcast: over a century of hourly runs.
+BROADCAST_BATCHES = 1_000_000
+
 _ID_MARK = "_ids_above_"
 
 
@@ -41,7 +44,9 @@ class History:
             raise FileNotFoundError(f"There is no history at {self._root.path}")
         if not self._root.has("batches"):
             return self._appended()
-        return self._against_batches(self._appended(), "anti").unionByName(self.batches().selectExpr(*HISTORY))
+        batches = self.batches()
+        current, _ = self._split_appended(batches)
+        return current.union(batches.selectExpr(*HISTORY))
 
     def batches(self) -> DataFrame:
         """The rows of the batches loaded whole, with their page and place."""
@@ -56,13 +61,26 @@ class History:
         schema = ddl({**LOADED, "delivery": "string"})
         return self.spark.read.schema(schema).parquet(self._deliveries).drop("delivery")
 
+    def match_batches(self, rows: DataFrame) -> DataFrame:
+        """Per batch of ``rows``: its ``records`` and, if it is stored with just these, when it was ``stored_at``."""
+        checksum = f"bit_xor(xxhash64({', '.join(f'{name}, {name} is null' for name in (*PLACE, *OBSERVATION))}))"
+        content = F.expr("count(*) as records"), F.expr(f"{checksum} as checksum")
+        stored = self.batches()
+        if self._root.has("batches"):
+            stored = stored.where(F.col("batch_id").between(*rows.selectExpr("min(batch_id)", "max(batch_id)").first()))
+        stored = stored.groupBy("batch_id").agg(*content, F.expr("max(created_at) as stored_at"))
+        given = rows.groupBy("batch_id").agg(*content)
+        return given.join(stored, ["batch_id", "records", "checksum"], "left").drop("checksum")
+
     def replace_batches(self, rows: DataFrame) -> None:
         """Store whole batches, whose ids must lie above ``last_id``."""
         write_batches(rows.selectExpr(*LOADED), self._batches)
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows under a name that stands for them: appending it again does not add them twice."""
-        named = rows.selectExpr(*(name for name in LOADED if name in rows.columns)).withColumn("delivery", F.lit(delivery))
+        named = rows.selectExpr(
+            *(name for name in LOADED if name in rows.columns)
+        ).withColumn("delivery", F.lit(delivery))
         named.write.save(self._deliveries, "parquet", "overwrite", "delivery", partitionOverwriteMode="dynamic")
 
     def last_id(self) -> int:
@@ -78,18 +96,15 @@ class History:
 
     def replaced_counts(self) -> DataFrame:
         """Per ``batch_id``, how many older rows its load ``replaced``."""
-        stamps = self.batches().selectExpr("min(batch_id)", "max(batch_id)").first()
-        nearby = self._appended().where(F.col("batch_id").between(*stamps))
-        return self._against_batches(nearby, "semi").groupBy("batch_id").agg(F.expr("count(*) as replaced"))
+        _, replaced = self._split_appended(self.batches())
+        return replaced.groupBy("batch_id").agg(F.expr("count(*) as replaced"))
 
     def row_count(self) -> int:
-        """The number of current rows. Only rows among the loaded batches' stamps are read for it."""
-        counts = [
-            self._appended().selectExpr("count(*) as n"),
-            self.batches().selectExpr("count(*) as n"),
-            self.replaced_counts().selectExpr("-replaced as n"),
-        ]
-        return reduce(DataFrame.union, counts).selectExpr("sum(n)").first()[0]
+        """The number of current rows: what the files' footers say, less the replaced rows."""
+        batches = self.batches()
+        _, replaced = self._split_appended(batches)
+        stored = self._appended().selectExpr("1 as n").union(batches.selectExpr("1"))
+        return stored.union(replaced.selectExpr("-1")).selectExpr("coalesce(sum(n), 0)").first()[0]
 
     def _appended(self) -> DataFrame:
         """The rows of the base and of all deliveries, replaced or not."""
@@ -97,6 +112,14 @@ class History:
         parts = [part.selectExpr(*HISTORY) for part in parts if part is not None]
         return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, HISTORY)
 
-    def _against_batches(self, rows: DataFrame, how: str) -> DataFrame:
-        loads = self.batches().groupBy(F.expr("batch_id as loaded_batch")).agg(F.expr("min(id) as first_id"))
-        return rows.join(loads, F.expr("batch_id = loaded_batch and id < first_id"), how)
+    def _split_appended(self, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The appended rows that are current, and those that a later load of their batch has replaced."""
+        rows = self._appended()
+        if not self._root.has("batches") or (self.base is None and not self._root.has("deliveries")):
+            return rows, rows.limit(0)
+        count, first, last = batches.selectExpr("count(distinct batch_id)", "min(batch_id)", "max(batch_id)").first()
+        loads = batches.groupBy(F.expr("batch_id as loaded_batch")).agg(F.expr("min(id) as first_id"))
+        loads = F.broadcast(loads) if count <= BROADCAST_BATCHES else loads
+        is_replaced = F.expr("batch_id = loaded_batch and id < first_id")
+        nearby = rows.where(F.col("batch_id").between(first, last))
+        return rows.join(loads, is_replaced, "anti"), nearby.join(loads, is_replaced, "semi")

@@ -18,6 +18,7 @@ from quotemill.functions.times import batch_day
 from quotemill.sources.files import Folder
 from quotemill.sources.tables import BATCH_FOLDERS, empty_table
 
+PAGE = ["batch_id", "page"]
 LANDED_FILE = {"file_name": "string", "batch_id": "string", "page": "int", "body": "string"}
 
 
@@ -64,15 +65,16 @@ def batch_days(rows: DataFrame) -> list[str]:
     return [row[0] for row in rows.select(batch_day("batch_id")).distinct().collect()]
 
 
-def land(pages: DataFrame, folder: str) -> None:
-    """Write each row's ``body`` as the file of its batch and page, under its ``file_name`` if it has one.
+def landed_among(pages: DataFrame, folder: str) -> DataFrame:
+    """The files that ``land`` has written for any of these pages."""
+    spark = pages.sparkSession
+    days = batch_days(pages) if Folder(spark, folder).exists() else []
+    return read_landing(spark, folder, days).join(pages, PAGE, "semi")
 
-    Landed files are evidence: a page that is already there is left as it is.
-    """
-    spark, landing = pages.sparkSession, Folder(pages.sparkSession, folder)
-    if landing.names("batch_day="):
-        landed = read_landing(spark, folder, batch_days(pages))
-        pages = pages.join(landed.select("batch_id", "page"), ["batch_id", "page"], "anti")
+
+def land(pages: DataFrame, folder: str) -> None:
+    """Write each row's ``body`` as the new file of its batch and page, under its ``file_name`` if it has one."""
+    landing = Folder(pages.sparkSession, folder)
     levels = [*BATCH_FOLDERS, *(name for name in ("page", "file_name") if name in pages.columns)]
     files = pages.withColumn("batch_day", batch_day("batch_id")).select(*levels, "body")
     landing.create()

@@ -8,11 +8,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.sources.files import Folder
 
+# The most Parquet bytes of a lookup table that is still broadcast.
+BROADCAST_BYTES = 8 << 20
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -72,3 +77,14 @@ class Scratch(Folder):
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Store rows that a lazy result goes on to read; ``Scratch.released_afterwards`` removes them."""
     return Scratch(rows.sparkSession, purpose).keep(rows)
+
+
+def broadcast_if_small(kept: DataFrame) -> DataFrame:
+    """Prepare a kept table, or some of its rows, to be looked up by a join with many rows per key.
+
+    If its files are small it is broadcast, and the other side never moves. If not, it comes to the
+    join straight from a shuffle, which lets Spark split hot keys; behind an aggregate it could not.
+    """
+    folders = {unquote(file.rpartition("/")[0]) for file in kept.inputFiles()}
+    size = sum(Folder(kept.sparkSession, folder).size() for folder in folders)
+    return F.broadcast(kept) if size <= BROADCAST_BYTES else kept

@@ -30,7 +30,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    return spark.range(1).selectExpr(*(f"cast(null as {kind}) {name}" for name, kind in columns.items())).limit(0)
+    nulls = ", ".join(f"cast(null as {kind}) as {name}" for name, kind in columns.items())
+    return spark.sql(f"select {nulls} where false")
 
 
 def write_table(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.times import Clock, utc_now, wall_time
 from quotemill.ingest.load import WHOLE_FILE, assign_ids, conform, split_refused
 from quotemill.ingest.transform import transform
+from quotemill.schemas import PLACE
 from quotemill.session import run_together
 from quotemill.sources.scratch import Scratch
 from quotemill.sources.tables import write_table
@@ -22,16 +23,20 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, clock: Clock = utc_now)
     history.create()
 
     def on_arrival(arrived: DataFrame, number: int) -> None:
+        def append(accepted: DataFrame, scratch: Scratch) -> None:
+            numbered = assign_ids(accepted, history.last_id(), scratch)
+            history.append(numbered.withColumn("created_at", wall_time(clock())), f"files-{number}")
+
         def quarantine(rows: DataFrame, kind: str) -> None:
             write_table(rows.hint("rebalance"), f"{warehouse.stream_quarantine}/{kind}/arrival={number}")
 
         with Scratch(warehouse.spark, "arrival") as scratch:
             transformed = transform(arrived).kept_in(scratch)
-            accepted, refused = split_refused(scratch.keep(conform(transformed.records)), WHOLE_FILE)
-            numbered = assign_ids(accepted, history.last_id()).withColumn("created_at", wall_time(clock()))
+            conformed = scratch.keep(conform(transformed.records.dropDuplicates(list(PLACE))))
+            accepted, refused = split_refused(conformed, WHOLE_FILE, scratch)
             run_together(
                 warehouse.spark,
-                lambda: history.append(numbered.hint("rebalance"), f"files-{number}"),
+                lambda: append(accepted, scratch),
                 lambda: quarantine(transformed.unreadable_files, "files"),
                 lambda: quarantine(transformed.rejected, "records"),
                 lambda: quarantine(refused, "refused"),

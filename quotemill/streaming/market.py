@@ -13,7 +13,8 @@ from quotemill.marts.prices import BY_DAY, priced
 from quotemill.session import cached
 from quotemill.sources.files import Folder
 from quotemill.sources.merged import MergedTable
-from quotemill.sources.tables import distinct_days, read_days, write_table
+from quotemill.sources.scratch import materialize
+from quotemill.sources.tables import distinct_days, empty_table, read_days, write_table
 from quotemill.streaming.running import StreamJob, accumulate
 
 _SIGHTING = ("extraction_timestamp as first_seen", "extraction_timestamp as last_seen", "1L as observations")
@@ -79,7 +80,9 @@ def listing_spells(history: DataFrame, folder: str, gap_hours: int = 48) -> Stre
         order = "partition by coin_id order by first_seen, last_seen"
         reach = f"max(last_seen) over ({order} rows between unbounded preceding and 1 preceding)"
         starts = f"int(coalesce(first_seen - {reach} > interval {gap_hours} hours, true)) as starts"
-        numbered = stored.unionByName(arrived).selectExpr("*", starts).selectExpr("*", f"sum(starts) over ({order}) as spell")
+        numbered = stored.unionByName(arrived).selectExpr("*", starts).selectExpr(
+            "*", f"sum(starts) over ({order}) as spell"
+        )
         return numbered.groupBy("coin_id", "spell").agg(*map(F.expr, _SIGHTINGS))
 
     def on_arrival(arrived: DataFrame, number: int) -> None:
@@ -117,16 +120,21 @@ def distinct_quotes(history: DataFrame, folder: str) -> StreamJob:
     return StreamJob(rows, on_arrival, f"{folder}/checkpoint", result)
 
 
-def with_last_close(rows: DataFrame, closes: DataFrame) -> DataFrame:
+def close_spans(closes: DataFrame) -> DataFrame:
+    """Each close with the day of the coin's next one: it is the last close for the days after it up to that day."""
+    next_date = f"lead(extract_date) over ({BY_DAY}) as next_date"
+    return closes.selectExpr("coin_id", "extract_date as close_date", "close_price", next_date)
+
+
+def with_last_close(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Add to each priced row its coin's latest close of an earlier day, and the change since.
 
-    The close is looked up once per coin and day, and reaches the rows by an equality join.
+    ``close_spans`` are cut down to the days that the rows have, so the as-of join is an equality join.
     """
     dated = with_extract_date(priced(rows))
-    days = dated.selectExpr(*COIN_DAY, "true as asked").distinct().unionByName(closes, allowMissingColumns=True)
-    close = "if(asked, null, struct(extract_date as close_date, close_price))"
-    latest = f"last({close}, true) over ({BY_DAY} range between unbounded preceding and 1 preceding) as close"
-    found = days.selectExpr("*", latest).where("asked").select(*COIN_DAY, "close.*")
+    days = F.lit(distinct_days(dated, "extract_date")).cast("array<date>")
+    covered = "explode(filter(days, day -> day > close_date and day <= coalesce(next_date, day))) as extract_date"
+    found = spans.withColumn("days", days).selectExpr("coin_id", "close_date", "close_price", covered)
     return dated.join(found, list(COIN_DAY), "left").select(
         *("id", "coin_id", "extraction_timestamp", "current_price", "close_date", "close_price"),
         percent_change("current_price", "close_price").alias("change_pct"),
@@ -135,13 +143,13 @@ def with_last_close(rows: DataFrame, closes: DataFrame) -> DataFrame:
 
 def change_since_close(history: DataFrame, closes: DataFrame, folder: str) -> StreamJob:
     """Append each incoming observation with its coin's last stored close and the change since then."""
-    spark = history.sparkSession
-    schema = with_last_close(spark.createDataFrame([], history.schema), closes).schema
+    spark, spans = history.sparkSession, materialize(close_spans(closes), "closes")
+    schema = with_last_close(empty_table(spark, dict(history.dtypes)), spans).schema
     table = Folder(spark, f"{folder}/table")
     table.create()
 
     def on_arrival(arrived: DataFrame, number: int) -> None:
-        write_table(with_last_close(arrived, closes), f"{table.path}/arrival={number}")
+        write_table(with_last_close(arrived, spans), f"{table.path}/arrival={number}")
 
     def result() -> DataFrame:
         return spark.read.schema(schema).parquet(table.path).drop("arrival")

@@ -51,7 +51,9 @@ def follow_increments(increments: DataFrame, warehouse: Warehouse, clock: Clock
 def standings(warehouse: Warehouse) -> DataFrame:
     """The written daily mart, with the latest day's ranks from the written leaderboards."""
     daily = warehouse.publish("daily_metrics")
-    places = (F.expr(f"max(if(category = '{board.category}', rank, null)) as {name}") for name, board in _BOARD_RANKS.items())
+    places = (
+        F.expr(f"max(if(category = '{board.category}', rank, null)) as {name}") for name, board in _BOARD_RANKS.items()
+    )
     ranks = warehouse.publish("top_performers").groupBy("coin_id").agg(*places)
     latest = ranks.withColumn("extract_date", daily.selectExpr("max(extract_date)").scalar())
     return daily.join(latest, list(COIN_DAY), "left").selectExpr(

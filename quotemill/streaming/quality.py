@@ -20,6 +20,7 @@ NULL_COUNTS = {
     "null_time": "extraction_timestamp",
 }
 
+_IS_REPEATED = "id is not null and row_count > 1"
 _SUMS = [f"sum({name}) as {name}" for name in ("row_count", *NULL_COUNTS)]
 
 
@@ -35,7 +36,7 @@ def _tallies(rows: DataFrame) -> DataFrame:
 
 
 def _hours(tallies: DataFrame) -> DataFrame:
-    repeated = "count_if(id is not null and row_count > 1) as repeated_ids"
+    repeated = f"count_if({_IS_REPEATED}) as repeated_ids"
     hours = tallies.groupBy("load_date", "load_hour").agg(*map(F.expr, [*_SUMS, repeated]))
     return hours.selectExpr("*", f"if({' + '.join(NULL_COUNTS)} + repeated_ids = 0, 'pass', 'warn') as status")
 
@@ -57,12 +58,13 @@ def monitor_quality(rows: DataFrame, folder: str) -> StreamJob:
         if not tallies.merge(_tallies(arrived), lambda old, new: _add_up(old.unionByName(new)), token=str(number)):
             return
         touched = tallies.last_merged()
-        repeated = touched.where("id is not null and row_count > 1")
+        repeated = touched.where(_IS_REPEATED).selectExpr("load_date", "load_hour", "id", "row_count as n_records")
+        with_nulls = null_failures(arrived, list(NULL_COUNTS.values()))
         run_together(
             spark,
             lambda: replace_days(_hours(touched), hours.path),
-            lambda: replace_days(repeated.selectExpr("load_date", "load_hour", "id", "row_count as n_records"), f"{folder}/repeated_ids"),
-            lambda: write_table(null_failures(arrived, list(NULL_COUNTS.values())), f"{folder}/null_rows/arrival={number}"),
+            lambda: replace_days(repeated, f"{folder}/repeated_ids"),
+            lambda: write_table(with_nulls, f"{folder}/null_rows/arrival={number}"),
         )
 
     def result() -> DataFrame:

@@ -7,12 +7,20 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.session import default_settings
 from quotemill.sources.merged import MergedTable
 from quotemill.sources.scratch import Scratch
 from quotemill.sources.tables import read_table, table_path
 
 ARRIVALS = 3
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -26,7 +34,10 @@ class StreamJob:
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume with a trigger of ``DataStreamWriter``, such as ``processingTime="1 hour"``."""
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        return writer.foreachBatch(self.on_arrival).trigger(**trigger).start()
+        spark = self.stream.sparkSession
+        one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with default_settings(spark, _STATE_ON_DISK | one_store_per_core):
+            return writer.foreachBatch(self.on_arrival).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

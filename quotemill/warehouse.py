@@ -1,5 +1,7 @@
 """One output folder with everything that the jobs write, and the names of its four relations."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,9 @@ from quotemill.sources.merged import MergedTable
 
 RELATIONS = ("price_history", "staged_prices", "daily_metrics", "top_performers")
 
+# Two warehouses of one session may publish under the same names at the same time.
+_views_lock = Lock()
+
 
 class Warehouse:
     """The warehouse under ``root``. ``base`` is an existing history to start from.
@@ -54,5 +59,7 @@ class Warehouse:
             "daily_metrics": lambda: self.daily.read().selectExpr(*DAILY_METRICS),
             "top_performers": lambda: self.spark.read.schema(ddl(TOP_PERFORMERS)).parquet(self.leaderboards),
         }
-        definitions[relation]().createOrReplaceTempView(self.prefix + relation)
-        return self.spark.table(self.prefix + relation)
+        rows = definitions[relation]()
+        with _views_lock:
+            rows.createOrReplaceTempView(self.prefix + relation)
+            return self.spark.table(self.prefix + relation)

@@ -92,7 +92,9 @@ def coin_record(without: str = "", **values: object) -> dict:
 def snapshot(batch_id: str, page: int, content: object) -> dict:
     """A landed file that holds ``content`` as indented JSON or, if it is text, as it is."""
     body = content if isinstance(content, str) else json.dumps(content, indent=2)
-    return {"file_name": f"{batch_id}_p{page}.json", "batch_id": batch_id, "page": page, "landed_at": START, "body": body}
+    return {
+        "file_name": f"{batch_id}_p{page}.json", "batch_id": batch_id, "page": page, "landed_at": START, "body": body
+    }
 
 
 def files_of(spark: SparkSession, *snapshots: dict) -> DataFrame:
@@ -102,7 +104,9 @@ def files_of(spark: SparkSession, *snapshots: dict) -> DataFrame:
 def processed(batch_id: str, pos: int, **values: object) -> dict:
     """A transformed record that waits to be loaded."""
     record = {name: coin_record()[key] for name, key in SOURCE_KEYS.items()}
-    return {**record, "batch_id": batch_id, "page": 1, "pos": pos, "extraction_timestamp": "2025-01-01T10:00:00", **values}
+    return {
+        **record, "batch_id": batch_id, "page": 1, "pos": pos, "extraction_timestamp": "2025-01-01T10:00:00", **values
+    }
 
 
 def records_of(spark: SparkSession, *records: dict) -> DataFrame:
@@ -112,7 +116,14 @@ def records_of(spark: SparkSession, *records: dict) -> DataFrame:
 def reply(batch_id: str, page: int, attempt: int, status: int | None, content: object) -> dict:
     """A logged request."""
     body = content if content is None or isinstance(content, str) else json.dumps(content)
-    return {"batch_id": batch_id, "page": page, "attempt": attempt, "requested_at": START, "http_status": status, "body": body}
+    return {
+        "batch_id": batch_id,
+        "page": page,
+        "attempt": attempt,
+        "requested_at": START,
+        "http_status": status,
+        "body": body,
+    }
 
 
 def _irregular_history(rng: random.Random, first_day: int, days: int) -> list[dict]:
@@ -135,7 +146,9 @@ def _irregular_history(rng: random.Random, first_day: int, days: int) -> list[di
                     market_cap_rank=rng.choice([1, 1, 10, 11, 50, 51, 200, 201]),
                     total_volume=rng.choice([0, -1, 10, 10.01, 10.02, 30, 30.02, 31, "999999999999999999.99"]),
                     price_change_24h=rng.choice([0, -1.5, 2]),
-                    price_change_percentage_24h=rng.choice([10, 9.9999, 5, 1, 0, -0.001, 0.125, -5, -10, -10.0001, -30]),
+                    price_change_percentage_24h=rng.choice(
+                        [10, 9.9999, 5, 1, 0, -0.001, 0.125, -5, -10, -10.0001, -30]
+                    ),
                     price_change_percentage_7d=rng.choice([1, 2, "999999.9999"]),
                     circulating_supply=rng.choice([10, 10, 10, 10.1, 10.5, 9.9, 0, "1000000000000000.01"]),
                     total_supply=rng.choice([10, 20, 0, -1]),
@@ -143,7 +156,9 @@ def _irregular_history(rng: random.Random, first_day: int, days: int) -> list[di
                     atl=rng.choice([0, -1, 90, price]),
                     ath_date=datetime(1500, 1, 1),
                     atl_date=datetime(2025, 3, 9, 2, 30),
-                    last_updated=rng.choice([at(day), at(first_day), time - timedelta(hours=1), time + timedelta(seconds=1.5)]),
+                    last_updated=rng.choice(
+                        [at(day), at(first_day), time - timedelta(hours=1), time + timedelta(seconds=1.5)]
+                    ),
                     created_at=time + timedelta(hours=rng.choice([0, 1, 50])),
                     batch_id=f"{at(day):%Y%m%d}_000000",
                 )
@@ -158,8 +173,14 @@ def irregular_tables(folder: Path, seed: int = 0) -> str:
     rng = random.Random(seed)
     history = numbered(_irregular_history(rng, first_day=30, days=50))
     reloads = [{**row, "id": 9000 + row["id"], "current_price": 3} for row in history[:20]]
-    increment = numbered([*_irregular_history(rng, 78, 3), observation("new", at(39), 1), observation("hot", None, 2)], 5000)
-    damaged = [{**row, name: rng.choice([None, history[0][name]])} for row in history[:60] for name in [rng.choice(list(HISTORY))]]
+    increment = numbered(
+        [*_irregular_history(rng, 78, 3), observation("new", at(39), 1), observation("hot", None, 2)], 5000
+    )
+    damaged = [
+        {**row, name: rng.choice([None, history[0][name]])}
+        for row in history[:60]
+        for name in [rng.choice(list(HISTORY))]
+    ]
 
     odd_records = [
         coin_record(current_price=1.005, market_cap=12.9, total_volume="1.005", ath=0, atl="0", total_supply=True),
@@ -202,6 +223,8 @@ def irregular_tables(folder: Path, seed: int = 0) -> str:
         history_increment=increment + reloads,
         history_export=history[30:400] + history[390:400] + damaged + increment[:5],
         raw_snapshots=[snapshot(batch_id, page, content) for (batch_id, page), content in pages.items()],
-        api_responses=[{**row, "response_id": number, "elapsed_ms": number or None} for number, row in enumerate(replies)],
+        api_responses=[
+            {**row, "response_id": number, "elapsed_ms": number or None} for number, row in enumerate(replies)
+        ],
         processed_records=records,
     )

@@ -42,7 +42,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict], ignore: Sequence[
     exact_first = sorted(columns, key=lambda name: any(isinstance(row[name], float) for row in expected))
     for got, wanted in zip(pick(actual, *exact_first), pick(expected, *exact_first)):
         for name, a, b in zip(exact_first, got, wanted):
-            same = isclose(a, b, rel_tol=1e-9, abs_tol=1e-13) if isinstance(a, float) and isinstance(b, float) else a == b
+            same = isclose(
+                a, b, rel_tol=1e-9, abs_tol=1e-13
+            ) if isinstance(a, float) and isinstance(b, float) else a == b
             assert same and type(a) is type(b), f"{name} is {a!r}, expected {b!r}, in {dict(zip(exact_first, wanted))}"
 
 
@@ -58,7 +60,9 @@ def data_files(folder: str) -> dict[str, int]:
 
 
 def json_lines(folder: str) -> list[dict]:
-    return [json.loads(line) for name in sorted(data_files(folder)) for line in Path(folder, name).open(encoding="utf-8")]
+    return [
+        json.loads(line) for name in sorted(data_files(folder)) for line in Path(folder, name).open(encoding="utf-8")
+    ]
 
 
 class Stop(Exception):

@@ -57,22 +57,33 @@ def test_thinning_in_slices_equals_a_plain_walk(spark, thin_slices, task_rows):
 def test_drawdowns_that_doubles_cannot_tell_apart_are_ordered_exactly(spark):
     close_call = ["999999999999.99999998", "999999999999.99999997", "999999999999.99999999", "999999999999.99999998"]
     deeper_later = ["3", "1", "900000000000.00000001", "300000000000"]
-    rows = closing_prices("a", close_call) + closing_prices("b", deeper_later) + closing_prices("c", [3, 3, 1, None, 6, 2])
+    rows = closing_prices("a", close_call) + closing_prices("b", deeper_later) + closing_prices(
+        "c", [3, 3, 1, None, 6, 2]
+    )
     result = trends.max_drawdown(daily_of(spark, rows + closing_prices("rising", [1, 1, 2])))
-    days = [tuple(day and day.day for day in row[1:]) for row in values(result, "coin_id", "peak_date", "trough_date", "recovery_date")]
+    days = [
+        tuple(day and day.day for day in row[1:])
+        for row in values(result, "coin_id", "peak_date", "trough_date", "recovery_date")
+    ]
     assert days == [(1, 2, 3), (3, 4, None), (1, 3, 5), (None, None, None)]
 
 
 def test_the_baseline_lies_24_to_48_hours_back_with_both_ends_included(spark):
     times = [at(0), at(1, microseconds=-1), at(1), at(3), at(5, microseconds=1)]
-    rows = [observation("a", time, price, price_change_percentage_24h=9) for time, price in zip(times, [3, 1, "3.3", "3.64", 1])]
+    rows = [
+        observation("a", time, price, price_change_percentage_24h=9)
+        for time, price in zip(times, [3, 1, "3.3", "3.64", 1])
+    ]
     checked = values(feed.reported_change_check(history_of(spark, rows)), "id", "baseline_id", "disagrees")
     assert checked == [(1, None, None), (2, None, None), (3, 1, False), (4, 3, True), (5, None, None)]
 
 
 def test_beta_is_unknown_in_a_constant_market(spark):
     growth = [Decimal("1.5") ** day * 2**14 for day in range(22)]
-    rows = [{**row, "market_cap": 7 + 13 * day} for day, row in enumerate(closing_prices("a", growth) + closing_prices("b", growth))]
+    rows = [
+        {**row, "market_cap": 7 + 13 * day}
+        for day, row in enumerate(closing_prices("a", growth) + closing_prices("b", growth))
+    ]
     assert values(market.coin_beta(daily_of(spark, rows))) == [("a", 21, None, None, None), ("b", 21, None, None, None)]
 
 
@@ -110,7 +121,9 @@ def many_coins(spark):
         rows += closing_prices(f"steady {name}", [Decimal("1.5") ** day * 2**14 for day in range(22)])
         rows += closing_prices(f"twin {name}", [day * day + 1 for day in range(21)])
     daily = daily_of(spark, rows)
-    return daily, pd.DataFrame(rows_of(returns(daily))).pivot(index="extract_date", columns="coin_id", values="daily_return")
+    return daily, pd.DataFrame(rows_of(returns(daily))).pivot(
+        index="extract_date", columns="coin_id", values="daily_return"
+    )
 
 
 def _linked(table: pd.DataFrame) -> dict[tuple[str, str], float]:
@@ -131,7 +144,9 @@ def test_groups_are_the_components_of_the_correlated_pairs(many_coins):
     pairs, groups = _linked(table), {coin: {coin} for coin in table}
     for a, b in pairs:
         groups |= dict.fromkeys(merged := groups[a] | groups[b], merged)
-    expected = [(coin, min(group), len(group), sum(coin in pair for pair in pairs)) for coin, group in sorted(groups.items())]
+    expected = [
+        (coin, min(group), len(group), sum(coin in pair for pair in pairs)) for coin, group in sorted(groups.items())
+    ]
     assert any(size - 1 > links > 0 for _, _, size, links in expected)
     assert values(correlation.comovement_groups(daily, block_coins=(40, 40))) == expected
 
@@ -145,7 +160,9 @@ def _share_of_hits(found: list[tuple], table: pd.DataFrame) -> float:
     assert len({(coin, other) for coin, _, other, _ in found if coin != other}) == len(found)
     assert all(similarity == pytest.approx(cosines.loc[coin, other]) for coin, _, other, similarity in found)
     assert all(a[3] >= b[3] for a, b in zip(found, found[1:]) if a[0] == b[0])
-    return np.mean([similarity >= cosines[coin].drop(coin).nlargest(5).iloc[-1] - 1e-9 for coin, _, _, similarity in found])
+    return np.mean(
+        [similarity >= cosines[coin].drop(coin).nlargest(5).iloc[-1] - 1e-9 for coin, _, _, similarity in found]
+    )
 
 
 def test_searching_nearby_cells_finds_most_true_neighbours(many_coins, monkeypatch):
@@ -155,5 +172,7 @@ def test_searching_nearby_cells_finds_most_true_neighbours(many_coins, monkeypat
 
 
 def test_a_small_market_gets_exact_neighbours(spark, given_dir):
-    table = pd.DataFrame(sql_rows(given_dir, "daily_returns")).pivot(index="extract_date", columns="coin_id", values="daily_return")
+    table = pd.DataFrame(sql_rows(given_dir, "daily_returns")).pivot(
+        index="extract_date", columns="coin_id", values="daily_return"
+    )
     assert _share_of_hits(values(analytics.approx_similar_coins(spark, given_dir)), table) == 1

@@ -28,12 +28,15 @@ def test_only_complete_runs_land_and_a_rerun_leaves_the_same_files(spark, tmp_pa
         reply("b", 2, 4, 200, [1]),
     ]
     endpoint, landing = RecordedEndpoint(frame_of(spark, log, REQUEST_LOG)), str(tmp_path)
-    assert values(extract(endpoint.pages(), endpoint, landing)) == [("a", "landed", 2, 0, 2), ("b", "failed", 2, 1, None)]
+    assert values(extract(endpoint.pages(), endpoint, landing)) == [
+        ("a", "landed", 2, 0, 2), ("b", "failed", 2, 1, None)
+    ]
     landed = values(read_landing(spark, landing), "batch_id", "page", "body")
     assert [(batch, page, json.loads(body)) for batch, page, body in landed] == [("a", 1, ["ж", None]), ("a", 2, [])]
 
     before = data_files(landing)
-    extract(endpoint.pages(), endpoint, landing)
+    gone = RecordedEndpoint(endpoint.log.limit(0))
+    assert values(extract(endpoint.pages(), gone, landing))[0] == ("a", "landed", 2, 0, 2)
     assert data_files(landing) == before
 
 
@@ -56,7 +59,9 @@ def test_a_retry_asks_the_live_endpoint_only_for_the_failed_pages(spark, tmp_pat
 def test_landed_files_keep_their_names_and_text(spark, tmp_path, monkeypatch, mounted):
     if not mounted:
         monkeypatch.setattr(Folder, "mounted_path", lambda self: None)
-    snapshots = [snapshot("20250101_000000", 2, '[\n  "ж"\n]'), snapshot("a+b c/é=100%", 1, ""), snapshot("007", 3, "x")]
+    snapshots = [
+        snapshot("20250101_000000", 2, '[\n  "ж"\n]'), snapshot("a+b c/é=100%", 1, ""), snapshot("007", 3, "x")
+    ]
     folder = str(tmp_path / "with blank")
     land(files_of(spark, *snapshots), folder)
     expected = [(file["file_name"], file["batch_id"], file["page"], file["body"] + "\n") for file in snapshots]

@@ -14,6 +14,7 @@ from quotemill.plans.ingest import assign_row_ids
 from quotemill.schemas import REQUEST_LOG
 from quotemill.sources.endpoint import RecordedEndpoint
 from quotemill.sources.history import History
+from quotemill.sources.scratch import Scratch
 from quotemill.sources.tables import read_batches, read_table
 from quotemill.warehouse import Warehouse
 from tests.samples import at, coin_record, frame_of, history_of, observation, processed, records_of, reply
@@ -66,9 +67,14 @@ def test_doubles_are_rounded_from_their_shortest_form(spark, numbers):
 
 
 def test_ids_rise_with_the_place_whatever_its_gaps(spark):
-    places = [(batch, page, pos) for batch in ("20250101_0", "20250101_1", "20250102_0", "x") for page in (-1, 9) for pos in (3, 70)]
+    places = [
+        (batch, page, pos)
+        for batch in ("20250101_0", "20250101_1", "20250102_0", "x")
+        for page in (-1, 9)
+        for pos in (3, 70)
+    ]
     rows = spark.createDataFrame(places, "batch_id string, page int, pos int").repartition(5)
-    ids = [row[-1] for row in values(assign_ids(rows, 2**31 - 1))]
+    ids = [row[-1] for row in values(assign_ids(rows, 2**31 - 1, Scratch(spark, "ids")))]
     assert ids == sorted(set(ids)) and ids[0] == 2**31 and len(ids) == len(places)
 
 
@@ -133,15 +139,17 @@ def test_hourly_ingest_restarts_without_loading_twice_and_reports_each_loaded_ru
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(History, "row_count", stop)
-        ingest.hourly_ingest(endpoint.pages(), endpoint, warehouse)
+        ingest.hourly_ingest(endpoint.pages(), endpoint, warehouse, clock=lambda: at(4))
+    loaded_before_the_stop = data_files(f"{tmp_path}/history")
     result = ingest.hourly_ingest(endpoint.pages(), endpoint, warehouse, clock=lambda: at(5))
+    assert len(loaded_before_the_stop) == 2 and data_files(f"{tmp_path}/history") == loaded_before_the_stop
 
     assert [row[1:] for row in values(result)] == [
-        ("loaded", 3, 2, 2, 5, at(5)),
+        ("loaded", 3, 2, 2, 5, at(4)),
         ("extract_failed", 0, 0, 0, 5, None),
         ("load_refused", 2, 2, 0, 5, None),
         ("loaded", 0, 0, 0, 5, at(5)),
-        ("loaded", 1, 1, 1, 3, at(5)),
+        ("loaded", 1, 1, 1, 3, at(4)),
     ]
     assert warehouse.history.read().count() == 3
     assert any(record["ath"] is None for record in json_lines(warehouse.processed))
@@ -151,5 +159,5 @@ def test_hourly_ingest_restarts_without_loading_twice_and_reports_each_loaded_ru
         "pipeline_execution_time": "2025-01-06T00:00:00.000000",
         "extraction": {"records_extracted": 3, "extraction_time": "20250101_010000"},
         "transformation": {"records_transformed": 2, "processing_time": "20250101_010000"},
-        "loading": {"records_loaded": 2, "total_records_in_db": 5, "load_timestamp": "2025-01-06T00:00:00.000000"},
+        "loading": {"records_loaded": 2, "total_records_in_db": 5, "load_timestamp": "2025-01-05T00:00:00.000000"},
     }

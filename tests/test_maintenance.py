@@ -28,7 +28,12 @@ def _stop_after_clearing(pattern: str, root: str):
 
 
 def test_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, tmp_path, monkeypatch):
-    old = [observation("a", at(0), 1), observation("a", at(1, hours=5), 2), observation("b", at(1), 3), observation("a", None, 4)]
+    old = [
+        observation("a", at(0), 1),
+        observation("a", at(1, hours=5), 2),
+        observation("b", at(1), 3),
+        observation("a", None, 4),
+    ]
     new = [
         observation("a", at(1, hours=4), 20),
         {**observation("b", at(1), 30), "id": 3},
@@ -42,7 +47,9 @@ def test_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, tmp_path,
     expected = [("a", 1), ("a", 2), ("a", None), ("b", 30), ("c", 50)]
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(MergedTable, "_write", _stop_after_clearing("marts/daily_metrics/*01-02/*.parquet", warehouse.root))
+        patch.setattr(
+            MergedTable, "_write", _stop_after_clearing("marts/daily_metrics/*01-02/*.parquet", warehouse.root)
+        )
         build.refresh_marts(warehouse, increment, "late")
     assert values(warehouse.publish("daily_metrics"), "coin_id", "current_price") == expected
 
@@ -56,7 +63,9 @@ def test_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, tmp_path,
 def test_a_stopped_upsert_leaves_the_old_or_the_new_quotes(spark, tmp_path, monkeypatch):
     table = current_quotes.quote_table(spark, str(tmp_path / "quotes"))
     current_quotes.rebuild_quotes(table, history_of(spark, [observation(coin, at(1), 1) for coin in "abc"]))
-    new = [observation("a", at(0), 2), observation("b", at(1), 2), observation("c", at(2), 0), observation("d", at(0), 2)]
+    new = [
+        observation("a", at(0), 2), observation("b", at(1), 2), observation("c", at(2), 0), observation("d", at(0), 2)
+    ]
     increment = history_of(spark, new, first_id=10)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -115,11 +124,15 @@ def test_compaction_does_not_switch_to_files_that_lost_a_row(spark, tmp_path, mo
 
 
 def test_exported_files_give_the_published_order_one_after_another(spark, tmp_path):
-    rows = [observation(f"c{n}", time, 1, market_cap_rank=n % 4 or None) for n in range(12) for time in (at(0), at(1), None)]
+    rows = [
+        observation(f"c{n}", time, 1, market_cap_rank=n % 4 or None) for n in range(12) for time in (at(0), at(1), None)
+    ]
     many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "2"}
     with default_settings(spark, many_files):
         exported = values(export_ranked(daily_of(spark, rows), str(tmp_path)), "position", "coin_id", "extract_date")
-    expected = [(coin, day) for _, day, coin in values(daily_of(spark, rows), "market_cap_rank", "extract_date", "coin_id")]
+    expected = [
+        (coin, day) for _, day, coin in values(daily_of(spark, rows), "market_cap_rank", "extract_date", "coin_id")
+    ]
     stored = [row for name in sorted(data_files(str(tmp_path))) for row in pq.read_table(tmp_path / name).to_pylist()]
     assert [(row["coin_id"], row["extract_date"]) for row in stored] == expected
     assert exported == [(position, *row) for position, row in enumerate(expected, start=1)]

@@ -18,7 +18,9 @@ from quotemill.warehouse import Warehouse
 from tests.samples import at, coin_record, daily_of, files_of, history_of, observation, snapshot
 from tests.support import Stop, data_files, json_lines, pick, sql_rows, stop, values
 
-_FIGURES = ("market_cap", "market_cap_rank", "total_volume", "price_change_percentage_24h", "circulating_supply", "ath", "atl")
+_FIGURES = (
+    "market_cap", "market_cap_rank", "total_volume", "price_change_percentage_24h", "circulating_supply", "ath", "atl"
+)
 _HISTORY = [
     ("alpha", at(0, hours=10), 90, (900, 1, 45, 1, 10, 200, 50)),
     ("alpha", at(1, hours=9), 95, (950, 1, 40, 2, 10, 200, 50)),
@@ -55,7 +57,9 @@ def test_staging_is_a_view_that_filters_before_it_cleans(spark, built):
 
 def test_daily_mart(built):
     measures = ("calculated_market_cap", "volume_to_mcap_ratio", "distance_from_ath_pct", "distance_from_atl_pct")
-    assert values(built.publish("daily_metrics"), "coin_id", *measures, "market_cap_category", "price_movement_category") == [
+    assert values(
+        built.publish("daily_metrics"), "coin_id", *measures, "market_cap_category", "price_movement_category"
+    ) == [
         ("alpha", 900, 5, pytest.approx(-55), 80, "Large Cap", "Stable"),
         ("alpha", 1000, 5, -50, 100, "Large Cap", "Strong Pump"),
         ("eps", 100, None, -75, 100, "Small Cap", "Dump"),
@@ -91,7 +95,9 @@ def test_dashboard_is_one_readable_document_that_is_overwritten(built):
     (document,), (name,) = json_lines(built.dashboard), data_files(built.dashboard)
     assert "Бета" in Path(built.dashboard, name).read_text(encoding="utf-8")
     assert document["overview"]["last_update"] == "2025-01-02 10:00:00.000005"
-    assert document["top_coins"][-1] == {"name": "Gamma", "symbol": "GAM", "price": 0, "market_cap": 0, "rank": 0, "change_24h": 0}
+    assert document["top_coins"][-1] == {
+        "name": "Gamma", "symbol": "GAM", "price": 0, "market_cap": 0, "rank": 0, "change_24h": 0
+    }
     assert [mover["change"] for mover in document["top_losers"]] == [-10, -5, 10]
     assert document["categories"][:2] == [{"category": "Large Cap", "count": 1}, {"category": "Mid Cap", "count": 1}]
     assert dashboard.from_document(read_back).count() == 15
@@ -100,7 +106,9 @@ def test_dashboard_is_one_readable_document_that_is_overwritten(built):
 def test_dashboard_text_holds_the_flat_rows(spark, given_dir):
     text = rows_to_json(spark, given_dir).first().document
     flat = sql_rows(given_dir, "top_by_rank")
-    assert [coin["name"] for coin in json.loads(text)["top_coins"]] == [name for _, name in pick(flat, "position", "name")]
+    assert [
+        coin["name"] for coin in json.loads(text)["top_coins"]
+    ] == [name for _, name in pick(flat, "position", "name")]
 
 
 def test_reports_go_on_without_marts_but_not_without_a_history(spark, history, tmp_path):
@@ -133,7 +141,10 @@ def test_a_rebuild_replaces_old_rows_and_old_failures(spark, history, tmp_path,
 
 def test_end_to_end_finishes_after_a_stop_without_repeating_rows(spark, warehouse, monkeypatch):
     listed_twice = [coin_record(current_price=1), coin_record(current_price=2)]
-    land(files_of(spark, snapshot("20250101_100000", 1, listed_twice), snapshot("20250101_100000", 2, "")), warehouse.landing)
+    land(
+        files_of(spark, snapshot("20250101_100000", 1, listed_twice), snapshot("20250101_100000", 2, "")),
+        warehouse.landing,
+    )
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(build, "rebuild_daily", stop)
         build.end_to_end(warehouse.landing, warehouse)
@@ -152,7 +163,9 @@ def test_ties_go_to_the_highest_id_and_the_lowest_code_point(spark):
 
 
 def test_calculated_cap_keeps_every_digit_until_it_overflows(spark):
-    pairs = [("0.00000001", "0.01"), ("999999999999.99999999", "9999999999999999.99"), ("100000000000", "100000000000000000")]
+    pairs = [
+        ("0.00000001", "0.01"), ("999999999999.99999999", "9999999999999999.99"), ("100000000000", "100000000000000000")
+    ]
     rows = [observation("a", at(day), price, circulating_supply=supply) for day, (price, supply) in enumerate(pairs)]
     caps = [cap for _, cap in values(daily_of(spark, rows), "extract_date", "calculated_market_cap")]
     assert caps == [Decimal("1e-10"), Decimal("9999999999999999989900000000.0000000001"), None]

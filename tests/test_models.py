@@ -65,13 +65,19 @@ def test_forecast_ranges_hold_most_closes_and_beat_a_fixed_range(spark, given_di
 
 
 @pytest.mark.parametrize(
-    ("examples", "features"), [(big_moves.examples, list(big_moves.FEATURES)), (close_ranges.examples, ["centre", "scale"])]
+    ("examples", "features"), [
+        (big_moves.examples, list(big_moves.FEATURES)), (close_ranges.examples, ["centre", "scale"])
+    ]
 )
 def test_features_use_nothing_from_their_own_day_or_later(spark, given_dir, examples, features):
     daily, day = inputs.daily(spark, given_dir), "date'2025-02-05'"
     figures = ("current_price", "market_cap", "price_change_percentage_24h")
-    altered = daily.withColumns({name: F.expr(f"if(extract_date >= {day}, {name} * 7, {name})") for name in figures}).to(daily.schema)
-    real, other = (values(examples(rows).where(f"extract_date = {day}"), "coin_id", *features) for rows in (daily, altered))
+    altered = daily.withColumns(
+        {name: F.expr(f"if(extract_date >= {day}, {name} * 7, {name})") for name in figures}
+    ).to(daily.schema)
+    real, other = (
+        values(examples(rows).where(f"extract_date = {day}"), "coin_id", *features) for rows in (daily, altered)
+    )
     assert real and real == other
 
 
@@ -80,20 +86,31 @@ def test_models_answer_without_enough_training_data(spark):
     daily = daily_of(spark, rows)
 
     collinear = volume.examples(daily)
-    assert set(values(volume.VolumeModel.fit(collinear).score(collinear), "expected_log_volume", "volume_ratio")) == {(None, None)}
+    assert set(
+        values(volume.VolumeModel.fit(collinear).score(collinear), "expected_log_volume", "volume_ratio")
+    ) == {(None, None)}
     one_outcome = big_moves.examples(daily)
-    assert values(big_moves.BigMoveModel.fit(one_outcome).score(one_outcome), "probability") == [(pytest.approx(0.25),)] * 2
+    assert values(
+        big_moves.BigMoveModel.fit(one_outcome).score(one_outcome), "probability"
+    ) == [(pytest.approx(0.25),)] * 2
     pegged = close_ranges.examples(daily)
     ranges = values(close_ranges.RangeModel.fit(pegged.limit(0)).forecast(pegged), "low_price", "high_price")
     assert len(ranges) == 2 and all(0 < low < 1 < high for low, high in ranges)
 
 
 def test_factors_equal_a_local_singular_value_decomposition(spark, given_dir):
-    table = pd.DataFrame(sql_rows(given_dir, "daily_returns")).pivot(index="coin_id", columns="extract_date", values="daily_return")
+    table = pd.DataFrame(sql_rows(given_dir, "daily_returns")).pivot(
+        index="coin_id", columns="extract_date", values="daily_return"
+    )
     matrix = table[table.count(axis=1) >= 20].fillna(0).clip(-0.25, 0.25)
     _, strengths, directions = np.linalg.svd(matrix)
     expected = [
-        (coin, factor + 1, pytest.approx(strengths[factor] ** 2 / (strengths**2).sum()), pytest.approx(exposure, abs=1e-9))
+        (
+            coin,
+            factor + 1,
+            pytest.approx(strengths[factor] ** 2 / (strengths**2).sum()),
+            pytest.approx(exposure, abs=1e-9),
+        )
         for factor, days in enumerate(directions[:3])
         for coin, exposure in (matrix @ (days * np.sign(days[np.abs(days).argmax()]))).items()
     ]
@@ -112,7 +129,9 @@ def test_planted_errors_are_the_rows_that_need_review(spark):
     rng = np.random.default_rng(6)
     prices = 100 * np.exp(rng.normal(0, 0.01, 120).cumsum())
     rows = [
-        observation("a", at(hours=6 * step), price, market_cap=int(price * 1e6), circulating_supply=1e6, total_volume=traded)
+        observation(
+            "a", at(hours=6 * step), price, market_cap=int(price * 1e6), circulating_supply=1e6, total_volume=traded
+        )
         for step, (price, traded) in enumerate(zip(prices.tolist(), rng.lognormal(10, 0.2, 120).tolist()))
     ]
     # Made-up feed errors.
@@ -122,7 +141,9 @@ def test_planted_errors_are_the_rows_that_need_review(spark):
     rows += [observation("unknown", None, None)]
     scores = anomalies.score_quotes(history_of(spark, rows, first_id=0), anomalies.learn_norms(daily_of(spark, rows)))
     assert scores.count() == len(rows)
-    assert values(scores.where("needs_review"), "id", "reason") == [(23, "valuation"), (50, "volume"), (70, "impossible_value")]
+    assert values(scores.where("needs_review"), "id", "reason") == [
+        (23, "valuation"), (50, "volume"), (70, "impossible_value")
+    ]
 
 
 def test_every_row_is_scored_and_bad_ticks_stand_out(spark, given_dir):
@@ -134,15 +155,25 @@ def test_every_row_is_scored_and_bad_ticks_stand_out(spark, given_dir):
 
 def test_regime_switches_are_dated_and_steady_coins_have_none(spark):
     rng = np.random.default_rng(7)
-    spreads = {"switching": [0.01] * 40 + [0.1] * 25 + [0.01] * 30, "steady": [0.03] * 70, "pegged": [0] * 30, "new": [0.1] * 2}
-    rows = [row for coin, spread in spreads.items() for row in closing_prices(coin, np.exp(rng.normal(0, spread).cumsum()).tolist())]
+    spreads = {
+        "switching": [0.01] * 40 + [0.1] * 25 + [0.01] * 30, "steady": [0.03] * 70, "pegged": [0] * 30, "new": [0.1] * 2
+    }
+    rows = [
+        row
+        for coin, spread in spreads.items()
+        for row in closing_prices(coin, np.exp(rng.normal(0, spread).cumsum()).tolist())
+    ]
     spells = values(regimes.volatility_regimes(daily_of(spark, rows)), "coin_id", "start_date", "regime")
-    assert [(coin, regime) for coin, _, regime in spells[:3]] == [("new", "calm"), ("pegged", "calm"), ("steady", "calm")]
+    assert [(coin, regime) for coin, _, regime in spells[:3]] == [
+        ("new", "calm"), ("pegged", "calm"), ("steady", "calm")
+    ]
     switches = [((start - at().date()).days, regime) for _, start, regime in spells[3:]]
     assert switches == [(1, "calm"), (pytest.approx(40, abs=2), "turbulent"), (pytest.approx(65, abs=2), "calm")]
 
 
 def test_spells_cover_every_return_once(spark, tables):
     spells = values(models.volatility_regimes(spark, tables), "coin_id", "start_date", "end_date", "regime", "days")
-    assert sum(row[4] for row in spells) == sum(row["daily_return"] is not None for row in sql_rows(tables, "daily_returns"))
+    assert sum(row[4] for row in spells) == sum(
+        row["daily_return"] is not None for row in sql_rows(tables, "daily_returns")
+    )
     assert all(a[2] < b[1] and a[3] != b[3] for a, b in zip(spells, spells[1:]) if a[0] == b[0])

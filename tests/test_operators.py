@@ -14,7 +14,7 @@ from quotemill.operators.median import exact_median
 from quotemill.operators.walks import map_short_series
 from quotemill.plans import inputs
 from quotemill.session import default_settings
-from quotemill.sources.scratch import Scratch
+from quotemill.sources import scratch
 from tests.support import values
 
 
@@ -24,7 +24,11 @@ def _plan(rows) -> str:
 
 def test_lookups_reach_across_slices(spark, thin_slices):
     rng = random.Random(1)
-    rows = [(key, time, rng.choice([None] * 6 + [rng.randrange(99)])) for key, size in [("a", 90), ("b", 3), ("c", 20)] for time in range(size)]
+    rows = [
+        (key, time, rng.choice([None] * 6 + [rng.randrange(99)]))
+        for key, size in [("a", 90), ("b", 3), ("c", 20)]
+        for time in range(size)
+    ]
     table = spark.createDataFrame(rows, "key string, time int, x int")
     slicing = series.Slicing.measure(table, "key", "time")
     assert slicing.long_keys == ("a", "c") and len(slicing.cuts) > 20
@@ -78,6 +82,24 @@ def test_removing_reloads_and_finding_neighbours_share_a_shuffle_and_a_sort(spar
     assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
 
 
+def test_a_lookup_is_broadcast_while_small_and_its_hot_key_is_split_beyond(spark, monkeypatch):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) as key", "sha2(string(id), 512) as load"
+    )
+    counts = scratch.materialize(rows.groupBy("key").count(), "test")
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with default_settings(spark, small_cluster):
+        assert "BroadcastHashJoin" in _plan(rows.join(scratch.broadcast_if_small(counts), "key"))
+        monkeypatch.setattr(scratch, "BROADCAST_BYTES", 1000)
+        joined = rows.join(scratch.broadcast_if_small(counts), "key")
+        assert len(joined.collect()) == 60_000 and "SortMergeJoin(skew=true)" in _plan(joined)
+
+
 def test_medians_are_exact(spark, thin_slices):
     rng = random.Random(2)
     groups = [[rng.uniform(-9, 9) for _ in range(size)] for size in (1, 2, 3, 4, 333, 334, 20_000, 20_001)]
@@ -90,7 +112,12 @@ def test_medians_are_exact(spark, thin_slices):
 def test_components_follow_long_chains_and_cycles(spark):
     nodes = random.Random(3).sample(range(100), 100)
     chain, cycle, star = nodes[:60], nodes[60:70], nodes[70:99]
-    links = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle), *((star[0], leaf) for leaf in star * 2), (nodes[99],) * 2]
+    links = [
+        *zip(chain, chain[1:]),
+        *zip(cycle, cycle[1:] + cycle),
+        *((star[0], leaf) for leaf in star * 2),
+        (nodes[99],) * 2,
+    ]
     expected = [(node, min(group)) for group in (chain, cycle, star) for node in group if node != min(group)]
     assert values(components(spark.createDataFrame(links, "a int, b int"))) == sorted(expected)
 
@@ -99,17 +126,19 @@ def test_short_series_reach_python_whole_and_in_order(spark):
     rows = spark.range(100).selectExpr("id % 7 as key", "-id as time")
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         counted = map_short_series(
-            rows, "key", "time", lambda frame: frame.assign(n=frame.groupby("key").cumcount()), "key long, time long, n long"
+            rows, "key", "time", lambda frame: frame.assign(
+                n=frame.groupby("key").cumcount()
+            ), "key long, time long, n long"
         )
         assert values(counted) == sorted((number % 7, -number, (99 - number) // 7) for number in range(100))
 
 
 def test_scratch_lies_in_the_shared_folder_and_is_removed_after_an_error(spark):
-    with pytest.raises(ZeroDivisionError), Scratch(spark, "test") as scratch:
-        assert scratch.keep(spark.range(3)).count() == 3
+    with pytest.raises(ZeroDivisionError), scratch.Scratch(spark, "test") as folder:
+        assert folder.keep(spark.range(3)).count() == 3
         raise ZeroDivisionError
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert scratch.path.startswith(shared.rstrip("/")) and not scratch.exists()
+    assert folder.path.startswith(shared.rstrip("/")) and not folder.exists()
 
 
 def test_borrowed_settings_are_returned_and_never_override_the_user(spark):

@@ -64,19 +64,25 @@ def test_a_resumed_stream_equals_its_batch_definition(spark, irregular_dir, tmp_
 def test_a_resumed_mart_refresh_equals_a_rebuild(spark, irregular_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), inputs.history(spark, irregular_dir))
     build.rebuild_marts(warehouse)
-    rows = _killed_and_resumed(marts.follow_increments(_two_arrivals(spark, irregular_dir, "history_increment"), warehouse))
+    rows = _killed_and_resumed(
+        marts.follow_increments(_two_arrivals(spark, irregular_dir, "history_increment"), warehouse)
+    )
     assert_same_rows(rows, sql_rows(irregular_dir, "stream_refresh_marts"))
     assert_same_rows(rows_of(warehouse.history.read()), sql_rows(irregular_dir, "history_append"))
 
 
 def test_a_resumed_enrichment_repeats_no_row(spark, irregular_dir, tmp_path):
-    stream, stored = _two_arrivals(spark, irregular_dir, "history_increment"), closes(inputs.daily(spark, irregular_dir))
+    stream, stored = _two_arrivals(
+        spark, irregular_dir, "history_increment"
+    ), closes(inputs.daily(spark, irregular_dir))
     rows = _killed_and_resumed(market.change_since_close(stream, stored, str(tmp_path)))
     assert_same_rows(rows, sql_rows(irregular_dir, "stream_change_since_close"))
 
 
 def test_a_resumed_monitor_counts_and_stores_each_failure_once(spark, irregular_dir, tmp_path):
-    rows = _killed_and_resumed(quality.monitor_quality(_two_arrivals(spark, irregular_dir, "history_export"), str(tmp_path)))
+    rows = _killed_and_resumed(
+        quality.monitor_quality(_two_arrivals(spark, irregular_dir, "history_export"), str(tmp_path))
+    )
     assert_same_rows(rows, sql_rows(irregular_dir, "stream_quality_monitor"))
     null_rows = spark.read.parquet(f"{tmp_path}/null_rows").drop("arrival")
     assert_same_rows(rows_of(null_rows), sql_rows(irregular_dir, "check_not_null"))
@@ -94,13 +100,18 @@ def test_each_source_quote_is_passed_once(spark, tables):
 
 def test_each_file_is_loaded_or_refused_once_by_itself(spark, warehouse):
     pages = [[coin_record(), None, coin_record()], [coin_record(), coin_record(name=None)], "[", [coin_record()]]
-    land(files_of(spark, *(snapshot("20250101_100000", page, content) for page, content in enumerate(pages, 1))), warehouse.landing)
+    land(
+        files_of(spark, *(snapshot("20250101_100000", page, content) for page, content in enumerate(pages, 1))),
+        warehouse.landing,
+    )
     rows = _killed_and_resumed(ingest.ingest_files(watch_landing(spark, warehouse.landing, 2), warehouse))
 
     assert pick(rows, "page", "pos") == [(1, 0), (1, 2), (4, 0)]
     first, second, third = [row[-1] for row in pick(rows, "page", "pos", "id")]
     assert first < second and third not in (first, second)
-    quarantined = {kind: spark.read.parquet(f"{warehouse.stream_quarantine}/{kind}") for kind in ("records", "refused", "files")}
+    quarantined = {
+        kind: spark.read.parquet(f"{warehouse.stream_quarantine}/{kind}") for kind in ("records", "refused", "files")
+    }
     assert [values(rows, "page") for rows in quarantined.values()] == [[(1,)], [(2,), (2,)], [(3,)]]
 
 

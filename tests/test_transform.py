@@ -104,8 +104,12 @@ def test_a_file_must_be_exactly_one_standard_json_value(spark):
 
 
 def test_drift_counts_top_level_keys_with_their_last_value(spark):
-    files = files_of(spark, snapshot("b", 1, '[{"x": 1, "x": "1", "X": {"id": 1.5}}, 3]'), snapshot("a", 1, [{"x": ""}]))
-    assert values(audit.schema_drift(files)) == [("X", "object", 1, 1, "b", "b", False), ("x", "string", 2, 2, "a", "b", False)]
+    files = files_of(
+        spark, snapshot("b", 1, '[{"x": 1, "x": "1", "X": {"id": 1.5}}, 3]'), snapshot("a", 1, [{"x": ""}])
+    )
+    assert values(audit.schema_drift(files)) == [
+        ("X", "object", 1, 1, "b", "b", False), ("x", "string", 2, 2, "a", "b", False)
+    ]
 
 
 def test_scanning_the_landing_folder_returns_every_element(spark, tables):
