@@ -82,6 +82,8 @@ def _end_to_end(spark: SparkSession, options: Options) -> None:
 
 def _compact(spark: SparkSession, options: Options) -> DataFrame:
     """Copy the history into a few verified files per day."""
+    if options.base and options.base.rstrip("/") == options.target.rstrip("/"):
+        raise SystemExit("The base is only read; compact into another folder.")
     return compaction.day_report(compaction.compact(_warehouse(spark, options).history.read(), options.target))
 
 

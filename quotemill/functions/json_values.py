@@ -44,12 +44,14 @@ def to_number(value: str, integer: bool = False, zero_as_null: bool = True) -> C
     if integer:
         # The double 2^63 would be cast to the greatest bigint instead of overflowing.
         present += f" and (try_cast({value} as double) < pow(2, 63) or schema_of_variant({value}) <> 'DOUBLE')"
-    return F.expr(f"""
+    by_all_rules = f"""
         case
             when schema_of_variant({value}) = 'STRING'
                 then try_cast(regexp_extract(string({value}), r'{pattern}', 1) as {kind})
             when {present} then try_cast({value} as {kind})
-        end""")
+        end"""
+    # An ordinary non-zero number is read from its JSON text, which is much cheaper than casting the variant.
+    return F.expr(f"coalesce(nullif(try_cast(to_json({value}) as {kind}), 0), {by_all_rules})")
 
 
 def is_empty(value: str) -> Column:

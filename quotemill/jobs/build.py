@@ -1,6 +1,8 @@
 """Jobs that build on the history: the marts, the data tests, the dashboard and the check report."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.times import Clock, utc_now
 from quotemill.jobs.ingest import backfill
 from quotemill.marts import dashboard, leaderboards, quality
-from quotemill.marts.check_report import check_report
+from quotemill.marts.check_report import Relations, check_report
 from quotemill.marts.daily import keep_newer, stored_daily
 from quotemill.marts.staging import staged_prices
 from quotemill.marts.summaries import daily_summary
@@ -34,7 +36,7 @@ def rebuild_daily(warehouse: Warehouse) -> None:
 
 def rebuild_leaderboards(warehouse: Warehouse, clock: Clock = utc_now) -> None:
     """Rebuild the leaderboard mart from the latest day of the daily mart."""
-    write_table(leaderboards.top_performers(warehouse.publish("daily_metrics"), clock()), warehouse.leaderboards)
+    write_table(leaderboards.top_performers(warehouse.daily.read_latest_day(), clock()), warehouse.leaderboards)
 
 
 def rebuild_marts(warehouse: Warehouse, clock: Clock = utc_now) -> None:
@@ -79,29 +81,33 @@ def analytics_build(warehouse: Warehouse, clock: Clock = utc_now) -> DataFrame:
     ).select(*summary.columns, "boards.*", "failed_checks")
 
 
-def open_relation(warehouse: Warehouse, relation: str) -> DataFrame | Exception:
-    """The relation, or the error that says why it is missing."""
+def _or_error(read: Callable[[], DataFrame]) -> DataFrame | Exception:
     try:
-        return warehouse.publish(relation)
+        return read()
     except (AnalysisException, FileNotFoundError) as error:
-        log.warning("Cannot read %s: %s", relation, error)
+        log.warning("A relation is missing: %s", error)
         return error
 
 
+def open_relations(warehouse: Warehouse) -> Relations:
+    """Each of the four relations by name or, if it is missing, the error that says why."""
+    return {name: _or_error(partial(warehouse.publish, name)) for name in RELATIONS}
+
+
 def publish_dashboard(warehouse: Warehouse) -> DataFrame:
     """Overwrite the dashboard's JSON document and return it as read back.
 
     Without a daily mart the lists are empty; without a history the job fails.
     """
-    history, daily = warehouse.publish("price_history"), open_relation(warehouse, "daily_metrics")
-    document = dashboard.to_document(dashboard.sections(history, None if isinstance(daily, Exception) else daily))
+    history, day = warehouse.publish("price_history"), _or_error(warehouse.daily.read_latest_day)
+    document = dashboard.to_document(dashboard.sections(history, None if isinstance(day, Exception) else day))
     write_table(document, warehouse.dashboard, file_format="json")
     return warehouse.spark.read.json(warehouse.dashboard, document.schema)
 
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """Report on all four relations, whichever of them exist."""
-    return check_report(warehouse.spark, {name: open_relation(warehouse, name) for name in RELATIONS})
+    return check_report(warehouse.spark, open_relations(warehouse))
 
 
 def end_to_end(landing: str, warehouse: Warehouse, clock: Clock = utc_now) -> None:

@@ -1,21 +1,23 @@
 """Rewriting a history of many small per-batch files as a few files per day."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.marts.daily import with_extract_date
 from quotemill.schemas import HISTORY, ddl
-from quotemill.session import shuffle_partitions
-from quotemill.sources.files import Folder
+from quotemill.session import run_together, shuffle_partitions
+from quotemill.sources.files import Folder, partition_name
 from quotemill.sources.scratch import Scratch
 
 ROWS_PER_FILE = 5_000_000
 
 _DAY = "extract_date"
+_FILE_PLAN = pa.schema({"_day": pa.date32(), "_files": pa.int64()})
 
 
 class CompactionError(RuntimeError):
-    """The rewritten files of a day do not hold the day's rows."""
+    """The compacted table would not hold exactly the history's rows."""
 
 
 def read_compacted(folder: Folder) -> DataFrame:
@@ -32,7 +34,7 @@ def _fingerprints(rows: DataFrame) -> dict:
 def _write_days(rows: DataFrame, file_counts: dict, path: str) -> None:
     """Write the days named in ``file_counts``, each as at most that many files."""
     spark = rows.sparkSession
-    plan = spark.createDataFrame(list(file_counts.items()), "_day date, _files bigint")
+    plan = spark.createDataFrame(pa.table([list(file_counts), list(file_counts.values())], schema=_FILE_PLAN))
     planned = rows.join(F.broadcast(plan), F.expr(f"{_DAY} <=> _day"))
     spread = planned.repartition(shuffle_partitions(spark), _DAY, F.expr("pmod(xxhash64(id), _files)"))
     ordered = spread.drop("_day", "_files").sortWithinPartitions(_DAY, "id")
@@ -49,7 +51,9 @@ def compact(history: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -
     spark = history.sparkSession
     rows, table = with_extract_date(history.selectExpr(*HISTORY)), Folder(spark, path)
     table.create()
-    wanted, present = _fingerprints(rows), _fingerprints(read_compacted(table))
+    wanted, present = run_together(spark, lambda: _fingerprints(rows), lambda: _fingerprints(read_compacted(table)))
+    if present.keys() - wanted.keys():
+        raise CompactionError(f"{path} holds days that the history lacks; compact into a new folder")
     due = {day: fingerprint for day, fingerprint in wanted.items() if present.get(day) != fingerprint}
     file_counts = {day: -(-count // rows_per_file) for day, (count, _) in due.items()}
 
@@ -58,11 +62,12 @@ def compact(history: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -
         written = _fingerprints(read_compacted(staging))
         if written != due:
             raise CompactionError(f"Rewritten days differ: {[day for day in due if written.get(day) != due[day]]}")
-        replaced = {day: files for day, files in file_counts.items() if table.has(table.partition_name(_DAY, day))}
+        replaced = {day: files for day, files in file_counts.items() if table.has(partition_name(_DAY, day))}
         if replaced:
             _write_days(read_compacted(staging), replaced, table.path)
         for day in due.keys() - replaced.keys():
-            staging.hand_over(table.partition_name(_DAY, day), table)
+            name = partition_name(_DAY, day)
+            staging.move(name, table, name)
     return read_compacted(table)
 
 

@@ -68,13 +68,18 @@ def write_transformed(transformed: Transformed, warehouse: Warehouse) -> None:
 
 
 def load(
-    records: DataFrame, warehouse: Warehouse, clock: Clock = utc_now, unit: Sequence[str] = WHOLE_BATCH
+    records: DataFrame,
+    warehouse: Warehouse,
+    clock: Clock = utc_now,
+    unit: Sequence[str] = WHOLE_BATCH,
+    empty_batches: DataFrame | None = None,
 ) -> LoadReport:
     """Validate processed records and store the accepted ones.
 
     By default one violation refuses a whole batch; ``unit=RECORD_ONLY`` sets aside only the record.
     Refused records go to the quarantine with their violations. A batch that is already stored with
-    the same records is left alone, and one that has changed replaces its earlier load.
+    the same records is left alone, and one that has changed replaces its earlier load. So do
+    ``empty_batches``, which name the runs that had no records.
     """
     spark, history = warehouse.spark, warehouse.history
     history.create()
@@ -87,6 +92,8 @@ def load(
             lambda: _store(accepted, history, last_id, clock(), scratch),
             lambda: write_batches(refused, warehouse.refused_records),
         )
+    if empty_batches is not None:
+        history.replace_with_nothing(empty_batches)
     loaded, total = run_together(spark, batches.selectExpr("coalesce(sum(records_loaded), 0)").first, history.row_count)
     return LoadReport(loaded[0], total, batches)
 
@@ -122,10 +129,11 @@ def _transform_and_load(files: DataFrame, warehouse: Warehouse, clock: Clock) ->
     """Parse the files once and run every step that follows from them; the counts per batch, and the load's report."""
     with Scratch(warehouse.spark, "ingest") as scratch:
         transformed = transform(files).kept_in(scratch)
+        empty = transformed.batch_counts.where("bad_files = 0 and records_transformed = 0")
         counts, report, _ = run_together(
             warehouse.spark,
             lambda: materialize(transformed.batch_counts, "counts"),
-            lambda: load(transformed.records, warehouse, clock),
+            lambda: load(transformed.records, warehouse, clock, empty_batches=empty),
             lambda: write_transformed(transformed, warehouse),
         )
     return counts, report

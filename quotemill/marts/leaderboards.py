@@ -62,10 +62,10 @@ def latest_boards(daily: DataFrame, boards: Sequence[Board] = BOARDS, size: int
     return rank_boards(latest_day(daily), boards, size).selectExpr(*BOARD_ROW)
 
 
-def top_performers(daily: DataFrame, built_at: datetime, size: int = BOARD_SIZE) -> DataFrame:
-    """The leaderboard mart: the latest day's four boards, in order, stamped with the build time."""
-    boards = latest_boards(daily, BOARDS, size).orderBy("category", "rank").limit(size * len(BOARDS))
-    return boards.withColumn("created_at", instant(built_at))
+def top_performers(day: DataFrame, built_at: datetime, size: int = BOARD_SIZE) -> DataFrame:
+    """The leaderboard mart from the daily mart's latest ``day``: four boards, in order, with the build time."""
+    boards = rank_boards(day, BOARDS, size).selectExpr(*BOARD_ROW).withColumn("created_at", instant(built_at))
+    return boards.orderBy("category", "rank").limit(size * len(BOARDS))
 
 
 def daily_leaderboards(daily: DataFrame, size: int = BOARD_SIZE) -> DataFrame:

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from quotemill.sources.scratch import broadcast_if_small, materialize
 
 CHECK = ("check_name", "column_name")
 
@@ -32,8 +35,21 @@ def null_failures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values of ``column`` that occur more than once, with their ``n_records``."""
-    counts = rows.where(f"{column} is not null").groupBy(column).agg(F.expr("count(*) as n_records"))
-    return counts.where("n_records > 1")
+    known = rows.where(f"{column} is not null")
+    if isinstance(rows.schema[column].dataType, IntegralType):
+        known = _in_crowded_ranges(known, column)
+    return known.groupBy(column).agg(F.expr("count(*) as n_records")).where("n_records > 1")
+
+
+def _in_crowded_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """The rows of those ranges of 64 integers that hold more rows than distinct values.
+
+    Ids come in runs, so a bit mask per range shuffles a small fraction of what a row per id would.
+    """
+    ranged = rows.selectExpr("*", f"shiftright({column}, 6) as _range")
+    mask = f"bit_or(shiftleft(1L, int({column} & 63)))"
+    crowded = ranged.groupBy("_range").agg(F.expr(f"count(*) > bit_count({mask}) as crowded")).where("crowded")
+    return ranged.join(broadcast_if_small(materialize(crowded, "repeats")), "_range", "semi")
 
 
 def failures(rows: DataFrame, checks: Checks = SOURCE_CHECKS) -> DataFrame:

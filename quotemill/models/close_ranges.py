@@ -1,13 +1,13 @@
 """A range that holds a coin's next close four times out of five.
 
 The range is centred on the last close and scaled by the coin's recent moves. Its width in units of
-that scale is learned from all coins together.
+that scale is learned anew for each day, from the errors of all coins on the days before it.
 """
 
-from dataclasses import dataclass
 from math import log
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.marts.prices import BY_DAY, closes, days_window, with_returns
 
@@ -18,6 +18,10 @@ _GREATEST_MOVE = 0.15
 _LEAST_SCALE = 1e-4
 _SUSPECT_JUMP = 1.0
 
+# Errors are counted in steps of a twentieth of a scale, up to twenty scales.
+_STEPS_PER_SCALE = 20
+_GREATEST_REACH = 20
+
 
 def examples(daily: DataFrame) -> DataFrame:
     """Each close that follows one on the day before, with the ``centre`` and ``scale`` known on that day."""
@@ -39,22 +43,30 @@ def examples(daily: DataFrame) -> DataFrame:
     ).where("previous_close is not null")
 
 
-@dataclass(frozen=True)
-class RangeModel:
-    """How many scales the range reaches to either side of its centre."""
-
-    reach: float
+def daily_reaches(rows: DataFrame, coverage: float, learn_days: int) -> DataFrame:
+    """Per day, the ``reach`` in scales that held the share ``coverage`` of the ``examples`` of the days before it."""
+    error = f"least(abs(ln(close_price) - centre) / scale, {_GREATEST_REACH})"
+    step = f"(floor({error} * {_STEPS_PER_SCALE}) + 1) / {_STEPS_PER_SCALE} as reach"
+    day = "partition by extract_date"
+    return (
+        rows.groupBy("extract_date", F.expr(step))
+        .count()
+        .withColumn("extract_date", F.expr(f"explode(sequence(extract_date + 1, extract_date + {learn_days}))"))
+        .selectExpr("*", f"sum(count) over ({day} order by reach) / sum(count) over ({day}) as held")
+        .where(f"held >= {coverage}")
+        .groupBy("extract_date")
+        .agg(F.expr("min(reach) as reach"))
+    )
 
-    @classmethod
-    def fit(cls, training: DataFrame, coverage: float = 0.8) -> "RangeModel":
-        """The reach that held the share ``coverage`` of past closes; without a past, that of Laplace errors."""
-        reach = training.selectExpr(f"percentile_approx(abs(ln(close_price) - centre) / scale, {coverage})").first()[0]
-        return cls(reach or -log(1 - coverage))
 
-    def forecast(self, rows: DataFrame) -> DataFrame:
-        """``low_price`` and ``high_price`` for each of the ``examples``."""
-        return rows.selectExpr(
-            "* except (centre, scale)",
-            f"exp(centre - {self.reach!r}D * scale) as low_price",
-            f"exp(centre + {self.reach!r}D * scale) as high_price",
-        )
+def forecast(rows: DataFrame, coverage: float = 0.8, learn_days: int = 60) -> DataFrame:
+    """``low_price`` and ``high_price`` for each of the ``examples``. A day without a past assumes Laplace errors."""
+    width = f"coalesce(reach, {-log(1 - coverage)!r}D) * scale"
+    return rows.join(F.broadcast(daily_reaches(rows, coverage, learn_days)), "extract_date", "left").selectExpr(
+        "coin_id",
+        "extract_date",
+        "previous_close",
+        "close_price",
+        f"exp(centre - {width}) as low_price",
+        f"exp(centre + {width}) as high_price",
+    )

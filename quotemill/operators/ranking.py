@@ -17,8 +17,12 @@ def top_k_per(rows: DataFrame, keys: Sequence[str], order: str, k: int, rank: st
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The whole first row of each group. Null keys form groups like any other value."""
-    return top_k_per(rows, keys, order, 1, "_rank").drop("_rank")
+    """The whole first row of each group. Null keys form groups like any other value.
+
+    Spark sorts fastest by the first eight bytes of the first key, so the keys' hash leads the way.
+    """
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) as _hash")
+    return top_k_per(hashed, ["_hash", *keys], order, 1, "_rank").drop("_hash", "_rank")
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str = "position") -> DataFrame:

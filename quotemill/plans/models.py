@@ -40,8 +40,7 @@ def expected_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast range for each close of the last 14 days, from earlier days only."""
     mart = reusable_daily(spark, data_dir, "current_price")
-    examples, held_out = close_ranges.examples(mart), is_held_out(closes(mart))
-    return close_ranges.RangeModel.fit(examples.where(~held_out)).forecast(examples.where(held_out))
+    return close_ranges.forecast(close_ranges.examples(mart)).where(is_held_out(closes(mart)))
 
 
 def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:

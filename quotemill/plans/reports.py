@@ -8,7 +8,7 @@ from quotemill.operators.sections import stacked
 from quotemill.plans import inputs
 from quotemill.session import run_together
 from quotemill.sources.tables import read_table
-from quotemill.warehouse import RELATIONS, Warehouse
+from quotemill.warehouse import Warehouse
 
 
 def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -91,8 +91,7 @@ def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the history, the staging view and both marts."""
-    warehouse = _built_warehouse(spark, data_dir)
-    return check_report.row_counts(spark, {name: build.open_relation(warehouse, name) for name in RELATIONS})
+    return check_report.row_counts(spark, build.open_relations(_built_warehouse(spark, data_dir)))
 
 
 def warehouse_check_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,22 @@
 """Folder listings and marker files on any file system that Spark can write to."""
 
+import re
 from collections.abc import Iterable
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The characters that Spark escapes in the name of a partition folder, and its name for no value.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_name(column: str, value: object) -> str:
+    """The name that Spark gives to the folder of a partition value."""
+    text = _NO_VALUE if value in (None, "") else _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+    return f"{column}={text}"
+
 
 class Folder:
     """A folder that need not exist yet, reached through the session's Hadoop settings."""
@@ -44,14 +57,26 @@ class Folder:
         """Create an empty file. It exists or it does not, so a stop cannot leave half a marker."""
         self._system.create(self._entry(name), True).close()
 
-    def partition_name(self, column: str, value: object) -> str:
-        """The name that Spark gives to the folder of a partition value."""
-        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        return naming.getPartitionPathString(column, None if value is None else str(value))
+    def move(self, name: str, target: "Folder", new_name: str) -> None:
+        """Rename an entry of this folder to ``new_name`` in ``target``, which must not hold that name yet."""
+        if target.has(new_name) or not self._system.rename(self._entry(name), target._entry(new_name)):
+            raise OSError(f"Cannot move {self.path}/{name} to {target.path}/{new_name}")
+
+    def write_note(self, name: str, number: int) -> None:
+        with closing(self._system.create(self._entry(name), True)) as file:
+            file.writeUTF(str(number))
+
+    def read_note(self, name: str) -> int | None:
+        """The number that ``write_note`` left, or None if the note is absent or was cut short."""
+        try:
+            with closing(self._system.open(self._entry(name))) as file:
+                return int(file.readUTF())
+        except Py4JJavaError:
+            return None
 
     def partition_paths(self, column: str, values: Iterable[object]) -> list[str]:
         """The paths of those of the partitions that exist."""
-        names = (self.partition_name(column, value) for value in values)
+        names = (partition_name(column, value) for value in values)
         return [f"{self.path}/{name}" for name in names if self.has(name)]
 
     def _entry(self, name: str):

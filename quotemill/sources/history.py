@@ -12,7 +12,10 @@ from quotemill.sources.tables import empty_table, read_batches, write_batches
 # The most batches whose stamps are broadcast: over a century of hourly runs.
 BROADCAST_BATCHES = 1_000_000
 
-_ID_MARK = "_ids_above_"
+_LAST_ID_NOTE = "_last_id"
+
+# A batch that was loaded without records is stored as one placeholder row, which has no page.
+_IS_RECORD = "page is not null"
 
 
 class History:
@@ -44,15 +47,13 @@ class History:
             raise FileNotFoundError(f"There is no history at {self._root.path}")
         if not self._root.has("batches"):
             return self._appended()
-        batches = self.batches()
-        current, _ = self._split_appended(batches)
-        return current.union(batches.selectExpr(*HISTORY))
+        loads = self._loads()
+        current, _ = self._split_appended(loads)
+        return current.union(loads.where(_IS_RECORD).selectExpr(*HISTORY))
 
     def batches(self) -> DataFrame:
         """The rows of the batches loaded whole, with their page and place."""
-        if not self._root.has("batches"):
-            return empty_table(self.spark, LOADED)
-        return read_batches(self.spark, self._batches, LOADED)
+        return self._loads().where(_IS_RECORD)
 
     def deliveries(self) -> DataFrame:
         """The appended rows, with their page and place if they had any."""
@@ -76,6 +77,14 @@ class History:
         """Store whole batches, whose ids must lie above ``last_id``."""
         write_batches(rows.selectExpr(*LOADED), self._batches)
 
+    def replace_with_nothing(self, batches: DataFrame) -> None:
+        """Store each ``batch_id`` as a batch without records, which removes its earlier rows."""
+        if batches.isEmpty():
+            return
+        new = batches.join(self._loads().where(f"not {_IS_RECORD}"), "batch_id", "anti")
+        placeholders = new.selectExpr("batch_id", f"{self.last_id() + 1}L as id")
+        self.replace_batches(empty_table(self.spark, LOADED).unionByName(placeholders, allowMissingColumns=True))
+
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows under a name that stands for them: appending it again does not add them twice."""
         named = rows.selectExpr(
@@ -86,40 +95,45 @@ class History:
     def last_id(self) -> int:
         """The highest id ever stored, at least 0.
 
-        The last answer is left as a marker, so that Parquet statistics skip all rows seen before.
+        The last answer is left as a note, so that Parquet statistics skip all rows seen before.
         """
-        known = max((int(name.removeprefix(_ID_MARK)) for name in self._root.names(_ID_MARK)), default=0)
+        known = self._root.read_note(_LAST_ID_NOTE) or 0
         ids = self._appended().select("id").union(self.batches().select("id"))
         last = ids.where(f"id > {known}").selectExpr(f"coalesce(max(id), {known})").first()[0]
-        self._root.mark(f"{_ID_MARK}{last}")
+        self._root.write_note(_LAST_ID_NOTE, last)
         return last
 
     def replaced_counts(self) -> DataFrame:
         """Per ``batch_id``, how many older rows its load ``replaced``."""
-        _, replaced = self._split_appended(self.batches())
+        _, replaced = self._split_appended(self._loads())
         return replaced.groupBy("batch_id").agg(F.expr("count(*) as replaced"))
 
     def row_count(self) -> int:
-        """The number of current rows: what the files' footers say, less the replaced rows."""
-        batches = self.batches()
-        _, replaced = self._split_appended(batches)
-        stored = self._appended().selectExpr("1 as n").union(batches.selectExpr("1"))
+        """The number of current rows: all stored ones, less the replaced."""
+        loads = self._loads()
+        _, replaced = self._split_appended(loads)
+        stored = self._appended().selectExpr("1 as n").union(loads.where(_IS_RECORD).selectExpr("1"))
         return stored.union(replaced.selectExpr("-1")).selectExpr("coalesce(sum(n), 0)").first()[0]
 
+    def _loads(self) -> DataFrame:
+        if not self._root.has("batches"):
+            return empty_table(self.spark, LOADED)
+        return read_batches(self.spark, self._batches, LOADED)
+
     def _appended(self) -> DataFrame:
         """The rows of the base and of all deliveries, replaced or not."""
         parts = [self.base, self.deliveries() if self._root.has("deliveries") else None]
         parts = [part.selectExpr(*HISTORY) for part in parts if part is not None]
         return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, HISTORY)
 
-    def _split_appended(self, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _split_appended(self, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The appended rows that are current, and those that a later load of their batch has replaced."""
         rows = self._appended()
         if not self._root.has("batches") or (self.base is None and not self._root.has("deliveries")):
             return rows, rows.limit(0)
-        count, first, last = batches.selectExpr("count(distinct batch_id)", "min(batch_id)", "max(batch_id)").first()
-        loads = batches.groupBy(F.expr("batch_id as loaded_batch")).agg(F.expr("min(id) as first_id"))
-        loads = F.broadcast(loads) if count <= BROADCAST_BATCHES else loads
+        count, first, last = loads.selectExpr("count(distinct batch_id)", "min(batch_id)", "max(batch_id)").first()
+        starts = loads.groupBy(F.expr("batch_id as loaded_batch")).agg(F.expr("min(id) as first_id"))
+        starts = F.broadcast(starts) if count <= BROADCAST_BATCHES else starts
         is_replaced = F.expr("batch_id = loaded_batch and id < first_id")
         nearby = rows.where(F.col("batch_id").between(first, last))
-        return rows.join(loads, is_replaced, "anti"), nearby.join(loads, is_replaced, "semi")
+        return rows.join(starts, is_replaced, "anti"), nearby.join(starts, is_replaced, "semi")

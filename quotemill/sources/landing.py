@@ -8,14 +8,13 @@ Two layouts are read, also side by side:
 
 from collections.abc import Iterator, Sequence
 from pathlib import Path
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.times import batch_day
-from quotemill.sources.files import Folder
+from quotemill.sources.files import Folder, partition_name
 from quotemill.sources.tables import BATCH_FOLDERS, empty_table
 
 PAGE = ["batch_id", "page"]
@@ -25,7 +24,7 @@ LANDED_FILE = {"file_name": "string", "batch_id": "string", "page": "int", "body
 def _folder_value(key: str) -> str:
     """SQL for the value of the ``key=value`` folder above a file, which is escaped as a folder and as a URL."""
     escaped = f"regexp_extract(_metadata.file_path, '.*/{key}=([^/]*)/', 1)"
-    return f"nullif(url_decode(url_decode(replace({escaped}, '+', '%252B'))), '')"
+    return f"nullif(try_url_decode(url_decode(replace({escaped}, '+', '%252B'))), '')"
 
 
 def _describe(files: DataFrame, body: str) -> DataFrame:
@@ -94,7 +93,7 @@ def _write_in_place(files: DataFrame, root: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (row for batch in batches for row in batch.to_pylist()):
             text = file.pop("body") + "\n"
-            folder = Path(root, *(f"{level}={quote(str(value), safe='')}" for level, value in file.items()))
+            folder = Path(root, *(partition_name(level, value) for level, value in file.items()))
             folder.mkdir(parents=True, exist_ok=True)
             draft = folder / f".{uuid4().hex}"
             draft.write_bytes(text.encode())

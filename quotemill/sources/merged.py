@@ -1,11 +1,13 @@
 """A plain Parquet table that changes can be merged into safely."""
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.operators.ranking import at_greatest
 from quotemill.session import cached
 from quotemill.sources.files import Folder
 from quotemill.sources.tables import distinct_days, read_days, write_table
@@ -13,7 +15,7 @@ from quotemill.sources.tables import distinct_days, read_days, write_table
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _READY = "_READY_"
-_APPLIED = "_APPLIED"
+_APPLIED = "_APPLIED_"
 
 
 class MergedTable:
@@ -48,6 +50,13 @@ class MergedTable:
         days = merged.selectExpr(f"{self.day} as _day").distinct()
         return self._scan(self._table.path).join(days, F.expr(f"{self.day} <=> _day"), "anti").union(merged)
 
+    def read_latest_day(self) -> DataFrame:
+        """The rows of the greatest day, found from the folder names without opening any other day."""
+        if self._is_interrupted() or not self._table.exists():
+            return at_greatest(self.read(), self.day)
+        days = [name.partition("=")[2] for name in self._table.names(f"{self.day}=")]
+        return read_days(self._table, self.schema, self.day, [day for day in days if day[0].isdigit()][-1:])
+
     def last_merged(self) -> DataFrame:
         """All rows of the days that the latest merge touched, as it left them."""
         return self._scan(self._pending.path)
@@ -65,14 +74,14 @@ class MergedTable:
         """
         self.create()
         self._finish()
-        if token and self._pending.has(_READY + token):
+        if token and self._pending.names(f"{_APPLIED}{token}."):
             return True
         with cached(changes):
             stored = self._touched_by(changes)
             if stored is None:
                 return False
             write_table(combine(stored, changes).selectExpr(*self.schema.names), self._pending.path)
-        self._pending.mark(_READY + token)
+        self._pending.mark(f"{_READY}{token}")
         self._finish()
         return True
 
@@ -91,12 +100,13 @@ class MergedTable:
         return self.spark.read.schema(self.schema).parquet(path).selectExpr(*self.schema.names)
 
     def _is_interrupted(self) -> bool:
-        return not self._pending.has(_APPLIED) and bool(self._pending.names(_READY))
+        return bool(self._pending.names(_READY))
 
     def _finish(self) -> None:
-        if self._is_interrupted():
+        """Copy ready rows into the table. The marker is renamed, so that no half-cleared folder can look ready."""
+        for ready in self._pending.names(_READY):
             self._write(self.last_merged(), keep_other_days=True)
-            self._pending.mark(_APPLIED)
+            self._pending.move(ready, self._pending, f"{_APPLIED}{ready.removeprefix(_READY)}.{uuid4().hex}")
 
     def _write(self, rows: DataFrame, keep_other_days: bool) -> None:
         write_table(

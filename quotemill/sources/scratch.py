@@ -52,11 +52,6 @@ class Scratch(Folder):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def hand_over(self, name: str, target: Folder) -> None:
-        """Rename an entry of this folder into ``target``, which must not hold that name yet."""
-        if target.has(name) or not self._system.rename(self._entry(name), target._entry(name)):
-            raise OSError(f"Cannot move {name} from {self.path} to {target.path}")
-
     def release(self) -> None:
         """Remove this folder. DataFrames that read from it stop working."""
         self._system.delete(self._location, True)

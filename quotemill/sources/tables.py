@@ -92,7 +92,7 @@ def distinct_days(rows: DataFrame, day: str) -> list[date | None]:
     return [row[0] for row in rows.selectExpr(day).distinct().collect()]
 
 
-def read_days(table: Folder, schema: StructType, day: str, days: Sequence[date | None]) -> DataFrame:
+def read_days(table: Folder, schema: StructType, day: str, days: Sequence[date | str | None]) -> DataFrame:
     """The given days of a table that is partitioned by ``day``, without listing its other days."""
     reader = table.spark.read.schema(schema).option("basePath", table.path)
     return reader.parquet(*table.partition_paths(day, days)).selectExpr(*schema.names)

@@ -13,6 +13,7 @@ from quotemill.sources.scratch import Scratch
 from quotemill.sources.tables import read_table, table_path
 
 ARRIVALS = 3
+ROWS_PER_REPLAYED_FILE = 100_000
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -73,7 +74,8 @@ def replay_table(
     rows, path = read_table(spark, data_dir, name).selectExpr(*columns), table_path(data_dir, name)
     if len(rows.inputFiles()) < max(arrivals, 2):
         path = f"{Scratch(spark, 'replay').path}/{name}"
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / arrivals)).parquet(path)
+        rows_per_file = min(ROWS_PER_REPLAYED_FILE, ceil(rows.count() / arrivals))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
     reader = spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", files_per_arrival(len(rows.inputFiles()), arrivals)).parquet(path)

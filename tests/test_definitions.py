@@ -8,13 +8,14 @@ from tests.support import assert_same_rows, rows_of, sql_rows
 
 QUERIES = named_queries()
 
-# Queries with columns that depend on the clock or on storage, and the SQL for all their other columns.
+# Queries with columns that depend on the clock, on storage or on a fit, and the SQL for all their other columns.
 PARTLY_STATED = {
     "load_history": ("records_of_valid_batches", ["id", "created_at"]),
     "stream_ingest": ("records_of_valid_files", ["id", "created_at"]),
     "hourly_ingest": ("ingested_runs", ["load_timestamp"]),
     "top_performers": ("union_leaderboards", ["created_at"]),
     "history_compaction": ("history_days", ["files"]),
+    "coin_segments": ("coin_features", ["segment"]),
 }
 STATED = {name: (name, []) for name in QUERIES if has_definition(name)} | PARTLY_STATED
 

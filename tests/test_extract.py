@@ -9,7 +9,7 @@ import pytest
 from quotemill.jobs.ingest import extract
 from quotemill.schemas import REQUEST_LOG
 from quotemill.sources.endpoint import HttpEndpoint, RecordedEndpoint, listing_pages
-from quotemill.sources.files import Folder
+from quotemill.sources.files import Folder, partition_name
 from quotemill.sources.landing import land, read_landing
 from tests.samples import files_of, frame_of, reply, snapshot
 from tests.support import data_files, values
@@ -66,6 +66,7 @@ def test_landed_files_keep_their_names_and_text(spark, tmp_path, monkeypatch, mo
     land(files_of(spark, *snapshots), folder)
     expected = [(file["file_name"], file["batch_id"], file["page"], file["body"] + "\n") for file in snapshots]
     assert values(read_landing(spark, folder)) == sorted(expected)
+    assert values(read_landing(spark, folder, days=["a+b c/é="])) == [expected[1]]
 
 
 def test_a_flat_folder_of_stamped_files_is_read_too(spark, tmp_path):
@@ -76,3 +77,12 @@ def test_a_flat_folder_of_stamped_files_is_read_too(spark, tmp_path):
         ("20250101_110000", 12),
         ("notes.json", 1),
     ]
+
+
+def test_partition_folders_are_named_as_spark_names_them(spark, tmp_path):
+    text = "".join(map(chr, range(1, 128)))
+    rows = spark.createDataFrame([(value, 1) for value in (text[:60], text[60:], None)], "key string, n int")
+    rows.write.partitionBy("key").parquet(f"{tmp_path}/table")
+    assert Folder(spark, f"{tmp_path}/table").names("key=") == sorted(
+        partition_name("key", row.key) for row in rows.collect()
+    )

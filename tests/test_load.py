@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
+from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
@@ -123,6 +124,9 @@ def test_a_batch_replaces_earlier_deliveries_but_not_later_ones(spark, warehouse
     assert values(history.read(), "id", "coin_id") == [(2, "alpha"), (50, "late")]
     assert (history.row_count(), history.last_id()) == (2, 50)
 
+    Path(warehouse.root, "history", "_last_id").write_bytes(b"")
+    assert history.last_id() == 50
+
 
 def test_hourly_ingest_restarts_without_loading_twice_and_reports_each_loaded_run(spark, tmp_path, monkeypatch):
     runs = {
@@ -134,7 +138,8 @@ def test_hourly_ingest_restarts_without_loading_twice_and_reports_each_loaded_ru
     }
     log = [reply(batch_id, 1, 1, *answer) for batch_id, answer in runs.items()]
     endpoint = RecordedEndpoint(frame_of(spark, log, REQUEST_LOG))
-    base = history_of(spark, [observation("old", at(), 1, batch_id="20250102_020000")] * 3)
+    replayed = ["20250102_010000", "20250102_020000", "20250102_020000"]
+    base = history_of(spark, [observation("old", at(), 1, batch_id=batch_id) for batch_id in replayed])
     warehouse = Warehouse(spark, str(tmp_path), base)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -142,13 +147,13 @@ def test_hourly_ingest_restarts_without_loading_twice_and_reports_each_loaded_ru
         ingest.hourly_ingest(endpoint.pages(), endpoint, warehouse, clock=lambda: at(4))
     loaded_before_the_stop = data_files(f"{tmp_path}/history")
     result = ingest.hourly_ingest(endpoint.pages(), endpoint, warehouse, clock=lambda: at(5))
-    assert len(loaded_before_the_stop) == 2 and data_files(f"{tmp_path}/history") == loaded_before_the_stop
+    assert len(loaded_before_the_stop) == 3 and data_files(f"{tmp_path}/history") == loaded_before_the_stop
 
     assert [row[1:] for row in values(result)] == [
         ("loaded", 3, 2, 2, 5, at(4)),
         ("extract_failed", 0, 0, 0, 5, None),
         ("load_refused", 2, 2, 0, 5, None),
-        ("loaded", 0, 0, 0, 5, at(5)),
+        ("loaded", 0, 0, 0, 4, at(5)),
         ("loaded", 1, 1, 1, 3, at(4)),
     ]
     assert warehouse.history.read().count() == 3

@@ -83,6 +83,16 @@ def test_a_stopped_upsert_leaves_the_old_or_the_new_quotes(spark, tmp_path, monk
     assert values(table.read(), "coin_id", "current_price") == [row[:2] for row in merged]
 
 
+def test_what_is_left_of_a_finished_merge_is_never_applied_again(spark, tmp_path):
+    table = current_quotes.quote_table(spark, str(tmp_path / "quotes"))
+    current_quotes.upsert_quotes(table, history_of(spark, [observation("a", at(), 1)]))
+    for pattern in ("*.parquet", "_APPLIED*"):
+        for file in (tmp_path / "quotes.merge").glob(pattern):
+            file.unlink()
+    current_quotes.upsert_quotes(table, history_of(spark, [observation("b", at(), 1)]))
+    assert values(table.read(), "coin_id") == [("a",), ("b",)]
+
+
 def test_repair_keeps_the_last_copy_and_audits_the_others(spark, tmp_path):
     rows = [observation("a", at(), 1), observation("a", at(), None), *[observation("b", at(), None)] * 2]
     history = history_of(spark, [*rows, *[observation("a", None, 1)] * 2])
@@ -98,9 +108,9 @@ def test_repair_keeps_the_last_copy_and_audits_the_others(spark, tmp_path):
 def test_compaction_resumes_skips_sound_days_and_follows_late_rows(spark, tmp_path, monkeypatch):
     rows = [observation("a", time, price) for time in (at(0), at(1), None) for price in range(6)]
     history, path = history_of(spark, rows), str(tmp_path / "table")
-    hand_over = Scratch.hand_over
+    move = Scratch.move
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Scratch, "hand_over", lambda *arguments: stop(hand_over(*arguments)))
+        patch.setattr(Scratch, "move", lambda *arguments: stop(move(*arguments)))
         compaction.compact(history, path)
     switched = data_files(path)
     assert len(switched) == 1

@@ -197,3 +197,11 @@ def test_labels_and_checks_can_be_configured(spark, history):
         ("not_null", "market_cap_rank", 1, "warn"),
         ("unique", "coin_id", 1, "warn"),
     ]
+
+
+def test_repeated_ids_are_found_at_the_edges_of_their_ranges(spark):
+    repeated = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    ids = spark.createDataFrame(
+        [(number,) for number in [*{*range(-200, 200), *repeated}, *repeated, None, None]], "id long"
+    )
+    assert values(quality.repeated_values(ids, "id")) == [(number, 2) for number in repeated]

@@ -65,9 +65,11 @@ def test_forecast_ranges_hold_most_closes_and_beat_a_fixed_range(spark, given_di
 
 
 @pytest.mark.parametrize(
-    ("examples", "features"), [
-        (big_moves.examples, list(big_moves.FEATURES)), (close_ranges.examples, ["centre", "scale"])
-    ]
+    ("examples", "features"),
+    [
+        (big_moves.examples, list(big_moves.FEATURES)),
+        (lambda daily: close_ranges.forecast(close_ranges.examples(daily)), ["low_price", "high_price"]),
+    ],
 )
 def test_features_use_nothing_from_their_own_day_or_later(spark, given_dir, examples, features):
     daily, day = inputs.daily(spark, given_dir), "date'2025-02-05'"
@@ -94,7 +96,7 @@ def test_models_answer_without_enough_training_data(spark):
         big_moves.BigMoveModel.fit(one_outcome).score(one_outcome), "probability"
     ) == [(pytest.approx(0.25),)] * 2
     pegged = close_ranges.examples(daily)
-    ranges = values(close_ranges.RangeModel.fit(pegged.limit(0)).forecast(pegged), "low_price", "high_price")
+    ranges = values(close_ranges.forecast(pegged), "low_price", "high_price")
     assert len(ranges) == 2 and all(0 < low < 1 < high for low, high in ranges)
 
 
