@@ -2,10 +2,12 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.functions.times import batch_stamp, utc_now
+from quotemill.functions.times import batch_stamp, utc_now, wall_time
 from quotemill.ingest.load import RECORD_ONLY, WHOLE_BATCH
 from quotemill.jobs import build, compaction, ingest
 from quotemill.plans.catalog import named_queries
@@ -65,6 +67,12 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     build.refresh_marts(_warehouse(spark, options), _history_rows(spark, options.increment), options.delivery)
 
 
+def _catch_up(spark: SparkSession, options: Options) -> None:
+    """Merge recently loaded history rows into both marts."""
+    warehouse = _warehouse(spark, options)
+    build.merge_into_marts(warehouse, warehouse.history.read().where(F.col("created_at") >= wall_time(options.since)))
+
+
 def _dashboard(spark: SparkSession, options: Options) -> None:
     """Write the dashboard's JSON document."""
     build.publish_dashboard(_warehouse(spark, options))
@@ -121,6 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--files", type=int, default=100_000, help="most files to take at once")
     command("build", _build)
     command("refresh", _refresh, increment="Parquet history rows", delivery="a name that stands for these rows")
+    catch_up = command("catch-up", _catch_up)
+    catch_up.add_argument("--since", required=True, type=datetime.fromisoformat, help="earliest load time, in UTC")
     command("dashboard", _dashboard)
     command("check", _check)
     command("end-to-end", _end_to_end, landing=landing)

@@ -1,8 +1,13 @@
 """Money arithmetic that loses no digit, whatever the session's decimal settings are."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every decimal of this many digits survives the trip through a double.
+_SAFE_DIGITS = 15
+
 
 def percent_change(new: str, old: str) -> Column:
     """``(new - old) / old * 100``, subtracted exactly; null unless ``old`` is positive."""
@@ -53,11 +58,16 @@ def to_decimal(number: str, decimal_type: str) -> Column:
     """A double's shortest decimal form, rounded half away from zero; null if it does not fit.
 
     The cast goes through Java's text form of a double. Before Java 19 that form has surplus digits
-    for very large values, so those are first written with the fewest digits that read back equal.
+    for values beyond 2^53. Those are whole numbers: they are taken exactly, in two halves, and cut
+    to the fewest digits that read back equal.
     """
-    forms = [f"format_string('%.{decimals}e', {number})" for decimals in (14, 15, 16)]
+    plain = f"try_cast({number} as {decimal_type})"
+    precision, scale = map(int, re.findall(r"\d+", decimal_type))
+    whole_digits = precision - scale
+    if whole_digits <= _SAFE_DIGITS:
+        return F.expr(plain)
+    exact = f"(cast(bigint({number} / {2**32}) as decimal(20,0)) * {2**32} + bigint({number} % {2**32}))"
+    forms = [f"bround({exact}, -{zeros})" for zeros in range(whole_digits - _SAFE_DIGITS, 0, -1)]
     shortest = " ".join(f"when double({form}) = {number} then {form}" for form in forms)
-    return F.expr(
-        f"if(abs({number}) >= 9e15, try_cast(case {shortest} end as {decimal_type}),"
-        f" try_cast({number} as {decimal_type}))"
-    )
+    large = f"try_cast(case {shortest} else {exact} end as {decimal_type})"
+    return F.expr(f"if(abs({number}) between {2**53} and 1e{whole_digits}, {large}, {plain})")

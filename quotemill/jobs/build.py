@@ -45,17 +45,23 @@ def rebuild_marts(warehouse: Warehouse, clock: Clock = utc_now) -> None:
     rebuild_leaderboards(warehouse, clock)
 
 
-def refresh_marts(warehouse: Warehouse, increment: DataFrame, delivery: str, clock: Clock = utc_now) -> None:
-    """Append history rows, however late, under the name ``delivery`` and bring both marts up to date.
+def merge_into_marts(warehouse: Warehouse, rows: DataFrame, clock: Clock = utc_now) -> None:
+    """Bring both marts up to date with rows that were added to the history, however late they are.
 
     The rows are merged with the mart's own rows of the days that they touch. The history is not
-    read, and applying them twice or in pieces gives the same marts.
+    read, and merging them twice or in pieces gives the same marts. Only a rebuild forgets an
+    observation that has left the history.
     """
-    warehouse.history.append(increment, delivery)
-    warehouse.daily.merge(stored_daily(staged_prices(increment)), keep_newer)
+    warehouse.daily.merge(stored_daily(staged_prices(rows)), keep_newer)
     rebuild_leaderboards(warehouse, clock)
 
 
+def refresh_marts(warehouse: Warehouse, increment: DataFrame, delivery: str, clock: Clock = utc_now) -> None:
+    """Append history rows under the name ``delivery`` and merge them into both marts."""
+    warehouse.history.append(increment, delivery)
+    merge_into_marts(warehouse, increment, clock)
+
+
 def run_data_tests(rows: DataFrame, folder: str, checks: quality.Checks = quality.SOURCE_CHECKS) -> DataFrame:
     """Store the failing rows by check, in place of the last run's, and return them. Failures only warn."""
     found = stored(quality.failures(rows, checks), folder, quality.CHECK)

@@ -24,6 +24,7 @@ from quotemill.sources.scratch import Scratch, broadcast_if_small, materialize
 from quotemill.sources.tables import read_batches, write_batches
 from quotemill.warehouse import Warehouse
 
+# The layout of a run's JSON report.
 RUN_REPORT = {
     "batch_id": "string",
     "pipeline_execution_time": "timestamp_ntz",
@@ -109,11 +110,9 @@ def _store(accepted: DataFrame, history: History, last_id: int, now: datetime, s
 def load_outcomes(warehouse: Warehouse) -> DataFrame:
     """Per batch, from the written tables: how many records were loaded and how many quarantined."""
     loaded = warehouse.history.batches().selectExpr("batch_id", "true as loaded", "current_price", "last_updated")
-    refused = read_batches(
-        warehouse.spark, warehouse.refused_records, REFUSED
-    ).selectExpr("batch_id", "false as loaded")
+    refused = read_batches(warehouse.spark, warehouse.refused_records, REFUSED)
     return (
-        loaded.unionByName(refused, allowMissingColumns=True)
+        loaded.unionByName(refused.selectExpr("batch_id", "false as loaded"), allowMissingColumns=True)
         .groupBy("batch_id")
         .agg(
             F.expr("count(*) as records"),

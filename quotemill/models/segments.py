@@ -41,10 +41,8 @@ class Segments:
     @classmethod
     def fit(cls, features: DataFrame, count: int = 5) -> "Segments":
         """K-means over ``coin_features``, started anew in the rare case that a segment stays empty."""
-        moments = features.selectExpr(
-            *(f"coalesce({kind}({name}), 0)" for kind in ("avg", "stddev_pop") for name in FEATURES)
-        ).first()
-        means, spreads = list(moments[: len(FEATURES)]), moments[len(FEATURES) :]
+        figures = (", ".join(f"coalesce({kind}({name}), 0)" for name in FEATURES) for kind in ("avg", "stddev_pop"))
+        means, spreads = features.selectExpr(*(f"array({figure})" for figure in figures)).first()
         scales = [1 / spread if spread > _LEAST_SPREAD else 0.0 for spread in spreads]
         if not any(scales):
             return cls(means, scales, [[0.0] * len(FEATURES)])

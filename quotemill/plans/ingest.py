@@ -1,7 +1,5 @@
 """Named queries for extraction, transformation and loading."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.times import batch_time, parse_time
@@ -180,7 +178,7 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the history into a database inside this process and read it back."""
-    with embedded_database(spark, uuid4().hex) as url:
+    with embedded_database(spark) as url:
         table = DatabaseTable(url, "price_history", connections=4)
         table.append(inputs.history(spark, data_dir))
         return materialize(table.read(spark), "database")

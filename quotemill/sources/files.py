@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -74,6 +75,11 @@ class Folder:
         except Py4JJavaError:
             return None
 
+    def partition_values(self, column: str) -> list[str]:
+        """The non-null values of this folder's partitions, as text, in order."""
+        values = (name.partition("=")[2] for name in self.names(f"{column}="))
+        return sorted(unquote(value) for value in values if value != _NO_VALUE)
+
     def partition_paths(self, column: str, values: Iterable[object]) -> list[str]:
         """The paths of those of the partitions that exist."""
         names = (partition_name(column, value) for value in values)

@@ -26,8 +26,8 @@ class History:
       rename, and replaces every row with its ``batch_id`` that was there before.
     * ``deliveries/`` has one folder per named append, such as a micro-batch of a stream.
 
-    Writing a batch or a delivery again replaces its folder, so a replay adds no row. The cost of a
-    load therefore follows the size of the load, not of the history. One job writes at a time.
+    Writing a batch or a delivery again replaces its folder, so a replay adds no row. A load
+    writes only its own rows, however large the history is. One job writes at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
@@ -64,13 +64,13 @@ class History:
 
     def match_batches(self, rows: DataFrame) -> DataFrame:
         """Per batch of ``rows``: its ``records`` and, if it is stored with just these, when it was ``stored_at``."""
-        checksum = f"bit_xor(xxhash64({', '.join(f'{name}, {name} is null' for name in (*PLACE, *OBSERVATION))}))"
-        content = F.expr("count(*) as records"), F.expr(f"{checksum} as checksum")
+        content = ", ".join(f"{name}, {name} is null" for name in (*PLACE, *OBSERVATION))
+        fingerprint = F.expr("count(*) as records"), F.expr(f"bit_xor(xxhash64({content})) as checksum")
         stored = self.batches()
         if self._root.has("batches"):
             stored = stored.where(F.col("batch_id").between(*rows.selectExpr("min(batch_id)", "max(batch_id)").first()))
-        stored = stored.groupBy("batch_id").agg(*content, F.expr("max(created_at) as stored_at"))
-        given = rows.groupBy("batch_id").agg(*content)
+        stored = stored.groupBy("batch_id").agg(*fingerprint, F.expr("max(created_at) as stored_at"))
+        given = rows.groupBy("batch_id").agg(*fingerprint)
         return given.join(stored, ["batch_id", "records", "checksum"], "left").drop("checksum")
 
     def replace_batches(self, rows: DataFrame) -> None:
@@ -87,9 +87,8 @@ class History:
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows under a name that stands for them: appending it again does not add them twice."""
-        named = rows.selectExpr(
-            *(name for name in LOADED if name in rows.columns)
-        ).withColumn("delivery", F.lit(delivery))
+        columns = [name for name in LOADED if name in rows.columns]
+        named = rows.selectExpr(*columns).withColumn("delivery", F.lit(delivery))
         named.write.save(self._deliveries, "parquet", "overwrite", "delivery", partitionOverwriteMode="dynamic")
 
     def last_id(self) -> int:
@@ -127,13 +126,19 @@ class History:
         return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, HISTORY)
 
     def _split_appended(self, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The appended rows that are current, and those that a later load of their batch has replaced."""
-        rows = self._appended()
-        if not self._root.has("batches") or (self.base is None and not self._root.has("deliveries")):
+        """The appended rows that are current, and those that a later load of their batch has replaced.
+
+        Loads usually start where the base ends. File statistics show that cheaply, and then nothing is joined.
+        """
+        rows, days = self._appended(), Folder(self.spark, self._batches).partition_values("batch_day")
+        if not days or (self.base is None and not self._root.has("deliveries")):
+            return rows, rows.limit(0)
+        recent = rows.where(F.col("batch_id") >= days[0])
+        first, last = recent.selectExpr("min(batch_id)", "max(batch_id)").first()
+        if first is None:
             return rows, rows.limit(0)
-        count, first, last = loads.selectExpr("count(distinct batch_id)", "min(batch_id)", "max(batch_id)").first()
-        starts = loads.groupBy(F.expr("batch_id as loaded_batch")).agg(F.expr("min(id) as first_id"))
-        starts = F.broadcast(starts) if count <= BROADCAST_BATCHES else starts
+        overlapping = loads.where(F.col("batch_id").between(first, last))
+        starts = overlapping.groupBy(F.expr("batch_id as loaded_batch")).agg(F.expr("min(id) as first_id"))
+        starts = F.broadcast(starts) if starts.count() <= BROADCAST_BATCHES else starts
         is_replaced = F.expr("batch_id = loaded_batch and id < first_id")
-        nearby = rows.where(F.col("batch_id").between(first, last))
-        return rows.join(starts, is_replaced, "anti"), nearby.join(starts, is_replaced, "semi")
+        return rows.join(starts, is_replaced, "anti"), recent.join(starts, is_replaced, "semi")

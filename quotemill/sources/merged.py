@@ -54,8 +54,7 @@ class MergedTable:
         """The rows of the greatest day, found from the folder names without opening any other day."""
         if self._is_interrupted() or not self._table.exists():
             return at_greatest(self.read(), self.day)
-        days = [name.partition("=")[2] for name in self._table.names(f"{self.day}=")]
-        return read_days(self._table, self.schema, self.day, [day for day in days if day[0].isdigit()][-1:])
+        return read_days(self._table, self.schema, self.day, self._table.partition_values(self.day)[-1:])
 
     def last_merged(self) -> DataFrame:
         """All rows of the days that the latest merge touched, as it left them."""

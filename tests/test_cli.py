@@ -21,10 +21,12 @@ def test_scheduled_commands_fill_one_warehouse(tmp_path, capsys):
     url, warehouse = f"file://{tmp_path}/markets", ["--warehouse", str(tmp_path / "market")]
     Path(unquote(HttpEndpoint(url).page_url(1).removeprefix("file://"))).write_text(json.dumps([coin_record()]))
     cli.main(["ingest", "--url", url, *warehouse])
-    for command in ("build", "dashboard", "check"):
-        cli.main([command, *warehouse])
-
+    cli.main(["catch-up", "--since", "2025-01-01", *warehouse])
+    cli.main(["dashboard", *warehouse])
     assert json_lines(f"{tmp_path}/market/reports/dashboard")[0]["top_coins"][0]["symbol"] == "ALP"
+
+    cli.main(["build", *warehouse])
+    cli.main(["check", *warehouse])
     assert "Top Market Cap" in capsys.readouterr().out
 
 

@@ -60,7 +60,7 @@ def test_times_keep_their_written_clock_time(spark):
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.floats(-1e22, 1e22), min_size=50, max_size=200))
-@example([1.005, -1.005, 0.004999, 2.675, 8.41e21, 2.82879384806159e17, 9007199254740993.0])
+@example([1.005, -1.005, 0.004999, 2.675, 8.41e21, 2.82879384806159e17, 5.805902002539284e17, -9.107506187308947e18])
 def test_doubles_are_rounded_from_their_shortest_form(spark, numbers):
     rows = spark.createDataFrame([(number,) for number in numbers], "x double")
     for number, rounded in values(rows.withColumn("y", to_decimal("x", "decimal(25,2)"))):

@@ -74,9 +74,8 @@ def test_forecast_ranges_hold_most_closes_and_beat_a_fixed_range(spark, given_di
 def test_features_use_nothing_from_their_own_day_or_later(spark, given_dir, examples, features):
     daily, day = inputs.daily(spark, given_dir), "date'2025-02-05'"
     figures = ("current_price", "market_cap", "price_change_percentage_24h")
-    altered = daily.withColumns(
-        {name: F.expr(f"if(extract_date >= {day}, {name} * 7, {name})") for name in figures}
-    ).to(daily.schema)
+    changes = {name: F.expr(f"if(extract_date >= {day}, {name} * 7, {name})") for name in figures}
+    altered = daily.withColumns(changes).to(daily.schema)
     real, other = (
         values(examples(rows).where(f"extract_date = {day}"), "coin_id", *features) for rows in (daily, altered)
     )

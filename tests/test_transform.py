@@ -1,9 +1,12 @@
 """From raw JSON to flat records. The damaged files and records are made up for these tests."""
 
 import json
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quotemill.ingest import audit
 from quotemill.ingest.transform import transform
@@ -51,6 +54,38 @@ def test_numbers_convert_or_reject_their_record(spark):
             assert (BAD if row["reason"] == "bad_number" else row[column]) == expected, (text, column)
 
 
+def _convert_by_hand(value: object, integer: bool) -> object:
+    if not value:
+        return None
+    pattern = r"[+-]?[0-9]+" if integer else r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    if isinstance(value, (list, dict)) or (isinstance(value, str) and not re.fullmatch(pattern, value.strip())):
+        return BAD
+    if not integer:
+        return float(value)
+    return int(value) if -(2**63) <= int(value) < 2**63 else BAD
+
+
+_JSON_VALUES = st.one_of(
+    st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.floats(allow_nan=False, allow_infinity=False),
+    st.text("0123456789.eE+- \t,_", max_size=8) | st.floats().map(repr) | st.text(max_size=3),
+    st.lists(st.integers(), max_size=1) | st.dictionaries(st.text(max_size=2), st.none(), max_size=1),
+)
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(st.lists(_JSON_VALUES, min_size=100, max_size=200))
+def test_any_json_value_converts_as_it_would_by_hand(spark, samples):
+    pages = {1: "current_price", 2: "market_cap"}
+    listings = (
+        snapshot(BATCH, page, [coin_record(**{key: value}) for value in samples]) for page, key in pages.items()
+    )
+    outcomes = rows_of(transform(files_of(spark, *listings)).outcomes)
+    assert len(outcomes) == 2 * len(samples)
+    for row in outcomes:
+        value, key = samples[row["pos"]], pages[row["page"]]
+        assert (BAD if row["reason"] else row[key]) == _convert_by_hand(value, key == "market_cap"), (key, value)
+
+
 def test_true_zeros_can_be_kept(spark):
     files = files_of(spark, snapshot(BATCH, 1, [coin_record(price_change_24h=0, market_cap=0, ath=False, atl="")]))
     records = transform(files, zero_as_null=False).records
