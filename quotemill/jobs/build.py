@@ -16,6 +16,7 @@ from quotemill.marts.daily import keep_newer, stored_daily
 from quotemill.marts.staging import staged_prices
 from quotemill.marts.summaries import daily_summary
 from quotemill.session import run_together
+from quotemill.sources.files import Folder
 from quotemill.sources.tables import stored, write_table
 from quotemill.warehouse import RELATIONS, Warehouse
 
@@ -101,13 +102,16 @@ def open_relations(warehouse: Warehouse) -> Relations:
 
 
 def publish_dashboard(warehouse: Warehouse) -> DataFrame:
-    """Overwrite the dashboard's JSON document and return it as read back.
+    """Overwrite ``dashboard.json`` and return it as read back.
 
     Without a daily mart the lists are empty; without a history the job fails.
     """
     history, day = warehouse.publish("price_history"), _or_error(warehouse.daily.read_latest_day)
     document = dashboard.to_document(dashboard.sections(history, None if isinstance(day, Exception) else day))
     write_table(document, warehouse.dashboard, file_format="json")
+    folder = Folder(warehouse.spark, warehouse.dashboard)
+    (written,) = folder.names("part-")
+    folder.move(written, folder, "dashboard.json")
     return warehouse.spark.read.json(warehouse.dashboard, document.schema)
 
 

@@ -19,7 +19,7 @@ from quotemill.schemas import PLACE
 from quotemill.session import run_together
 from quotemill.sources.endpoint import Endpoint
 from quotemill.sources.history import History
-from quotemill.sources.landing import PAGE, batch_days, land, landed_among, read_landing
+from quotemill.sources.landing import PAGE, batch_days, land, landed_among, read_landed_days, read_landing
 from quotemill.sources.scratch import Scratch, broadcast_if_small, materialize
 from quotemill.sources.tables import read_batches, write_batches
 from quotemill.warehouse import Warehouse
@@ -176,7 +176,7 @@ def hourly_ingest(
     runs = extract(pages, endpoint, warehouse.landing, retry_delay_seconds)
     landed = runs.where("status = 'landed'")
     first, last = landed.selectExpr("min(batch_id)", "max(batch_id)").first()
-    files = read_landing(warehouse.spark, warehouse.landing, batch_days(landed))
+    files = read_landed_days(warehouse.spark, warehouse.landing, batch_days(landed))
     files = files.where(F.col("batch_id").between(first, last)).join(broadcast_if_small(landed), "batch_id", "semi")
     counts, report = _transform_and_load(files, warehouse, clock)
 

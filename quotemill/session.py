@@ -9,12 +9,13 @@ from threading import Lock
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# No result depends on these settings; they decide how well skew and large state are carried.
+# No result depends on these settings; they help with skewed joins and with jobs of many small steps.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

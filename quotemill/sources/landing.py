@@ -38,15 +38,28 @@ def _describe(files: DataFrame, body: str) -> DataFrame:
     )
 
 
-def read_landing(spark: SparkSession, folder: str, days: Sequence[str] | None = None) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return _describe(spark.read.load(paths, "binaryFile", recursiveFileLookup=True), "string(content)")
+
+
+def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, with the columns of ``LANDED_FILE``. A file is only opened if ``body`` is used.
 
-    ``days`` limits the listing to those ``batch_day`` folders.
+    Spark lists files of no length but does not scan them. If there are any, they are added from its listing.
     """
-    paths = [folder] if days is None else Folder(spark, folder).partition_paths("batch_day", days)
-    if not paths:
-        return empty_table(spark, LANDED_FILE)
-    return _describe(spark.read.load(paths, "binaryFile", recursiveFileLookup=True), "string(content)")
+    files = _scan(spark, [folder])
+    listing = files._jdf.inputFiles()
+    if files.count() == len(listing):
+        return files
+    paths = spark.createDataFrame(pa.table({"file_path": list(listing)}))
+    listed = paths.selectExpr("struct(file_path, substring_index(file_path, '/', -1) as file_name) as _metadata")
+    return files.union(_describe(listed, "''").join(files, ["file_name", *PAGE], "anti"))
+
+
+def read_landed_days(spark: SparkSession, folder: str, days: Sequence[str]) -> DataFrame:
+    """The files that ``land`` wrote for some days, without listing the others."""
+    paths = Folder(spark, folder).partition_paths("batch_day", days)
+    return _scan(spark, paths) if paths else empty_table(spark, LANDED_FILE)
 
 
 def watch_landing(spark: SparkSession, folder: str, files_per_arrival: int) -> DataFrame:
@@ -68,7 +81,7 @@ def landed_among(pages: DataFrame, folder: str) -> DataFrame:
     """The files that ``land`` has written for any of these pages."""
     spark = pages.sparkSession
     days = batch_days(pages) if Folder(spark, folder).exists() else []
-    return read_landing(spark, folder, days).join(pages, PAGE, "semi")
+    return read_landed_days(spark, folder, days).join(pages, PAGE, "semi")
 
 
 def land(pages: DataFrame, folder: str) -> None:
@@ -87,7 +100,7 @@ def _write_in_place(files: DataFrame, root: str) -> None:
     """Let the tasks put each file in its place, which spares Spark's commit of one folder after another.
 
     A file appears by rename under a fixed name, so a repeated task leaves the same files. It ends
-    in a line break because Spark does not list files of no length.
+    in a line break because a stream passes over files of no length.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from quotemill.jobs.ingest import extract
 from quotemill.schemas import REQUEST_LOG
 from quotemill.sources.endpoint import HttpEndpoint, RecordedEndpoint, listing_pages
 from quotemill.sources.files import Folder, partition_name
-from quotemill.sources.landing import land, read_landing
+from quotemill.sources.landing import land, read_landed_days, read_landing
 from tests.samples import files_of, frame_of, reply, snapshot
 from tests.support import data_files, values
 
@@ -66,17 +66,19 @@ def test_landed_files_keep_their_names_and_text(spark, tmp_path, monkeypatch, mo
     land(files_of(spark, *snapshots), folder)
     expected = [(file["file_name"], file["batch_id"], file["page"], file["body"] + "\n") for file in snapshots]
     assert values(read_landing(spark, folder)) == sorted(expected)
-    assert values(read_landing(spark, folder, days=["a+b c/é="])) == [expected[1]]
-
-
-def test_a_flat_folder_of_stamped_files_is_read_too(spark, tmp_path):
-    for name in ("listing_20250101_100000.json", "prices_20250101_110000_p0012.json", "notes.json"):
-        (tmp_path / name).write_text("[]")
-    assert values(read_landing(spark, str(tmp_path)), "batch_id", "page") == [
-        ("20250101_100000", 1),
-        ("20250101_110000", 12),
-        ("notes.json", 1),
-    ]
+    assert values(read_landed_days(spark, folder, ["a+b c/é="])) == [expected[1]]
+
+
+def test_a_flat_folder_of_stamped_files_is_read_too_even_those_of_no_length(spark, tmp_path):
+    files = {
+        "a b_20250101_100000.json": ("20250101_100000", 1, "[]"),
+        "c d+%_20250101_110000.json": ("20250101_110000", 1, ""),
+        "notes.json": ("notes.json", 1, "[]"),
+        "prices_20250101_110000_p0012.json": ("20250101_110000", 12, "[]"),
+    }
+    for name, (_, _, body) in files.items():
+        (tmp_path / name).write_text(body)
+    assert values(read_landing(spark, str(tmp_path))) == [(name, *described) for name, described in files.items()]
 
 
 def test_partition_folders_are_named_as_spark_names_them(spark, tmp_path):

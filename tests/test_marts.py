@@ -92,8 +92,8 @@ def test_summaries(history, built):
 def test_dashboard_is_one_readable_document_that_is_overwritten(built):
     build.publish_dashboard(built)
     read_back = build.publish_dashboard(built)
-    (document,), (name,) = json_lines(built.dashboard), data_files(built.dashboard)
-    assert "Бета" in Path(built.dashboard, name).read_text(encoding="utf-8")
+    (document,) = json_lines(built.dashboard)
+    assert "Бета" in Path(built.dashboard, "dashboard.json").read_text(encoding="utf-8")
     assert document["overview"]["last_update"] == "2025-01-02 10:00:00.000005"
     assert document["top_coins"][-1] == {
         "name": "Gamma", "symbol": "GAM", "price": 0, "market_cap": 0, "rank": 0, "change_24h": 0
