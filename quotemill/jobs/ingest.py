@@ -75,7 +75,7 @@ def load(
     unit: Sequence[str] = WHOLE_BATCH,
     empty_batches: DataFrame | None = None,
 ) -> LoadReport:
-    """Validate processed records and store the accepted ones.
+    """Validate processed records and store the accepted ones; a page that was handed over twice counts once.
 
     By default one violation refuses a whole batch; ``unit=RECORD_ONLY`` sets aside only the record.
     Refused records go to the quarantine with their violations. A batch that is already stored with
@@ -148,7 +148,7 @@ def _reconcile(counts: DataFrame, history: History, report: LoadReport) -> DataF
     size_before = F.lit(report.total_records_in_db) - batches.selectExpr("sum(growth)").scalar()
     return running_total(batches, "growth", "batch_id", batch_day("batch_id"), "grown").select(
         *counts.columns,
-        F.expr("records_loaded < records_transformed as refused"),
+        F.expr("records_loaded = 0 and records_transformed > 0 as refused"),
         "records_loaded",
         (size_before + F.col("grown")).alias("total_records_in_db"),
         "load_timestamp",

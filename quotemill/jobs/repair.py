@@ -66,32 +66,27 @@ def _spreads_per_id(export: DataFrame) -> DataFrame:
 def reconcile_export(history: DataFrame, export: DataFrame) -> DataFrame:
     """Every id that a file copy of the history has ``missing``, ``unknown``, ``changed`` or ``repeated``.
 
-    Of the history only the copy's period and id range are joined.
+    Whole history rows are read only within the copy's range of ids; missing ids take two columns to find.
     """
-    bounds = "struct(min(created_at) first_time, max(created_at) last_time, min(id) first_id, max(id) last_id)"
-    originals = (
-        history.withColumn("bounds", export.selectExpr(bounds).scalar())
-        .selectExpr("*", "(created_at between bounds.first_time and bounds.last_time) is true as in_period")
-        .where("in_period or id between bounds.first_id and bounds.last_id")
-    )
+    first_id, last_id, *period = export.selectExpr(
+        "min(id)", "max(id)", "string(min(created_at))", "string(max(created_at))"
+    ).first()
+    in_period = F.col("created_at").between(*(F.lit(time).cast("timestamp_ntz") for time in period))
+    missing = history.where(in_period).join(export.select("id").distinct(), "id", "anti")
+
+    originals = history.where(F.col("id").between(first_id, last_id)).selectExpr("*", "true as known")
     differing = ", ".join(f"if(_{name}.mixed or not _{name}.value <=> {name}, '{name}', null)" for name in _COMPARED)
-    matched = originals.join(_spreads_per_id(export), "id", "full").selectExpr(
-        "id", "in_period", "export_rows", f"concat_ws(',', {differing}) as differing"
-    )
     finding = """
         case
-            when export_rows is null then if(in_period, 'missing', null)
-            when in_period is null then 'unknown'
-            when differing <> '' then 'changed'
+            when known is null then 'unknown'
+            when changed_columns is not null then 'changed'
             when export_rows > 1 then 'repeated'
         end as finding"""
     return (
-        matched.selectExpr("*", finding)
+        _spreads_per_id(export)
+        .join(originals, "id", "left")
+        .selectExpr("*", f"if(known, nullif(concat_ws(',', {differing}), ''), null) as changed_columns")
+        .selectExpr("id", finding, "export_rows", "changed_columns")
         .where("finding is not null")
-        .selectExpr(
-            "id",
-            "finding",
-            "coalesce(export_rows, 0) as export_rows",
-            "if(finding = 'changed', differing, null) as changed_columns",
-        )
+        .union(missing.selectExpr("id", "'missing'", "0", "null"))
     )

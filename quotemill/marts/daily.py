@@ -75,6 +75,17 @@ def latest_day(daily: DataFrame) -> DataFrame:
     return at_greatest(daily, "extract_date")
 
 
+def latest_day_of_history(staged: DataFrame) -> DataFrame:
+    """The history rows of the greatest extraction date.
+
+    Spark skips no Parquet data by a zoneless time, but does by ``id``, which rises with time. So a
+    narrow first pass finds the day's lowest id, and the wide scan starts there.
+    """
+    rows = dated(with_extract_date(staged))
+    last = rows.groupBy("extract_date").agg(F.expr("min(id) as first_id")).orderBy(F.desc("extract_date")).first()
+    return rows.where((F.col("id") >= last.first_id) & (F.col("extract_date") == last.extract_date)) if last else rows
+
+
 def dated(daily: DataFrame) -> DataFrame:
     """The rows that belong to a calendar day."""
     return daily.where("extract_date is not null")

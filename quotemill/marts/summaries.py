@@ -76,6 +76,12 @@ def tier_distribution(day: DataFrame) -> DataFrame:
     )
 
 
+def tier_prices(day: DataFrame) -> DataFrame:
+    """Per tier that has coins: their number and their mean price, also as the reports print it."""
+    text = display.reported_dollars("avg_price").alias("avg_price_text")
+    return tier_distribution(day).select("market_cap_category", F.expr("coins as count"), "avg_price", text)
+
+
 def leaderboard_counts(boards: DataFrame) -> DataFrame:
     """Rows per leaderboard."""
     return boards.groupBy("category").count()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.marts.daily import daily_metrics, latest_day, stored_daily, with_extract_date
+from quotemill.marts.daily import daily_metrics, latest_day_of_history, stored_daily
 from quotemill.marts.staging import clean
 from quotemill.sources.landing import land, read_landing
 from quotemill.sources.scratch import Scratch, materialize
@@ -29,13 +29,9 @@ def reusable_daily(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return materialize(daily(spark, data_dir).selectExpr("coin_id", "extract_date", *columns), "daily")
 
 
-def _last_staged_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_day(with_extract_date(_staged(spark, data_dir)))
-
-
 def last_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart's latest day, computed from that day's history alone."""
-    return daily_metrics(_last_staged_day(spark, data_dir))
+    return daily_metrics(latest_day_of_history(_staged(spark, data_dir)))
 
 
 def output(spark: SparkSession, name: str) -> str:
@@ -51,7 +47,7 @@ def warehouse(spark: SparkSession, base: DataFrame | None = None) -> Warehouse:
 def warehouse_of_last_day(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse over the whole history, with the one day of the mart that boards and dashboard read."""
     house = warehouse(spark, history(spark, data_dir))
-    house.daily.rebuild(stored_daily(_last_staged_day(spark, data_dir)))
+    house.daily.rebuild(stored_daily(latest_day_of_history(_staged(spark, data_dir))))
     return house
 
 

@@ -52,6 +52,11 @@ def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.tier_distribution(inputs.last_day(spark, data_dir))
 
 
+def tier_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest day's mean price per tier, as a number and as report text."""
+    return summaries.tier_prices(inputs.last_day(spark, data_dir))
+
+
 def leaderboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each of the latest day's boards."""
     return summaries.leaderboard_counts(leaderboards.rank_boards(inputs.last_day(spark, data_dir)))

@@ -23,7 +23,7 @@ LANDED_FILE = {"file_name": "string", "batch_id": "string", "page": "int", "body
 
 def _folder_value(key: str) -> str:
     """SQL for the value of the ``key=value`` folder above a file, which is escaped as a folder and as a URL."""
-    escaped = f"regexp_extract(_metadata.file_path, '.*/{key}=([^/]*)/', 1)"
+    escaped = f"regexp_extract(_metadata.file_path, '^.*/{key}=([^/]*)/', 1)"
     return f"nullif(try_url_decode(url_decode(replace({escaped}, '+', '%252B'))), '')"
 
 

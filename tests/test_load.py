@@ -18,7 +18,18 @@ from quotemill.sources.history import History
 from quotemill.sources.scratch import Scratch
 from quotemill.sources.tables import read_batches, read_table
 from quotemill.warehouse import Warehouse
-from tests.samples import at, coin_record, frame_of, history_of, observation, processed, records_of, reply
+from tests.samples import (
+    at,
+    coin_record,
+    files_of,
+    frame_of,
+    history_of,
+    observation,
+    processed,
+    records_of,
+    reply,
+    snapshot,
+)
 from tests.support import Stop, data_files, json_lines, stop, values
 
 
@@ -115,6 +126,12 @@ def test_a_lenient_replay_adds_no_row_to_either_table(spark, warehouse):
     assert values(ingest.load_outcomes(warehouse)) == [("a", 2, 1, 1, Decimal("-1.5"), datetime(2025, 1, 1, 9, 59, 30))]
 
 
+def test_a_page_that_landed_under_two_names_is_loaded_once(spark, warehouse):
+    page = snapshot("20250101_100000", 1, [coin_record()])
+    batches = ingest.load_files(files_of(spark, page, {**page, "file_name": "copy.json"}), warehouse)
+    assert values(batches, "files", "records_transformed", "refused", "records_loaded") == [(2, 2, False, 1)]
+
+
 def test_a_batch_replaces_earlier_deliveries_but_not_later_ones(spark, warehouse):
     history = warehouse.history
     history.append(history_of(spark, [observation("early", at(), 1, batch_id="a")]), "first")
