@@ -77,6 +77,11 @@ def test_the_daily_mart_is_one_shuffle_of_reduced_and_pruned_rows(spark, given_d
     assert "IsNotNull(current_price)" in plan and "total_volume" not in plan
 
 
+def test_the_latest_day_is_scanned_from_its_first_id_on(spark, given_dir):
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "GreaterThanOrEqual(id," in _plan(inputs.last_day(spark, given_dir))
+
+
 def test_removing_reloads_and_finding_neighbours_share_a_shuffle_and_a_sort(spark, given_dir):
     plan = _plan(feed.bad_price_ticks(inputs.history(spark, given_dir)))
     assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
