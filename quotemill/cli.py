@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import batch_stamp, utc_now, wall_time
-from quotemill.ingest.load import RECORD_ONLY, WHOLE_BATCH
-from quotemill.jobs import build, compaction, ingest
+from quotemill.jobs import build, compaction, corrections, ingest
+from quotemill.jobs.catalog import CatalogWarehouse
 from quotemill.plans.catalog import named_queries
-from quotemill.schemas import HISTORY, PROCESSED, ddl
+from quotemill.schemas import CORRECTION, HISTORY, PROCESSED, ddl
 from quotemill.session import build_session
 from quotemill.sources.endpoint import HttpEndpoint, listing_pages
 from quotemill.sources.landing import watch_landing
@@ -47,12 +47,20 @@ def _backfill(spark: SparkSession, options: Options) -> DataFrame:
 def _load(spark: SparkSession, options: Options) -> None:
     """Load a folder of processed JSON records into the history."""
     records = read_batches(spark, options.processed, PROCESSED, "json")
-    print(ingest.load(records, _warehouse(spark, options), unit=RECORD_ONLY if options.lenient else WHOLE_BATCH))
+    print(ingest.load(records, _warehouse(spark, options), lenient=options.lenient))
+
+
+def _correct(spark: SparkSession, options: Options) -> DataFrame:
+    """Apply corrections to the quarantine, load the mended batches and list what is still faulty."""
+    warehouse = _warehouse(spark, options)
+    corrections.reload_corrected(spark.read.schema(ddl(CORRECTION)).parquet(options.corrections), warehouse)
+    return corrections.quarantine_report(warehouse).where("status = 'faulty'")
 
 
 def _watch(spark: SparkSession, options: Options) -> None:
     """Append each new file of a landing folder to the history exactly once."""
-    job = ingest_files(watch_landing(spark, options.landing, options.files), _warehouse(spark, options))
+    files = watch_landing(spark, options.landing, options.files, options.archive)
+    job = ingest_files(files, _warehouse(spark, options))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(**trigger).awaitTermination()
 
@@ -62,6 +70,22 @@ def _build(spark: SparkSession, options: Options) -> DataFrame:
     return build.analytics_build(_warehouse(spark, options))
 
 
+def _release(spark: SparkSession, options: Options) -> None:
+    """Rebuild both marts and the dashboard, and publish them once all three are whole."""
+    build.stage_release(_warehouse(spark, options)).publish()
+
+
+def _register(spark: SparkSession, options: Options) -> None:
+    """Copy the history into catalog tables, with staging and both marts, for readers that know no path."""
+    warehouse = _warehouse(spark, options)
+    CatalogWarehouse(spark, f"{warehouse.root}/catalog").register(warehouse.history.read())
+
+
+def _superseded(spark: SparkSession, options: Options) -> None:
+    """List the folders of old table versions, which may be removed while no job runs."""
+    print(*_warehouse(spark, options).superseded(), sep="\n")
+
+
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Append history rows and merge them into both marts."""
     build.refresh_marts(_warehouse(spark, options), _history_rows(spark, options.increment), options.delivery)
@@ -127,7 +151,12 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, landing=landing)
     watch.add_argument("--every", help="keep running at this interval, such as '1 hour'")
     watch.add_argument("--files", type=int, default=100_000, help="most files to take at once")
+    watch.add_argument("--archive", help="folder to move finished files to, so that they are not listed again")
+    command("correct", _correct, corrections="Parquet table of corrected records")
     command("build", _build)
+    command("release", _release)
+    command("register", _register)
+    command("superseded", _superseded)
     command("refresh", _refresh, increment="Parquet history rows", delivery="a name that stands for these rows")
     catch_up = command("catch-up", _catch_up)
     catch_up.add_argument("--since", required=True, type=datetime.fromisoformat, help="earliest load time, in UTC")

@@ -48,21 +48,30 @@ def file_audit(files: DataFrame) -> DataFrame:
 
 
 def coerced_numbers(files: DataFrame) -> DataFrame:
-    """One row per object and number key: its ``value``, the ``number`` that it becomes, and the ``outcome``."""
+    """One row per object and number key: its ``value``, what that becomes, and the ``outcome``.
+
+    Integer fields fill ``whole_number`` and the others ``number``, because a double cannot hold every bigint.
+    """
     keys = [SOURCE_KEYS[name] for name in NUMBER_COLUMNS]
     objects = snapshot_elements(files).withColumn("raw", members("element", keys))
     pairs = ", ".join(f"named_struct('field', '{key}', 'value', raw.{key})" for key in keys)
     values = objects.selectExpr("batch_id", "page", "pos", f"inline(if(raw is null, null, array({pairs})))")
 
     is_integer = F.col("field").isin(INTEGER_COLUMNS)
-    number = F.when(is_integer, to_number("value", integer=True)).otherwise(to_number("value"))
-    typed = values.withColumns({"kind": json_type("value"), "number": number})
+    typed = values.withColumns(
+        {
+            "kind": json_type("value"),
+            "number": F.when(~is_integer, to_number("value")),
+            "whole_number": F.when(is_integer, to_number("value", integer=True)),
+        }
+    )
+    is_lost = F.expr("number is null and whole_number is null")
     has_fraction = F.expr("try_cast(value as double) % 1 <> 0 or try_cast(value as decimal(38,19)) % 1 <> 0")
     outcome = (
         F.when(F.expr("kind is null"), "absent")
         .when(F.expr("kind = 'null'"), "null")
         .when(F.expr("kind = 'number' and try_cast(value as double) = 0"), "zero_nulled")
-        .when(F.expr("number is null"), F.when(is_empty("value"), "empty_nulled").otherwise("unconvertible"))
+        .when(is_lost, F.when(is_empty("value"), "empty_nulled").otherwise("unconvertible"))
         .when(F.expr("kind <> 'number'"), "converted")
         .when(is_integer & has_fraction, "truncated")
         .otherwise("number")

@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.decimals import to_decimal
-from quotemill.functions.times import batch_day, parse_time
-from quotemill.operators.series import running_total
-from quotemill.schemas import INTEGER_COLUMNS, LABEL_LIMITS, OBSERVATION, PLACE, TIME_COLUMNS
+from quotemill.functions.times import parse_time
+from quotemill.schemas import INTEGER_COLUMNS, LABEL_LIMITS, OBSERVATION, PLACE, PROCESSED, TIME_COLUMNS
 from quotemill.sources.scratch import Scratch, broadcast_if_small
 
 # How much one violation takes with it: the records that share these columns.
 WHOLE_BATCH = ("batch_id",)
 WHOLE_FILE = ("batch_id", "page")
-RECORD_ONLY = tuple(PLACE)
 
-REFUSED = {**PLACE, "violations": "map<string,string>", "record": "string"}
+# A refused record as it was given, with its own faults, if it has any, and the correction that it came from.
+REFUSED = {**PROCESSED, "violations": "map<string,string>", "correction_id": "bigint"}
+
+# The ids that a batch reserves, from the columns of ``batch_extent``.
+BLOCK_SIZE = "_pages * _places"
 
 
 def _stored_value(name: str, given_type: str) -> Column:
@@ -41,24 +43,28 @@ def conform(records: DataFrame) -> DataFrame:
     """Processed records in the history's types, with what the history would refuse.
 
     A record with a null or over-long label, a number that overflows or an impossible time gets
-    ``violations``, a map from column to fault, and ``record``, its values as given, in JSON. Both
-    are null on a valid record.
+    ``violations``, a map from column to fault; any other ``is_valid``. ``given`` holds the values as
+    they came, with the record's ``correction_id`` if it has one.
     """
     given = dict(records.dtypes)
     typed = records.withColumns({f"stored_{name}": _stored_value(name, given[name]) for name in OBSERVATION})
     checked = typed.selectExpr("*", *(f"{_violation(name)} as fault_{name}" for name in OBSERVATION))
     is_valid = " and ".join(f"fault_{name} is null" for name in OBSERVATION)
     faults = ", ".join(f"'{name}:' || fault_{name}" for name in OBSERVATION)
+    values = ", ".join(f"cast({name} as {PROCESSED[name]}) as {name}" for name in OBSERVATION)
+    correction = "correction_id" if "correction_id" in given else "bigint(null) as correction_id"
     return checked.selectExpr(
         *PLACE,
         *(f"stored_{name} as {name}" for name in OBSERVATION),
+        f"{is_valid} as is_valid",
         f"if({is_valid}, null, str_to_map(concat_ws(',', {faults}))) as violations",
-        f"if({is_valid}, null, {_record_json()}) as record",
+        f"struct({values}, {correction}) as given",
     )
 
 
-def _record_json() -> str:
-    return f"to_json(struct({', '.join(OBSERVATION)}), map('ignoreNullFields', 'false'))"
+def as_refused(conformed: DataFrame) -> DataFrame:
+    """Conformed records with the columns of ``REFUSED``."""
+    return conformed.selectExpr(*PLACE, "given.*", "violations").selectExpr(*REFUSED)
 
 
 def violations(conformed: DataFrame) -> DataFrame:
@@ -70,32 +76,36 @@ def violations(conformed: DataFrame) -> DataFrame:
 def split_refused(conformed: DataFrame, unit: Sequence[str], scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The accepted records, and the refused ones with the columns of ``REFUSED``.
 
-    ``unit`` is ``WHOLE_BATCH``, ``WHOLE_FILE`` or ``RECORD_ONLY``.
+    ``unit`` is ``WHOLE_BATCH`` or ``WHOLE_FILE``.
     """
-    invalid = conformed.where("record is not null")
-    if tuple(unit) == RECORD_ONLY:
-        accepted, refused = conformed.where("record is null"), invalid
-    else:
-        spoiled = broadcast_if_small(scratch.keep(invalid.select(*unit).distinct()))
-        accepted, refused = (conformed.join(spoiled, list(unit), how) for how in ("anti", "semi"))
-    refused = refused.selectExpr(*PLACE, "violations", f"coalesce(record, {_record_json()}) as record")
-    return accepted.drop("violations", "record"), refused
-
+    spoiled = broadcast_if_small(scratch.keep(conformed.where("not is_valid").select(*unit).distinct()))
+    accepted, refused = (conformed.join(spoiled, list(unit), how) for how in ("anti", "semi"))
+    return accepted.select(*PLACE, *OBSERVATION), as_refused(refused)
 
-def assign_ids(records: DataFrame, last_id: int, scratch: Scratch) -> DataFrame:
-    """Add an ``id`` above ``last_id`` that rises with ``(batch_id, page, pos)``, which must be unique.
 
-    Each batch reserves a block with room for all its pages and places, and a record's id follows
-    from its place by arithmetic. Records are neither sorted nor counted off, so one huge batch
-    spreads over the cluster like any other, and a retried task gives the same ids.
-    """
-    extents = records.groupBy("batch_id").agg(
+def batch_extent() -> list[Column]:
+    """Aggregates that give the ranges of a batch's pages and places."""
+    return [
         F.expr("bigint(min(page)) as _first_page"),
         F.expr("bigint(min(pos)) as _first_pos"),
         F.expr("bigint(max(page)) - min(page) + 1 as _pages"),
         F.expr("bigint(max(pos)) - min(pos) + 1 as _places"),
-    )
-    blocks = running_total(extents, "_pages * _places", "batch_id", batch_day("batch_id"), "_end")
+    ]
+
+
+def with_ids(records: DataFrame, extents: DataFrame, last_id: int, *carried: str) -> DataFrame:
+    """The records of the batches in ``extents``, with an ``id`` and with the columns ``carried`` of their batch.
+
+    Each batch reserves a block above ``last_id`` with room for all its pages and places, and a record's
+    id follows from its place by arithmetic. Records are neither sorted nor counted off, so one huge
+    batch spreads over the cluster like any other, and a retried task gives the same ids.
+    """
+    end = f"sum({BLOCK_SIZE}) over (order by batch_id) as _end"
+    blocks = extents.coalesce(1).selectExpr("batch_id", "_first_page", "_first_pos", "_pages", "_places", end, *carried)
     offset = "_end + (page - _first_page - _pages) * _places + pos - _first_pos"
-    placed = records.join(broadcast_if_small(scratch.keep(blocks)), "batch_id")
-    return placed.selectExpr(*records.columns, f"{last_id} + 1L + ({offset}) as id")
+    return records.join(blocks, "batch_id").selectExpr(*records.columns, *carried, f"{last_id} + 1L + ({offset}) as id")
+
+
+def assign_ids(records: DataFrame, last_id: int, scratch: Scratch) -> DataFrame:
+    """Add an ``id`` above ``last_id`` that rises with ``(batch_id, page, pos)``, which must be unique."""
+    return with_ids(records, scratch.keep(records.groupBy("batch_id").agg(*batch_extent())), last_id)

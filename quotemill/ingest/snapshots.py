@@ -2,12 +2,20 @@
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.ingest.oversized import reread
+
 UNREADABLE = "status in ('invalid_json', 'not_array')"
 
 
+def _reread(bodies: pa.Array) -> pa.Array:
+    readings = [None if body is None else reread(body.decode(errors="replace")) for body in bodies.to_pylist()]
+    return pa.array(readings, pa.struct({"valid": pa.bool_(), "elements": pa.list_(pa.string())}))
+
+
 def parse_bodies(files: DataFrame) -> DataFrame:
     """Add ``elements``, the array that ``body`` holds or else null, and the body's ``status``.
 
@@ -16,15 +24,21 @@ def parse_bodies(files: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first JSON value and overlooks whatever follows. So the body is
     parsed as the first item of a list whose second item is the body's own hash: that item is found
-    only if the body was exactly one value.
+    only if the body was exactly one value. Only the bodies that fail get a second reading, in Python.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = files.selectExpr("*", "try_parse_json('[' || body || ',' || xxhash64(body) || ']') as _pair")
     checked = parsed.selectExpr("*", "try_variant_get(_pair, '$[1]', 'bigint') <=> xxhash64(body) as _valid")
-    split = checked.selectExpr("*", "if(_valid, try_variant_get(_pair, '$[0]', 'array<variant>'), null) as elements")
+    second = F.arrow_udf(_reread, "valid boolean, elements array<string>")(F.expr("if(_valid, null, binary(body))"))
+    elements = """
+        if(
+            _second is null,
+            try_variant_get(_pair, '$[0]', 'array<variant>'),
+            transform(_second.elements, element -> try_parse_json(element))
+        ) as elements"""
+    split = checked.withColumn("_second", second).selectExpr("*", elements)
     status = """
         case
-            when not _valid then 'invalid_json'
+            when not _second.valid then 'invalid_json'
             when elements is null then 'not_array'
             when array_size(elements) = 0 then 'empty'
             else 'ok'

@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.decimals import exact_sum
 from quotemill.functions.times import Clock, utc_now
 from quotemill.jobs.ingest import backfill
 from quotemill.marts import dashboard, leaderboards, quality
@@ -17,11 +19,15 @@ from quotemill.marts.staging import staged_prices
 from quotemill.marts.summaries import daily_summary
 from quotemill.session import run_together
 from quotemill.sources.files import Folder
-from quotemill.sources.tables import stored, write_table
+from quotemill.sources.merged import Version
+from quotemill.sources.scratch import Scratch
+from quotemill.sources.tables import inlined, stored, write_table
 from quotemill.warehouse import RELATIONS, Warehouse
 
 log = logging.getLogger(__name__)
 
+DASHBOARD_FILE = "dashboard.json"
+
 _BOARD_SIZES = {
     "gainers_rows": leaderboards.GAINERS,
     "losers_rows": leaderboards.LOSERS,
@@ -37,7 +43,7 @@ def rebuild_daily(warehouse: Warehouse) -> None:
 
 def rebuild_leaderboards(warehouse: Warehouse, clock: Clock = utc_now) -> None:
     """Rebuild the leaderboard mart from the latest day of the daily mart."""
-    write_table(leaderboards.top_performers(warehouse.daily.read_latest_day(), clock()), warehouse.leaderboards)
+    warehouse.leaderboards.rebuild(leaderboards.top_performers(warehouse.daily.published().read_last_part(), clock()))
 
 
 def rebuild_marts(warehouse: Warehouse, clock: Clock = utc_now) -> None:
@@ -101,18 +107,73 @@ def open_relations(warehouse: Warehouse) -> Relations:
     return {name: _or_error(partial(warehouse.publish, name)) for name in RELATIONS}
 
 
+class _StagedDashboard:
+    """The dashboard's document, written beside the published one."""
+
+    def __init__(self, warehouse: Warehouse, day: DataFrame | None):
+        document = dashboard.to_document(dashboard.sections(warehouse.publish("price_history"), day))
+        self.schema, self._target = document.schema, Folder(warehouse.spark, warehouse.dashboard)
+        self._draft = Scratch(warehouse.spark, "dashboard", parent=f"{warehouse.dashboard}.staging")
+        write_table(document, self._draft.path, file_format="json")
+
+    def publish(self) -> None:
+        with self._draft:
+            (written,) = self._draft.names("part-")
+            self._draft.move_over(written, self._target, DASHBOARD_FILE)
+
+
 def publish_dashboard(warehouse: Warehouse) -> DataFrame:
-    """Overwrite ``dashboard.json`` and return it as read back.
+    """Replace ``dashboard.json``, in one step once the new one is whole, and return it as read back.
 
     Without a daily mart the lists are empty; without a history the job fails.
     """
-    history, day = warehouse.publish("price_history"), _or_error(warehouse.daily.read_latest_day)
-    document = dashboard.to_document(dashboard.sections(history, None if isinstance(day, Exception) else day))
-    write_table(document, warehouse.dashboard, file_format="json")
-    folder = Folder(warehouse.spark, warehouse.dashboard)
-    (written,) = folder.names("part-")
-    folder.move(written, folder, "dashboard.json")
-    return warehouse.spark.read.json(warehouse.dashboard, document.schema)
+    day = _or_error(lambda: warehouse.daily.published().read_last_part())
+    staged = _StagedDashboard(warehouse, None if isinstance(day, Exception) else day)
+    staged.publish()
+    return warehouse.spark.read.json(warehouse.dashboard, staged.schema)
+
+
+@dataclass(frozen=True)
+class Release:
+    """New versions of both marts and the dashboard that are written whole, and that no reader finds yet."""
+
+    daily: Version
+    leaderboards: Version
+    dashboard: _StagedDashboard
+
+    def publish(self) -> None:
+        """Switch to each in one step. After a stop between two steps, the next release brings all three level."""
+        for staged in (self.daily, self.leaderboards, self.dashboard):
+            staged.publish()
+
+
+def stage_release(warehouse: Warehouse, clock: Clock = utc_now) -> Release:
+    """Rebuild both marts and the dashboard in full, while the published ones stay as they are."""
+    daily = warehouse.daily.stage(stored_daily(warehouse.publish("staged_prices")))
+    boards, document = run_together(
+        warehouse.spark,
+        lambda: warehouse.leaderboards.stage(leaderboards.top_performers(daily.read_last_part(), clock())),
+        lambda: _StagedDashboard(warehouse, daily.read_last_part()),
+    )
+    return Release(daily, boards, document)
+
+
+def published_figures(warehouse: Warehouse) -> DataFrame:
+    """One row, computed now, about the marts and the dashboard that a reader finds."""
+    daily = warehouse.publish("daily_metrics").select(
+        F.expr("count(*) as daily_rows"),
+        F.expr("max(extract_date) as latest_date"),
+        exact_sum("current_price", 8).alias("price_sum"),
+    )
+    boards = F.struct(F.expr("count(*) as board_rows"), exact_sum("metric_value", 4).alias("metric_sum"))
+    document = warehouse.spark.read.json(warehouse.dashboard, "overview struct<last_update: string>")
+    figures = daily.withColumns(
+        {
+            "boards": warehouse.publish("top_performers").select(boards).scalar(),
+            "last_update": document.selectExpr("try_cast(overview.last_update as timestamp_ntz)").scalar(),
+        }
+    )
+    return inlined(figures.select(*daily.columns, "boards.*", "last_update"))
 
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:

@@ -1,5 +1,7 @@
 """Rewriting a history of many small per-batch files as a few files per day."""
 
+from uuid import uuid4
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +40,16 @@ def _write_days(rows: DataFrame, file_counts: dict, path: str) -> None:
     planned = rows.join(F.broadcast(plan), F.expr(f"{_DAY} <=> _day"))
     spread = planned.repartition(shuffle_partitions(spark), _DAY, F.expr("pmod(xxhash64(id), _files)"))
     ordered = spread.drop("_day", "_files").sortWithinPartitions(_DAY, "id")
-    ordered.write.save(path, "parquet", "overwrite", _DAY, partitionOverwriteMode="dynamic")
+    ordered.write.save(path, "parquet", "append", _DAY)
 
 
 def compact(history: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Bring the table at ``path`` in line with ``history``, day by day, and return it.
 
-    A day is written aside and checked by row count and checksum before the table switches to it.
-    Days that already match are skipped, and ``history`` is never changed, so a stopped run is
-    simply started again. The result can be the ``base`` of a new warehouse.
+    A day is written aside and checked by row count and checksum before those very files are
+    moved in; the day's old folder is kept in ``<path>.superseded``. Days that already match are skipped,
+    and ``history`` is never changed, so a stopped run is simply started again. The result can be the
+    ``base`` of a new warehouse.
     """
     spark = history.sparkSession
     rows, table = with_extract_date(history.selectExpr(*HISTORY)), Folder(spark, path)
@@ -62,11 +65,11 @@ def compact(history: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -
         written = _fingerprints(read_compacted(staging))
         if written != due:
             raise CompactionError(f"Rewritten days differ: {[day for day in due if written.get(day) != due[day]]}")
-        replaced = {day: files for day, files in file_counts.items() if table.has(partition_name(_DAY, day))}
-        if replaced:
-            _write_days(read_compacted(staging), replaced, table.path)
-        for day in due.keys() - replaced.keys():
-            name = partition_name(_DAY, day)
+        superseded = Folder(spark, f"{table.path}.superseded/{uuid4().hex}")
+        for name in (partition_name(_DAY, day) for day in due):
+            if table.has(name):
+                superseded.create()
+                table.move(name, superseded, name)
             staging.move(name, table, name)
     return read_compacted(table)
 

@@ -12,11 +12,21 @@ from quotemill.sources.merged import MergedTable
 
 _QUOTE = ("coin_id", "id", "symbol", "name", "current_price", "market_cap", "market_cap_rank", "extraction_timestamp")
 
+# An upsert rewrites only the buckets of its own coins.
+_BUCKET = "int(pmod(xxhash64(coin_id), 16)) as bucket"
+
 
 def quote_table(spark: SparkSession, path: str) -> MergedTable:
-    """The table at ``path``. Its ``action`` tells whether the last upsert inserted, updated or kept a row."""
-    columns = {name: HISTORY[name] for name in _QUOTE} | {"action": "string"}
-    return MergedTable(spark, path, StructType.fromDDL(ddl(columns)))
+    """The table at ``path``."""
+    columns = {name: HISTORY[name] for name in _QUOTE} | {"action": "string", "bucket": "int"}
+    return MergedTable(spark, path, StructType.fromDDL(ddl(columns)), "bucket")
+
+
+def read_quotes(table: MergedTable) -> DataFrame:
+    """The current quotes. Their ``action`` tells whether the last upsert inserted, updated or kept them."""
+    version = table.published()
+    untouched = version.read_last_write(others=True).selectExpr(*_QUOTE, "'kept' as action")
+    return version.read_last_write().drop("bucket").union(untouched)
 
 
 def rebuild_quotes(table: MergedTable, history: DataFrame) -> None:
@@ -30,7 +40,7 @@ def upsert_quotes(table: MergedTable, rows: DataFrame) -> None:
 
 
 def _latest_quotes(rows: DataFrame) -> DataFrame:
-    return upper_symbol(first_per(priced(rows).selectExpr(*_QUOTE), ["coin_id"], NEWEST_FIRST))
+    return upper_symbol(first_per(priced(rows).selectExpr(*_QUOTE, _BUCKET), ["coin_id"], NEWEST_FIRST))
 
 
 def _newer_quotes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -43,4 +53,5 @@ def _newer_quotes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             else 'kept'
         end as action"""
     judged = old.join(new, "coin_id", "full").selectExpr("*", action)
-    return judged.selectExpr("if(action = 'kept', old, new) as quote", "action").select("quote.*", "action")
+    chosen = judged.selectExpr("if(action = 'kept', old, new) as quote", "action", _BUCKET)
+    return chosen.select("quote.*", "action", "bucket")

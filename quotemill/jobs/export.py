@@ -1,7 +1,6 @@
 """Exporting the daily mart in its published order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.marts.daily import in_published_order
 from quotemill.sources.tables import write_table
@@ -18,4 +17,4 @@ def export_ranked(daily: DataFrame, path: str) -> DataFrame:
     rows = files.selectExpr("*", "_metadata.file_name as _file", "_metadata.row_index as _index")
     order = r"int(regexp_extract(_file, r'^part-(\d+)')), int(regexp_extract(_file, r'c(\d+)\.'))"
     starts = rows.groupBy("_file").count().selectExpr("_file", f"sum(count) over (order by {order}) - count as _start")
-    return rows.join(F.broadcast(starts), "_file").selectExpr("_start + _index + 1 as position", *daily.columns)
+    return rows.join(starts, "_file").selectExpr("_start + _index + 1 as position", *daily.columns)

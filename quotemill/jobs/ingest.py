@@ -3,7 +3,6 @@
 Each job takes any number of runs in one go, and one run's failure never affects another.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -12,16 +11,16 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import Clock, batch_day, utc_now, wall_time
 from quotemill.ingest.extract import fetch_pages, run_outcomes, with_record_counts
-from quotemill.ingest.load import REFUSED, WHOLE_BATCH, assign_ids, conform, split_refused
+from quotemill.ingest.load import as_refused, batch_extent, conform
 from quotemill.ingest.transform import Transformed, transform
-from quotemill.operators.series import running_total
-from quotemill.schemas import PLACE
+from quotemill.schemas import OBSERVATION, PLACE
 from quotemill.session import run_together
 from quotemill.sources.endpoint import Endpoint
-from quotemill.sources.history import History
-from quotemill.sources.landing import PAGE, batch_days, land, landed_among, read_landed_days, read_landing
-from quotemill.sources.scratch import Scratch, broadcast_if_small, materialize
-from quotemill.sources.tables import read_batches, write_batches
+from quotemill.sources.history import record_checksum
+from quotemill.sources.landing import PAGE, land, landed_among, read_landed_days, read_landing
+from quotemill.sources.merged import MergedTable, Version
+from quotemill.sources.scratch import Scratch
+from quotemill.sources.tables import inlined, write_batches
 from quotemill.warehouse import Warehouse
 
 # The layout of a run's JSON report.
@@ -36,7 +35,7 @@ RUN_REPORT = {
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. ``batches`` has ``records_loaded`` and ``load_timestamp`` for each accepted batch."""
+    """What a load did. ``batches`` has each accepted batch's ``records_loaded``, rows ``replaced`` and time."""
 
     loaded_records: int
     total_records_in_db: int
@@ -52,8 +51,8 @@ def extract(pages: DataFrame, endpoint: Endpoint, landing: str, retry_delay_seco
         earlier = landed_among(pages, landing)
         wanted = pages.join(earlier, PAGE, "anti")
         fetched = fetch_pages(wanted, endpoint, scratch, retry_delay_seconds=retry_delay_seconds)
-        runs = materialize(run_outcomes(fetched.drop("attempt").union(with_record_counts(earlier))), "runs")
-        complete = broadcast_if_small(runs.where("status = 'landed'"))
+        runs = inlined(run_outcomes(fetched.drop("attempt").union(with_record_counts(earlier))))
+        complete = runs.where("status = 'landed'")
         land(fetched.where("body is not null").join(complete, "batch_id", "semi"), landing)
     return runs
 
@@ -68,49 +67,76 @@ def write_transformed(transformed: Transformed, warehouse: Warehouse) -> None:
     )
 
 
+def _days(batches: DataFrame) -> set[str]:
+    """The days of an ``inlined`` table of batches."""
+    return {day for (day,) in batches.select(batch_day("batch_id")).collect()}
+
+
 def load(
     records: DataFrame,
     warehouse: Warehouse,
     clock: Clock = utc_now,
-    unit: Sequence[str] = WHOLE_BATCH,
+    lenient: bool = False,
     empty_batches: DataFrame | None = None,
 ) -> LoadReport:
     """Validate processed records and store the accepted ones; a page that was handed over twice counts once.
 
-    By default one violation refuses a whole batch; ``unit=RECORD_ONLY`` sets aside only the record.
-    Refused records go to the quarantine with their violations. A batch that is already stored with
-    the same records is left alone, and one that has changed replaces its earlier load. So do
-    ``empty_batches``, which name the runs that had no records.
+    One violation refuses a whole batch; a ``lenient`` load sets aside only the record. Refused records
+    go to the quarantine with their violations, and the batch's older entries are closed. A batch that
+    is already stored with the same records is left alone, and one that has changed replaces its earlier
+    load. So do ``empty_batches``, which name the runs that had no records.
     """
     spark, history = warehouse.spark, warehouse.history
     history.create()
     with Scratch(spark, "load") as scratch:
         checked = conform(records.dropDuplicates(list(PLACE)))
-        conformed, last_id = run_together(spark, lambda: scratch.keep(checked), history.last_id)
-        accepted, refused = split_refused(conformed, unit, scratch)
-        batches, _ = run_together(
+        conformed, _ = run_together(spark, lambda: scratch.keep(checked), history.last_id)
+        batches = conformed.groupBy("batch_id").agg(
+            F.expr("count_if(is_valid) as records"),
+            F.expr("count_if(not is_valid) as faulty"),
+            F.bit_xor(F.when(F.col("is_valid"), record_checksum())).alias("checksum"),
+            *batch_extent(),
+        )
+        if empty_batches is not None:
+            empty = empty_batches.selectExpr("batch_id", "0L as records", "0L as faulty")
+            batches = batches.unionByName(empty, allowMissingColumns=True)
+        batches = inlined(batches)
+
+        valid = conformed.where("is_valid").select(*PLACE, *OBSERVATION)
+        accepted = batches if lenient else batches.where("faulty = 0")
+        stored, quarantine = run_together(
             spark,
-            lambda: _store(accepted, history, last_id, clock(), scratch),
-            lambda: write_batches(refused, warehouse.refused_records),
+            lambda: history.store_batches(valid, accepted, clock()),
+            lambda: _stage_quarantine(warehouse.refused_records, conformed, batches, lenient),
         )
-    if empty_batches is not None:
-        history.replace_with_nothing(empty_batches)
-    loaded, total = run_together(spark, batches.selectExpr("coalesce(sum(records_loaded), 0)").first, history.row_count)
-    return LoadReport(loaded[0], total, batches)
-
-
-def _store(accepted: DataFrame, history: History, last_id: int, now: datetime, scratch: Scratch) -> DataFrame:
-    batches = materialize(history.match_batches(accepted), "batches")
-    new = accepted.join(broadcast_if_small(batches.where("stored_at is null")), "batch_id", "semi")
-    history.replace_batches(assign_ids(new, last_id, scratch).withColumn("created_at", wall_time(now)))
-    loaded_at = F.coalesce("stored_at", wall_time(now)).alias("load_timestamp")
-    return batches.select("batch_id", F.expr("records as records_loaded"), loaded_at)
+        quarantine.publish()
+    loaded = stored.selectExpr("batch_id", "records as records_loaded", "replaced", "stored_at as load_timestamp")
+    return LoadReport(sum(batch.records for batch in accepted.collect()), history.row_count(), loaded)
+
+
+def _stage_quarantine(table: MergedTable, conformed: DataFrame, batches: DataFrame, lenient: bool) -> Version:
+    """The quarantine after a load: refused records take the place of their entries, and the batches' others close."""
+    current, days, spoiled = table.latest(), _days(batches), batches.where("faulty > 0")
+    if not _days(spoiled) and current.parts.keys().isdisjoint(table.part_names(days)):
+        return current.successor()
+    refused = conformed.where("not is_valid") if lenient else conformed.join(spoiled, "batch_id", "semi")
+    corrections = conformed.selectExpr(*PLACE, "given.correction_id as mended_by").where("mended_by is not null")
+    older = (
+        current.read(days)
+        .join(refused, list(PLACE), "anti")
+        .join(batches.selectExpr("batch_id", "true as reloaded"), "batch_id", "left")
+        .join(corrections, list(PLACE), "left")
+        .withColumn("is_open", F.expr("is_open and reloaded is null"))
+        .withColumn("correction_id", F.coalesce("mended_by", "correction_id"))
+    )
+    new = as_refused(refused).withColumns({"is_open": F.lit(True), "batch_day": batch_day("batch_id")})
+    return table.stage(new.union(older.select(*new.columns)), days)
 
 
 def load_outcomes(warehouse: Warehouse) -> DataFrame:
-    """Per batch, from the written tables: how many records were loaded and how many quarantined."""
+    """Per batch, from the written tables: how many records are loaded and how many are open in the quarantine."""
     loaded = warehouse.history.batches().selectExpr("batch_id", "true as loaded", "current_price", "last_updated")
-    refused = read_batches(warehouse.spark, warehouse.refused_records, REFUSED)
+    refused = warehouse.refused_records.read().where("is_open")
     return (
         loaded.unionByName(refused.selectExpr("batch_id", "false as loaded"), allowMissingColumns=True)
         .groupBy("batch_id")
@@ -126,32 +152,32 @@ def load_outcomes(warehouse: Warehouse) -> DataFrame:
 
 def _transform_and_load(files: DataFrame, warehouse: Warehouse, clock: Clock) -> tuple[DataFrame, LoadReport]:
     """Parse the files once and run every step that follows from them; the counts per batch, and the load's report."""
+
+    def count_and_load() -> tuple[DataFrame, LoadReport]:
+        counts = inlined(transformed.batch_counts)
+        empty = counts.where("bad_files = 0 and records_transformed = 0")
+        return counts, load(transformed.records, warehouse, clock, empty_batches=empty)
+
     with Scratch(warehouse.spark, "ingest") as scratch:
         transformed = transform(files).kept_in(scratch)
-        empty = transformed.batch_counts.where("bad_files = 0 and records_transformed = 0")
-        counts, report, _ = run_together(
-            warehouse.spark,
-            lambda: materialize(transformed.batch_counts, "counts"),
-            lambda: load(transformed.records, warehouse, clock, empty_batches=empty),
-            lambda: write_transformed(transformed, warehouse),
-        )
-    return counts, report
+        return run_together(warehouse.spark, count_and_load, lambda: write_transformed(transformed, warehouse))[0]
 
 
-def _reconcile(counts: DataFrame, history: History, report: LoadReport) -> DataFrame:
+def _reconcile(counts: DataFrame, report: LoadReport) -> DataFrame:
     """Add what the load did to each batch, and the history's size as if batches had come one by one.
 
     Sizes are worked back from the final one, so a replay reports the same sizes as the first run.
     """
-    joined = counts.join(report.batches, "batch_id", "left").join(history.replaced_counts(), "batch_id", "left")
-    batches = materialize(joined.fillna(0).selectExpr("*", "records_loaded - replaced as growth"), "batches")
-    size_before = F.lit(report.total_records_in_db) - batches.selectExpr("sum(growth)").scalar()
-    return running_total(batches, "growth", "batch_id", batch_day("batch_id"), "grown").select(
-        *counts.columns,
-        F.expr("records_loaded = 0 and records_transformed > 0 as refused"),
-        "records_loaded",
-        (size_before + F.col("grown")).alias("total_records_in_db"),
-        "load_timestamp",
+    batches = counts.join(report.batches, "batch_id", "left").fillna(0).coalesce(1)
+    later = "sum(records_loaded - replaced) over (order by batch_id desc) - (records_loaded - replaced)"
+    return inlined(
+        batches.selectExpr(
+            *counts.columns,
+            "records_loaded = 0 and records_transformed > 0 as refused",
+            "records_loaded",
+            f"{report.total_records_in_db} - ({later}) as total_records_in_db",
+            "load_timestamp",
+        )
     )
 
 
@@ -175,16 +201,17 @@ def hourly_ingest(
     """
     runs = extract(pages, endpoint, warehouse.landing, retry_delay_seconds)
     landed = runs.where("status = 'landed'")
-    first, last = landed.selectExpr("min(batch_id)", "max(batch_id)").first()
-    files = read_landed_days(warehouse.spark, warehouse.landing, batch_days(landed))
-    files = files.where(F.col("batch_id").between(first, last)).join(broadcast_if_small(landed), "batch_id", "semi")
+    stamps = [run.batch_id for run in landed.collect()]
+    files = read_landed_days(warehouse.spark, warehouse.landing, _days(landed))
+    files = files.where(F.col("batch_id").between(min(stamps, default=""), max(stamps, default="")))
+    files = files.join(landed, "batch_id", "semi")
     counts, report = _transform_and_load(files, warehouse, clock)
 
     counts = runs.select("batch_id", "status").join(counts, "batch_id", "left")
     status = "case when status = 'failed' then 'extract_failed' when refused then 'load_refused' else 'loaded' end"
     loaded_at = F.when(F.expr("status = 'loaded'"), F.coalesce("load_timestamp", wall_time(clock())))
     batches = (
-        _reconcile(counts, warehouse.history, report)
+        _reconcile(counts, report)
         .withColumn("status", F.expr(status))
         .withColumn("load_timestamp", loaded_at)
     )
@@ -195,7 +222,7 @@ def hourly_ingest(
 def load_files(files: DataFrame, warehouse: Warehouse, clock: Clock = utc_now) -> DataFrame:
     """Transform and load raw files and write a report per batch. Returns the counts that reconcile each batch."""
     counts, report = _transform_and_load(files, warehouse, clock)
-    batches = _reconcile(counts, warehouse.history, report)
+    batches = _reconcile(counts, report)
     write_batches(run_reports(batches, clock()), warehouse.run_reports, "json")
     return batches.drop("load_timestamp")
 

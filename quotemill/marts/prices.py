@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 
 from quotemill.functions.times import epoch_micros
-from quotemill.marts.daily import dated
+from quotemill.marts.daily import COIN_DAY, NEWEST_FIRST, dated, with_extract_date
+from quotemill.operators.ranking import first_per
+from quotemill.operators.sections import stacked
 from quotemill.operators.series import Slicing, without_ties
+from quotemill.schemas import PRICE_ARCHIVE
 
 # A coin's daily rows in order. The calendar bounds them, so a plain window is safe.
 BY_DAY = "partition by coin_id order by extract_date"
@@ -39,6 +42,15 @@ def closes(daily: DataFrame, *columns: str) -> DataFrame:
     return usable.selectExpr("coin_id", "extract_date", "current_price as close_price", *columns)
 
 
+def joined_closes(*tables: DataFrame) -> DataFrame:
+    """The ``closes`` of several price tables as one series; where two have a close, the later table's counts."""
+    rows = stacked(table.selectExpr(*PRICE_ARCHIVE, f"{number} as origin") for number, table in enumerate(tables))
+    known = dated(with_extract_date(rows)).where("current_price is not null")
+    usable = first_per(known, [*COIN_DAY, "origin"], NEWEST_FIRST).where("current_price > 0")
+    is_last = f"not lead(extract_date) over ({BY_DAY}, origin) <=> extract_date as is_last"
+    return closes(usable.selectExpr("*", is_last).where("is_last"))
+
+
 def with_returns(close_rows: DataFrame, *columns: str) -> DataFrame:
     """Add ``daily_return``, and ``previous_<column>`` for the close and ``columns``, from the calendar day before.
 

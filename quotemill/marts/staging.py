@@ -12,17 +12,25 @@ POSITIVE = ("current_price", "market_cap", "circulating_supply", "total_supply")
 NON_NEGATIVE = ("total_volume",)
 
 
+def _all_present(required: Sequence[str]) -> str:
+    return " and ".join(f"{name} is not null" for name in required)
+
+
+def _within_range(positive: Sequence[str], non_negative: Sequence[str]) -> dict[str, str]:
+    ranges = {**dict.fromkeys(positive, "> 0"), **dict.fromkeys(non_negative, ">= 0")}
+    return {name: f"if({name} {test}, {name}, null)" for name, test in ranges.items()}
+
+
 def filter_required(rows: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
     """The rows that have a value in every required column."""
-    return rows.where(" and ".join(f"{name} is not null" for name in required))
+    return rows.where(_all_present(required))
 
 
 def null_out_of_range(
     rows: DataFrame, positive: Sequence[str] = POSITIVE, non_negative: Sequence[str] = NON_NEGATIVE
 ) -> DataFrame:
     """Replace impossible figures by null, keeping their rows."""
-    ranges = {**dict.fromkeys(positive, "> 0"), **dict.fromkeys(non_negative, ">= 0")}
-    return rows.withColumns({name: F.expr(f"if({name} {test}, {name}, null)") for name, test in ranges.items()})
+    return rows.withColumns({name: F.expr(value) for name, value in _within_range(positive, non_negative).items()})
 
 
 def upper_symbol(rows: DataFrame) -> DataFrame:
@@ -38,3 +46,10 @@ def clean(rows: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
 def staged_prices(history: DataFrame) -> DataFrame:
     """The cleaned history, with its declared columns."""
     return clean(history.selectExpr(*STAGED))
+
+
+def staging_sql(history: str) -> str:
+    """``staged_prices`` of the table named ``history``, as the text that a lasting view needs."""
+    cleaned = _within_range(POSITIVE, NON_NEGATIVE) | {"symbol": "upper(symbol)"}
+    columns = ", ".join(f"{cleaned.get(name, name)} as {name}" for name in STAGED)
+    return f"select {columns} from {history} where {_all_present(REQUIRED)}"

@@ -10,7 +10,7 @@ from quotemill.functions import display
 from quotemill.functions.decimals import exact_sum, mean_price
 from quotemill.functions.labels import TIERS, tier_number
 from quotemill.marts.daily import dated
-from quotemill.operators.ranking import at_greatest, greatest, top_k
+from quotemill.operators.ranking import greatest, top_k
 from quotemill.sources.scratch import materialize
 
 CHANGE = "price_change_percentage_24h"
@@ -20,7 +20,7 @@ BAR_BASE = 50
 BAR_SPAN = 150
 
 
-def _overview_figures() -> list[Column]:
+def overview_figures() -> list[Column]:
     return [
         F.expr("count(*) as total_coins"),
         F.zeroifnull(mean_price("current_price")).alias("avg_price"),
@@ -30,18 +30,25 @@ def _overview_figures() -> list[Column]:
 
 
 def latest_extraction(history: DataFrame, by: str = "extraction_timestamp") -> DataFrame:
-    """The uncleaned rows of the latest extraction; ``by="batch_id"`` suits batches stamped per record."""
-    return at_greatest(history, by)
+    """The uncleaned rows of the latest extraction; ``by="batch_id"`` suits batches stamped per record.
+
+    A zoneless time skips no Parquet data, but ``id`` does. So a narrow first pass finds the extraction's lowest
+    id, and the wide scan starts there.
+    """
+    last = history.orderBy(F.desc(by), "id").selectExpr("id", f"string({by}) as stamp").first()
+    if last is None:
+        return history
+    return history.where((F.col("id") >= last.id) & (F.col(by) == F.lit(last.stamp).cast(history.schema[by].dataType)))
 
 
 def market_overview(history: DataFrame, by: str = "extraction_timestamp") -> DataFrame:
     """One row: count, mean price, total cap and time of the latest extraction."""
-    return latest_extraction(history, by).agg(*_overview_figures())
+    return latest_extraction(history, by).agg(*overview_figures())
 
 
 def batch_overviews(history: DataFrame) -> DataFrame:
     """The market overview of every whole batch, whether its records share one extraction time or not."""
-    rows, *figures = _overview_figures()
+    rows, *figures = overview_figures()
     coins = F.expr("count(distinct coin_id) as distinct_coins")
     batches = history.where("batch_id is not null").groupBy("batch_id")
     overviews = materialize(batches.agg(rows, coins, *figures), "overviews")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.analytics import (
+    backtest,
     boards,
     coins,
     correlation,
@@ -17,7 +18,7 @@ from quotemill.analytics import (
     trends,
 )
 from quotemill.marts.leaderboards import daily_leaderboards
-from quotemill.plans.inputs import daily, history, output, reusable_daily
+from quotemill.plans.inputs import all_closes, daily, history, output, reusable_daily
 from quotemill.sources.tables import stored
 
 
@@ -105,7 +106,8 @@ def coin_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_movement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart by day, tier and movement class, with every subtotal."""
-    return tiers.movement_totals(daily(spark, data_dir))
+    columns = ("market_cap_category", "price_movement_category", "total_volume")
+    return tiers.movement_totals(reusable_daily(spark, data_dir, *columns))
 
 
 def tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,3 +203,8 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every coin, the five whose daily returns are most alike, allowing a few misses."""
     return neighbours.similar_coins(daily(spark, data_dir))
+
+
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve moving-average rules on every coin's whole price series, after trading costs, against holding it."""
+    return backtest.crossover_backtest(all_closes(spark, data_dir))

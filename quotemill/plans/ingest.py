@@ -6,12 +6,13 @@ from quotemill.functions.times import batch_time, parse_time
 from quotemill.ingest import audit, extract, load
 from quotemill.ingest.snapshots import snapshot_elements
 from quotemill.ingest.transform import transform
+from quotemill.jobs import corrections, database
 from quotemill.jobs import ingest as jobs
 from quotemill.plans import inputs
 from quotemill.schemas import OBSERVATION, PLACE, TIME_COLUMNS
 from quotemill.sources.database import DatabaseTable, embedded_database
 from quotemill.sources.endpoint import RecordedEndpoint
-from quotemill.sources.landing import read_landing
+from quotemill.sources.landing import read_landing, with_given_names
 from quotemill.sources.scratch import Scratch, materialize
 from quotemill.sources.tables import read_batches, read_table, stored_batches
 
@@ -54,7 +55,8 @@ def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file of the landing folder can be read, and how many records it holds."""
-    return audit.file_audit(inputs.landed_files(spark, data_dir))
+    landing = inputs.landing_folder(spark, data_dir)
+    return with_given_names(audit.file_audit(read_landing(spark, landing)), landing)
 
 
 def json_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +124,7 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each processed record in the history's types, and whether the history would take it."""
-    return load.conform(_processed(spark, data_dir)).selectExpr(*PLACE, *OBSERVATION, "record is null as is_valid")
+    return load.conform(_processed(spark, data_dir)).selectExpr(*PLACE, *OBSERVATION, "is_valid")
 
 
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +148,18 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load processed records, setting aside only those that break a constraint; the counts per batch."""
     warehouse = inputs.warehouse(spark)
-    jobs.load(_processed(spark, data_dir), warehouse, unit=load.RECORD_ONLY)
+    jobs.load(_processed(spark, data_dir), warehouse, lenient=True)
     return jobs.load_outcomes(warehouse)
 
 
+def quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load processed records, then the corrections to the refused batches; what became of each refused record."""
+    warehouse = inputs.warehouse(spark, inputs.history(spark, data_dir))
+    jobs.load(_processed(spark, data_dir), warehouse)
+    corrections.reload_corrected(read_table(spark, data_dir, "record_corrections"), warehouse)
+    return corrections.quarantine_report(warehouse)
+
+
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after its increment has been appended."""
     history = inputs.warehouse(spark, inputs.history(spark, data_dir)).history
@@ -182,3 +192,12 @@ def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         table = DatabaseTable(url, "price_history", connections=4)
         table.append(inputs.history(spark, data_dir))
         return materialize(table.read(spark), "database")
+
+
+def database_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the history in a database inside this process, load processed records, and report on each batch."""
+    with embedded_database(spark) as url:
+        table = DatabaseTable(url, "price_history", connections=4)
+        database.create_history(table, inputs.history(spark, data_dir))
+        batches = database.load_into_database(_processed(spark, data_dir), table)
+        return database.with_batch_overviews(batches, database.release_from_database(table, inputs.warehouse(spark)))

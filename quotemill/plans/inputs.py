@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.marts.daily import daily_metrics, latest_day_of_history, stored_daily
+from quotemill.jobs.build import rebuild_daily
+from quotemill.marts.daily import daily_metrics, latest_day_of_history
+from quotemill.marts.prices import joined_closes
 from quotemill.marts.staging import clean
 from quotemill.sources.landing import land, read_landing
 from quotemill.sources.scratch import Scratch, materialize
@@ -29,6 +31,11 @@ def reusable_daily(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return materialize(daily(spark, data_dir).selectExpr("coin_id", "extract_date", *columns), "daily")
 
 
+def all_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily closes of the price archive and of the history that continues it."""
+    return joined_closes(read_table(spark, data_dir, "price_archive"), history(spark, data_dir))
+
+
 def last_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart's latest day, computed from that day's history alone."""
     return daily_metrics(latest_day_of_history(_staged(spark, data_dir)))
@@ -44,10 +51,10 @@ def warehouse(spark: SparkSession, base: DataFrame | None = None) -> Warehouse:
     return Warehouse(spark, output(spark, "warehouse"), base)
 
 
-def warehouse_of_last_day(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse over the whole history, with the one day of the mart that boards and dashboard read."""
+def warehouse_with_daily_mart(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse over the history, with its whole daily mart."""
     house = warehouse(spark, history(spark, data_dir))
-    house.daily.rebuild(stored_daily(latest_day_of_history(_staged(spark, data_dir))))
+    rebuild_daily(house)
     return house
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import build, compaction, current_quotes, repair
+from quotemill.jobs.catalog import CatalogWarehouse, catalog_report
 from quotemill.marts.daily import with_extract_date
+from quotemill.operators.sections import stacked
 from quotemill.plans import inputs
 from quotemill.sources.tables import read_table, stored
 
@@ -16,12 +18,33 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.publish("daily_metrics")
 
 
+def mart_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the marts and the dashboard anew after the increment; what a reader finds before, during and after."""
+    warehouse = inputs.warehouse(spark, inputs.history(spark, data_dir))
+    build.stage_release(warehouse).publish()
+    seen = {"before": build.published_figures(warehouse)}
+    warehouse.history.append(read_table(spark, data_dir, "history_increment"), "increment")
+    release = build.stage_release(warehouse)
+    seen["staged"] = build.published_figures(warehouse)
+    release.publish()
+    seen["after"] = build.published_figures(warehouse)
+    return stacked(figures.selectExpr(f"'{stage}' as stage", "*") for stage, figures in seen.items())
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the four relations in the catalog, append the increment, and read each by name in a second session."""
+    warehouse = CatalogWarehouse(spark, inputs.output(spark, "catalog"))
+    warehouse.register(inputs.history(spark, data_dir))
+    warehouse.append(read_table(spark, data_dir, "history_increment"))
+    return catalog_report(spark.newSession())
+
+
 def latest_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each coin's current quote, upsert the history's increment, and read the table back."""
     table = current_quotes.quote_table(spark, inputs.output(spark, "quotes"))
     current_quotes.rebuild_quotes(table, inputs.history(spark, data_dir))
     current_quotes.upsert_quotes(table, read_table(spark, data_dir, "history_increment"))
-    return table.read()
+    return current_quotes.read_quotes(table)
 
 
 def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

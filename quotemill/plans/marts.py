@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import build
 from quotemill.jobs.export import export_ranked
-from quotemill.marts import daily, leaderboards, staging
+from quotemill.marts import daily, leaderboards, staging, versions
 from quotemill.plans import inputs
 from quotemill.sources.tables import read_table, stored
 
@@ -134,7 +134,7 @@ def union_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the leaderboard table from the daily mart and read it back."""
-    warehouse = inputs.warehouse_of_last_day(spark, data_dir)
+    warehouse = inputs.warehouse_with_daily_mart(spark, data_dir)
     build.rebuild_leaderboards(warehouse)
     return warehouse.publish("top_performers")
 
@@ -143,3 +143,9 @@ def daily_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four boards of every day as a table by day, and read it back."""
     boards = leaderboards.daily_leaderboards(inputs.daily(spark, data_dir))
     return stored(boards, inputs.output(spark, "boards"), ["extract_date"])
+
+
+def daily_mart_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what each six-hourly build knew of every coin and day as a table by day, and read it back."""
+    known = versions.daily_versions(inputs.history(spark, data_dir), read_table(spark, data_dir, "history_increment"))
+    return stored(known, inputs.output(spark, "versions"), ["extract_date"])

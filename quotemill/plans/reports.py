@@ -85,13 +85,13 @@ def coin_display_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's nested document as JSON text."""
-    document = build.publish_dashboard(inputs.warehouse_of_last_day(spark, data_dir))
+    document = build.publish_dashboard(inputs.warehouse_with_daily_mart(spark, data_dir))
     return document.selectExpr("to_json(struct(*)) as document")
 
 
 def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's JSON document; its content as read back, flattened."""
-    return dashboard.from_document(build.publish_dashboard(inputs.warehouse_of_last_day(spark, data_dir)))
+    return dashboard.from_document(build.publish_dashboard(inputs.warehouse_with_daily_mart(spark, data_dir)))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,3 @@
-SELECT batch_id, page, pos, field, if(is_integer, as_integer, as_double) AS number, outcome
+SELECT batch_id, page, pos, field,
+    if(is_integer, NULL, as_double) AS number, if(is_integer, as_integer, NULL) AS whole_number, outcome
 FROM {{raw_numbers}}

@@ -72,6 +72,11 @@ SNAPSHOT_ARCHIVE = {
     "body": "string",
 }
 
+CORRECTION = {"correction_id": "bigint", **PROCESSED}
+
+# Prices from before the history began.
+PRICE_ARCHIVE = {name: HISTORY[name] for name in ("id", "coin_id", "current_price", "extraction_timestamp")}
+
 # The tables of a data folder, each stored as ``<name>.parquet``.
 TABLES = {
     "api_responses": REQUEST_LOG,
@@ -80,6 +85,8 @@ TABLES = {
     "price_history": HISTORY,
     "history_increment": HISTORY,
     "history_export": HISTORY,
+    "record_corrections": CORRECTION,
+    "price_archive": PRICE_ARCHIVE,
 }
 
 

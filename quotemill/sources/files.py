@@ -1,21 +1,20 @@
-"""Folder listings and marker files on any file system that Spark can write to."""
+"""Folder listings, renames and small notes on any file system that Spark can write to."""
 
 import re
 from collections.abc import Iterable
 from contextlib import closing
-from urllib.parse import unquote
+from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # The characters that Spark escapes in the name of a partition folder, and its name for no value.
 _ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_name(column: str, value: object) -> str:
     """The name that Spark gives to the folder of a partition value."""
-    text = _NO_VALUE if value in (None, "") else _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+    text = NO_VALUE if value in (None, "") else _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
     return f"{column}={text}"
 
 
@@ -54,31 +53,38 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
-    def mark(self, name: str) -> None:
-        """Create an empty file. It exists or it does not, so a stop cannot leave half a marker."""
-        self._system.create(self._entry(name), True).close()
-
     def move(self, name: str, target: "Folder", new_name: str) -> None:
         """Rename an entry of this folder to ``new_name`` in ``target``, which must not hold that name yet."""
         if target.has(new_name) or not self._system.rename(self._entry(name), target._entry(new_name)):
             raise OSError(f"Cannot move {self.path}/{name} to {target.path}/{new_name}")
 
-    def write_note(self, name: str, number: int) -> None:
-        with closing(self._system.create(self._entry(name), True)) as file:
-            file.writeUTF(str(number))
-
-    def read_note(self, name: str) -> int | None:
-        """The number that ``write_note`` left, or None if the note is absent or was cut short."""
-        try:
-            with closing(self._system.open(self._entry(name))) as file:
-                return int(file.readUTF())
-        except Py4JJavaError:
-            return None
-
-    def partition_values(self, column: str) -> list[str]:
-        """The non-null values of this folder's partitions, as text, in order."""
-        values = (name.partition("=")[2] for name in self.names(f"{column}="))
-        return sorted(unquote(value) for value in values if value != _NO_VALUE)
+    def move_over(self, name: str, target: "Folder", new_name: str) -> None:
+        """Rename a file of this folder so that it takes the place of ``new_name`` in ``target`` in one step.
+
+        A mounted file system does that by its own rename, which leaves Hadoop's separate checksum file behind.
+        """
+        source, destination = self._entry(name), target._entry(new_name)
+        target.create()
+        if self.mounted_path() is None:
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf()).rename(
+                source, destination, overwrite
+            )
+        elif not self._system.getRawFileSystem().rename(source, destination):
+            raise OSError(f"Cannot move {self.path}/{name} to {target.path}/{new_name}")
+
+    def write_new(self, name: str, text: str) -> None:
+        """Create a small file, which may not exist yet. It appears by rename, so a stop cannot leave half of it."""
+        draft = f".{uuid4().hex}"
+        with closing(self._system.create(self._entry(draft), False)) as file:
+            file.write(text.encode())
+        self.move(draft, self, name)
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._entry(name))) as file:
+            return file.readAllBytes().decode()
 
     def partition_paths(self, column: str, values: Iterable[object]) -> list[str]:
         """The paths of those of the partitions that exist."""

@@ -1,41 +1,77 @@
-"""The price history: one row per coin and extraction, as plain Parquet."""
+"""The price history: one row per coin and extraction, as plain Parquet with a ledger of its batches."""
 
-from functools import reduce
+from collections.abc import Sequence
+from datetime import datetime
+from functools import cached_property, reduce
+from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quotemill.functions.times import batch_day, wall_time
+from quotemill.ingest.load import BLOCK_SIZE, with_ids
 from quotemill.schemas import HISTORY, LOADED, OBSERVATION, PLACE, ddl
-from quotemill.sources.files import Folder
-from quotemill.sources.tables import empty_table, read_batches, write_batches
+from quotemill.sources.files import Folder, partition_name
+from quotemill.sources.merged import MergedTable
+from quotemill.sources.tables import empty_table, inlined, write_table
 
-# The most batches whose stamps are broadcast: over a century of hourly runs.
-BROADCAST_BATCHES = 1_000_000
+# One row per stored batch. ``load`` names the folder with its rows, ``sequence`` orders it among the deliveries,
+# and ``replaced`` counts the rows of the base and of earlier deliveries that it stands in for.
+LEDGER = {
+    "batch_id": "string",
+    "records": "bigint",
+    "checksum": "bigint",
+    "replaced": "bigint",
+    "stored_at": "timestamp_ntz",
+    "load": "string",
+    "sequence": "int",
+    "batch_day": "string",
+}
 
-_LAST_ID_NOTE = "_last_id"
+_FOLDERS = ("batch_day", "load")
 
-# A batch that was loaded without records is stored as one placeholder row, which has no page.
-_IS_RECORD = "page is not null"
+
+def record_checksum() -> Column:
+    """A hash of a typed record and its place; a batch's ``checksum`` is the exclusive-or of these."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} is null' for name in (*PLACE, *OBSERVATION))})")
+
+
+class _Totals(NamedTuple):
+    """Current rows, the last id given away, and the greatest ``batch_id`` in the base or any delivery."""
+
+    rows: int = 0
+    last_id: int = 0
+    last_appended: str = ""
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Totals":
+        return cls(*rows.selectExpr("count(*)", "greatest(max(id), 0)", "coalesce(max(batch_id), '')").first())
 
 
 class History:
     """The history under ``path``. Its rows come from three places.
 
-    * ``base`` is an existing or compacted history. It is adopted where it lies and never written.
-    * ``batches/`` has one folder per batch that was loaded whole. A batch appears by one folder
-      rename, and replaces every row with its ``batch_id`` that was there before.
+    * ``base`` is an existing or compacted history. It is adopted where it lies, is never written, and
+      must be the same whenever the history is opened.
+    * ``batches/`` holds the batches that were loaded whole, by day and load. A batch replaces every
+      row with its ``batch_id`` that was there before.
     * ``deliveries/`` has one folder per named append, such as a micro-batch of a stream.
 
-    Writing a batch or a delivery again replaces its folder, so a replay adds no row. A load
-    writes only its own rows, however large the history is. One job writes at a time.
+    ``ledger/`` has a row per batch, and the history's totals. A load counts from the moment that the
+    ledger names it, so it is stored whole or not at all. Replays, ids and totals are answered from the
+    ledger's rows for the days concerned, so a load costs the same however large the history is.
+    One job writes at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.base = base
+        self.ledger = MergedTable(spark, f"{path}/ledger", StructType.fromDDL(ddl(LEDGER)), "batch_day")
         self._root = Folder(spark, path)
-        self._batches = f"{self._root.path}/batches"
-        self._deliveries = f"{self._root.path}/deliveries"
+        self._batches = Folder(spark, f"{path}/batches")
+        self._deliveries = Folder(spark, f"{path}/deliveries")
 
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -45,100 +81,109 @@ class History:
         """All current rows, with the columns of ``schemas.HISTORY``."""
         if self.base is None and not self._root.exists():
             raise FileNotFoundError(f"There is no history at {self._root.path}")
-        if not self._root.has("batches"):
-            return self._appended()
-        loads = self._loads()
-        current, _ = self._split_appended(loads)
-        return current.union(loads.where(_IS_RECORD).selectExpr(*HISTORY))
-
-    def batches(self) -> DataFrame:
-        """The rows of the batches loaded whole, with their page and place."""
-        return self._loads().where(_IS_RECORD)
+        appended, ledger = self._appended(), self.ledger.latest()
+        if not ledger.parts:
+            return appended.drop("sequence")
+        loads = ledger.read().where("replaced > 0").selectExpr("batch_id as loaded_batch", "sequence as load_sequence")
+        current = appended.join(loads, F.expr("batch_id = loaded_batch and sequence < load_sequence"), "anti")
+        return current.drop("sequence").union(self.batches().selectExpr(*HISTORY))
+
+    def batches(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the batches loaded whole, with their page and place; if ``days`` are given, no other is opened."""
+        if not self._batches.exists():
+            return empty_table(self.spark, LOADED)
+        paths = [self._batches.path] if days is None else self._batches.partition_paths("batch_day", days)
+        reader = self.spark.read.schema(ddl(LOADED | dict.fromkeys(_FOLDERS, "string")))
+        rows = reader.option("basePath", self._batches.path).parquet(*paths)
+        return rows.join(self.ledger.latest().read(days), ["batch_id", "load"], "semi").selectExpr(*LOADED)
 
     def deliveries(self) -> DataFrame:
         """The appended rows, with their page and place if they had any."""
-        if not self._root.has("deliveries"):
-            return empty_table(self.spark, LOADED)
-        schema = ddl({**LOADED, "delivery": "string"})
-        return self.spark.read.schema(schema).parquet(self._deliveries).drop("delivery")
-
-    def match_batches(self, rows: DataFrame) -> DataFrame:
-        """Per batch of ``rows``: its ``records`` and, if it is stored with just these, when it was ``stored_at``."""
-        content = ", ".join(f"{name}, {name} is null" for name in (*PLACE, *OBSERVATION))
-        fingerprint = F.expr("count(*) as records"), F.expr(f"bit_xor(xxhash64({content})) as checksum")
-        stored = self.batches()
-        if self._root.has("batches"):
-            stored = stored.where(F.col("batch_id").between(*rows.selectExpr("min(batch_id)", "max(batch_id)").first()))
-        stored = stored.groupBy("batch_id").agg(*fingerprint, F.expr("max(created_at) as stored_at"))
-        given = rows.groupBy("batch_id").agg(*fingerprint)
-        return given.join(stored, ["batch_id", "records", "checksum"], "left").drop("checksum")
-
-    def replace_batches(self, rows: DataFrame) -> None:
-        """Store whole batches, whose ids must lie above ``last_id``."""
-        write_batches(rows.selectExpr(*LOADED), self._batches)
-
-    def replace_with_nothing(self, batches: DataFrame) -> None:
-        """Store each ``batch_id`` as a batch without records, which removes its earlier rows."""
-        if batches.isEmpty():
-            return
-        new = batches.join(self._loads().where(f"not {_IS_RECORD}"), "batch_id", "anti")
-        placeholders = new.selectExpr("batch_id", f"{self.last_id() + 1}L as id")
-        self.replace_batches(empty_table(self.spark, LOADED).unionByName(placeholders, allowMissingColumns=True))
-
-    def append(self, rows: DataFrame, delivery: str) -> None:
-        """Add rows under a name that stands for them: appending it again does not add them twice."""
-        columns = [name for name in LOADED if name in rows.columns]
-        named = rows.selectExpr(*columns).withColumn("delivery", F.lit(delivery))
-        named.write.save(self._deliveries, "parquet", "overwrite", "delivery", partitionOverwriteMode="dynamic")
+        return self._delivered().selectExpr(*LOADED)
 
     def last_id(self) -> int:
-        """The highest id ever stored, at least 0.
-
-        The last answer is left as a note, so that Parquet statistics skip all rows seen before.
-        """
-        known = self._root.read_note(_LAST_ID_NOTE) or 0
-        ids = self._appended().select("id").union(self.batches().select("id"))
-        last = ids.where(f"id > {known}").selectExpr(f"coalesce(max(id), {known})").first()[0]
-        self._root.write_note(_LAST_ID_NOTE, last)
-        return last
-
-    def replaced_counts(self) -> DataFrame:
-        """Per ``batch_id``, how many older rows its load ``replaced``."""
-        _, replaced = self._split_appended(self._loads())
-        return replaced.groupBy("batch_id").agg(F.expr("count(*) as replaced"))
+        """No stored row has, or ever had, a higher id than this; at least 0."""
+        return self._totals().last_id
 
     def row_count(self) -> int:
-        """The number of current rows: all stored ones, less the replaced."""
-        loads = self._loads()
-        _, replaced = self._split_appended(loads)
-        stored = self._appended().selectExpr("1 as n").union(loads.where(_IS_RECORD).selectExpr("1"))
-        return stored.union(replaced.selectExpr("-1")).selectExpr("coalesce(sum(n), 0)").first()[0]
-
-    def _loads(self) -> DataFrame:
-        if not self._root.has("batches"):
-            return empty_table(self.spark, LOADED)
-        return read_batches(self.spark, self._batches, LOADED)
+        return self._totals().rows
 
-    def _appended(self) -> DataFrame:
-        """The rows of the base and of all deliveries, replaced or not."""
-        parts = [self.base, self.deliveries() if self._root.has("deliveries") else None]
-        parts = [part.selectExpr(*HISTORY) for part in parts if part is not None]
-        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, HISTORY)
+    def store_batches(self, rows: DataFrame, batches: DataFrame, now: datetime) -> DataFrame:
+        """Store the typed ``rows`` of ``batches``, except where a batch is stored with just these rows already.
 
-    def _split_appended(self, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The appended rows that are current, and those that a later load of their batch has replaced.
+        ``batches`` is an ``inlined`` table of ``batch_id``, ``records``, ``checksum`` and the columns of
+        ``batch_extent``. A batch without records removes its earlier rows. Returns the batches' ledger rows.
+        """
+        totals, ledger = self._totals(), self.ledger.latest()
+        given = batches.withColumn("batch_day", batch_day("batch_id"))
+        days = {day for (day,) in given.select("batch_day").collect()}
+        stamps = {"stored_at": wall_time(now), "load": F.lit(uuid4().hex), "sequence": F.lit(ledger.number + 1)}
+        old = ledger.read(days)
+        new = inlined(
+            given.join(old.selectExpr("batch_id", "struct(records, checksum, replaced) as old"), "batch_id", "left")
+            .where("not (records <=> old.records and checksum <=> old.checksum)")
+            .join(self._appended_counts(batches, totals), "batch_id", "left")
+            .withColumns({"replaced": F.zeroifnull("replaced"), **stamps})
+        )
+        growth = "records - replaced - coalesce(old.records - old.replaced, 0) as growth"
+        if changes := new.selectExpr(growth, f"coalesce({BLOCK_SIZE}, 0) as ids").collect():
+            numbered = with_ids(rows.withColumn("created_at", wall_time(now)), new, totals.last_id, *_FOLDERS)
+            write_table(numbered.selectExpr(*LOADED, *_FOLDERS), self._batches.path, _FOLDERS, ["id"], mode="append")
+            totals = totals._replace(
+                rows=totals.rows + sum(change.growth for change in changes),
+                last_id=totals.last_id + sum(change.ids for change in changes),
+            )
+            entries = old.join(new, "batch_id", "anti").unionByName(new.selectExpr(*LEDGER))
+            ledger = self.ledger.stage(entries, days, **self._notes(totals))
+            ledger.publish()
+        return ledger.read(days).join(batches, "batch_id", "semi")
 
-        Loads usually start where the base ends. File statistics show that cheaply, and then nothing is joined.
+    def append(self, rows: DataFrame, delivery: str) -> None:
+        """Add rows under a name that stands for them: appending it again changes nothing.
+
+        The rows are written aside, announced in the ledger, and count once their folder has its name.
         """
-        rows, days = self._appended(), Folder(self.spark, self._batches).partition_values("batch_day")
-        if not days or (self.base is None and not self._root.has("deliveries")):
-            return rows, rows.limit(0)
-        recent = rows.where(F.col("batch_id") >= days[0])
-        first, last = recent.selectExpr("min(batch_id)", "max(batch_id)").first()
-        if first is None:
-            return rows, rows.limit(0)
-        overlapping = loads.where(F.col("batch_id").between(first, last))
-        starts = overlapping.groupBy(F.expr("batch_id as loaded_batch")).agg(F.expr("min(id) as first_id"))
-        starts = F.broadcast(starts) if starts.count() <= BROADCAST_BATCHES else starts
-        is_replaced = F.expr("batch_id = loaded_batch and id < first_id")
-        return rows.join(starts, is_replaced, "anti"), recent.join(starts, is_replaced, "semi")
+        name, draft = partition_name("delivery", delivery), f"_{uuid4().hex}"
+        if self._deliveries.has(name):
+            return
+        totals, ledger = self._totals(), self.ledger.latest()
+        rows = rows.selectExpr(*(name for name in LOADED if name in rows.columns), f"{ledger.number + 1} as sequence")
+        rows.write.parquet(f"{self._deliveries.path}/{draft}")
+        added = _Totals.of(self.spark.read.schema(rows.schema).parquet(f"{self._deliveries.path}/{draft}"))
+        totals = _Totals(totals.rows, max(totals.last_id, added.last_id), max(totals.last_appended, added.last_appended))
+        ledger.successor(**self._notes(totals), announced={name: added.rows}).publish()
+        self._deliveries.move(draft, self._deliveries, name)
+
+    @cached_property
+    def _base_totals(self) -> _Totals:
+        return _Totals() if self.base is None else _Totals.of(self.base)
+
+    def _notes(self, totals: _Totals) -> dict[str, object]:
+        return {"totals": totals, "has_base": self.base is not None}
+
+    def _totals(self) -> _Totals:
+        notes = self.ledger.latest().notes
+        if not notes:
+            return self._base_totals
+        if notes["has_base"] != (self.base is not None):
+            raise ValueError(f"The history at {self._root.path} was begun with another base")
+        totals = _Totals(*notes["totals"])
+        arrived = sum(rows for name, rows in notes.get("announced", {}).items() if self._deliveries.has(name))
+        return totals._replace(rows=totals.rows + arrived)
+
+    def _delivered(self) -> DataFrame:
+        columns = {**LOADED, "sequence": "int", "delivery": "string"}
+        if not self._deliveries.exists():
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(self._deliveries.path)
+
+    def _appended(self) -> DataFrame:
+        """The rows of the base and of all deliveries, replaced or not, each with its ``sequence``."""
+        base = [] if self.base is None else [self.base.selectExpr(*HISTORY, "0 as sequence")]
+        return reduce(DataFrame.union, [*base, self._delivered().selectExpr(*HISTORY, "sequence")])
+
+    def _appended_counts(self, batches: DataFrame, totals: _Totals) -> DataFrame:
+        """How many appended rows each batch has ``replaced``. New batches usually lie beyond them all, and read none."""
+        stamps = [stamp for (stamp,) in batches.select("batch_id").collect() if stamp <= totals.last_appended]
+        overlap = F.col("batch_id").between(min(stamps), max(stamps)) if stamps else F.lit(False)
+        return self._appended().where(overlap).groupBy("batch_id").agg(F.expr("count(*) as replaced"))

@@ -2,73 +2,95 @@
 
 Two layouts are read, also side by side:
 
-* ``batch_day=…/batch_id=…/page=…/``, as this module writes it, and
+* ``batch_day=…/batch_id=…/page=…/``, as this module writes it. A folder holds a run of consecutive
+  pages, usually a whole batch, and is named after the first; Spark numbers its files from 0.
 * files named ``…yyyyMMdd_HHmmss.json`` or ``…yyyyMMdd_HHmmss_p<page>.json``, at any depth.
 """
 
-from collections.abc import Iterator, Sequence
-from pathlib import Path
-from uuid import uuid4
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.functions.times import batch_day
-from quotemill.sources.files import Folder, partition_name
+from quotemill.session import run_together, shuffle_partitions
+from quotemill.sources.files import NO_VALUE, Folder
 from quotemill.sources.tables import BATCH_FOLDERS, empty_table
 
 PAGE = ["batch_id", "page"]
 LANDED_FILE = {"file_name": "string", "batch_id": "string", "page": "int", "body": "string"}
 
+# A batch with more pages is written by several tasks, into several folders.
+PAGES_PER_FOLDER = 1000
+
+_NAMES = "_names"
+
 
 def _folder_value(key: str) -> str:
     """SQL for the value of the ``key=value`` folder above a file, which is escaped as a folder and as a URL."""
     escaped = f"regexp_extract(_metadata.file_path, '^.*/{key}=([^/]*)/', 1)"
-    return f"nullif(try_url_decode(url_decode(replace({escaped}, '+', '%252B'))), '')"
+    value = f"nullif(try_url_decode(url_decode(replace({escaped}, '+', '%252B'))), '')"
+    return f"regexp_replace({value}, '^{NO_VALUE}$', '')"
+
+
+# What a file of a run is called. A page that is landed more than once starts a run whose name has a suffix.
+_RUN_FILE_NAME = r"batch_id || '_p' || page || regexp_extract(run, r'\..*', 0) || '.json'"
 
 
 def _describe(files: DataFrame, body: str) -> DataFrame:
     named_batch = r"regexp_substr(_metadata.file_name, r'\d{8}_\d{6}')"
-    named_page = r"regexp_extract(_metadata.file_name, r'_p(\d+)\.json', 1)"
-    return files.selectExpr(
-        f"coalesce({_folder_value('file_name')}, url_decode(replace(_metadata.file_name, '+', '%2B'))) as file_name",
+    named_page = r"try_cast(regexp_extract(_metadata.file_name, r'_p(\d+)\.json', 1) as int)"
+    number = r"coalesce(try_cast(regexp_extract(_metadata.file_name, r'^part-.*\.c(\d+)\.txt$', 1) as int), 0)"
+    placed = files.selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) as own_name",
         f"coalesce({_folder_value('batch_id')}, {named_batch}, _metadata.file_name) as batch_id",
-        f"coalesce(try_cast(coalesce({_folder_value('page')}, {named_page}) as int), 1) as page",
+        f"{_folder_value('page')} as run",
+        f"coalesce(try_cast(substring_index(run, '.', 1) as int) + {number}, {named_page}, 1) as page",
         f"{body} as body",
     )
+    return placed.selectExpr(f"coalesce({_RUN_FILE_NAME}, own_name) as file_name", *PAGE, "body")
 
 
 def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return _describe(spark.read.load(paths, "binaryFile", recursiveFileLookup=True), "string(content)")
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The paths that Spark has listed for a scan, as a column ``value``; they never leave the JVM."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, with the columns of ``LANDED_FILE``. A file is only opened if ``body`` is used.
 
-    Spark lists files of no length but does not scan them. If there are any, they are added from its listing.
+    Spark lists files of no length but does not scan them. They are the files of its listing that the scan lacks.
     """
     files = _scan(spark, [folder])
-    listing = files._jdf.inputFiles()
-    if files.count() == len(listing):
-        return files
-    paths = spark.createDataFrame(pa.table({"file_path": list(listing)}))
-    listed = paths.selectExpr("struct(file_path, substring_index(file_path, '/', -1) as file_name) as _metadata")
-    return files.union(_describe(listed, "''").join(files, ["file_name", *PAGE], "anti"))
+    scanned = files.selectExpr("regexp_replace(_metadata.file_path, ':/+', ':') as scanned")
+    unscanned = _listing(files).join(scanned, F.expr("regexp_replace(value, ':/+', ':') = scanned"), "anti")
+    blank = unscanned.selectExpr("struct(value as file_path, substring_index(value, '/', -1) as file_name) as _metadata")
+    return _describe(files, "string(content)").union(_describe(blank, "''"))
 
 
 def read_landed_days(spark: SparkSession, folder: str, days: Sequence[str]) -> DataFrame:
     """The files that ``land`` wrote for some days, without listing the others."""
     paths = Folder(spark, folder).partition_paths("batch_day", days)
-    return _scan(spark, paths) if paths else empty_table(spark, LANDED_FILE)
+    return _describe(_scan(spark, paths), "string(content)") if paths else empty_table(spark, LANDED_FILE)
 
 
-def watch_landing(spark: SparkSession, folder: str, files_per_arrival: int) -> DataFrame:
+def watch_landing(
+    spark: SparkSession, folder: str, files_per_arrival: int, archive: str | None = None, max_age: str = "36500d"
+) -> DataFrame:
     """The stream of files that appear in the folder, with the columns of ``LANDED_FILE``.
 
-    Spark ignores files much older than the newest one. That limit is lifted, so that a file which
-    is moved in late, with its old modification time, is still taken.
+    A stream that runs for long should name an ``archive`` outside the folder: Spark moves finished files
+    there, so each trigger lists only new ones. Spark forgets, and also ignores, files that are
+    ``max_age`` older than the newest. By default that is never, so that no late file is dropped.
     """
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_arrival, maxFileAge="36500d")
+    archiving = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_arrival, maxFileAge=max_age, **archiving)
     return _describe(reader.text(folder, wholetext=True, recursiveFileLookup=True), "value")
 
 
@@ -84,33 +106,43 @@ def landed_among(pages: DataFrame, folder: str) -> DataFrame:
     return read_landed_days(spark, folder, days).join(pages, PAGE, "semi")
 
 
+def _in_runs(pages: DataFrame) -> DataFrame:
+    """Add ``run``, the name of the folder of each page, and bring each run together in one task."""
+    blocks = pages.withColumn("block", F.expr(f"page div {PAGES_PER_FOLDER}"))
+    ordered = f"over (partition by batch_id, block order by page{', file_name' * ('file_name' in pages.columns)})"
+    start = f"""
+        case page - lag(page) {ordered}
+            when 1 then null
+            when 0 then page || '.' || row_number() {ordered}
+            else string(page)
+        end"""
+    spread = blocks.repartition(shuffle_partitions(pages.sparkSession), "batch_id", "block")
+    return spread.withColumn("run", F.expr(start)).withColumn("run", F.expr(f"last(run, true) {ordered}"))
+
+
 def land(pages: DataFrame, folder: str) -> None:
-    """Write each row's ``body`` as the new file of its batch and page, under its ``file_name`` if it has one."""
-    landing = Folder(pages.sparkSession, folder)
-    levels = [*BATCH_FOLDERS, *(name for name in ("page", "file_name") if name in pages.columns)]
-    files = pages.withColumn("batch_day", batch_day("batch_id")).select(*levels, "body")
-    landing.create()
-    if mounted := landing.mounted_path():
-        _write_in_place(files, mounted)
-    else:
-        files.write.partitionBy(*levels).mode("append").text(folder)
-
-
-def _write_in_place(files: DataFrame, root: str) -> None:
-    """Let the tasks put each file in its place, which spares Spark's commit of one folder after another.
-
-    A file appears by rename under a fixed name, so a repeated task leaves the same files. It ends
-    in a line break because a stream passes over files of no length.
-    """
+    """Write each row's ``body`` as the new file of its batch and page, ending in a line break.
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            text = file.pop("body") + "\n"
-            folder = Path(root, *(partition_name(level, value) for level, value in file.items()))
-            folder.mkdir(parents=True, exist_ok=True)
-            draft = folder / f".{uuid4().hex}"
-            draft.write_bytes(text.encode())
-            draft.replace(folder / "listing.json")
-        yield from ()
-
-    files.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
+    Rows that share a page need a ``file_name`` each. Such names are kept in a table beside the files, so they
+    may be any text; ``with_given_names`` looks them up.
+    """
+    Folder(pages.sparkSession, folder).create()
+    runs = _in_runs(pages)
+    files = runs.select(batch_day("batch_id").alias("batch_day"), "batch_id", "run", "page", "body")
+    ordered = files.sortWithinPartitions(*BATCH_FOLDERS, "run", "page").selectExpr(*BATCH_FOLDERS, "run as page", "body")
+    writer = ordered.write.partitionBy(*BATCH_FOLDERS, "page").option("maxRecordsPerFile", 1).mode("append")
+    writes = [lambda: writer.text(folder, compression="none")]
+    if "file_name" in pages.columns:
+        names = runs.selectExpr(f"{_RUN_FILE_NAME} as file_name", "file_name as given_name")
+        writes.append(lambda: names.write.mode("append").parquet(f"{folder}/{_NAMES}/table"))
+    run_together(pages.sparkSession, *writes)
+
+
+def with_given_names(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace ``file_name`` by the name under which the file was given to ``land``, if it had one."""
+    spark = rows.sparkSession
+    if not Folder(spark, folder).has(_NAMES):
+        return rows
+    names = spark.read.schema("file_name string, given_name string").parquet(f"{folder}/{_NAMES}/table")
+    named = rows.join(names.groupBy("file_name").agg(F.expr("min(given_name) as given_name")), "file_name", "left")
+    return named.withColumn("file_name", F.coalesce("given_name", "file_name")).select(*rows.columns)

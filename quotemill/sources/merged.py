@@ -1,117 +1,152 @@
-"""A plain Parquet table that changes can be merged into safely."""
+"""A Parquet table that is rebuilt or merged into by writing aside once and then switching."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.operators.ranking import at_greatest
 from quotemill.session import cached
-from quotemill.sources.files import Folder
-from quotemill.sources.tables import distinct_days, read_days, write_table
+from quotemill.sources.files import Folder, partition_name
+from quotemill.sources.tables import distinct_values, empty_table, write_table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_READY = "_READY_"
-_APPLIED = "_APPLIED_"
+
+@dataclass(frozen=True)
+class Version:
+    """One whole state of a table: for each partition, the write that holds it.
+
+    ``write`` is the latest of those writes, and ``notes`` are whatever was published together with it.
+    """
+
+    table: "MergedTable"
+    number: int = 0
+    parts: Mapping[str, str] = field(default_factory=dict)
+    write: str = ""
+    notes: Mapping[str, object] = field(default_factory=dict)
+
+    def read(self, values: Iterable[object] | None = None) -> DataFrame:
+        """All rows or, without listing any other, those of the partitions with the given values."""
+        return self._scan(self.parts if values is None else self.table.part_names(values))
+
+    def read_last_part(self) -> DataFrame:
+        """The rows of the greatest non-null partition value, such as the latest day."""
+        return self._scan(sorted(self.parts.keys() - self.table.part_names([None]))[-1:])
+
+    def read_last_write(self, others: bool = False) -> DataFrame:
+        """The partitions that the latest write replaced or, with ``others``, those that it left alone."""
+        return self._scan(name for name, write in self.parts.items() if (write == self.write) != others)
+
+    def successor(self, **notes: object) -> "Version":
+        """The next version, with the same rows and new notes."""
+        return replace(self, number=self.number + 1, notes=notes)
+
+    def publish(self) -> None:
+        """Make this the version that readers find, in one step. Fails if another was published meanwhile."""
+        listing = {"parts": self.parts, "write": self.write, "notes": self.notes}
+        self.table.versions.write_new(f"{self.number}.json", json.dumps(listing))
+
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        data, schema = self.table.data, self.table.schema
+        paths = [f"{data.path}/{self.parts[name]}/{name}" for name in names if name in self.parts]
+        if not paths:
+            return empty_table(data.spark, {column.name: column.dataType.simpleString() for column in schema})
+        return data.spark.read.schema(schema).option("basePath", data.path).parquet(*paths).selectExpr(*schema.names)
 
 
 class MergedTable:
-    """The table at ``path``, optionally partitioned by the date column ``day``.
+    """The table at ``path``, optionally partitioned by the column ``part``.
 
-    Overwriting Parquet is not atomic, and a merge needs the very rows that it overwrites. So the
-    merged rows are first written beside the table and marked ready. Until then the old table is
-    untouched; from then on ``read`` gives the new rows, and the next merge finishes the copy if a
-    stop interrupted it. Only the days that the changes touch are read or written.
+    Overwriting Parquet is not atomic, so no file is ever overwritten. New rows go to a new folder
+    under ``_data``. A small numbered file under ``_versions`` then says which folder holds each
+    partition. A reader thus finds the old table or the new one wherever a job stops, and a query that
+    is under way keeps its files. A merge reads and writes only the partitions that it touches.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, day: str | None = None, sort_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: StructType, part: str | None = None, sort_by: Sequence[str] = ()
     ):
-        self.spark = spark
-        self.schema = schema
-        self.day = day
-        self.sort_by = sort_by
-        self._table = Folder(spark, path)
-        self._pending = Folder(spark, f"{self._table.path}.merge")
+        self.path, self.schema, self.part, self.sort_by = path, schema, part, sort_by
+        self.data, self.versions = Folder(spark, f"{path}/_data"), Folder(spark, f"{path}/_versions")
+        self._known = Version(self)
+
+    def latest(self) -> Version:
+        """The published version or, if there is none, an empty one with the number 0."""
+        number, step = self._known.number, 1
+        while step:
+            found = self.versions.has(f"{number + step}.json")
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number != self._known.number:
+            self._known = Version(self, number, **json.loads(self.versions.read_text(f"{number}.json")))
+        return self._known
+
+    def published(self) -> Version:
+        """The version that readers find; it is an error if there is none."""
+        if not (version := self.latest()).number:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return version
 
     def create(self) -> None:
         """Create the table, empty, if it is absent."""
-        self._table.create()
+        if not (version := self.latest()).number:
+            version.successor().publish()
 
     def read(self) -> DataFrame:
-        if not self._is_interrupted():
-            return self._scan(self._table.path)
-        merged = self.last_merged()
-        if self.day is None:
-            return merged
-        days = merged.selectExpr(f"{self.day} as _day").distinct()
-        return self._scan(self._table.path).join(days, F.expr(f"{self.day} <=> _day"), "anti").union(merged)
-
-    def read_latest_day(self) -> DataFrame:
-        """The rows of the greatest day, found from the folder names without opening any other day."""
-        if self._is_interrupted() or not self._table.exists():
-            return at_greatest(self.read(), self.day)
-        return read_days(self._table, self.schema, self.day, self._table.partition_values(self.day)[-1:])
-
-    def last_merged(self) -> DataFrame:
-        """All rows of the days that the latest merge touched, as it left them."""
-        return self._scan(self._pending.path)
+        return self.published().read()
+
+    def part_names(self, values: Iterable[object]) -> set[str]:
+        return {partition_name(self.part, value) for value in values}
+
+    def stage(self, rows: DataFrame, replacing: Iterable[object] | None = None, **notes: object) -> Version:
+        """Write the next version without publishing it.
+
+        ``rows`` take the place of the whole table or of the partitions ``replacing``, in which they must all lie.
+        """
+        old, write = self.latest(), f"write={uuid4().hex}"
+        folder = Folder(self.data.spark, f"{self.data.path}/{write}")
+        write_table(rows.selectExpr(*self.schema.names), folder.path, [self.part] if self.part else [], self.sort_by)
+        gone = old.parts.keys() if replacing is None else self.part_names(replacing)
+        kept = {name: holder for name, holder in old.parts.items() if name not in gone}
+        written = dict.fromkeys(folder.names(f"{self.part}=") if self.part else [""], write)
+        if clashes := kept.keys() & written.keys():
+            raise ValueError(f"Rows lie outside the partitions that they replace: {sorted(clashes)}")
+        return Version(self, old.number + 1, kept | written, write, notes)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._finish()
-        self._write(rows, keep_other_days=False)
+        self.stage(rows).publish()
 
-    def merge(self, changes: DataFrame, combine: Combine, token: str = "") -> bool:
-        """Replace the days that ``changes`` touch by ``combine(their stored rows, changes)``.
+    def merge(self, changes: DataFrame, combine: Combine, token: str = "", also: Iterable[object] = ()) -> bool:
+        """Replace the partitions that ``changes`` lie in, and ``also`` others, by ``combine(their rows, changes)``.
 
         Where merging twice would count twice, name the changes with a ``token``: a repeat of the
         latest token is skipped. Returns whether there were any changes.
         """
         self.create()
-        self._finish()
-        if token and self._pending.names(f"{_APPLIED}{token}."):
+        old = self.latest()
+        if token and old.notes.get("token") == token:
             return True
         with cached(changes):
-            stored = self._touched_by(changes)
-            if stored is None:
+            if not (touched := distinct_values(changes, self.part)):
                 return False
-            write_table(combine(stored, changes).selectExpr(*self.schema.names), self._pending.path)
-        self._pending.mark(f"{_READY}{token}")
-        self._finish()
+            touched += also
+            self.stage(combine(old.read(touched), changes), touched, token=token).publish()
         return True
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> bool:
         """Insert ``changes``, replacing stored rows with the same non-null keys."""
         return self.merge(changes, lambda old, new: old.join(new, list(keys), "anti").unionByName(new))
 
-    def _touched_by(self, changes: DataFrame) -> DataFrame | None:
-        """The stored rows that a merge has to rewrite, or None if there are no changes."""
-        if self.day is None:
-            return self._scan(self._table.path) if changes.count() else None
-        days = distinct_days(changes, self.day)
-        return read_days(self._table, self.schema, self.day, days) if days else None
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).selectExpr(*self.schema.names)
-
-    def _is_interrupted(self) -> bool:
-        return bool(self._pending.names(_READY))
-
-    def _finish(self) -> None:
-        """Copy ready rows into the table. The marker is renamed, so that no half-cleared folder can look ready."""
-        for ready in self._pending.names(_READY):
-            self._write(self.last_merged(), keep_other_days=True)
-            self._pending.move(ready, self._pending, f"{_APPLIED}{ready.removeprefix(_READY)}.{uuid4().hex}")
-
-    def _write(self, rows: DataFrame, keep_other_days: bool) -> None:
-        write_table(
-            rows.selectExpr(*self.schema.names),
-            self._table.path,
-            [self.day] if self.day else [],
-            sort_by=self.sort_by,
-            keep_other_partitions=keep_other_days,
-        )
+    def superseded(self) -> list[str]:
+        """The folders that the published version does not use. They may be removed once no job is running."""
+        parts, unused = self.latest().parts, []
+        for write in self.data.names("write="):
+            folder = Folder(self.data.spark, f"{self.data.path}/{write}")
+            if write in parts.values():
+                unused += [f"{folder.path}/{name}" for name in folder.names(f"{self.part}=") if parts.get(name) != write]
+            else:
+                unused.append(folder.path)
+        return unused

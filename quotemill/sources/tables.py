@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from quotemill.functions.times import batch_day
 from quotemill.schemas import TABLES, ddl
-from quotemill.session import default_settings
 from quotemill.sources.files import Folder
 
 # Everything that a run produces is filed under its day and its stamp.
@@ -16,9 +15,6 @@ BATCH_FOLDERS = ("batch_day", "batch_id")
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-# Without this Spark gathers many small partitions in one task, which opens their files one by one.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -38,12 +34,13 @@ def write_table(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    *,
     sort_by: Sequence[str] = (),
+    *,
     keep_other_partitions: bool = False,
     file_format: str = "parquet",
+    mode: str = "overwrite",
 ) -> None:
-    """Replace a table or, with ``keep_other_partitions``, only the partitions that ``rows`` fall in.
+    """Replace a table or, with ``keep_other_partitions``, only the partitions that ``rows`` fall in; or append.
 
     Rows are rebalanced on the partition columns: a small partition becomes one file, and Spark
     splits a large one over as many tasks as its size calls for.
@@ -52,8 +49,7 @@ def write_table(
         rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
     options = _JSON_OPTIONS if file_format == "json" else {}
     overwrite = "dynamic" if keep_other_partitions else "static"
-    with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if partition_by else {}):
-        rows.write.save(path, file_format, "overwrite", list(partition_by), partitionOverwriteMode=overwrite, **options)
+    rows.write.save(path, file_format, mode, list(partition_by), partitionOverwriteMode=overwrite, **options)
 
 
 def write_batches(rows: DataFrame, path: str, file_format: str = "parquet", below: Sequence[str] = ()) -> None:
@@ -87,9 +83,17 @@ def stored_batches(rows: DataFrame, path: str, file_format: str = "parquet") ->
     return read_batches(rows.sparkSession, path, dict(rows.dtypes), file_format)
 
 
-def distinct_days(rows: DataFrame, day: str) -> list[date | None]:
-    """The values of the date column ``day``; the calendar bounds their number."""
-    return [row[0] for row in rows.selectExpr(day).distinct().collect()]
+def distinct_values(rows: DataFrame, part: str) -> list:
+    """The values of a partition column, such as a day or an hour; the calendar bounds their number."""
+    return [row[0] for row in rows.selectExpr(part).distinct().collect()]
+
+
+def inlined(rows: DataFrame) -> DataFrame:
+    """Compute a job's bookkeeping, one row per batch, and make it part of the plans that use it.
+
+    Spark then knows its size, and filters and projects it without starting a job.
+    """
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
 
 
 def read_days(table: Folder, schema: StructType, day: str, days: Sequence[date | str | None]) -> DataFrame:

@@ -7,6 +7,7 @@ from quotemill.ingest.load import WHOLE_FILE, assign_ids, conform, split_refused
 from quotemill.ingest.transform import transform
 from quotemill.schemas import PLACE
 from quotemill.session import run_together
+from quotemill.sources.landing import PAGE, batch_days
 from quotemill.sources.scratch import Scratch
 from quotemill.sources.tables import write_table
 from quotemill.streaming.running import StreamJob
@@ -16,15 +17,17 @@ from quotemill.warehouse import Warehouse
 def ingest_files(files: DataFrame, warehouse: Warehouse, clock: Clock = utc_now) -> StreamJob:
     """Load a stream of landed files, such as ``watch_landing`` gives.
 
-    The pages of a batch may come days apart, so each file is accepted or refused by itself. An
-    arrival's rows and its quarantine go to folders named after it, which a repeat overwrites.
+    The pages of a batch may come days apart, so each file is accepted or refused by itself. Pages
+    that a backfill has stored are passed over. An arrival's rows and its quarantine go to folders
+    named after it, so a repeat adds nothing.
     """
     history = warehouse.history
     history.create()
 
     def on_arrival(arrived: DataFrame, number: int) -> None:
         def append(accepted: DataFrame, scratch: Scratch) -> None:
-            numbered = assign_ids(accepted, history.last_id(), scratch)
+            stored = history.batches(batch_days(accepted) if history.ledger.latest().parts else [])
+            numbered = assign_ids(accepted.join(stored.select(*PAGE).distinct(), PAGE, "anti"), history.last_id(), scratch)
             history.append(numbered.withColumn("created_at", wall_time(clock())), f"files-{number}")
 
         def quarantine(rows: DataFrame, kind: str) -> None:

@@ -13,8 +13,7 @@ from quotemill.marts.prices import BY_DAY, priced
 from quotemill.session import cached
 from quotemill.sources.files import Folder
 from quotemill.sources.merged import MergedTable
-from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import distinct_days, empty_table, read_days, write_table
+from quotemill.sources.tables import distinct_values, empty_table, read_days, write_table
 from quotemill.streaming.running import StreamJob, accumulate
 
 _SIGHTING = ("extraction_timestamp as first_seen", "extraction_timestamp as last_seen", "1L as observations")
@@ -71,7 +70,8 @@ def listing_spells(history: DataFrame, folder: str, gap_hours: int = 48) -> Stre
     """The spells during which each coin is listed; a gap of more than ``gap_hours`` ends one.
 
     An arrival is first reduced to one stretch per coin and day, so that joining a coin's stretches
-    to its stored spells takes one row per day however often the coin was polled.
+    to its stored spells takes one row per day however often the coin was polled. Spells are filed by
+    the day on which they end, and only the days that gain or lose a spell are rewritten.
     """
     if gap_hours < 24:
         raise ValueError("gap_hours must be at least 24")
@@ -83,16 +83,21 @@ def listing_spells(history: DataFrame, folder: str, gap_hours: int = 48) -> Stre
         numbered = stored.unionByName(arrived).selectExpr("*", starts).selectExpr(
             "*", f"sum(starts) over ({order}) as spell"
         )
-        return numbered.groupBy("coin_id", "spell").agg(*map(F.expr, _SIGHTINGS))
+        return numbered.groupBy("coin_id", "spell").agg(*map(F.expr, _SIGHTINGS), F.expr("max(end_day) as end_day"))
 
     def on_arrival(arrived: DataFrame, number: int) -> None:
-        stretches = arrived.groupBy("coin_id", F.expr("to_date(first_seen) as day")).agg(*map(F.expr, _SIGHTINGS))
-        table.merge(stretches.drop("day"), join_stretches, token=str(number))
-
-    sightings = history.where("extraction_timestamp is not null").selectExpr("coin_id", *_SIGHTING)
-    table = MergedTable(history.sparkSession, f"{folder}/table", sightings.schema)
+        with cached(arrived.groupBy("coin_id", "end_day").agg(*map(F.expr, _SIGHTINGS))) as stretches:
+            gap = f"interval {gap_hours} hours"
+            reach = stretches.selectExpr("coin_id as coin", f"first_seen - {gap} as since", f"last_seen + {gap} as until")
+            recent = table.read().where(F.col("end_day") >= reach.selectExpr("to_date(min(since))").scalar())
+            met = recent.join(reach, F.expr("coin_id = coin and last_seen >= since and first_seen <= until"), "semi")
+            table.merge(stretches, join_stretches, token=str(number), also=distinct_values(met, "end_day"))
+
+    timed = history.where("extraction_timestamp is not null")
+    sightings = timed.selectExpr("coin_id", *_SIGHTING, "to_date(extraction_timestamp) as end_day")
+    table = MergedTable(history.sparkSession, f"{folder}/table", sightings.schema, "end_day")
     table.create()
-    return StreamJob(sightings, on_arrival, f"{folder}/checkpoint", table.read)
+    return StreamJob(sightings, on_arrival, f"{folder}/checkpoint", lambda: table.read().drop("end_day"))
 
 
 def distinct_quotes(history: DataFrame, folder: str) -> StreamJob:
@@ -110,7 +115,7 @@ def distinct_quotes(history: DataFrame, folder: str) -> StreamJob:
     def on_arrival(arrived: DataFrame, number: int) -> None:
         first = (F.expr(f"min_by({name}, id) as {name}") for name in ("id", "current_price", "extraction_timestamp"))
         with cached(arrived.groupBy(*key, "quote_date").agg(*first)) as quotes:
-            stored = read_days(table, rows.schema, "quote_date", distinct_days(quotes, "quote_date"))
+            stored = read_days(table, rows.schema, "quote_date", distinct_values(quotes, "quote_date"))
             new = quotes.join(stored.where(f"arrival < {number}"), key, "anti").withColumn("arrival", F.lit(number))
             write_table(new, table.path, ["quote_date", "arrival"], keep_other_partitions=True)
 
@@ -122,7 +127,7 @@ def distinct_quotes(history: DataFrame, folder: str) -> StreamJob:
 
 def close_spans(closes: DataFrame) -> DataFrame:
     """Each close with the day of the coin's next one: it is the last close for the days after it up to that day."""
-    next_date = f"lead(extract_date) over ({BY_DAY}) as next_date"
+    next_date = f"lead(extract_date, 1, date'9999-12-31') over ({BY_DAY}) as next_date"
     return closes.selectExpr("coin_id", "extract_date as close_date", "close_price", next_date)
 
 
@@ -132,9 +137,11 @@ def with_last_close(rows: DataFrame, spans: DataFrame) -> DataFrame:
     ``close_spans`` are cut down to the days that the rows have, so the as-of join is an equality join.
     """
     dated = with_extract_date(priced(rows))
-    days = F.lit(distinct_days(dated, "extract_date")).cast("array<date>")
-    covered = "explode(filter(days, day -> day > close_date and day <= coalesce(next_date, day))) as extract_date"
-    found = spans.withColumn("days", days).selectExpr("coin_id", "close_date", "close_price", covered)
+    days = distinct_values(dated, "extract_date")
+    near = spans.where((F.col("next_date") >= min(days, default=None)) & (F.col("close_date") < max(days, default=None)))
+    covered = "explode(filter(days, day -> day > close_date and day <= next_date)) as extract_date"
+    found = near.withColumn("days", F.lit(days).cast("array<date>"))
+    found = found.selectExpr("coin_id", "close_date", "close_price", covered)
     return dated.join(found, list(COIN_DAY), "left").select(
         *("id", "coin_id", "extraction_timestamp", "current_price", "close_date", "close_price"),
         percent_change("current_price", "close_price").alias("change_pct"),
@@ -142,8 +149,14 @@ def with_last_close(rows: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def change_since_close(history: DataFrame, closes: DataFrame, folder: str) -> StreamJob:
-    """Append each incoming observation with its coin's last stored close and the change since then."""
-    spark, spans = history.sparkSession, materialize(close_spans(closes), "closes")
+    """Append each incoming observation with its coin's last stored close and the change since then.
+
+    The closes are filed by the day on which they are superseded, so an arrival skips all that ended before it.
+    """
+    spark, spans = history.sparkSession, close_spans(closes)
+    filed = MergedTable(spark, f"{folder}/closes", spans.schema, "next_date")
+    filed.rebuild(spans)
+    spans = filed.read()
     schema = with_last_close(empty_table(spark, dict(history.dtypes)), spans).schema
     table = Folder(spark, f"{folder}/table")
     table.create()

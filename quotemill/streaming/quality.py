@@ -25,49 +25,51 @@ _SUMS = [f"sum({name}) as {name}" for name in ("row_count", *NULL_COUNTS)]
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("load_date", "load_hour", "id").agg(*map(F.expr, _SUMS))
+    return tallies.groupBy("hour_stamp", "load_hour", "id").agg(*map(F.expr, _SUMS))
 
 
 def _tallies(rows: DataFrame) -> DataFrame:
     """Counts per load hour and id, the finest grain that the tests need."""
     nulls = (f"int({column} is null) as {name}" for name, column in NULL_COUNTS.items())
     single = rows.withColumn("load_hour", hour_start("created_at"))
-    return _add_up(single.selectExpr("to_date(created_at) as load_date", "load_hour", "id", "1 as row_count", *nulls))
+    stamp = "translate(left(string(created_at), 13), ' -', '_') as hour_stamp"
+    return _add_up(single.selectExpr(stamp, "load_hour", "id", "1 as row_count", *nulls))
 
 
 def _hours(tallies: DataFrame) -> DataFrame:
     repeated = f"count_if({_IS_REPEATED}) as repeated_ids"
-    hours = tallies.groupBy("load_date", "load_hour").agg(*map(F.expr, [*_SUMS, repeated]))
+    hours = tallies.groupBy("hour_stamp", "load_hour").agg(*map(F.expr, [*_SUMS, repeated]))
     return hours.selectExpr("*", f"if({' + '.join(NULL_COUNTS)} + repeated_ids = 0, 'pass', 'warn') as status")
 
 
 def monitor_quality(rows: DataFrame, folder: str) -> StreamJob:
     """Keep failure counts per load hour in ``hours``, and the failures in ``null_rows`` and ``repeated_ids``.
 
-    Copies of an id are found also when they arrive separately. Failures never stop the stream.
+    Copies of an id are found also when they arrive separately. Failures never stop the stream. All
+    tables are filed by the hour, so an arrival rewrites only the hours in which its rows were loaded.
     """
     spark = rows.sparkSession
-    tallies = MergedTable(spark, f"{folder}/tallies", _tallies(rows).schema, "load_date")
+    tallies = MergedTable(spark, f"{folder}/tallies", _tallies(rows).schema, "hour_stamp")
     hours = Folder(spark, f"{folder}/hours")
     hours.create()
 
-    def replace_days(result: DataFrame, path: str) -> None:
-        write_table(result, path, ["load_date"], keep_other_partitions=True)
+    def replace_hours(result: DataFrame, path: str) -> None:
+        write_table(result, path, ["hour_stamp"], keep_other_partitions=True)
 
     def on_arrival(arrived: DataFrame, number: int) -> None:
         if not tallies.merge(_tallies(arrived), lambda old, new: _add_up(old.unionByName(new)), token=str(number)):
             return
-        touched = tallies.last_merged()
-        repeated = touched.where(_IS_REPEATED).selectExpr("load_date", "load_hour", "id", "row_count as n_records")
+        touched = tallies.published().read_last_write()
+        repeated = touched.where(_IS_REPEATED).selectExpr("hour_stamp", "load_hour", "id", "row_count as n_records")
         with_nulls = null_failures(arrived, list(NULL_COUNTS.values()))
         run_together(
             spark,
-            lambda: replace_days(_hours(touched), hours.path),
-            lambda: replace_days(repeated, f"{folder}/repeated_ids"),
+            lambda: replace_hours(_hours(touched), hours.path),
+            lambda: replace_hours(repeated, f"{folder}/repeated_ids"),
             lambda: write_table(with_nulls, f"{folder}/null_rows/arrival={number}"),
         )
 
     def result() -> DataFrame:
-        return spark.read.schema(_hours(_tallies(rows)).schema).parquet(hours.path).drop("load_date")
+        return spark.read.schema(_hours(_tallies(rows)).schema).parquet(hours.path).drop("hour_stamp")
 
     return StreamJob(rows, on_arrival, f"{folder}/checkpoint", result)

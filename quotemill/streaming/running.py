@@ -35,9 +35,7 @@ class StreamJob:
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume with a trigger of ``DataStreamWriter``, such as ``processingTime="1 hour"``."""
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        spark = self.stream.sparkSession
-        one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, _STATE_ON_DISK | one_store_per_core):
+        with default_settings(self.stream.sparkSession, _STATE_ON_DISK):
             return writer.foreachBatch(self.on_arrival).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:

@@ -1,10 +1,12 @@
 """One output folder with everything that the jobs write, and the names of its four relations."""
 
+from collections.abc import Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quotemill.ingest.load import REFUSED
 from quotemill.marts.daily import DAILY_METRICS, STORED_DAILY
 from quotemill.marts.leaderboards import TOP_PERFORMERS
 from quotemill.marts.staging import staged_prices
@@ -14,6 +16,9 @@ from quotemill.sources.merged import MergedTable
 
 RELATIONS = ("price_history", "staged_prices", "daily_metrics", "top_performers")
 
+# An entry is closed, and kept, once its batch has been loaded without it being refused again.
+QUARANTINE_ENTRY = {**REFUSED, "is_open": "boolean", "batch_day": "string"}
+
 # Two warehouses of one session may publish under the same names at the same time.
 _views_lock = Lock()
 
@@ -34,22 +39,24 @@ class Warehouse:
         self.processed = f"{self.root}/processed"
         self.unreadable_files = f"{self.root}/quarantine/files"
         self.rejected_records = f"{self.root}/quarantine/records"
-        self.refused_records = f"{self.root}/quarantine/refused"
         self.stream_quarantine = f"{self.root}/quarantine/stream"
-        self.leaderboards = f"{self.root}/marts/top_performers"
         self.test_failures = f"{self.root}/test_failures"
         self.run_reports = f"{self.root}/reports/runs"
         self.dashboard = f"{self.root}/reports/dashboard"
         self.checkpoints = f"{self.root}/checkpoints"
 
         self.history = History(spark, f"{self.root}/history", base)
-        self.daily = MergedTable(
-            spark,
-            f"{self.root}/marts/daily_metrics",
-            StructType.fromDDL(ddl(STORED_DAILY)),
-            day="extract_date",
-            sort_by=["market_cap_rank"],
-        )
+        self.daily = self._table("marts/daily_metrics", STORED_DAILY, "extract_date", ["market_cap_rank"])
+        self.leaderboards = self._table("marts/top_performers", TOP_PERFORMERS)
+        self.refused_records = self._table("quarantine/refused", QUARANTINE_ENTRY, "batch_day")
+
+    def _table(self, name: str, columns: Mapping[str, str], *layout: object) -> MergedTable:
+        return MergedTable(self.spark, f"{self.root}/{name}", StructType.fromDDL(ddl(columns)), *layout)
+
+    def superseded(self) -> list[str]:
+        """The folders of old table versions, for a retention job to remove while no other job runs."""
+        tables = (self.daily, self.leaderboards, self.refused_records, self.history.ledger)
+        return [folder for table in tables for folder in table.superseded()]
 
     def publish(self, relation: str) -> DataFrame:
         """Point the view of one of ``RELATIONS`` at what is stored now, and read through that view."""
@@ -57,7 +64,7 @@ class Warehouse:
             "price_history": self.history.read,
             "staged_prices": lambda: staged_prices(self.history.read()),
             "daily_metrics": lambda: self.daily.read().selectExpr(*DAILY_METRICS),
-            "top_performers": lambda: self.spark.read.schema(ddl(TOP_PERFORMERS)).parquet(self.leaderboards),
+            "top_performers": self.leaderboards.read,
         }
         rows = definitions[relation]()
         with _views_lock:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.plans.definitions import definition
 from quotemill.schemas import TABLES
@@ -32,8 +33,9 @@ def pick(rows: list[dict], *columns: str) -> list[tuple]:
     return sorted(picked, key=lambda values: [(value is None, value) for value in values])
 
 
-def assert_same_rows(actual: list[dict], expected: list[dict], ignore: Sequence[str] = ()) -> None:
+def assert_same_rows(actual: list[dict], expected: list[dict], ignore: Sequence[str] = (), may_be_empty=False) -> None:
     """The same columns and the same rows in any order; doubles may differ in their last bits."""
+    assert expected or may_be_empty, "an empty expectation proves nothing"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     if not expected:
         return
@@ -71,3 +73,8 @@ class Stop(Exception):
 
 def stop(*_, **__) -> None:
     raise Stop("stopped by the test")
+
+
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """``rows``, but the tasks that write them fail, after the job has begun."""
+    return rows.where(F.raise_error("stopped by the test").isNull())

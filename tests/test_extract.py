@@ -1,16 +1,15 @@
 """Fetching pages and landing them. The replies are made up for these tests."""
 
 import json
+import random
 from pathlib import Path
 from urllib.parse import unquote
 
-import pytest
-
 from quotemill.jobs.ingest import extract
 from quotemill.schemas import REQUEST_LOG
 from quotemill.sources.endpoint import HttpEndpoint, RecordedEndpoint, listing_pages
 from quotemill.sources.files import Folder, partition_name
-from quotemill.sources.landing import land, read_landed_days, read_landing
+from quotemill.sources.landing import land, read_landed_days, read_landing, with_given_names
 from tests.samples import files_of, frame_of, reply, snapshot
 from tests.support import data_files, values
 
@@ -55,18 +54,28 @@ def test_a_retry_asks_the_live_endpoint_only_for_the_failed_pages(spark, tmp_pat
     assert "order=market_cap_desc&per_page=50" in live.page_url(1)
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_landed_files_keep_their_names_and_text(spark, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(Folder, "mounted_path", lambda self: None)
+def test_landed_files_keep_their_names_and_text(spark, tmp_path):
     snapshots = [
-        snapshot("20250101_000000", 2, '[\n  "ж"\n]'), snapshot("a+b c/é=100%", 1, ""), snapshot("007", 3, "x")
+        snapshot("a+b c/é=100%", 1, ""),
+        snapshot("20250101_000000", 2, '[\n  "ж"\n]'),
+        {**snapshot("20250101_000000", 2, "again"), "file_name": "n" * 250},
+        snapshot("20250101_000000", 3, "next"),
+        snapshot("007", -3, "x"),
+        snapshot("", 1, "no stamp"),
     ]
     folder = str(tmp_path / "with blank")
     land(files_of(spark, *snapshots), folder)
     expected = [(file["file_name"], file["batch_id"], file["page"], file["body"] + "\n") for file in snapshots]
-    assert values(read_landing(spark, folder)) == sorted(expected)
-    assert values(read_landed_days(spark, folder, ["a+b c/é="])) == [expected[1]]
+    assert values(with_given_names(read_landing(spark, folder), folder)) == sorted(expected)
+    assert values(read_landed_days(spark, folder, ["a+b c/é="])) == expected[:1]
+
+
+def test_consecutive_pages_share_a_folder_and_keep_their_numbers(spark, tmp_path):
+    numbers = [*range(1, 25), *range(997, 1003)]
+    pages = spark.createDataFrame([(n,) for n in random.Random(0).sample(numbers, 30)], "page int")
+    land(pages.selectExpr("'run' as batch_id", "page", "string(page) as body"), str(tmp_path))
+    assert values(read_landing(spark, str(tmp_path)), "page", "body") == [(n, f"{n}\n") for n in numbers]
+    assert {Path(name).parent.name for name in data_files(str(tmp_path))} == {"page=1", "page=997", "page=1000"}
 
 
 def test_a_flat_folder_of_stamped_files_is_read_too_even_those_of_no_length(spark, tmp_path):

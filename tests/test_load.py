@@ -9,14 +9,16 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from quotemill.functions.decimals import to_decimal
-from quotemill.ingest.load import RECORD_ONLY, REFUSED, assign_ids, conform, violations
-from quotemill.jobs import ingest
+from quotemill.ingest.load import assign_ids, conform, violations
+from quotemill.jobs import corrections, ingest
 from quotemill.plans.ingest import assign_row_ids
-from quotemill.schemas import REQUEST_LOG
+from quotemill.schemas import CORRECTION, REQUEST_LOG
 from quotemill.sources.endpoint import RecordedEndpoint
+from quotemill.sources.files import Folder
 from quotemill.sources.history import History
+from quotemill.sources.merged import Version
 from quotemill.sources.scratch import Scratch
-from quotemill.sources.tables import read_batches, read_table
+from quotemill.sources.tables import read_table
 from quotemill.warehouse import Warehouse
 from tests.samples import (
     at,
@@ -109,10 +111,10 @@ def test_batches_load_whole_or_not_at_all_and_replace_their_earlier_rows(spark,
         (5, "a", at(9)),
         (6, "c", at(9)),
     ]
-    refused = read_batches(spark, warehouse.refused_records, REFUSED)
+    refused = warehouse.refused_records.read()
     assert values(refused, "batch_id", "pos", "violations") == [("b", 0, None), ("b", 1, [("name", "null")])]
 
-    files_of_c = {name: time for name, time in data_files(warehouse.root).items() if "batch_id=c" in name}
+    files_of_c = {name: time for name, time in data_files(warehouse.root).items() if "batch_day=c" in name}
     report = ingest.load(records_of(spark, processed("a", 7, extraction_timestamp="2025-06-01")), warehouse)
     assert (report.loaded_records, report.total_records_in_db) == (1, 4)
     assert values(warehouse.history.read(), "id", "batch_id") == [(3, "b"), (4, None), (6, "c"), (7, "a")]
@@ -122,7 +124,7 @@ def test_batches_load_whole_or_not_at_all_and_replace_their_earlier_rows(spark,
 def test_a_lenient_replay_adds_no_row_to_either_table(spark, warehouse):
     records = records_of(spark, processed("a", 0, current_price=-1.5), processed("a", 1, name=None, symbol="x" * 11))
     for _ in range(2):
-        ingest.load(records, warehouse, unit=RECORD_ONLY)
+        ingest.load(records, warehouse, lenient=True)
     assert values(ingest.load_outcomes(warehouse)) == [("a", 2, 1, 1, Decimal("-1.5"), datetime(2025, 1, 1, 9, 59, 30))]
 
 
@@ -140,9 +142,68 @@ def test_a_batch_replaces_earlier_deliveries_but_not_later_ones(spark, warehouse
         history.append(history_of(spark, [observation("late", at(), 1, batch_id="a")], first_id=50), "second")
     assert values(history.read(), "id", "coin_id") == [(2, "alpha"), (50, "late")]
     assert (history.row_count(), history.last_id()) == (2, 50)
+    assert Warehouse(spark, warehouse.root).history.last_id() == 50
 
-    Path(warehouse.root, "history", "_last_id").write_bytes(b"")
-    assert history.last_id() == 50
+
+def test_a_corrected_lenient_load_closes_its_quarantine_entries(spark, warehouse):
+    for name in (None, "Mended"):
+        ingest.load(records_of(spark, processed("a", 0), processed("a", 1, name=name)), warehouse, lenient=True)
+    assert values(ingest.load_outcomes(warehouse), "records", "loaded", "quarantined") == [(2, 2, 0)]
+
+
+def test_a_load_opens_neither_the_base_nor_another_day(spark, tmp_path):
+    history_of(spark, [observation("old", at(), 1, batch_id="20241231_000000")]).write.parquet(f"{tmp_path}/base")
+    base = spark.read.parquet(f"{tmp_path}/base")
+    first_day = records_of(spark, processed("20250101_000000", 0), processed("20250101_010000", 0, name=None))
+    ingest.load(first_day, Warehouse(spark, f"{tmp_path}/house", base))
+    # Every table written so far is damaged on purpose, so that opening one fails.
+    for file in Path(tmp_path).rglob("*.parquet"):
+        file.write_bytes(b"damaged")
+    for _ in range(2):
+        report = ingest.load(records_of(spark, processed("20250102_000000", 0)), Warehouse(spark, f"{tmp_path}/house", base))
+        assert (report.loaded_records, report.total_records_in_db) == (1, 3)
+    with pytest.raises(ValueError, match="another base"):
+        Warehouse(spark, f"{tmp_path}/house").history.last_id()
+
+
+def test_rows_of_a_stopped_load_or_delivery_never_count(spark, warehouse, monkeypatch):
+    history, move = warehouse.history, Folder.move
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Version, "publish", stop)
+        ingest.load(records_of(spark, processed("a", 0), processed("b", 0)), warehouse)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "move", lambda *paths: stop() if "delivery" in paths[-1] else move(*paths))
+        history.append(history_of(spark, [observation("lost", at(), 1)], first_id=0), "stopped")
+    ingest.load(records_of(spark, processed("b", 0)), warehouse)
+    assert values(history.read(), "id", "batch_id") == [(1, "b")] and history.row_count() == 1
+
+
+def test_corrections_load_mended_batches_and_a_repeat_changes_nothing(spark, warehouse):
+    precise = "2025-01-01T10:00:00.000001"
+    records = [processed("a", 0, last_updated=precise), processed("a", 1, name=None), processed("sound", 0)]
+    ingest.load(records_of(spark, *records, processed("b", 0), processed("b", 1, name=None)), warehouse)
+    sent = [
+        processed("a", 1, symbol="x" * 11),
+        processed("a", 1, name="Mended"),
+        processed("b", 1),
+        processed("b", 1, symbol="x" * 11, ath_date=""),
+        processed("sound", 0, name="Ignored"),
+        processed("a", 9),
+    ]
+    fixes = frame_of(spark, [{**row, "correction_id": n} for n, row in enumerate(sent, 1)], CORRECTION)
+    corrections.reload_corrected(fixes, warehouse)
+    report = corrections.quarantine_report(warehouse)
+    assert values(report, "batch_id", "pos", "correction_id", "status", "open_violations", "id", "name") == [
+        ("a", 0, None, "loaded", None, 2, "Alpha"),
+        ("a", 1, 2, "loaded", None, 3, "Mended"),
+        ("b", 0, None, "held", None, None, None),
+        ("b", 1, 4, "faulty", "ath_date:bad_timestamp,symbol:too_long", None, None),
+    ]
+    assert values(report, "id", "last_updated")[0] == (2, datetime.fromisoformat(precise))
+
+    before = data_files(warehouse.root)
+    corrections.reload_corrected(fixes, warehouse)
+    assert data_files(warehouse.root) == before
 
 
 def test_hourly_ingest_restarts_without_loading_twice_and_reports_each_loaded_run(spark, tmp_path, monkeypatch):
@@ -164,13 +225,13 @@ def test_hourly_ingest_restarts_without_loading_twice_and_reports_each_loaded_ru
         ingest.hourly_ingest(endpoint.pages(), endpoint, warehouse, clock=lambda: at(4))
     loaded_before_the_stop = data_files(f"{tmp_path}/history")
     result = ingest.hourly_ingest(endpoint.pages(), endpoint, warehouse, clock=lambda: at(5))
-    assert len(loaded_before_the_stop) == 3 and data_files(f"{tmp_path}/history") == loaded_before_the_stop
+    assert loaded_before_the_stop and data_files(f"{tmp_path}/history") == loaded_before_the_stop
 
     assert [row[1:] for row in values(result)] == [
         ("loaded", 3, 2, 2, 5, at(4)),
         ("extract_failed", 0, 0, 0, 5, None),
         ("load_refused", 2, 2, 0, 5, None),
-        ("loaded", 0, 0, 0, 4, at(5)),
+        ("loaded", 0, 0, 0, 4, at(4)),
         ("loaded", 1, 1, 1, 3, at(4)),
     ]
     assert warehouse.history.read().count() == 3

@@ -1,30 +1,21 @@
 """Merges, repairs and compaction, also when they are stopped half way."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
 from quotemill.jobs import build, compaction, current_quotes, repair
+from quotemill.jobs.catalog import CatalogWarehouse, catalog_report
 from quotemill.jobs.export import export_ranked
+from quotemill.marts import versions
 from quotemill.schemas import HISTORY
 from quotemill.session import default_settings
-from quotemill.sources.merged import MergedTable
+from quotemill.sources import merged
+from quotemill.sources.merged import Version
 from quotemill.sources.scratch import Scratch
+from quotemill.sources.tables import write_table
 from quotemill.warehouse import Warehouse
 from tests.samples import at, daily_of, history_of, observation
-from tests.support import Stop, data_files, stop, values
-
-
-def _stop_after_clearing(pattern: str, root: str):
-    """A table write that is killed between removing the old files and committing the new ones."""
-
-    def write(*_, **__):
-        for file in Path(root).glob(pattern):
-            file.unlink()
-        stop()
-
-    return write
+from tests.support import Stop, data_files, failing_midway, stop, values
 
 
 def test_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, tmp_path, monkeypatch):
@@ -43,19 +34,21 @@ def test_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, tmp_path,
     ]
     warehouse, increment = Warehouse(spark, str(tmp_path), history_of(spark, old)), history_of(spark, new, first_id=10)
     build.rebuild_marts(warehouse)
-    first_day = data_files(f"{tmp_path}/marts/daily_metrics/extract_date=2025-01-01")
-    expected = [("a", 1), ("a", 2), ("a", None), ("b", 30), ("c", 50)]
+    before, old_rows = warehouse.daily.published(), values(warehouse.publish("daily_metrics"))
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(
-            MergedTable, "_write", _stop_after_clearing("marts/daily_metrics/*01-02/*.parquet", warehouse.root)
-        )
+        warehouse.history.append(increment, "late")
+        patch.setattr(Version, "publish", stop)
         build.refresh_marts(warehouse, increment, "late")
-    assert values(warehouse.publish("daily_metrics"), "coin_id", "current_price") == expected
+    assert values(warehouse.publish("daily_metrics")) == old_rows
 
+    files = data_files(warehouse.daily.data.path)
     build.refresh_marts(warehouse, increment, "late")
-    assert values(spark.read.parquet(f"{tmp_path}/marts/daily_metrics"), "coin_id", "current_price") == expected
-    assert first_day and data_files(f"{tmp_path}/marts/daily_metrics/extract_date=2025-01-01") == first_day
+    expected = [("a", 1), ("a", 2), ("a", None), ("b", 30), ("c", 50)]
+    assert values(Warehouse(spark, str(tmp_path)).publish("daily_metrics"), "coin_id", "current_price") == expected
+    assert list(dict(before.parts.items() & warehouse.daily.published().parts.items())) == ["extract_date=2025-01-01"]
+    assert len(data_files(warehouse.daily.data.path).items() ^ files.items()) == 3
+    assert values(before.read().drop("id", "extraction_timestamp")) == old_rows and len(warehouse.daily.superseded()) == 3
     assert set(values(warehouse.publish("top_performers"), "coin_id")) == {("c",)}
     assert warehouse.history.read().count() == len(old + new)
 
@@ -74,23 +67,71 @@ def test_a_stopped_upsert_leaves_the_old_or_the_new_quotes(spark, tmp_path, monk
     assert values(table.read(), "coin_id", "current_price") == [("a", 1), ("b", 1), ("c", 1)]
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(MergedTable, "_write", _stop_after_clearing("quotes/*.parquet", str(tmp_path)))
+        patch.setattr(Version, "publish", stop)
         current_quotes.upsert_quotes(table, increment)
-    merged = [("a", 1, "kept"), ("b", 2, "updated"), ("c", 1, "kept"), ("d", 2, "inserted")]
-    assert values(table.read(), "coin_id", "current_price", "action") == merged
+    assert values(table.read(), "coin_id", "current_price") == [("a", 1), ("b", 1), ("c", 1)]
 
     current_quotes.upsert_quotes(table, increment)
-    assert values(table.read(), "coin_id", "current_price") == [row[:2] for row in merged]
+    expected = [("a", 1, "kept"), ("b", 2, "updated"), ("c", 1, "kept"), ("d", 2, "inserted")]
+    assert values(current_quotes.read_quotes(table), "coin_id", "current_price", "action") == expected
+
+    buckets = table.published().parts
+    current_quotes.upsert_quotes(table, increment.where("coin_id = 'b'"))
+    assert values(current_quotes.read_quotes(table), "coin_id", "current_price", "action") == [
+        (*row[:2], "kept") for row in expected
+    ]
+    assert len(buckets.items() - table.published().parts.items()) == 1 < len(buckets)
+
+
+def test_a_rebuild_that_fails_while_writing_leaves_everything_published(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), history_of(spark, [observation("a", at(0), 1)]))
+    build.stage_release(warehouse).publish()
+    before = values(build.published_figures(warehouse))
+    assert before == [(1, at(0).date(), 1, 2, 1050, at(0))]
+    warehouse.history.append(history_of(spark, [observation("a", at(1), 2)], first_id=2), "more")
+
+    with monkeypatch.context() as patch:
+        for module in (merged, build):
+            patch.setattr(module, "write_table", lambda rows, *rest, **named: write_table(failing_midway(rows), *rest, **named))
+        for job in (build.rebuild_daily, build.rebuild_leaderboards, build.publish_dashboard):
+            with pytest.raises(Exception, match="stopped by the test"):
+                job(warehouse)
+    overtaken = build.stage_release(warehouse)
+    assert values(build.published_figures(warehouse)) == before
+
+    build.stage_release(warehouse).publish()
+    assert values(build.published_figures(warehouse)) == [(2, at(1).date(), 3, 2, 1050, at(1))]
+    with pytest.raises(OSError):
+        overtaken.publish()
+
+
+def test_catalog_names_are_replaced_and_other_relations_are_left_alone(spark, tmp_path):
+    namespaces = ("own_sources", "own_staging", "own_marts")
+    warehouse = CatalogWarehouse(spark, str(tmp_path / "with blank"), namespaces)
+    warehouse.register(history_of(spark, [observation("old", at(), 9)]))
+    spark.sql("create or replace view own_marts.other as select 1 as one")
+    warehouse.register(history_of(spark, [observation("a", at(0), 1), observation("b", at(0), None)]))
+    warehouse.append(history_of(spark, [observation("c", at(1), -4)]))
+
+    reader = spark.newSession()
+    assert values(catalog_report(reader, namespaces).drop("table_schema")) == [
+        ("daily_metrics", "BASE TABLE", 1, 1, 1),
+        ("price_history", "BASE TABLE", 3, 3, -3),
+        ("staged_prices", "VIEW", 2, 2, 1),
+        ("top_performers", "BASE TABLE", 2, 1, 2),
+    ]
+    assert values(reader.table("own_marts.other")) == [(1,)]
 
 
-def test_what_is_left_of_a_finished_merge_is_never_applied_again(spark, tmp_path):
-    table = current_quotes.quote_table(spark, str(tmp_path / "quotes"))
-    current_quotes.upsert_quotes(table, history_of(spark, [observation("a", at(), 1)]))
-    for pattern in ("*.parquet", "_APPLIED*"):
-        for file in (tmp_path / "quotes.merge").glob(pattern):
-            file.unlink()
-    current_quotes.upsert_quotes(table, history_of(spark, [observation("b", at(), 1)]))
-    assert values(table.read(), "coin_id") == [("a",), ("b",)]
+def test_a_build_knows_only_the_rows_loaded_by_its_time(spark):
+    loads = [(1, at(hours=6)), (2, at(hours=6, microseconds=1)), (3, at(hours=12)), (0, at(hours=13)), (9, None)]
+    history = history_of(spark, [observation("a", at(hours=hour), hour, created_at=time) for hour, time in loads])
+    reloaded = history_of(spark, [observation("a", at(hours=3), 30, created_at=at(2))], first_id=3)
+    known = versions.daily_versions(history, reloaded)
+    assert values(known, "version", "known_from", "known_to", "current_price") == [
+        (1, at(hours=6), at(hours=12), 1), (2, at(hours=12), at(2), 3), (3, at(2), None, 30)
+    ]
+    assert values(versions.as_of(known, at(hours=12)), "current_price") == [(3,)]
 
 
 def test_repair_keeps_the_last_copy_and_audits_the_others(spark, tmp_path):
@@ -119,7 +160,10 @@ def test_compaction_resumes_skips_sound_days_and_follows_late_rows(spark, tmp_pa
     assert len(data_files(path)) == 3 and switched.items() <= data_files(path).items()
 
     grown = history_of(spark, [*rows, *[observation("late", at(0), 1)] * 30])
+    writes, write_days = [], compaction._write_days
+    monkeypatch.setattr(compaction, "_write_days", lambda *arguments: writes.append(write_days(*arguments)))
     compacted = compaction.compact(grown, path, rows_per_file=10)
+    assert len(writes) == 1
     assert values(compacted, *HISTORY) == values(grown)
     late_day, *other_days = [files for _, files in values(compaction.day_report(compacted), "extract_date", "files")]
     assert 1 < late_day <= 4 and other_days == [1, 1]

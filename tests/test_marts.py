@@ -148,7 +148,7 @@ def test_end_to_end_finishes_after_a_stop_without_repeating_rows(spark, warehous
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(build, "rebuild_daily", stop)
         build.end_to_end(warehouse.landing, warehouse)
-    assert not data_files(warehouse.leaderboards)
+    assert not data_files(warehouse.leaderboards.path)
 
     build.end_to_end(warehouse.landing, warehouse)
     assert warehouse.history.read().count() == 2

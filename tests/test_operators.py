@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.analytics import feed
 from quotemill.operators import series
+from quotemill.marts.summaries import latest_extraction
 from quotemill.operators.components import components
 from quotemill.operators.median import exact_median
 from quotemill.operators.walks import map_short_series
@@ -80,6 +81,7 @@ def test_the_daily_mart_is_one_shuffle_of_reduced_and_pruned_rows(spark, given_d
 def test_the_latest_day_is_scanned_from_its_first_id_on(spark, given_dir):
     with default_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         assert "GreaterThanOrEqual(id," in _plan(inputs.last_day(spark, given_dir))
+        assert "GreaterThanOrEqual(id," in _plan(latest_extraction(inputs.history(spark, given_dir)))
 
 
 def test_removing_reloads_and_finding_neighbours_share_a_shuffle_and_a_sort(spark, given_dir):

@@ -6,15 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill.jobs import build
+from quotemill.jobs.ingest import backfill
 from quotemill.marts.prices import closes
 from quotemill.plans import inputs, streams
 from quotemill.schemas import HISTORY, ddl
 from quotemill.sources.landing import land, watch_landing
 from quotemill.streaming import ingest, market, marts, quality
-from quotemill.streaming.running import replay_table
+from quotemill.streaming.running import StreamJob, replay_table
 from quotemill.warehouse import Warehouse
 from tests.samples import at, coin_record, files_of, history_of, observation, snapshot
-from tests.support import assert_same_rows, pick, rows_of, sql_rows, stop, values
+from tests.support import assert_same_rows, data_files, pick, rows_of, sql_rows, stop, values
 
 
 def _killed_and_resumed(job):
@@ -28,6 +29,10 @@ def _killed_and_resumed(job):
     return rows_of(job.catch_up())
 
 
+def _new_partitions(folder, files_before):
+    return [name.split("/")[-2] for name, _ in data_files(folder).items() ^ files_before.items()]
+
+
 def _two_arrivals(spark, data_dir, table="price_history"):
     return replay_table(spark, data_dir, table, arrivals=2)
 
@@ -120,8 +125,42 @@ def test_a_late_row_joins_the_spells_that_it_bridges(inbox, tmp_path):
     job = market.listing_spells(stream, str(tmp_path))
     deliver(observation("a", at(0), 1), observation("a", at(4), 1), observation("a", at(6, microseconds=1), 1))
     assert job.catch_up().count() == 3
+    files = data_files(f"{tmp_path}/table/_data")
     deliver(observation("a", at(2), None))
     assert values(job.catch_up(), "first_seen", "observations") == [(at(0), 3), (at(6, microseconds=1), 1)]
+    assert _new_partitions(f"{tmp_path}/table/_data", files) == ["end_day=2025-01-05"]
+
+
+def test_the_monitor_rewrites_only_the_hour_of_an_arrival(inbox, tmp_path):
+    stream, deliver = inbox
+    job = quality.monitor_quality(stream, str(tmp_path))
+    deliver(*(observation("a", at(), 1, created_at=at(hours=hour)) for hour in (1, 2)))
+    job.catch_up()
+    files = data_files(f"{tmp_path}/tallies/_data")
+    deliver(observation("a", at(), 1, created_at=at(hours=1.5)))
+    assert values(job.catch_up(), "load_hour", "repeated_ids") == [(at(hours=1), 1), (at(hours=2), 0)]
+    assert _new_partitions(f"{tmp_path}/tallies/_data", files) == ["hour_stamp=20250101_01"]
+
+
+def test_watching_after_a_backfill_adds_only_the_new_pages(spark, warehouse):
+    land(files_of(spark, snapshot("20250101_100000", 1, [coin_record()])), warehouse.landing)
+    backfill(warehouse.landing, warehouse)
+    land(files_of(spark, snapshot("20250101_100000", 2, [coin_record(id="late")])), warehouse.landing)
+    ingest.ingest_files(watch_landing(spark, warehouse.landing, 9, f"{warehouse.root}/done"), warehouse).catch_up()
+    assert values(warehouse.history.read(), "id", "coin_id") == [(1, "alpha"), (2, "late")]
+
+
+def test_a_stream_keeps_the_default_number_of_shuffle_partitions(spark, tmp_path):
+    session, seen = spark.newSession(), []
+    session.conf.unset("spark.sql.shuffle.partitions")
+    session.range(1).write.parquet(f"{tmp_path}/inbox")
+    stream = session.readStream.schema("id bigint").parquet(f"{tmp_path}/inbox")
+
+    def on_arrival(rows, _):
+        seen.append(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    StreamJob(stream, on_arrival, f"{tmp_path}/checkpoint", lambda: stream).catch_up()
+    assert seen == ["200"]
 
 
 def test_rows_beyond_the_allowed_lateness_leave_a_closed_day_alone(inbox, tmp_path):

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.ingest import audit
+from quotemill.ingest.oversized import reread
 from quotemill.ingest.transform import transform
 from quotemill.plans.ingest import json_snapshot_scan
 from quotemill.schemas import REQUIRED_KEYS
@@ -138,6 +139,34 @@ def test_a_file_must_be_exactly_one_standard_json_value(spark):
     assert dict(zip(expected, (row[1:] for row in audited))) == expected
 
 
+def test_a_record_beyond_the_parsers_limits_costs_no_record(spark):
+    extras = ['"deep": ' + "[" * 30_000 + "]" * 30_000, '"long": ' + "7" * 1200, f'"{"k" * 60_000}": 1', '"ath": 1']
+    record = json.dumps(coin_record(current_price=1.005, market_cap=2**53 + 1))
+    bodies = [f"[{record}, {{{extra}, {record[1:]}]" for extra in extras]
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    records = transform(files_of(session, *(snapshot(BATCH, page, body) for page, body in enumerate(bodies)))).records
+    assert values(records, "current_price", "market_cap", "ath") == [(1.005, 2**53 + 1, 10)] * 8
+
+
+@settings(max_examples=3000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from([*"[[]]{},,: 1", '"a"', '"b":', '{"a":', "null", "-0.5e1", "[]"]), max_size=9))
+def test_the_second_reading_agrees_with_the_standard_library(pieces):
+    body = "".join(pieces)
+    valid, elements = reread(body)
+    try:
+        value = json.loads(body)
+    except ValueError:
+        assert not valid
+    else:
+        assert valid and (elements and list(map(json.loads, elements))) == (value if isinstance(value, list) else None)
+
+
+def test_whole_numbers_are_reported_with_every_digit(spark):
+    numbers = audit.coerced_numbers(files_of(spark, snapshot(BATCH, 1, [coin_record(market_cap=2**53 + 1)])))
+    assert values(numbers.where("field = 'market_cap'"), "number", "whole_number") == [(None, 9007199254740993)]
+
+
 def test_drift_counts_top_level_keys_with_their_last_value(spark):
     files = files_of(
         spark, snapshot("b", 1, '[{"x": 1, "x": "1", "X": {"id": 1.5}}, 3]'), snapshot("a", 1, [{"x": ""}])
