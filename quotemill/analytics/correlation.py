@@ -4,11 +4,16 @@ Two coins are correlated over exactly the days that they share, so a coin has no
 an index could prune by without missing pairs. The correlation matrix is therefore computed, but
 never stored or shuffled: it is cut into tiles of bounded size, each tile is a few matrix products
 in one task, and only what passes the threshold leaves the task.
+
+Coins that have the very same days do have fixed vectors, and a correlation is the cosine between two of
+them. Inside a tile they are ordered by their angle to a pivot. Patches whose angles differ too much are
+skipped, without loss, and the others take one product instead of six.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,31 @@ _PATCH_COINS = 256
 _PAIRS_AT_ONCE = 2048
 
 
+class _Patch(NamedTuple):
+    """Some rows of a tile, their centred unit vectors and angles to the pivot, and the ``calendar`` that all share."""
+
+    rows: np.ndarray
+    units: np.ndarray
+    angles: np.ndarray
+    calendar: int | None
+
+
+def _patches(matrix: np.ndarray, *sides: np.ndarray) -> list[list[_Patch]]:
+    """The rows of each side in patches, by their set of days and then by their angle to the tile's mean direction."""
+    calendars = np.unique(np.packbits(np.isnan(matrix), axis=1), axis=0, return_inverse=True)[1]
+    units = np.nan_to_num(matrix - np.nanmean(matrix, 1, keepdims=True))
+    units /= np.maximum(np.linalg.norm(units, axis=1, keepdims=True), np.finfo(float).tiny)
+    pivot = units.sum(axis=0)
+    angles = np.arccos((units @ pivot / (np.linalg.norm(pivot) or 1)).clip(-1, 1))
+    order = np.lexsort((angles, calendars))
+
+    def patch(rows: np.ndarray) -> _Patch:
+        first, last = calendars[rows[[0, -1]]]
+        return _Patch(rows, units[rows], angles[rows], first if first == last else None)
+
+    return [[patch(rows) for rows in _pieces(order[side[order]], _PATCH_COINS)] for side in sides]
+
+
 @dataclass(frozen=True)
 class _Rule:
     """When two coins count as linked, applied to matrices of returns with NaN for missing days."""
@@ -56,19 +86,26 @@ class _Rule:
         scale = np.where(varies, np.sqrt(np.nansum(x * x, 1) * np.nansum(y * y, 1)), np.nan)
         return np.sum(~np.isnan(x), 1), np.minimum(np.nansum(x * y, 1) / scale, 1)
 
+    def screen_aligned(self, left: _Patch, right: _Patch) -> tuple[np.ndarray, np.ndarray]:
+        """As ``screen``, for coins that all have the same days. Angles obey the triangle inequality."""
+        gap = max(left.angles.min() - right.angles.max(), right.angles.min() - left.angles.max())
+        if gap > np.arccos(self.threshold) + 1e-6:
+            return np.empty(0, int), np.empty(0, int)
+        return np.nonzero(left.units @ right.units.T >= self.threshold - 1e-6)
+
     def links(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         """Patch by patch: both row numbers, the lower first, shared days and correlation of the tile's links."""
         matrix = to_matrix(tile, missing=np.nan)
         centred = matrix - np.nanmedian(matrix, 1, keepdims=True)
         block, low, high = (np.asarray(tile[name]) for name in ("block", "low", "high"))
-        on_diagonal = low[0] == high[0]
-        for rows in _pieces(np.flatnonzero(block == low), _PATCH_COINS):
-            for columns in _pieces(np.flatnonzero(block == high), _PATCH_COINS):
-                if on_diagonal and columns[0] < rows[0]:
-                    continue
-                i, j = self.screen(centred[rows], centred[columns])
+        lefts, rights = _patches(centred, block == low, block == high)
+        for place, left in enumerate(lefts):
+            for right in lefts[place:] if low[0] == high[0] else rights:
+                rows, columns = left.rows, right.rows
+                aligned = left.calendar is not None and left.calendar == right.calendar
+                i, j = self.screen_aligned(left, right) if aligned else self.screen(centred[rows], centred[columns])
                 a, b = rows[i], columns[j]
-                a, b = (a[a < b], b[a < b]) if on_diagonal else (np.minimum(a, b), np.maximum(a, b))
+                a, b = (a[a < b], b[a < b]) if left is right else (np.minimum(a, b), np.maximum(a, b))
                 for some_a, some_b in zip(_pieces(a, _PAIRS_AT_ONCE), _pieces(b, _PAIRS_AT_ONCE)):
                     days, correlation = self.measure(matrix[some_a], matrix[some_b])
                     linked = correlation >= self.threshold

@@ -1,49 +1,38 @@
-"""The coins whose daily returns are most alike, by an inverted-file search.
+"""The coins whose daily returns are most alike, by locality-sensitive filtering (Becker et al., 2016).
 
-K-means cuts the coins into cells, and each coin is compared only with the cells nearest to it. How
-far to look is measured, not guessed: a few trial coins get their exact neighbours from one pass
-over the data, and the search goes as deep as it takes to find the wanted share of those.
+Each pass draws random directions, more of them the more coins there are. Every coin joins the cells of
+the few directions that it points along most, and coins are compared only inside these small cells.
+Passes are independent, so how often the best neighbours are found again tells how many are still
+missing (Chao, 1987). The search goes on until that estimate, taken over all coins, is low enough.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil
+from functools import partial
+from itertools import count
+from math import ceil, sqrt
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.analytics.return_vectors import calendar, return_vectors, to_matrix
 from quotemill.operators.ranking import top_k_per
-from quotemill.sources.scratch import materialize
+from quotemill.session import shuffle_partitions
+from quotemill.sources.scratch import Scratch, broadcast_if_small, materialize
 
-CELL_COINS = 512
-MAX_CELLS = 8192
-TRIAL_COINS = 256
+# The mean size of a cell, and the cells that a coin joins in one pass.
+CELL_COINS = 64
+CELLS_PER_COIN = 16
 
-# The most members, and the most visitors, that one task compares.
-SHARD_COINS = 2048
+# A cell with this many times the mean size is dealt out into several, anew in every pass.
+_CROWDED = 4
 
-_BEST_FIRST = "similarity desc, neighbour_id"
+_FOUND = "coin_id string, neighbour_id string, similarity double"
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """The centre and the number of members of each cell; ``MAX_CELLS`` bounds what tasks receive."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-
-    def depths(self, vectors: np.ndarray) -> np.ndarray:
-        """Per vector and cell: how many coins the cells that are nearer to the vector hold."""
-        order = np.argsort((self.centres**2).sum(axis=1) - 2 * vectors @ self.centres.T, axis=1, kind="stable")
-        depths = np.empty_like(order)
-        np.put_along_axis(depths, order, np.cumsum(self.sizes[order], axis=1) - self.sizes[order], axis=1)
-        return depths
+def _matrix(block: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.stack(block["vector"].to_numpy(zero_copy_only=False))
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -58,87 +47,88 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(scale, "coin_id string, vector array<double>")
 
 
-def _best(visitors: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each visitor's most similar members other than itself: at least ``k``, if there are so many."""
-    similarity = np.stack(visitors.vector) @ np.stack(members.vector).T
-    take = min(k + 1, len(members))
-    rows, columns = np.arange(len(visitors)).repeat(take), np.argpartition(-similarity, take - 1)[:, :take].ravel()
-    found = pd.DataFrame(
-        {
-            "coin_id": visitors.coin_id.to_numpy()[rows],
-            "neighbour_id": members.coin_id.to_numpy()[columns],
-            "similarity": similarity[rows, columns].clip(-1, 1),
-            "cell": members.cell.to_numpy()[columns],
-        }
-    )
-    return found[found.coin_id != found.neighbour_id]
-
-
-_FOUND = "coin_id string, neighbour_id string, similarity double, cell int"
-
-
-def _cluster(coins: DataFrame, count: int, k: int) -> tuple[DataFrame, _Cells]:
-    """The coins that can be neighbours, with their ``cell``. Of coins with equal returns, ``k + 1`` serve all."""
-    distinct = top_k_per(coins, ["vector"], "coin_id", k + 1).withColumn("features", array_to_vector("vector"))
-    model = KMeans(k=count, initMode="random", maxIter=10, seed=0, predictionCol="cell").fit(distinct)
-    members = materialize(model.transform(distinct).select("coin_id", "vector", "cell"), "cells")
-    centres, sizes = np.array(model.clusterCenters()), dict(members.groupBy("cell").count().collect())
-    return members, _Cells(centres, np.array([sizes.get(cell, 0) for cell in range(len(centres))]))
-
-
-def _search_depth(coins: DataFrame, members: DataFrame, cells: _Cells, k: int, recall: float) -> int:
-    """The depth at which the trial coins have met the share ``recall`` of their exact neighbours."""
-    trial = coins.orderBy(F.xxhash64("coin_id")).limit(TRIAL_COINS).toArrow().to_pandas()
-    found = members.mapInPandas(lambda frames: (_best(trial, frame, k) for frame in frames), _FOUND)
-    exact = top_k_per(found, ["coin_id"], _BEST_FIRST, k).select("coin_id", "cell").collect()
-    depths = dict(zip(trial.coin_id, cells.depths(np.stack(trial.vector))))
-    return max(k, int(np.quantile([depths[coin][cell] for coin, cell in exact], recall, method="higher")))
-
-
-def _visits(coins: DataFrame, cells: _Cells, depth: int) -> DataFrame:
-    """Each coin once for every cell that it looks into."""
-
-    @F.pandas_udf("array<int>")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        chunks = np.array_split(np.stack(vectors), ceil(len(vectors) / TRIAL_COINS))
-        return pd.Series([np.flatnonzero(row <= depth) for chunk in chunks for row in cells.depths(chunk)])
-
-    routed = materialize(coins.withColumn("cells", nearest("vector")), "visits")
-    return routed.selectExpr("coin_id", "vector", "explode(cells) as cell")
-
-
-def _compare(visitors: DataFrame, members: DataFrame, k: int, shard_coins: int) -> DataFrame:
-    """Compare the visitors of each cell with its members, a crowded cell in shards of both."""
-    sides = visitors.selectExpr("*", "true as visits").unionByName(members.selectExpr("*", "false as visits"))
-    shards = sides.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(visits) / {shard_coins}) as visitor_shards"),
-        F.expr(f"ceil(count_if(not visits) / {shard_coins}) as member_shards"),
+def _mean_vector(coins: DataFrame) -> np.ndarray:
+    days = coins.selectExpr("posexplode(vector) as (day, value)").groupBy("day").agg(F.avg("value"))
+    return np.array([mean for _, mean in sorted(days.collect())])
+
+
+def _greatest(scores: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the columns and the values of its greatest scores."""
+    columns = np.argsort(-scores, axis=1, kind="stable")[:, :wanted]
+    return columns, np.take_along_axis(scores, columns, axis=1)
+
+
+def _join_cells(
+    mean: np.ndarray, side: int, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A cell's direction is the sum of one from each of two lists, so ``2 * side`` products score all cells."""
+    directions = np.random.default_rng(seed).normal(size=(2, len(mean), side))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    for batch in batches:
+        (rows, along_rows), (columns, along_columns) = (
+            _greatest(scores, CELLS_PER_COIN) for scores in (_matrix(batch) - mean) @ directions
+        )
+        best, _ = _greatest((along_rows[:, :, None] + along_columns[:, None]).reshape(len(batch), -1), CELLS_PER_COIN)
+        cells = np.take_along_axis((side * rows[:, :, None] + columns[:, None]).reshape(len(batch), -1), best, axis=1)
+        yield batch.append_column("cells", pa.array(list(cells)))
+
+
+def _cells(coins: DataFrame, mean: np.ndarray, n_coins: int, cell_coins: int, seed: int, scratch: Scratch) -> DataFrame:
+    """Each coin once for every ``cell`` that it joins in this pass, with its ``shard`` of that cell."""
+    join = partial(_join_cells, mean, ceil(sqrt(n_coins * CELLS_PER_COIN / cell_coins)), seed)
+    joined = scratch.keep(coins.mapInArrow(join, "coin_id string, vector array<double>, cells array<bigint>"))
+    members = joined.selectExpr("coin_id", "vector", "explode(cells) as cell")
+    crowded = members.groupBy("cell").agg(F.expr(f"ceil(count(*) / {_CROWDED * cell_coins}) as shards"))
+    shard = f"pmod(xxhash64(coin_id, cell, {seed}), coalesce(shards, 1)) as shard"
+    dealt = members.join(broadcast_if_small(scratch.keep(crowded.where("shards > 1"))), "cell", "left")
+    return dealt.selectExpr("cell", shard, "coin_id", "vector")
+
+
+def _compare(k: int, cell: pa.Table) -> pa.Table:
+    """Each member's ``k`` most similar others. Rounding makes a pair's similarity the same in every cell."""
+    cell = cell.sort_by("coin_id")
+    vectors, coins = _matrix(cell), cell["coin_id"]
+    similarity = (vectors @ vectors.T).round(13).clip(-1, 1)
+    np.fill_diagonal(similarity, -np.inf)
+    others, best = _greatest(similarity, min(k, len(cell) - 1))
+    own = np.arange(len(cell)).repeat(others.shape[1])
+    return pa.table({"coin_id": coins.take(own), "neighbour_id": coins.take(others.ravel()), "similarity": best.ravel()})
+
+
+def _best_so_far(found: DataFrame, k: int) -> DataFrame:
+    """Each coin's best ``k``, with the ``passes`` that found them. Neighbours that tie count as one find."""
+    pairs = found.repartition("coin_id").groupBy("coin_id", "neighbour_id").agg(
+        F.expr("max(similarity) as similarity"), F.expr("max(earlier) as earlier"), F.expr("max(fresh) as fresh")
     )
-    tiles = sides.join(F.broadcast(shards.where("visitor_shards > 0 and member_shards > 0")), "cell")
-    for side, own in (("visitor", "visits"), ("member", "not visits")):
-        numbers = f"if({own}, array(pmod(xxhash64(coin_id), {side}_shards)), sequence(0, {side}_shards - 1))"
-        tiles = tiles.withColumn(f"{side}_shard", F.expr(f"explode({numbers})"))
-
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        return _best(tile[tile.visits], tile[~tile.visits], k) if tile.visits.nunique() == 2 else pd.DataFrame()
-
-    return tiles.groupBy("cell", "visitor_shard", "member_shard").applyInPandas(compare, _FOUND)
-
-
-def similar_coins(
-    daily: DataFrame, k: int = 5, recall: float = 0.92, cell_coins: int = CELL_COINS, shard_coins: int = SHARD_COINS
-) -> DataFrame:
-    """For every coin with enough returns, ``k`` neighbours by cosine; about the share ``recall`` are the true ones.
-
-    A market that fits in one shard is a single cell, and its neighbours are exact.
-    """
+    ties = "over (partition by coin_id, round(similarity, 9))"
+    counted = pairs.selectExpr("coin_id", "neighbour_id", "similarity", f"max(earlier) {ties} + max(fresh) {ties} as passes")
+    return top_k_per(counted, ["coin_id"], "similarity desc, neighbour_id", k)
+
+
+def nearest_by_cosine(vectors: DataFrame, k: int = 5, recall: float = 0.88, cell_coins: int = CELL_COINS) -> DataFrame:
+    """For every row of ``return_vectors``, ``k`` neighbours; about the share ``recall``, or more, are the true ones."""
+    spark = vectors.sparkSession
+    coins = materialize(_unit_vectors(vectors), "vectors")
+    n_coins, mean, best = coins.count(), _mean_vector(coins), None
+
+    def compare(cell: pa.Table) -> pa.Table:
+        return _compare(k, cell)
+
+    for passes in count(1):
+        with Scratch(spark, "cells") as scratch:
+            cells = _cells(coins, mean, n_coins, cell_coins, passes, scratch)
+            grouped = cells.repartition(shuffle_partitions(spark), "cell", "shard").groupBy("cell", "shard")
+            found = grouped.applyInArrow(compare, _FOUND).selectExpr("*", "0 as earlier", "1 as fresh")
+            if best is not None:
+                found = found.union(best.selectExpr("coin_id", "neighbour_id", "similarity", "passes", "0"))
+            best = materialize(_best_so_far(found, k), "neighbours")
+        rows, once, twice = best.selectExpr("count(*)", "count_if(passes = 1)", "count_if(passes = 2)").first()
+        missing = (passes - 1) / passes * once**2 / (2 * (twice + 1))
+        if passes > 1 and rows == n_coins * min(k, n_coins - 1) and rows >= recall * (rows + missing):
+            return best.select("coin_id", "rank", "neighbour_id", "similarity")
+
+
+def similar_coins(daily: DataFrame, **search: float) -> DataFrame:
+    """``nearest_by_cosine`` for every coin that has enough returns, not all of them zero."""
     vectors = materialize(return_vectors(daily).where("exists(returns, value -> value <> 0)"), "vectors")
-    coins, count = _unit_vectors(vectors), vectors.count()
-    if count <= shard_coins:
-        visitors = members = coins.withColumn("cell", F.lit(0))
-    else:
-        coins = materialize(coins, "vectors")
-        members, cells = _cluster(coins, max(2, min(MAX_CELLS, count // cell_coins)), k)
-        visitors = _visits(coins, cells, _search_depth(coins, members, cells, k, recall))
-    best = top_k_per(_compare(visitors, members, k, shard_coins), ["coin_id"], _BEST_FIRST, k)
-    return best.select("coin_id", "rank", "neighbour_id", "similarity")
+    return nearest_by_cosine(vectors, **search)

@@ -3,14 +3,14 @@
 import random
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from quotemill.analytics import correlation, feed, market, neighbours, sketches, thinning, trends
-from quotemill.marts.prices import returns
+from quotemill.analytics import backtest, correlation, feed, market, neighbours, sketches, thinning, trends
+from quotemill.marts.prices import joined_closes, returns
 from quotemill.plans import analytics
 from tests.samples import at, closing_prices, daily_of, history_of, observation
 from tests.support import pick, rows_of, sql_rows, values
@@ -139,6 +139,19 @@ def test_tiles_miss_no_correlated_pair(many_coins, monkeypatch, block_coins):
     assert values(correlation.correlated_pairs(daily, block_coins=block_coins)) == expected
 
 
+def test_skipping_by_the_pivot_misses_no_pair_among_coins_with_equal_days(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "_PATCH_COINS", 5)
+    rng = np.random.default_rng(8)
+    one, other = rng.normal(0, 0.03, (2, 30))
+    rows = closing_prices("pegged", [1] * 30)
+    for n in range(90):
+        prices = np.exp((np.cos(n / 30) * one + np.sin(n / 30) * other + rng.normal(0, 0.003, 30)).cumsum()).tolist()
+        rows += closing_prices(f"coin-{n}", [None if n % 9 == 0 and day == n % 7 else p for day, p in enumerate(prices)])
+    daily = daily_of(spark, rows)
+    table = pd.DataFrame(rows_of(returns(daily))).pivot(index="extract_date", columns="coin_id", values="daily_return")
+    assert values(correlation.correlated_pairs(daily, block_coins=(50, 50)), "coin_a", "coin_b") == list(_linked(table))
+
+
 def test_groups_are_the_components_of_the_correlated_pairs(many_coins):
     daily, table = many_coins
     pairs, groups = _linked(table), {coin: {coin} for coin in table}
@@ -165,14 +178,27 @@ def _share_of_hits(found: list[tuple], table: pd.DataFrame) -> float:
     )
 
 
-def test_searching_nearby_cells_finds_most_true_neighbours(many_coins, monkeypatch):
-    monkeypatch.setattr(neighbours, "TRIAL_COINS", 60)
+def test_small_cells_find_most_true_neighbours_also_among_copies(many_coins, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELLS_PER_COIN", 4)
     daily, table = many_coins
-    assert _share_of_hits(values(neighbours.similar_coins(daily, cell_coins=8, shard_coins=20)), table) >= 0.85
+    assert _share_of_hits(values(neighbours.similar_coins(daily, cell_coins=4)), table) >= 0.85
 
 
-def test_a_small_market_gets_exact_neighbours(spark, given_dir):
+def test_the_given_market_gets_nearly_all_true_neighbours(spark, given_dir):
     table = pd.DataFrame(sql_rows(given_dir, "daily_returns")).pivot(
         index="extract_date", columns="coin_id", values="daily_return"
     )
-    assert _share_of_hits(values(analytics.approx_similar_coins(spark, given_dir)), table) == 1
+    assert _share_of_hits(values(analytics.approx_similar_coins(spark, given_dir)), table) >= 0.99
+
+
+@pytest.mark.parametrize("coins", ["", "a", "abc"])
+def test_a_tiny_market_gives_each_coin_all_others(spark, coins):
+    daily = daily_of(spark, [row for coin in coins for row in closing_prices(coin, range(ord(coin), ord(coin) + 22))])
+    assert values(neighbours.similar_coins(daily), "coin_id", "neighbour_id") == sorted(permutations(coins, 2))
+
+
+def test_a_rule_buys_after_a_rise_pays_for_each_trade_and_never_looks_ahead(spark):
+    archive = history_of(spark, closing_prices("a", [10, 10, 20, None, 40, 7]))
+    history = history_of(spark, closing_prices("a", [None, None, -1, None, None, 10, 10]))
+    result = backtest.crossover_backtest(joined_closes(archive, history), fasts=[1], slows=[2, 7], cost=0.5)
+    assert values(result) == [("a", 1, 2, 2, 0.125, 0.125, 1), ("a", 1, 7, 0, 1, 1, 1)]
