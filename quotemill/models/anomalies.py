@@ -49,15 +49,16 @@ def learn_norms(daily: DataFrame, nearby_days: int = 3) -> DataFrame:
 def score_quotes(history: DataFrame, norms: DataFrame) -> DataFrame:
     """Every history row with its ``score``, in spreads from the level, and the aspect that is the ``reason``.
 
-    A figure that cannot be, such as a negative price, scores at least ``IMPOSSIBLE_SCORE``. A row
-    with nothing to compare scores 0 and has no reason.
+    A figure that cannot be, such as a negative price, scores at least ``IMPOSSIBLE_SCORE``. Without a
+    time or a learned level, the cap is still held against price times supply. A row with nothing to
+    compare scores 0 and has no reason.
     """
     findings = [
         f"struct(abs({value} - {name}_level) / greatest({name}_spread, {least}) as score, '{name}' as reason)"
         for name, (value, least) in ASPECTS.items()
     ]
     findings.append(f"struct(if({_IMPOSSIBLE}, {IMPOSSIBLE_SCORE}D, null) as score, 'impossible_value' as reason)")
-    compared = with_extract_date(history).join(norms, list(COIN_DAY), "left")
+    compared = with_extract_date(history).join(norms, list(COIN_DAY), "left").fillna({"valuation_level": 0.0})
     return compared.selectExpr("*", f"greatest({', '.join(findings)}) as worst").selectExpr(
         "id",
         "coin_id",

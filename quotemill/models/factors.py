@@ -1,7 +1,8 @@
 """The common factors of all coins' daily returns: a truncated singular value decomposition.
 
-The coin-by-day matrix is tall and thin. Tasks add up its day-by-day Gram matrix, whose size does
-not depend on the number of coins, and only that is decomposed locally.
+The factors are the leading eigenvectors of the coin-by-day matrix's Gram matrix, which is never formed.
+A block Lanczos iteration only asks for its product with a few day vectors at a time. Tasks add that up, so
+neither they nor the session hold more than a few numbers per day.
 """
 
 from collections.abc import Iterator
@@ -14,29 +15,46 @@ from pyspark.sql import functions as F
 from quotemill.analytics.return_vectors import calendar, to_matrix
 
 RETURN_LIMIT = 0.25
+_CLIPPED = f"greatest(-{RETURN_LIMIT}D, least({RETURN_LIMIT}D, daily_return))"
 
-# About 27 years; the Gram matrix then takes 800 MB.
-MAX_DAYS = 10_000
+# The day vectors that one pass over the coins takes beyond the factors wanted, and the passes that are remembered.
+_SPARE_VECTORS = 29
+_KEPT_BLOCKS = 3
+
+# A factor is settled once its residual is this small beside the strongest factor.
+_TOLERANCE = 1e-11
 
 
 def _clipped(batch: pa.RecordBatch, days: np.ndarray) -> np.ndarray:
     return to_matrix(batch, days).clip(-RETURN_LIMIT, RETURN_LIMIT)
 
 
-def _gram_matrix(vectors: DataFrame, days: np.ndarray) -> np.ndarray:
+def _gram_times(vectors: DataFrame, days: np.ndarray, block: np.ndarray) -> np.ndarray:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((len(days), len(days)))
+        product = np.zeros_like(block)
         for batch in batches:
             matrix = _clipped(batch, days)
-            gram += matrix.T @ matrix
-        rows, columns = np.nonzero(np.tril(gram))
-        yield pa.record_batch({"i": rows, "j": columns, "value": gram[rows, columns]})
+            product += matrix.T @ (matrix @ block)
+        yield pa.record_batch({"cell": np.arange(product.size), "value": product.ravel()})
+
+    sums = vectors.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").agg(F.sum("value"))
+    return np.asarray(sums.toArrow().sort_by("cell").column(1)).reshape(block.shape)
+
 
-    cells = vectors.mapInArrow(partial_sums, "i bigint, j bigint, value double").groupBy("i", "j").agg(F.sum("value"))
-    rows, columns, values = map(np.asarray, cells.toArrow().columns)
-    gram = np.zeros((len(days), len(days)))
-    gram[rows, columns] = gram[columns, rows] = values
-    return gram
+def _leading_eigenvectors(vectors: DataFrame, days: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` greatest eigenvalues with their vectors. Each pass extends the basis by the current residuals."""
+    width = count + _SPARE_VECTORS
+    basis = images = np.empty((len(days), 0))
+    strengths, residuals = np.empty(0), np.random.default_rng(0).normal(size=(len(days), width))
+    while basis.shape[1] < len(days):
+        block = np.linalg.qr(np.hstack([basis, residuals[:, :width]])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, block]), np.hstack([images, _gram_times(vectors, days, block)])
+        strengths, turn = (part[..., ::-1][..., : _KEPT_BLOCKS * width] for part in np.linalg.eigh(basis.T @ images))
+        basis, images = basis @ turn, images @ turn
+        residuals = images - basis * strengths
+        if np.abs(residuals[:, :count]).max() <= _TOLERANCE * strengths[0]:
+            break
+    return strengths[:count], basis[:, :count]
 
 
 def fit_factors(vectors: DataFrame, count: int = 3) -> DataFrame:
@@ -45,16 +63,14 @@ def fit_factors(vectors: DataFrame, count: int = 3) -> DataFrame:
     A factor's values form a unit vector whose largest entry is positive.
     """
     days = calendar(vectors)
-    if len(days) > MAX_DAYS:
-        raise ValueError(f"Returns span {len(days)} days; factors can be fitted to {MAX_DAYS}")
-    gram = _gram_matrix(vectors, days)
-    strengths, directions = np.linalg.eigh(gram)
-    noise = gram.trace() * len(days) * np.finfo(float).eps
-    chosen = np.flatnonzero(strengths > noise)[::-1][:count]
+    strengths, directions = _leading_eigenvectors(vectors, days, count)
+    entries = vectors.selectExpr("explode(returns) as daily_return")
+    total = entries.selectExpr(f"coalesce(sum(pow({_CLIPPED}, 2)), 0)").first()[0]
+    chosen = np.flatnonzero(strengths > total * len(days) * np.finfo(float).eps)
     signed = [vector * np.sign(vector[np.abs(vector).argmax()]) for vector in directions.T[chosen]]
     table = {
         "factor": np.arange(1, len(chosen) + 1, dtype=np.int32).repeat(len(days)),
-        "explained_share": (strengths[chosen] / gram.trace()).repeat(len(days)),
+        "explained_share": (strengths[chosen] / total).repeat(len(days)),
         "extract_date": pa.array(np.tile(days, len(chosen)), pa.date32()),
         "value": np.ravel(signed),
     }
@@ -64,9 +80,8 @@ def fit_factors(vectors: DataFrame, count: int = 3) -> DataFrame:
 def exposures(vectors: DataFrame, factors: DataFrame) -> DataFrame:
     """Each coin's ``exposure`` to each factor. Factors have a few rows per day, so they are broadcast."""
     entries = vectors.selectExpr("coin_id", "inline(arrays_zip(days, returns)) as (day, daily_return)")
-    clipped = f"greatest(-{RETURN_LIMIT}D, least({RETURN_LIMIT}D, daily_return))"
     return (
         entries.join(F.broadcast(factors), F.expr("day = unix_date(extract_date)"))
         .groupBy("coin_id", "factor", "explained_share")
-        .agg(F.expr(f"sum({clipped} * value) as exposure"))
+        .agg(F.expr(f"sum({_CLIPPED} * value) as exposure"))
     )

@@ -1,82 +1,103 @@
-"""Calm and turbulent regimes, from a two-state hidden Markov model of each coin's daily returns."""
+"""Calm and turbulent regimes, from a two-state hidden Markov model of each coin's daily returns.
+
+In either state a return may also be a jump, which is equally likely in both. So a lone jump or a wrong
+price is no evidence of turbulence, and no return needs to be capped.
+"""
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.marts.prices import BY_DAY, returns
+from quotemill.marts.prices import BY_DAY, with_returns
 from quotemill.operators.walks import map_short_series
 
 ITERATIONS = 30
+JUMP_CHANCE = 0.02
+
+# Turbulence that ends sooner is an incident and not a regime.
+LEAST_TURBULENT_DAYS = 5
 
 # Imagined moves added to the observed ones, from (rows) and to (columns) calm and turbulent: regimes last.
-_PRIOR_MOVES = np.array([[19.0, 1.0], [1.0, 9.0]])
-_GREATEST_MOVE = 0.3
+_PRIOR_MOVES = np.array([[39.0, 1.0], [1.0, 19.0]])
 _LEAST_VARIANCE = 1e-8
 _EXTRA_PARAMETERS = 3
 
+# Jumps follow a Cauchy law that is this many times as wide as the coin's ordinary returns.
+_JUMP_WIDTH = 4
+_MEDIAN_SQUARE_OF_NORMAL = 0.455
+
 
-def _smooth(squares: np.ndarray, seen: np.ndarray, variance: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, ...]:
+def _smooth(density: np.ndarray, seen: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, ...]:
     """Forward-backward over a day-by-coin matrix: state chances, expected moves and log-likelihood."""
-    density = np.exp(-squares[..., None] / (2 * variance)) / np.sqrt(variance) + 1e-300
-    density[~seen] = 1
-    forward, backward, scale = np.empty_like(density), np.ones_like(density), np.empty_like(squares)
-    expected = np.full_like(variance, 0.5)
-    for day in range(len(squares)):
+    density = np.where(seen[..., None], density, 1)
+    forward, backward, scale = np.empty_like(density), np.ones_like(density), np.empty(seen.shape)
+    expected = np.full_like(density[0], 0.5)
+    for day in range(len(density)):
         joint = expected * density[day]
         scale[day] = joint.sum(axis=1)
         forward[day] = joint / scale[day, :, None]
         expected = np.einsum("ci,cij->cj", forward[day], step)
     evidence = density / scale[..., None]
-    for day in range(len(squares) - 1, 0, -1):
+    for day in range(len(density) - 1, 0, -1):
         backward[day - 1] = np.einsum("cij,cj->ci", step, evidence[day] * backward[day])
     moves = step * np.einsum("dci,dcj->cij", forward[:-1], (evidence * backward * seen[..., None])[1:])
     return forward * backward * seen[..., None], moves, np.log(scale).sum(axis=0)
 
 
 def _turbulence(frame: pd.DataFrame) -> pd.DataFrame:
-    """Fit all coins of a frame at once by Baum-Welch, and add each day's chance of being ``turbulent``."""
-    coins = frame.groupby("coin_id", sort=False)
+    """Fit all coins of a frame at once by Baum-Welch, and add each day's chance of being ``turbulent``.
+
+    A third variance is fitted alongside the two states': that of the rival model with a single regime.
+    """
+    coins = (frame.move**2).groupby(frame.coin_id, sort=False)
     cells = coins.cumcount().to_numpy(), coins.ngroup().to_numpy()
-    squares = np.zeros((cells[0].max() + 1, coins.ngroups))
-    seen = np.zeros_like(squares, dtype=bool)
-    squares[cells], seen[cells] = frame.move**2, True
+    squares = np.zeros((cells[0].max() + 1, coins.ngroups, 1))
+    seen = np.zeros(squares.shape[:2], dtype=bool)
+    squares[(*cells, 0)], seen[cells] = frame.move**2, True
 
-    days = seen.sum(axis=0)
-    overall = np.maximum(squares.sum(axis=0) / days, _LEAST_VARIANCE)
-    variance, moves = np.outer(overall, [0.5, 2.0]), np.zeros((len(days), 2, 2))
+    usual = np.maximum(coins.median().to_numpy()[:, None] / _MEDIAN_SQUARE_OF_NORMAL, _LEAST_VARIANCE)
+    width = _JUMP_WIDTH * np.sqrt(usual)
+    jump = JUMP_CHANCE * width / np.pi / (width**2 + squares)
+    variance, moves = usual * [0.7, 4.0, 1.0], np.zeros((coins.ngroups, 2, 2))
     for _ in range(ITERATIONS):
+        ordinary = (1 - JUMP_CHANCE) * np.exp(-squares / (2 * variance)) / np.sqrt(2 * np.pi * variance)
+        density = ordinary + jump
         step = (moves + _PRIOR_MOVES) / (moves + _PRIOR_MOVES).sum(axis=2, keepdims=True)
-        chances, moves, likelihood = _smooth(squares, seen, variance, step)
-        variance = (np.einsum("dci,dc->ci", chances, squares) + overall[:, None]) / (chances.sum(axis=0) + 1)
+        chances, moves, likelihood = _smooth(density[..., :2], seen, step)
+        weights = np.dstack([chances, seen]) * ordinary / density
+        variance = ((weights * squares).sum(axis=0) + usual) / (weights.sum(axis=0) + 1)
 
-    single_likelihood = -(days * np.log(overall) + squares.sum(axis=0) / overall) / 2
-    has_regimes = likelihood - single_likelihood > _EXTRA_PARAMETERS * np.log(days + 1) / 2
+    single_likelihood = (np.log(density[..., 2]) * seen).sum(axis=0)
+    has_regimes = likelihood - single_likelihood > _EXTRA_PARAMETERS * np.log(seen.sum(axis=0) + 1) / 2
     turbulent = np.where(variance[:, 1] > variance[:, 0], chances[..., 1], chances[..., 0]) * has_regimes
     return frame.assign(turbulent=turbulent[cells].clip(0, 1))
 
 
-def volatility_regimes(daily: DataFrame) -> DataFrame:
+def _with_spells(days: DataFrame, is_turbulent: str) -> DataFrame:
+    return (
+        days.withColumn("regime", F.expr(f"if({is_turbulent}, 'turbulent', 'calm')"))
+        .withColumn("switches", F.expr(f"regime <> lag(regime) over ({BY_DAY})"))
+        .withColumn("spell", F.expr(f"count_if(switches) over ({BY_DAY})"))
+    )
+
+
+def volatility_regimes(closes: DataFrame) -> DataFrame:
     """Each coin's calm and turbulent spells; every ``start_date`` but a coin's first dates a switch.
 
     A coin gets two regimes only where they explain its returns better than one, by the Bayesian
-    information criterion. ``volatility`` is the spell's root mean square log return, and
-    ``confidence`` the mean chance of its regime.
+    information criterion. ``volatility`` is the spell's root mean square log return, jumps included,
+    and ``confidence`` the mean chance of its regime.
     """
-    move = f"ln(least(greatest(1 + daily_return, exp(-{_GREATEST_MOVE})), exp({_GREATEST_MOVE}))) as move"
-    moves = returns(daily).selectExpr("coin_id", "extract_date", move)
+    move = "ln(double(close_price) / double(previous_close_price)) as move"
+    moves = with_returns(closes).where("previous_close_price is not null").selectExpr("coin_id", "extract_date", move)
     schema = "coin_id string, extract_date date, move double, turbulent double"
-    days = (
-        map_short_series(moves, "coin_id", "extract_date", _turbulence, schema)
-        .selectExpr("*", "if(turbulent > 0.5, 'turbulent', 'calm') as regime")
-        .selectExpr("*", f"regime <> lag(regime) over ({BY_DAY}) as switches")
-        .selectExpr("*", f"count_if(switches) over ({BY_DAY}) as spell")
-    )
-    return days.groupBy("coin_id", "spell", "regime").agg(
+    likeliest = _with_spells(map_short_series(moves, "coin_id", "extract_date", _turbulence, schema), "turbulent > 0.5")
+    lasts = f"regime = 'turbulent' and count(*) over (partition by coin_id, spell) >= {LEAST_TURBULENT_DAYS}"
+    return _with_spells(likeliest, lasts).groupBy("coin_id", "spell", "regime").agg(
         F.expr("min(extract_date) as start_date"),
         F.expr("max(extract_date) as end_date"),
         F.expr("count(*) as days"),
         F.expr("sqrt(avg(move * move)) as volatility"),
-        F.expr("avg(greatest(turbulent, 1 - turbulent)) as confidence"),
+        F.expr("avg(if(regime = 'turbulent', turbulent, 1 - turbulent)) as confidence"),
     ).drop("spell")

@@ -6,7 +6,7 @@ from quotemill.analytics.return_vectors import return_vectors
 from quotemill.marts.prices import closes
 from quotemill.models import anomalies, big_moves, close_ranges, factors, regimes, segments, volume
 from quotemill.models.training import is_held_out, save_model
-from quotemill.plans.inputs import daily, history, output, reusable_daily
+from quotemill.plans.inputs import all_closes, daily, history, output, reusable_daily
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import stored
 
@@ -57,4 +57,9 @@ def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's calm and turbulent spells."""
-    return regimes.volatility_regimes(daily(spark, data_dir))
+    return regimes.volatility_regimes(closes(daily(spark, data_dir)))
+
+
+def long_run_volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's calm and turbulent spells over the price archive and the history together."""
+    return regimes.volatility_regimes(all_closes(spark, data_dir))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.analytics.return_vectors import return_vectors
+from quotemill.marts.prices import closes
 from quotemill.models import anomalies, big_moves, close_ranges, factors, regimes, segments, volume
 from quotemill.models.training import load_model, save_model
 from quotemill.plans import inputs, models
@@ -118,6 +119,16 @@ def test_factors_equal_a_local_singular_value_decomposition(spark, given_dir):
     assert values(models.market_factors(spark, given_dir)) == sorted(expected, key=lambda row: row[:2])
 
 
+def test_factors_are_fitted_over_any_number_of_days(spark):
+    matrix = np.random.default_rng(10).normal(0, 0.02, (40, 10_050))
+    rows = [(f"coin-{n}", list(range(len(row))), row.tolist()) for n, row in enumerate(matrix)]
+    vectors = spark.createDataFrame(rows, "coin_id string, days array<int>, returns array<double>").coalesce(2)
+    strengths = np.linalg.svd(matrix, compute_uv=False) ** 2
+    assert values(factors.fit_factors(vectors).select("factor", "explained_share").distinct()) == [
+        (factor, pytest.approx(strengths[factor - 1] / strengths.sum())) for factor in (1, 2, 3)
+    ]
+
+
 def test_coins_that_move_as_one_have_one_factor(spark):
     rows = [row for coin in "abc" for row in closing_prices(coin, [10 + day % 3 for day in range(25)])]
     vectors = return_vectors(daily_of(spark, rows + closing_prices("pegged", [1] * 25)))
@@ -139,11 +150,11 @@ def test_planted_errors_are_the_rows_that_need_review(spark):
     rows[23]["market_cap"] *= 2
     rows[50]["total_volume"] *= 500
     rows[70]["current_price"] = -1
-    rows += [observation("unknown", None, None)]
+    rows += [observation("unknown", None, None), observation("a", None, 1, market_cap=30, circulating_supply=10)]
     scores = anomalies.score_quotes(history_of(spark, rows, first_id=0), anomalies.learn_norms(daily_of(spark, rows)))
     assert scores.count() == len(rows)
     assert values(scores.where("needs_review"), "id", "reason") == [
-        (23, "valuation"), (50, "volume"), (70, "impossible_value")
+        (23, "valuation"), (50, "volume"), (70, "impossible_value"), (121, "valuation")
     ]
 
 
@@ -164,7 +175,7 @@ def test_regime_switches_are_dated_and_steady_coins_have_none(spark):
         for coin, spread in spreads.items()
         for row in closing_prices(coin, np.exp(rng.normal(0, spread).cumsum()).tolist())
     ]
-    spells = values(regimes.volatility_regimes(daily_of(spark, rows)), "coin_id", "start_date", "regime")
+    spells = values(regimes.volatility_regimes(closes(daily_of(spark, rows))), "coin_id", "start_date", "regime")
     assert [(coin, regime) for coin, _, regime in spells[:3]] == [
         ("new", "calm"), ("pegged", "calm"), ("steady", "calm")
     ]
@@ -172,6 +183,15 @@ def test_regime_switches_are_dated_and_steady_coins_have_none(spark):
     assert switches == [(1, "calm"), (pytest.approx(40, abs=2), "turbulent"), (pytest.approx(65, abs=2), "calm")]
 
 
+def test_a_jump_or_a_wrong_price_opens_no_regime_but_counts_in_the_volatility(spark):
+    steps = np.random.default_rng(9).normal(0, 0.01, 80)
+    steps[[20, 50, 51]] += [1.0, 2.3, -2.3]
+    daily = daily_of(spark, closing_prices("a", np.exp(steps.cumsum()).tolist()))
+    assert values(regimes.volatility_regimes(closes(daily)), "regime", "days", "volatility") == [
+        ("calm", 79, pytest.approx(np.sqrt(np.mean(steps[1:] ** 2))))
+    ]
+
+
 def test_spells_cover_every_return_once(spark, tables):
     spells = values(models.volatility_regimes(spark, tables), "coin_id", "start_date", "end_date", "regime", "days")
     assert sum(row[4] for row in spells) == sum(
