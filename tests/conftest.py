@@ -10,13 +10,13 @@ from tests.samples import irregular_tables, write_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--exhaustive", action="store_true", help="also run every named query on odd and on empty tables")
+    parser.addoption("--exhaustive", action="store_true", help="also run every named query on empty tables")
 
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        extra = ["irregular", "empty"] if metafunc.config.getoption("exhaustive", False) else []
-        metafunc.parametrize("tables", ["given", *extra], indirect=True)
+        extra = ["empty"] if metafunc.config.getoption("exhaustive", False) else []
+        metafunc.parametrize("tables", ["given", "irregular", *extra], indirect=True)
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,8 @@
 """Every named query against the plain SQL that states its result."""
 
+from configparser import ConfigParser
+from pathlib import Path
+
 import pytest
 
 from quotemill.plans.catalog import named_queries
@@ -13,12 +16,20 @@ PARTLY_STATED = {
     "load_history": ("records_of_valid_batches", ["id", "created_at"]),
     "stream_ingest": ("records_of_valid_files", ["id", "created_at"]),
     "hourly_ingest": ("ingested_runs", ["load_timestamp"]),
+    "quarantine_reload": ("corrected_records", ["id"]),
     "top_performers": ("union_leaderboards", ["created_at"]),
     "history_compaction": ("history_days", ["files"]),
     "coin_segments": ("coin_features", ["segment"]),
 }
 STATED = {name: (name, []) for name in QUERIES if has_definition(name)} | PARTLY_STATED
 
+_declared = ConfigParser()
+_declared.read(Path(__file__).with_name("result_columns.ini"))
+COLUMNS = {name: " ".join(columns.split()) for name, columns in _declared["columns"].items()}
+
+# The irregular tables' coins move independently.
+NOTHING_IN_IRREGULAR = ["correlated_pairs"]
+
 SLICED = [
     "bad_price_ticks",
     "coin_identity_history",
@@ -30,16 +41,28 @@ SLICED = [
 ]
 
 
+def _assert_declared_columns(name, result):
+    found = ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+    assert found == COLUMNS.get(name, found)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, tables, name):
+def test_query_matches_its_sql(spark, tables, irregular_dir, empty_dir, name):
     definition, open_columns = STATED[name]
     result = QUERIES[name](spark, tables)
-    assert_same_rows(rows_of(result), sql_rows(tables, definition), ignore=open_columns)
+    may_be_empty = tables == empty_dir or tables == irregular_dir and name in NOTHING_IN_IRREGULAR
+    assert_same_rows(rows_of(result), sql_rows(tables, definition), open_columns, may_be_empty)
+    _assert_declared_columns(name, result)
 
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
+@pytest.mark.parametrize("name", sorted(COLUMNS.keys() - STATED.keys()))
+def test_a_query_without_sql_keeps_its_columns_on_empty_tables(spark, empty_dir, name):
+    _assert_declared_columns(name, QUERIES[name](spark, empty_dir))
+
+
 @pytest.mark.parametrize("name", SLICED)
 def test_cutting_long_series_changes_no_result(spark, irregular_dir, thin_slices, name):
     expected = sql_rows(irregular_dir, name)
