@@ -1,7 +1,7 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
 
 One dictionary is trained on good texts and one on bad ones. A text's margin is the difference of its
-two compressed sizes over their sum, and Platt scaling turns the margin into a probability. Texts are
+two compressed sizes per byte of text, and Platt scaling turns the margin into a probability. Texts are
 compressed in short pieces, all of them, because in one long frame a text's own past would soon matter
 more than either dictionary.
 """
@@ -21,10 +21,14 @@ from quotemill.sources.scratch import Scratch
 
 BAD, GOOD = 0, 1
 
-_PIECE_BYTES = 1024
+_PIECE_BYTES = 512
 _LEVEL = 3
 _SMALLEST_DICTIONARY = 1024
 
+# A piece's difference counts up to this share of its length. Otherwise one stock line that a dictionary happens
+# to hold word for word would outweigh the rest of a text.
+_FULL_EVIDENCE = 0.06
+
 # One text in so many is kept from the dictionaries and calibrates them instead.
 _CALIBRATION_FOLDS = 3
 
@@ -42,9 +46,11 @@ def _train_dictionary(pieces: list[bytes], size: int) -> bytes:
 
 
 def _margin_of(compressors: Sequence[zstandard.ZstdCompressor], text: bytes) -> float:
-    pieces = _pieces(text)
-    bad, good = (sum(map(len, map(compressor.compress, pieces))) for compressor in compressors)
-    return (bad - good) / (bad + good) if pieces else 0.0
+    evidence = 0.0
+    for piece in _pieces(text):
+        saved = len(compressors[BAD].compress(piece)) - len(compressors[GOOD].compress(piece))
+        evidence += max(-len(piece), min(len(piece), saved / _FULL_EVIDENCE))
+    return evidence / max(1, len(text))
 
 
 def _margin(dictionaries: Sequence[bytes]) -> Column:
@@ -64,7 +70,7 @@ def _platt_scaling(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     A weak prior, which expects a positive margin to mean good, keeps the fit finite on separable or no data.
     """
     inputs = np.stack([margins, np.ones_like(margins)], axis=1)
-    prior, firmness = np.array([60.0, 0.0]), np.array([1 / 60**2, 1 / 5**2])
+    prior, firmness = np.array([10.0, 0.0]), np.array([1 / 10**2, 1 / 5**2])
 
     def loss(line: np.ndarray) -> float:
         return weights @ np.logaddexp(0, (1 - 2 * labels) * (inputs @ line)) + firmness @ (line - prior) ** 2 / 2
@@ -115,13 +121,13 @@ class CompressionClassifier:
         docs: DataFrame,
         labels: DataFrame,
         docs_per_label: int = 3000,
-        pieces_per_label: int = 4000,
-        dictionary_bytes: int = 1 << 16,
+        pieces_per_label: int = 8000,
+        dictionary_bytes: int = 1 << 17,
     ) -> "CompressionClassifier":
         """Learn from the documents that ``labels`` (``doc_id``, ``quality``) marks 0 or 1; other labels are ignored.
 
         At most ``docs_per_label`` documents of each label are sampled by hash. At most ``pieces_per_label``
-        pieces of a kilobyte are collected to train each dictionary. Copies of a text are never on both
+        pieces of 512 bytes are collected to train each dictionary. Copies of a text are never on both
         sides of the split between dictionaries and calibration. Without labels, every text scores 0.5.
         """
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
@@ -134,7 +140,7 @@ class CompressionClassifier:
                 [bytes(row.piece) for row in shuffled.where(F.col("label") == label).take(pieces_per_label)]
                 for label in (BAD, GOOD)
             ]
-            size = min(dictionary_bytes, *(sum(map(len, some)) // 4 for some in examples))
+            size = min(dictionary_bytes, *(sum(map(len, some)) // 8 for some in examples))
             dictionaries = tuple(_train_dictionary(some, max(size, _SMALLEST_DICTIONARY)) for some in examples)
             histogram = (
                 sample.where(calibrates & (F.col("text") != ""))
