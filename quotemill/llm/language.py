@@ -63,7 +63,7 @@ def _most_frequent(counts: DataFrame, limit: int, scratch: Scratch) -> DataFrame
         .agg(F.min("count").alias("least"))
     )
     frequent = counts.join(broadcast_if_small(scratch.keep(floors)), ["lang", "length"]).where("count >= least")
-    return frequent.selectExpr("lang", "length", "feature", "ln(count / total) as weight")
+    return frequent.selectExpr("lang", "length", "feature", "ln(count / (total + 1)) as weight")
 
 
 def _sum_by(owners: np.ndarray, rows: np.ndarray, weights: np.ndarray, n_owners: int) -> np.ndarray:
@@ -91,10 +91,12 @@ def _identify(model: Broadcast, texts: pa.ListArray) -> pa.StructArray:
     languages, features, weights = model.value
     words, n_words = texts.flatten().dictionary_encode(), pc.list_value_length(texts).to_numpy()
     scores = _score_words(words.dictionary.to_pylist(), features, weights)
-    sums = _sum_by(np.repeat(np.arange(len(texts)), n_words), words.indices.to_numpy(), scores, len(texts))
+    owners, rows = np.repeat(np.arange(len(texts)), n_words), words.indices.to_numpy()
+    sums = _sum_by(owners, rows, scores, len(texts))
+    familiar = np.bincount(owners, scores.any(axis=1)[rows], len(texts)) / np.maximum(n_words, 1)
     odds = np.exp((sums - sums.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_words, 1))[:, None])
     best = np.where(n_words > 0, np.array(languages, object)[sums.argmax(axis=1)], UNDETERMINED)
-    score = np.where(best != UNDETERMINED, 1 / odds.sum(axis=1), 0.0)
+    score = familiar / odds.sum(axis=1)
     return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
 
@@ -104,10 +106,10 @@ class LanguageModel:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
     learned. Otherwise the score, from 0 to 1, is the best language's share of the odds, which are
-    tempered by the root of the number of words. Ties go to the first language by name, so a text in an
-    unknown script gets that one, at the lowest score. Texts of any length are read whole. Each row is
-    judged by its text alone, so null ids, repeated rows and other columns make no difference, and an
-    empty table gives an empty result.
+    tempered by the root of the number of words, times the share of words with any known part. Ties go
+    to the first language by name, so a text in an unknown script gets that one, with score 0. Texts of
+    any length are read whole. Each row is judged by its text alone, so null ids, repeated rows and
+    other columns make no difference, and an empty table gives an empty result.
     """
 
     tables: Broadcast
@@ -155,6 +157,6 @@ class LanguageModel:
         """``doc_id``, ``lang_pred`` and ``score`` of every row."""
         return docs.select("doc_id", self.prediction().alias("found")).select("doc_id", "found.*")
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    def keep_identified(self, docs: DataFrame, min_score: float = 0.25) -> DataFrame:
         """The rows of ``docs``, unchanged, that are given a language with a score above ``min_score``."""
         return docs.where(self.prediction()["score"] > min_score)

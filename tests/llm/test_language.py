@@ -42,9 +42,7 @@ def test_the_whole_text_decides(spark, model):
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
     docs = texts(spark, None, "", "12 -- 😀", "漢字 かな", "karito")
-    assert values(model.identify(docs))[:4] == [
-        (0, "und", 0), (1, "und", 0), (2, "und", 0), (3, "east", pytest.approx(1 / 3))
-    ]
+    assert values(model.identify(docs))[:4] == [(0, "und", 0), (1, "und", 0), (2, "und", 0), (3, "east", 0)]
     assert values(model.keep_identified(docs)) == values(docs.where("doc_id = 4"))
 
 
