@@ -6,7 +6,7 @@ side. All that a slice needs is its *anchor*, the last quote kept before it:
 1. Every slice lists the few quotes that can be the first kept under any anchor, and for each of
    them the quote that would then be kept last.
 2. One walk over those short lists yields the true anchor of every slice.
-3. Every slice is thinned from its anchor.
+3. Every slice is thinned from its anchor, by a fold in the JVM. A short series needs only this step.
 """
 
 from bisect import insort
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import from_epoch_micros
 from quotemill.marts.prices import quotes
-from quotemill.operators.series import SLICE
+from quotemill.operators.series import SLICE, Slicing
 from quotemill.operators.walks import walk_rows
 
 _COLUMNS = ("coin_id", SLICE, "id", "moment", "current_price", "covers")
@@ -29,26 +29,19 @@ _QUOTE = f"coin_id string, {SLICE} int, id bigint, moment bigint, current_price
 _ROW = f"{_QUOTE}, covers bigint"
 _ROUTE = f"{_QUOTE}, first_moment bigint, first_price decimal(20,8)"
 
+# A slice is folded as one array, so a longer series is cut. Kept quotes are gathered chunk by chunk, which keeps
+# the fold linear.
+_SLICE_QUOTES = 200_000
+_CHUNK_QUOTES = 64
+
 
 @dataclass(frozen=True)
 class _Band:
-    """The three walks, for prices strictly between ``low`` and ``high`` times the anchor's being dropped."""
+    """The walks of steps 1 and 2; prices strictly between ``low`` and ``high`` times the anchor's are dropped."""
 
     low: Decimal
     high: Decimal
 
-    def thin(self, series: Iterator[tuple]) -> Iterator[tuple]:
-        """The kept rows, each with the sum of the ``covers`` that it stands for."""
-        *kept, covers = next(series)
-        floor, ceiling = kept[-1] * self.low, kept[-1] * self.high
-        for *quote, weight in series:
-            if not floor < quote[-1] < ceiling:
-                yield *kept, covers
-                kept, covers = quote, 0
-                floor, ceiling = kept[-1] * self.low, kept[-1] * self.high
-            covers += weight
-        yield *kept, covers
-
     def routes(self, one_slice: Iterator[tuple]) -> Iterator[tuple]:
         """For each quote that can be kept first, the quote that is then kept last.
 
@@ -84,15 +77,36 @@ class _Band:
                 anchor, decided = last, number
 
 
+def _thin(rows: DataFrame, slicing: Slicing, least_move: Decimal) -> DataFrame:
+    """The kept rows of each slice, each with the sum of the ``covers`` that it stands for."""
+    slices, last = slicing.groups, "element_at(kept, -1).current_price"
+    quote = "struct(moment, id, current_price, before)"
+    keep = f"if(abs(quote.current_price - {last}) >= {last} * {least_move:f}, array_append(kept, quote), kept)"
+    fold = f"""
+        aggregate(chunks, array(slice(chunks[0], 1, 1)), (done, chunk) -> array_append(
+            done, aggregate(chunk, slice(element_at(done, -1), -1, 1), (kept, quote) -> {keep})
+        ))"""
+    return (
+        rows.selectExpr("*", f"sum(covers) over ({slicing.series}) - covers as before")
+        .groupBy(*slices, F.expr(f"before div {_CHUNK_QUOTES}"))
+        .agg(F.expr(f"sort_array(collect_list({quote})) as chunk"), F.expr("sum(covers) as n"))
+        .groupBy(*slices)
+        .agg(F.expr("sort_array(collect_list(chunk)) as chunks"), F.expr("sum(n) as total"))
+        .selectExpr(*slices, "total", f"inline(flatten({fold}))")
+        .selectExpr("*", f"coalesce(lead(before) over ({slicing.series}), total) - before as covers")
+        .where("covers > 0")
+    )
+
+
 def thinned_series(history: DataFrame, least_move: Decimal = Decimal("0.01")) -> DataFrame:
     """Each coin's first quote and every quote that differs by ``least_move`` or more from the last kept one."""
     band = _Band(1 - least_move, 1 + least_move)
-    rows, slicing = quotes(history)
+    rows, slicing = quotes(history, _SLICE_QUOTES)
     rows = slicing.assign(rows).withColumn("covers", F.expr("1L")).select(*_COLUMNS)
     if slicing.cuts:
         routes = walk_rows(rows.where(slicing.is_long), slicing.groups, "moment", band.routes, _ROUTE)
         rows = rows.union(walk_rows(routes, ["coin_id"], "first_moment", band.anchors, _ROW))
-    kept = walk_rows(rows, slicing.groups, "moment", band.thin, _ROW)
+    kept = _thin(rows, slicing, least_move)
     if slicing.cuts:
         kept = kept.groupBy("id", "coin_id", "moment", "current_price").agg(F.expr("sum(covers) as covers"))
     return kept.select(

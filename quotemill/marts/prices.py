@@ -1,5 +1,7 @@
 """The three price series that analytics share: quotes, daily closes and daily returns."""
 
+from math import inf
+
 from pyspark.sql import DataFrame
 
 from quotemill.functions.times import epoch_micros
@@ -29,10 +31,10 @@ def with_moment(rows: DataFrame) -> DataFrame:
     return rows.withColumn("moment", epoch_micros("extraction_timestamp"))
 
 
-def quotes(history: DataFrame) -> tuple[DataFrame, Slicing]:
+def quotes(history: DataFrame, most_rows: float = inf) -> tuple[DataFrame, Slicing]:
     """One priced row per coin and ``moment``, of reloads the last; and the cuts for windows over them."""
     rows = with_moment(priced(history))
-    slicing = Slicing.measure(rows, "coin_id", "moment")
+    slicing = Slicing.measure(rows, "coin_id", "moment", most_rows)
     return without_ties(rows, slicing, "id"), slicing
 
 

@@ -7,7 +7,7 @@ wherever the cuts fall, and without a long series the plan is the plain window.
 """
 
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -41,19 +41,20 @@ class Slicing:
     heavy_ties: bool = False
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, order: str) -> "Slicing":
-        """Find the long series of ``rows`` and cut them at quantiles of ``order``.
+    def measure(cls, rows: DataFrame, key: str, order: str, most_rows: float = inf) -> "Slicing":
+        """Find the series of ``rows`` beyond a task's share or ``most_rows``, and cut them at quantiles of ``order``.
 
         Cuts only balance the work, so ``rows`` may be anything cheaper that is spread like the
         rows to be windowed. At most ``MAX_SLICES`` keys and as many cuts are collected.
         """
         spark = rows.sparkSession
         sizes = rows.groupBy(key).count().rollup(key).agg(F.expr("sum(count) size"), F.expr("grouping_id() total"))
-        largest = sizes.orderBy(F.desc("total"), F.desc("size")).take(min(shuffle_partitions(spark), MAX_SLICES) + 1)
+        candidates = MAX_SLICES if most_rows < inf else min(shuffle_partitions(spark), MAX_SLICES)
+        largest = sizes.orderBy(F.desc("total"), F.desc("size")).take(candidates + 1)
         if not largest:
             return cls(key, order)
         fair_share = max(MIN_TASK_ROWS, largest[0].size // shuffle_partitions(spark))
-        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, None) or fair_share)
+        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, None) or min(fair_share, most_rows))
         long = {row[key]: row.size for row in largest[1:] if row.size > task_rows}
         if not long:
             return cls(key, order)
