@@ -4,12 +4,15 @@ Intermediate results are written here as Parquet. That cuts their lineage, lets
 them without recomputing, and survives the loss of any executor.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import cache
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,12 @@ from quotemill.sources.files import Folder
 BROADCAST_BYTES = 8 << 20
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder where all tasks run on this machine; it goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="quotemill-", ignore_cleanup_errors=True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,8 +35,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quotemill-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
 
 
 class Scratch(Folder):
@@ -69,8 +77,16 @@ class Scratch(Folder):
                 scratch.release()
 
 
+@atexit.register
+def _release_the_rest() -> None:
+    """No DataFrame outlives the process, so neither need the scratch folders that it made."""
+    with suppress(Py4JError, OSError):
+        for scratch in list(Scratch._unreleased):
+            scratch.release()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store rows that a lazy result goes on to read; ``Scratch.released_afterwards`` removes them."""
+    """Store rows that a lazy result goes on to read, until ``Scratch.released_afterwards`` or the process ends."""
     return Scratch(rows.sparkSession, purpose).keep(rows)
 
 
