@@ -13,7 +13,10 @@ _RULE = ("coin_id", "fast", "slow")
 
 
 def crossover_backtest(
-    closes: DataFrame, fasts: Sequence[int] = (5, 10, 20), slows: Sequence[int] = (30, 50, 100, 200), cost: float = 0.001
+    closes: DataFrame,
+    fasts: Sequence[int] = (5, 10, 20),
+    slows: Sequence[int] = (30, 50, 100, 200),
+    cost: float = 0.001,
 ) -> DataFrame:
     """Per coin and rule: the trades and values of an account that starts with 1 in cash, and the value of holding.
 

@@ -22,7 +22,7 @@ from quotemill.session import shuffle_partitions
 from quotemill.sources.scratch import Scratch, broadcast_if_small, materialize
 
 # The mean size of a cell, and the cells that a coin joins in one pass.
-CELL_COINS = 64
+CELL_COINS = 32
 CELLS_PER_COIN = 16
 
 # A cell with this many times the mean size is dealt out into several, anew in every pass.
@@ -91,8 +91,8 @@ def _compare(k: int, cell: pa.Table) -> pa.Table:
     similarity = (vectors @ vectors.T).round(13).clip(-1, 1)
     np.fill_diagonal(similarity, -np.inf)
     others, best = _greatest(similarity, min(k, len(cell) - 1))
-    own = np.arange(len(cell)).repeat(others.shape[1])
-    return pa.table({"coin_id": coins.take(own), "neighbour_id": coins.take(others.ravel()), "similarity": best.ravel()})
+    own = coins.take(np.arange(len(cell)).repeat(others.shape[1]))
+    return pa.table({"coin_id": own, "neighbour_id": coins.take(others.ravel()), "similarity": best.ravel()})
 
 
 def _best_so_far(found: DataFrame, k: int) -> DataFrame:
@@ -101,11 +101,12 @@ def _best_so_far(found: DataFrame, k: int) -> DataFrame:
         F.expr("max(similarity) as similarity"), F.expr("max(earlier) as earlier"), F.expr("max(fresh) as fresh")
     )
     ties = "over (partition by coin_id, round(similarity, 9))"
-    counted = pairs.selectExpr("coin_id", "neighbour_id", "similarity", f"max(earlier) {ties} + max(fresh) {ties} as passes")
+    passes = f"max(earlier) {ties} + max(fresh) {ties} as passes"
+    counted = pairs.selectExpr("coin_id", "neighbour_id", "similarity", passes)
     return top_k_per(counted, ["coin_id"], "similarity desc, neighbour_id", k)
 
 
-def nearest_by_cosine(vectors: DataFrame, k: int = 5, recall: float = 0.88, cell_coins: int = CELL_COINS) -> DataFrame:
+def nearest_by_cosine(vectors: DataFrame, k: int = 5, recall: float = 0.86, cell_coins: int = CELL_COINS) -> DataFrame:
     """For every row of ``return_vectors``, ``k`` neighbours; about the share ``recall``, or more, are the true ones."""
     spark = vectors.sparkSession
     coins = materialize(_unit_vectors(vectors), "vectors")

@@ -3,7 +3,7 @@
 import time
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotemill.ingest.snapshots import parse_bodies
@@ -33,17 +33,19 @@ def fetch_pages(
         counted = with_record_counts(endpoint(open_pages, attempt).where("http_status < 400"))
         kept = scratch.keep(counted).where("records is not null")
         replies.append(kept.selectExpr(*PAGE, f"{attempt} as attempt", "records", "body"))
-        good = reduce(DataFrame.union, replies)
-        open_pages = pages.join(good.select(*PAGE), PAGE, "anti")
-        if attempt > retries or open_pages.isEmpty():
+        open_pages, still_open = open_pages.join(kept.select(*PAGE), PAGE, "anti"), Observation()
+        if attempt > retries:
+            break
+        open_pages = scratch.keep(open_pages.observe(still_open, F.expr("count(*) as pages")))
+        if not still_open.get["pages"]:
             break
         time.sleep(retry_delay_seconds)
-    return good.unionByName(open_pages, allowMissingColumns=True)
+    return reduce(DataFrame.union, replies).unionByName(open_pages, allowMissingColumns=True)
 
 
 def run_outcomes(fetched: DataFrame) -> DataFrame:
     """One row per run: ``landed`` if every page was fetched, else ``failed``, with its counts."""
-    pages = fetched.groupBy(*PAGE).agg(F.expr("max(records) as records"))
+    pages = fetched.repartition("batch_id").groupBy(*PAGE).agg(F.expr("max(records) as records"))
     runs = pages.groupBy("batch_id").agg(
         F.expr("count(*) as pages"),
         F.expr("count_if(records is null) as failed_pages"),

@@ -6,7 +6,7 @@ Each job takes any number of runs in one go, and one run's failure never affects
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import Clock, batch_day, utc_now, wall_time
@@ -52,11 +52,14 @@ def extract(pages: DataFrame, endpoint: Endpoint, landing: str, retry_delay_seco
         wanted = pages.join(earlier, PAGE, "anti")
         fetched = fetch_pages(wanted, endpoint, scratch, retry_delay_seconds=retry_delay_seconds)
         runs = inlined(run_outcomes(fetched.drop("attempt").union(with_record_counts(earlier))))
-        complete = runs.where("status = 'landed'")
-        land(fetched.where("body is not null").join(complete, "batch_id", "semi"), landing)
+        land(fetched.where("body is not null").where(_has_landed(runs)), landing)
     return runs
 
 
+def _has_landed(runs: DataFrame) -> Column:
+    return F.col("batch_id").isin([run.batch_id for run in runs.where("status = 'landed'").collect()])
+
+
 def write_transformed(transformed: Transformed, warehouse: Warehouse) -> None:
     """Write each batch's good records as processed JSON, and quarantine bad files and records."""
     run_together(
@@ -200,11 +203,7 @@ def hourly_ingest(
     Returns one row per run, with its counts and the status ``loaded``, ``load_refused`` or ``extract_failed``.
     """
     runs = extract(pages, endpoint, warehouse.landing, retry_delay_seconds)
-    landed = runs.where("status = 'landed'")
-    stamps = [run.batch_id for run in landed.collect()]
-    files = read_landed_days(warehouse.spark, warehouse.landing, _days(landed))
-    files = files.where(F.col("batch_id").between(min(stamps, default=""), max(stamps, default="")))
-    files = files.join(landed, "batch_id", "semi")
+    files = read_landed_days(warehouse.spark, warehouse.landing, _days(runs)).where(_has_landed(runs))
     counts, report = _transform_and_load(files, warehouse, clock)
 
     counts = runs.select("batch_id", "status").join(counts, "batch_id", "left")

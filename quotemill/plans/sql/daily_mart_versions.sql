@@ -11,7 +11,8 @@ seen AS (
     ) AS known_to
     FROM seen
 )
-SELECT coin_id, extract_date, row_number() OVER (PARTITION BY coin_id, extract_date ORDER BY known_from)::INTEGER AS version,
+SELECT coin_id, extract_date,
+    row_number() OVER (PARTITION BY coin_id, extract_date ORDER BY known_from)::INTEGER AS version,
     known_from, known_to, id, current_price, market_cap, total_volume,
     ['Large Cap', 'Mid Cap', 'Small Cap', 'Micro Cap']
         [4 - len([bound FOR bound IN [10, 50, 200] IF market_cap_rank <= bound])] AS market_cap_category,

@@ -8,7 +8,8 @@ WITH last_prices AS (
 ), decisions AS (
     SELECT coin_id, fast, slow, day, close::DOUBLE AS price,
         row_number() OVER rule >= slow
-            AND sum(close) OVER (rule ROWS fast - 1 PRECEDING) * slow > sum(close) OVER (rule ROWS slow - 1 PRECEDING) * fast
+            AND sum(close) OVER (rule ROWS fast - 1 PRECEDING) * slow
+                > sum(close) OVER (rule ROWS slow - 1 PRECEDING) * fast
             AS holds
     FROM closes, (VALUES (5), (10), (20)) AS fasts (fast), (VALUES (30), (50), (100), (200)) AS slows (slow)
     WINDOW rule AS (PARTITION BY coin_id, fast, slow ORDER BY day)
@@ -18,7 +19,8 @@ WITH last_prices AS (
     FROM decisions
     WINDOW rule AS (PARTITION BY coin_id, fast, slow ORDER BY day)
 ), accounts AS (
-    SELECT *, product(move * if(traded, 0.999, 1)) OVER (PARTITION BY coin_id, fast, slow ORDER BY day) AS value FROM steps
+    SELECT *, product(move * if(traded, 0.999, 1)) OVER (PARTITION BY coin_id, fast, slow ORDER BY day) AS value
+    FROM steps
 )
 SELECT coin_id, fast, slow, count(*) FILTER (traded) AS trades, arg_max(value, day) AS final_value,
     min(value) AS lowest_value, arg_max(price, day) / arg_min(price, day) AS hold_value

@@ -89,7 +89,7 @@ class History:
         return current.drop("sequence").union(self.batches().selectExpr(*HISTORY))
 
     def batches(self, days: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the batches loaded whole, with their page and place; if ``days`` are given, no other is opened."""
+        """The rows of the batches loaded whole, with their page and place; with ``days``, no other day is opened."""
         if not self._batches.exists():
             return empty_table(self.spark, LOADED)
         paths = [self._batches.path] if days is None else self._batches.partition_paths("batch_day", days)
@@ -119,12 +119,13 @@ class History:
         days = {day for (day,) in given.select("batch_day").collect()}
         stamps = {"stored_at": wall_time(now), "load": F.lit(uuid4().hex), "sequence": F.lit(ledger.number + 1)}
         old = ledger.read(days)
-        new = inlined(
-            given.join(old.selectExpr("batch_id", "struct(records, checksum, replaced) as old"), "batch_id", "left")
-            .where("not (records <=> old.records and checksum <=> old.checksum)")
+        compared = inlined(
+            given.join(old.selectExpr("batch_id", "struct(*) as old"), "batch_id", "left")
             .join(self._appended_counts(batches, totals), "batch_id", "left")
             .withColumns({"replaced": F.zeroifnull("replaced"), **stamps})
+            .withColumn("is_stored", F.expr("records <=> old.records and checksum <=> old.checksum"))
         )
+        new = compared.where("not is_stored")
         growth = "records - replaced - coalesce(old.records - old.replaced, 0) as growth"
         if changes := new.selectExpr(growth, f"coalesce({BLOCK_SIZE}, 0) as ids").collect():
             numbered = with_ids(rows.withColumn("created_at", wall_time(now)), new, totals.last_id, *_FOLDERS)
@@ -134,9 +135,8 @@ class History:
                 last_id=totals.last_id + sum(change.ids for change in changes),
             )
             entries = old.join(new, "batch_id", "anti").unionByName(new.selectExpr(*LEDGER))
-            ledger = self.ledger.stage(entries, days, **self._notes(totals))
-            ledger.publish()
-        return ledger.read(days).join(batches, "batch_id", "semi")
+            self.ledger.stage(entries, days, **self._notes(totals)).publish()
+        return compared.selectExpr(*(f"if(is_stored, old.{name}, {name}) as {name}" for name in LEDGER))
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows under a name that stands for them: appending it again changes nothing.
@@ -150,7 +150,9 @@ class History:
         rows = rows.selectExpr(*(name for name in LOADED if name in rows.columns), f"{ledger.number + 1} as sequence")
         rows.write.parquet(f"{self._deliveries.path}/{draft}")
         added = _Totals.of(self.spark.read.schema(rows.schema).parquet(f"{self._deliveries.path}/{draft}"))
-        totals = _Totals(totals.rows, max(totals.last_id, added.last_id), max(totals.last_appended, added.last_appended))
+        totals = totals._replace(
+            last_id=max(totals.last_id, added.last_id), last_appended=max(totals.last_appended, added.last_appended)
+        )
         ledger.successor(**self._notes(totals), announced={name: added.rows}).publish()
         self._deliveries.move(draft, self._deliveries, name)
 
@@ -183,7 +185,7 @@ class History:
         return reduce(DataFrame.union, [*base, self._delivered().selectExpr(*HISTORY, "sequence")])
 
     def _appended_counts(self, batches: DataFrame, totals: _Totals) -> DataFrame:
-        """How many appended rows each batch has ``replaced``. New batches usually lie beyond them all, and read none."""
+        """How many appended rows each batch has ``replaced``. New batches usually lie beyond them, and read none."""
         stamps = [stamp for (stamp,) in batches.select("batch_id").collect() if stamp <= totals.last_appended]
         overlap = F.col("batch_id").between(min(stamps), max(stamps)) if stamps else F.lit(False)
         return self._appended().where(overlap).groupBy("batch_id").agg(F.expr("count(*) as replaced"))

@@ -59,7 +59,8 @@ def _listing(files: DataFrame) -> DataFrame:
     """The paths that Spark has listed for a scan, as a column ``value``; they never leave the JVM."""
     spark, jvm = files.sparkSession, files.sparkSession._jvm
     paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    return DataFrame(spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+    listing = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark)
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,8 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     files = _scan(spark, [folder])
     scanned = files.selectExpr("regexp_replace(_metadata.file_path, ':/+', ':') as scanned")
     unscanned = _listing(files).join(scanned, F.expr("regexp_replace(value, ':/+', ':') = scanned"), "anti")
-    blank = unscanned.selectExpr("struct(value as file_path, substring_index(value, '/', -1) as file_name) as _metadata")
+    metadata = "struct(value as file_path, substring_index(value, '/', -1) as file_name) as _metadata"
+    blank = unscanned.selectExpr(metadata)
     return _describe(files, "string(content)").union(_describe(blank, "''"))
 
 
@@ -129,7 +131,7 @@ def land(pages: DataFrame, folder: str) -> None:
     Folder(pages.sparkSession, folder).create()
     runs = _in_runs(pages)
     files = runs.select(batch_day("batch_id").alias("batch_day"), "batch_id", "run", "page", "body")
-    ordered = files.sortWithinPartitions(*BATCH_FOLDERS, "run", "page").selectExpr(*BATCH_FOLDERS, "run as page", "body")
+    ordered = files.sortWithinPartitions(*BATCH_FOLDERS, "run", "page").drop("page").withColumnRenamed("run", "page")
     writer = ordered.write.partitionBy(*BATCH_FOLDERS, "page").option("maxRecordsPerFile", 1).mode("append")
     writes = [lambda: writer.text(folder, compression="none")]
     if "file_name" in pages.columns:

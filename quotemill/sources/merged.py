@@ -146,7 +146,8 @@ class MergedTable:
         for write in self.data.names("write="):
             folder = Folder(self.data.spark, f"{self.data.path}/{write}")
             if write in parts.values():
-                unused += [f"{folder.path}/{name}" for name in folder.names(f"{self.part}=") if parts.get(name) != write]
+                names = folder.names(f"{self.part}=")
+                unused += [f"{folder.path}/{name}" for name in names if parts.get(name) != write]
             else:
                 unused.append(folder.path)
         return unused

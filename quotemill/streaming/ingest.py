@@ -27,7 +27,8 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, clock: Clock = utc_now)
     def on_arrival(arrived: DataFrame, number: int) -> None:
         def append(accepted: DataFrame, scratch: Scratch) -> None:
             stored = history.batches(batch_days(accepted) if history.ledger.latest().parts else [])
-            numbered = assign_ids(accepted.join(stored.select(*PAGE).distinct(), PAGE, "anti"), history.last_id(), scratch)
+            new = accepted.join(stored.select(*PAGE).distinct(), PAGE, "anti")
+            numbered = assign_ids(new, history.last_id(), scratch)
             history.append(numbered.withColumn("created_at", wall_time(clock())), f"files-{number}")
 
         def quarantine(rows: DataFrame, kind: str) -> None:

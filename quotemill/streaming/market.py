@@ -88,7 +88,7 @@ def listing_spells(history: DataFrame, folder: str, gap_hours: int = 48) -> Stre
     def on_arrival(arrived: DataFrame, number: int) -> None:
         with cached(arrived.groupBy("coin_id", "end_day").agg(*map(F.expr, _SIGHTINGS))) as stretches:
             gap = f"interval {gap_hours} hours"
-            reach = stretches.selectExpr("coin_id as coin", f"first_seen - {gap} as since", f"last_seen + {gap} as until")
+            reach = stretches.selectExpr("coin_id coin", f"first_seen - {gap} since", f"last_seen + {gap} until")
             recent = table.read().where(F.col("end_day") >= reach.selectExpr("to_date(min(since))").scalar())
             met = recent.join(reach, F.expr("coin_id = coin and last_seen >= since and first_seen <= until"), "semi")
             table.merge(stretches, join_stretches, token=str(number), also=distinct_values(met, "end_day"))
@@ -138,7 +138,8 @@ def with_last_close(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """
     dated = with_extract_date(priced(rows))
     days = distinct_values(dated, "extract_date")
-    near = spans.where((F.col("next_date") >= min(days, default=None)) & (F.col("close_date") < max(days, default=None)))
+    first, last = min(days, default=None), max(days, default=None)
+    near = spans.where((F.col("next_date") >= first) & (F.col("close_date") < last))
     covered = "explode(filter(days, day -> day > close_date and day <= next_date)) as extract_date"
     found = near.withColumn("days", F.lit(days).cast("array<date>"))
     found = found.selectExpr("coin_id", "close_date", "close_price", covered)

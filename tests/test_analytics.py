@@ -146,7 +146,9 @@ def test_skipping_by_the_pivot_misses_no_pair_among_coins_with_equal_days(spark,
     rows = closing_prices("pegged", [1] * 30)
     for n in range(90):
         prices = np.exp((np.cos(n / 30) * one + np.sin(n / 30) * other + rng.normal(0, 0.003, 30)).cumsum()).tolist()
-        rows += closing_prices(f"coin-{n}", [None if n % 9 == 0 and day == n % 7 else p for day, p in enumerate(prices)])
+        if n % 9 == 0:
+            prices[n % 7] = None
+        rows += closing_prices(f"coin-{n}", prices)
     daily = daily_of(spark, rows)
     table = pd.DataFrame(rows_of(returns(daily))).pivot(index="extract_date", columns="coin_id", values="daily_return")
     assert values(correlation.correlated_pairs(daily, block_coins=(50, 50)), "coin_a", "coin_b") == list(_linked(table))

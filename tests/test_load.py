@@ -160,7 +160,8 @@ def test_a_load_opens_neither_the_base_nor_another_day(spark, tmp_path):
     for file in Path(tmp_path).rglob("*.parquet"):
         file.write_bytes(b"damaged")
     for _ in range(2):
-        report = ingest.load(records_of(spark, processed("20250102_000000", 0)), Warehouse(spark, f"{tmp_path}/house", base))
+        reopened = Warehouse(spark, f"{tmp_path}/house", base)
+        report = ingest.load(records_of(spark, processed("20250102_000000", 0)), reopened)
         assert (report.loaded_records, report.total_records_in_db) == (1, 3)
     with pytest.raises(ValueError, match="another base"):
         Warehouse(spark, f"{tmp_path}/house").history.last_id()

@@ -18,6 +18,10 @@ from tests.samples import at, daily_of, history_of, observation
 from tests.support import Stop, data_files, failing_midway, stop, values
 
 
+def _failing_write(rows, *arguments, **options):
+    write_table(failing_midway(rows), *arguments, **options)
+
+
 def test_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, tmp_path, monkeypatch):
     old = [
         observation("a", at(0), 1),
@@ -48,7 +52,8 @@ def test_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, tmp_path,
     assert values(Warehouse(spark, str(tmp_path)).publish("daily_metrics"), "coin_id", "current_price") == expected
     assert list(dict(before.parts.items() & warehouse.daily.published().parts.items())) == ["extract_date=2025-01-01"]
     assert len(data_files(warehouse.daily.data.path).items() ^ files.items()) == 3
-    assert values(before.read().drop("id", "extraction_timestamp")) == old_rows and len(warehouse.daily.superseded()) == 3
+    assert values(before.read().drop("id", "extraction_timestamp")) == old_rows
+    assert len(warehouse.daily.superseded()) == 3
     assert set(values(warehouse.publish("top_performers"), "coin_id")) == {("c",)}
     assert warehouse.history.read().count() == len(old + new)
 
@@ -92,7 +97,7 @@ def test_a_rebuild_that_fails_while_writing_leaves_everything_published(spark, t
 
     with monkeypatch.context() as patch:
         for module in (merged, build):
-            patch.setattr(module, "write_table", lambda rows, *rest, **named: write_table(failing_midway(rows), *rest, **named))
+            patch.setattr(module, "write_table", _failing_write)
         for job in (build.rebuild_daily, build.rebuild_leaderboards, build.publish_dashboard):
             with pytest.raises(Exception, match="stopped by the test"):
                 job(warehouse)

@@ -48,7 +48,8 @@ def test_polls_cover_no_hour_and_gaps_cross_midnight(run):
 
 def test_exactly_an_hour_is_neither_stale_nor_late(run):
     noon = at(hours=12)
-    times = [(at(hours=11), at(hours=13)), (at(hours=11, microseconds=-1), at(hours=14)), (at(hours=13), None), (noon, noon)]
+    times = [(at(hours=11), at(hours=13)), (at(hours=11, microseconds=-1), at(hours=14))]
+    times += [(at(hours=13), None), (noon, noon)]
     rows = [observation("a", noon, 1, last_updated=quoted, created_at=loaded) for quoted, loaded in times]
     assert values(run(analytics.feed_freshness, [*rows, observation("a", at(1), 1)])) == [
         (day(0), 4, 1, 1, 1, 1800, 3600.000001, 7200), (day(1), 1, 0, 0, 0, None, None, None)
@@ -66,10 +67,13 @@ def test_an_identity_ignores_the_symbols_case_and_may_return(run):
 
 
 def test_a_shared_ticker_resolves_to_the_best_ranked_coin(run):
-    uses = [("a", None, "x", None), ("b", at(0), "X", 9), ("b", at(3), "x", 5), ("c", at(1), "x", 5), ("d", at(), "x ", 1)]
+    uses = [("a", None, "x", None), ("b", at(0), "X", 9), ("b", at(3), "x", 5)]
+    uses += [("c", at(1), "x", 5), ("d", at(), "x ", 1)]
     rows = [observation(coin, time, 1, symbol=symbol, market_cap_rank=rank) for coin, time, symbol, rank in uses]
     assert values(run(analytics.symbol_collisions, rows)) == [
-        ("X", "a", 3, None, None, None, False), ("X", "b", 3, at(0), at(3), 5, True), ("X", "c", 3, at(1), at(1), 5, False)
+        ("X", "a", 3, None, None, None, False),
+        ("X", "b", 3, at(0), at(3), 5, True),
+        ("X", "c", 3, at(1), at(1), 5, False),
     ]
 
 
@@ -148,7 +152,9 @@ def test_the_outlook_compounds_daily_moves_and_an_unleft_tier_stays(run):
 def test_a_streak_ends_with_its_class_or_at_a_missing_day(run):
     rows = series("a", "price_change_percentage_24h", {0: -5, 1: 4.9999, 3: 0, 4: None, 5: -10.0001})
     assert values(run(analytics.movement_streaks, rows).drop("coin_id")) == [
-        (day(0), day(1), "Stable", 2, False), (day(3), day(3), "Stable", 1, False), (day(4), day(5), "Strong Dump", 2, True)
+        (day(0), day(1), "Stable", 2, False),
+        (day(3), day(3), "Stable", 1, False),
+        (day(4), day(5), "Strong Dump", 2, True),
     ]
 
 
@@ -166,7 +172,8 @@ def test_a_spike_needs_seven_days_and_more_than_three_times_their_median(run):
 def test_a_record_must_beat_earlier_prices_and_earlier_reported_extremes(run):
     quotes = [(10, 12, 0), (12, None, None), (13, 99, 9), (9, None, None), (8, None, None), (50, None, None)]
     rows = [observation("a", at(n), price, ath=high, atl=low) for n, (price, high, low) in enumerate(quotes)]
-    assert values(run(analytics.record_breaks, rows), "id", "kind", "previous_record") == [(3, "high", 12), (5, "low", 9)]
+    records = run(analytics.record_breaks, rows)
+    assert values(records, "id", "kind", "previous_record") == [(3, "high", 12), (5, "low", 9)]
 
 
 def test_a_week_runs_across_the_end_of_a_year(run):
@@ -201,7 +208,8 @@ def test_exponential_averages_start_at_the_first_close_and_skip_missing_days(run
 
 
 def test_a_candles_mean_weighs_each_price_until_the_next_or_midnight(run):
-    rows = [observation("a", at(hours=hour), price) for hour, price in [(12, 10), (18, 99), (18, 40), (20, 0), (21, 20)]]
+    quotes = [(12, 10), (18, 99), (18, 40), (20, 0), (21, 20)]
+    rows = [observation("a", at(hours=hour), price) for hour, price in quotes]
     assert values(run(analytics.daily_candles, rows)) == [("a", day(0), 10, 40, 10, 20, 3, 20)]
 
 
