@@ -25,7 +25,9 @@ passages AS (
                           max_depth := 2)
     FROM docs, (SELECT DISTINCT len(phrase) AS width FROM windows)
 ),
-hits AS (SELECT doc_id, item, unnest(range(start, start + len(phrase))) AS word FROM passages JOIN windows USING (phrase)),
+hits AS (
+    SELECT doc_id, item, unnest(range(start, start + len(phrase))) AS word FROM passages JOIN windows USING (phrase)
+),
 found AS (SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item)) AS items FROM hits GROUP BY ALL)
 SELECT doc_id,
        len(words) AS n_words,

@@ -143,7 +143,8 @@ def _outlines(pages: pa.Array) -> pa.Array:
 def _main_texts(pages: pa.Array, slots: pa.Array, fixed: pa.Array) -> pa.Array:
     reader = PageReader()
     rows = ((value.as_py() for value in row) for row in zip(pages, slots, fixed))
-    return pa.array([_main_text(reader.tokens(html), slot, {*(texts or ())}) for html, slot, texts in rows], pa.string())
+    articles = [_main_text(reader.tokens(html), slot, set(texts or ())) for html, slot, texts in rows]
+    return pa.array(articles, pa.string())
 
 
 def _host() -> Column:
@@ -166,7 +167,7 @@ def _frequent_tokens(occurrences: DataFrame, outlines: DataFrame, min_pages: int
 
 
 def _valid_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``host`` and ``vector`` of the classes that hold markup and whose tokens have one order on most of their pages."""
+    """``host`` and ``vector`` of the classes that hold markup and keep one order on most of their pages."""
     members = occurrences.drop("kind").join(broadcast_if_small(frequent), ["host", "token"])
     in_page_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
     return (
@@ -182,7 +183,7 @@ def _valid_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.5) -> DataFrame:
-    """One stored row per host that shows a template: ``host``, its content ``slot`` and its ``fixed`` texts, as token ids.
+    """A stored row per host with a template: ``host``, and as token ids its content ``slot`` and ``fixed`` texts.
 
     A class is frequent on at least ``min_pages`` pages and more than ``min_share`` of its host's, where
     pages with the same html count once. So a template has at most 1 / ``min_share`` times the tokens of

@@ -121,7 +121,7 @@ class LanguageModel:
         """Learn from ``text`` and non-null ``lang``, on a sample of about ``docs_per_language`` rows at most.
 
         The model keeps at most ``max_features`` frequent features, shared equally by the languages and
-        lengths. That bounds what is collected and broadcast.
+        lengths. That bounds what is collected, and the broadcast, which has four bytes per feature and language.
         """
         labelled = docs.where("lang is not null").select("doc_id", "text", F.col("lang").cast("string"))
         with Scratch(docs.sparkSession, "language") as scratch:

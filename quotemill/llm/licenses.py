@@ -22,7 +22,9 @@ from quotemill.llm.text import per_row, text_or_empty
 _FINDINGS = """
     n_words bigint,
     mentions array<struct<label string, start bigint>>,
-    spans array<struct<label string, start bigint, end bigint, template_start int, template_end int, coverage double>>"""
+    spans array<struct<
+        label string, start bigint, end bigint, template_start int, template_end int, coverage double
+    >>"""
 
 # The score of a text that names a licence but holds none of its wording.
 MENTION_SCORE = 0.5
@@ -152,7 +154,7 @@ class LicenseScanner:
         return found.withColumns(
             {
                 "labels": F.sort_array(F.array_union("mentions.label", "spans.label")),
-                "score": F.coalesce(F.array_max("spans.coverage"), (F.size("mentions") > 0).cast("int") * MENTION_SCORE),
+                "score": F.expr(f"coalesce(array_max(spans.coverage), if(size(mentions) > 0, {MENTION_SCORE}, 0))"),
             }
         )
 

@@ -124,16 +124,17 @@ class Kind(NamedTuple):
     base: bool = False
 
 
+_CARD_CUES = "card carte credit debit karte tarjeta"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
-_ADDRESS_CUES = "address client host ip ipv login server"
+_IP_CUES = "address client host ip ipv login server"
 
 KINDS = (
     Kind("email", _emails, bool, 0.9, "contact correo courriel email mail mailto", base=True),
-    Kind("ip", _matches(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_ipv4, 0.6, _ADDRESS_CUES, base=True),
-    Kind("card", _matches(r"[0-9](?:[ -]?[0-9])++"), _is_card, 0.65, "card carte credit debit karte tarjeta", base=True),
+    Kind("ip", _matches(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_ipv4, 0.6, _IP_CUES, base=True),
+    Kind("card", _matches(r"[0-9](?:[ -]?[0-9])++"), _is_card, 0.65, _CARD_CUES, base=True),
     Kind("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, 0.65, _PHONE_CUES, base=True),
     Kind("iban", _ibans, _is_iban, 0.85, "account bank compte cuenta iban konto transfer"),
-    Kind("ipv6", _matches(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b", ":"), _is_ipv6, 0.6, _ADDRESS_CUES),
+    Kind("ipv6", _matches(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b", ":"), _is_ipv6, 0.6, _IP_CUES),
     Kind("ssn", _matches(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", "-"), _is_ssn, 0.4, "security social ssn taxpayer"),
     Kind("local_phone", _matches(r"(?:\(\d{3}\) ?|\b\d{3}[ -])\d{3}-\d{4}\b", "-"), _is_phone, 0.4, _PHONE_CUES),
     Kind(

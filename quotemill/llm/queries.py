@@ -40,7 +40,8 @@ def _held_out(folds: int, fold: int) -> Column:
 
 
 def _span_list(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def category(name: str) -> Column:
 
 
 class _Level(NamedTuple):
-    """Node ``i`` sends its rows to node ``2i + 1`` if their key along ``axes[i]`` exceeds ``cuts[i]``, else to ``2i``."""
+    """Node ``i`` sends a row to ``2i + 1`` if its key along ``axes[i]`` exceeds ``cuts[i]``, and else to ``2i``."""
 
     axes: list[int]
     cuts: list[int]

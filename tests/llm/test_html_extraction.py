@@ -67,13 +67,13 @@ LONE_PAGES = {
     "just 1 < 2 &amp;\n words": "just 1 < 2 & words",
     "<nav><a href=/>Home</a></nav><footer>Bye": "",
     "<P>in<b>line</b>&nbsp;&#x1F600;&lt;p&gt;<br>next<p title='a>b'>last</i></div>": "inline 😀<p> next last",
-    '<title>T</title><script>var a="</p><p>x";</SCRIPT><style>p{}</style><p>kept<!-- <p>no --> too<script>cut': "kept too",
+    '<title>T</title><script>a="</p><p>x"</SCRIPT><style>p{}</style><p>kept<!-- <p>no --> too<script>cut': "kept too",
     """<header><h1>Site</h1></header><div id=cookieNotice>Accept</div><main class=sidebar-left><article>
        <header><h1>Title</h1></header><p>One<span class=ad><span>Buy</span> now</span>.<div class="ad-slot">Buy</div>
        <ul><li>Two<li><a href=x>Three</a></ul><aside>Also</aside><form><p>Name<input></form><p hidden>Hidden
-       <table><tr><td>Four<td>Five</table><section class=comments><article><p>Nice post, made-up reader</article></section>
+       <table><tr><td>Four<td>Five</table><section class=comments><article><p>Nice post!</article></section>
        </article></main><footer>Bye</footer>""": "Title One. Two Three Four Five",
-    "<ul><li><a href=a>Menu</a></ul><h1>Title</h1><div class=has-sidebar><p>The story itself</div>": "Title The story itself",
+    "<ul><li><a href=a>Menu</a></ul><h1>Title</h1><div class=has-sidebar><p>The whole story": "Title The whole story",
     "<div>" * 5000 + "deep": "deep",
     "<article>" + "<p>word</p>" * 30_000: " ".join(["word"] * 30_000),
     "<p>a&#" + "9" * 5000 + ";b<p class=\"cut": "a\N{REPLACEMENT CHARACTER}b",

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm import queries
-from quotemill.llm.mixing import Mix, fixed_weights, prose_quality, repeating_weights
+from quotemill.llm.mixing import Mix, fixed_weights, prose_quality
 from tests.llm.corpora import documents, given_sql, odd_rows, prose, texts
 from tests.support import rows_of, values
 
@@ -39,7 +39,7 @@ def _assert_mixed(result: list[dict], rows: list[tuple]):
 
 def test_the_excess_of_a_small_source_goes_to_the_others(spark):
     rows = [(n, "w " * 10, None, source) for n, source in enumerate("a" * 38 + "b" * 20 + "c" * 2)]
-    totals = Mix(repeating_weights((1, 2, 3))).decisions(documents(spark, rows)).groupBy("source", "target").sum("taken")
+    totals = queries.training_mix().decisions(documents(spark, rows)).groupBy("source", "target").sum("taken")
     assert values(totals) == [("a", 180.0, 180), ("b", 360.0, 360), ("c", 60.0, 60)]
 
 

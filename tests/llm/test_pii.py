@@ -61,7 +61,8 @@ def test_further_kinds_need_their_checksum_or_their_context(spark):
         'digest = "0123abcd4567ef89aa55"': [],
         'token = "aaaaaaaaaaaaaaaaaaa1"': [],
     }
-    found = [[(s["kind"], text[s["start"] : s["end"]]) for s in spans] for text, spans in zip(cases, _spans(spark, *cases))]
+    spans = dict(zip(cases, _spans(spark, *cases)))
+    found = [[(span["kind"], text[span["start"] : span["end"]]) for span in spans[text]] for text in cases]
     assert dict(zip(cases, found)) == cases
 
 
@@ -71,7 +72,7 @@ def test_context_moves_the_score_but_base_spans_stay(spark):
 
 
 def test_long_runs_are_searched_to_their_end(spark):
-    runs = ["a" * 10**6, "1" * 10**6, "1 " * 10**5, "a@" * 10**5, "+1" + " " * 10**6, "f:" * 10**5, "0" * 5000 + ".1.1.999"]
+    runs = [unit * 300_000 for unit in ("a", "1", "1 ", "a@", "f:")] + ["+1" + " " * 10**6, "0" * 5000 + ".1.1.999"]
     found = _spans(spark, *(f"{run}, 😀 x@y.example" for run in runs))
     assert [[(s["kind"], s["start"]) for s in spans] for spans in found] == [[("email", len(run) + 4)] for run in runs]
 

@@ -24,7 +24,8 @@ def _labels(spark, rows):
 def classifier(spark):
     rng = random.Random(9)
     docs = documents(spark, [(n, _text(rng, n % 4 > 0)) for n in range(400)] + odd_rows())
-    labels = [(n, int(n % 4 > 0)) for n in range(400)] + [(900, 0), (903, 1), (903, 1), (904, None), (None, 1), (7777, 0)]
+    odd_labels = [(900, 0), (903, 1), (903, 1), (904, None), (None, 1), (7777, 0)]
+    labels = [(n, int(n % 4 > 0)) for n in range(400)] + odd_labels
     return CompressionClassifier.fit(docs, _labels(spark, labels), docs_per_label=150, pieces_per_label=80)
 
 

@@ -38,7 +38,8 @@ def test_the_median_is_weighted_by_bytes(spark):
 
 def test_a_heap_of_copies_is_split_and_odd_metadata_is_placed(spark):
     rng = random.Random(3)
-    rows = [(n, "same " * 40 if n % 2 else prose(rng, rng.randint(1, 60)), rng.choice(["x", None])) for n in range(1500)]
+    contents = ("same " * 40 if n % 2 else prose(rng, rng.randint(1, 60)) for n in range(1500))
+    rows = [(n, text, rng.choice(["x", None])) for n, text in enumerate(contents)]
     rows += [row for row in odd_rows() if len(row[1] or "") < 1000]
     odd_number = F.expr("case doc_id % 50 when 0 then double('nan') when 2 then double('inf') when 4 then 1 end")
     sharding = KdSharding([category("lang"), F.length("text"), odd_number], n_shards=7)

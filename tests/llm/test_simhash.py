@@ -26,8 +26,9 @@ def _by_all_pairs(rows: list[tuple], radius: int = 4) -> list[tuple]:
         for b in groups:
             if (a ^ b).bit_count() <= radius and groups[a] is not groups[b]:
                 groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
+    named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
     return ordered(
-        (doc_id, value, min((other for other, near in prints if near in groups[value] and other is not None), default=None))
+        (doc_id, value, min((other for other, near in named if near in groups[value]), default=None))
         for doc_id, value in prints
     )
 
@@ -66,7 +67,8 @@ def test_a_crowded_bucket_gets_small_tiles_and_distant_ones_are_skipped(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (3, "a B"), (3, "other"), (None, "a b"), (None, "lone"), (8, None), (9, "")]
+    rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (3, "a B"), (3, "other")]
+    rows += [(None, "a b"), (None, "lone"), (8, None), (9, "")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
