@@ -4,7 +4,7 @@ Each source gets a budget of words. It is first repeated whole as often as the b
 rest, its documents draw exponential keys divided by their quality weights and are taken in key
 order until the running sum of their words is nearest to what is left.
 
-The running sum is formed in two levels, over ranges of keys and then inside the range in which the
+The running sum is formed in levels, over ranges of keys and then inside the range in which the
 budget ends, so no task sorts a whole source. The outcome is one cut-off key per source, which is
 applied to the documents where they lie: no text is shuffled.
 """
@@ -20,6 +20,7 @@ from quotemill.llm.text import text_or_empty, uniform, word_count
 from quotemill.sources.scratch import broadcast_if_small, materialize
 
 _LEAST_QUALITY = 1e-6
+_RANGES_PER_BLOCK = 256
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Column:
@@ -129,9 +130,10 @@ class Mix:
     def _cutoffs(self, drawn: DataFrame) -> DataFrame:
         """The targets, with the key at which each source's last, partial epoch ends and whether that key is in it."""
         targets = materialize(self._targets(drawn), "mix-targets")
-        ranged = drawn.join(broadcast_if_small(targets), "origin").withColumn("key_range", _key_range())
-        last_ranges = materialize(_where_budget_ends(ranged, "key_range"), "mix-ranges")
-        inside = drawn.join(broadcast_if_small(last_ranges), "origin").where(_key_range() == F.col("key_range"))
+        inside = drawn.join(broadcast_if_small(targets), "origin")
+        for key_range in (F.floor(_key_range() / _RANGES_PER_BLOCK), _key_range()):
+            last = materialize(_where_budget_ends(inside.withColumn("key_range", key_range), "key_range"), "mix-ranges")
+            inside = drawn.join(broadcast_if_small(last), "origin").where(key_range == F.col("key_range"))
         last_keys = _where_budget_ends(inside, "key").selectExpr(
             "origin", "key as cutoff", "2 * budget >= words as takes_cutoff"
         )
