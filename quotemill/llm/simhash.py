@@ -141,10 +141,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, ti
     pairs = tile_pairs(distinct, radius, tile_size).select("left", "right")
     links = materialize(pairs.mapInArrow(partial(_compare_tiles, radius), "a bigint, b bigint"), "links")
 
-    roots = components(links).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
-    groups = rooted.join(broadcast_if_small(names), "root").drop("first_id")
+    stars = components(links).selectExpr("explode(array(node, root)) as fingerprint", "root").distinct()
+    linked = materialize(distinct.join(stars, "fingerprint"), "components")
+    names = materialize(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
+    named = linked.join(broadcast_if_small(names), "root").drop("first_id")
+    groups = distinct.join(named, "fingerprint", "left").selectExpr(
+        "fingerprint", "coalesce(root, fingerprint) as root", "coalesce(component_id, first_id) as component_id"
+    )
     return HotKeys(rows, "fingerprint").join(rows, groups, F.col("row_hash"))
 
 
