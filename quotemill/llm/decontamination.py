@@ -48,7 +48,7 @@ def _intersect(candidates: DataFrame, postings: DataFrame, terms: DataFrame, slo
     place = F.col("start") + F.col("offset")
     blocks = F.sequence(F.shiftright(place - slop, _BLOCK_BITS), F.shiftright(place + slop, _BLOCK_BITS))
     probes = candidates.join(broadcast_if_small(terms), "phrase_id").withColumn("block", F.explode(blocks))
-    lists = postings.join(broadcast_if_small(terms.select("term")), "term", "semi")
+    lists = postings.join(broadcast_if_small(terms.select("term").distinct()), "term", "semi")
     return (
         lists.withColumn("block", F.shiftright("position", _BLOCK_BITS))
         .join(probes, [*_DOCUMENT, "block", "term"])
@@ -99,7 +99,7 @@ class PositionalIndex:
         paired = _intersect(proposed.select(*_CANDIDATE).distinct(), postings, second, slop)
         candidates = materialize(paired.select(*_CANDIDATE).distinct(), "phrase-candidates")
 
-        remaining = postings.join(broadcast_if_small(candidates.select("row_hash")), "row_hash", "semi")
+        remaining = postings.join(broadcast_if_small(candidates.select("row_hash").distinct()), "row_hash", "semi")
         return (
             _intersect(candidates, remaining, terms, slop)
             .groupBy(*_CANDIDATE, "doc_id", "offset")
@@ -116,7 +116,7 @@ class PositionalIndex:
         words = F.split("phrase", " ")
         terms = phrases.select("*", F.size(words).alias("length"), F.posexplode(words).alias("offset", "term"))
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        frequencies = self.postings.groupBy("term").count()
+        frequencies = broadcast_if_small(materialize(self.postings.groupBy("term").count(), "frequencies"))
         return terms.join(frequencies, "term", "left").withColumn("rank", F.row_number().over(by_rarity)).drop("count")
 
 
