@@ -72,6 +72,8 @@ class History:
         self._root = Folder(spark, path)
         self._batches = Folder(spark, f"{path}/batches")
         self._deliveries = Folder(spark, f"{path}/deliveries")
+        if self._root.has("_last_id"):
+            raise ValueError(f"{path} has no ledger; compact it with quotemill 0.1 and give the result as a new base")
 
     def create(self) -> None:
         """Create the table if it is absent."""
