@@ -9,7 +9,7 @@ starts, and only then are the lists of the common words read, for the documents
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.text import ascii_lower, row_hash, text_or_empty
+from quotemill.llm.text import ROW_KEY, ascii_lower, id_or_zero, row_hash, row_key, text_or_empty
 from quotemill.sources.scratch import broadcast_if_small, materialize
 
 # Digits, ASCII letters and everything beyond ASCII.
@@ -22,19 +22,13 @@ _END = ""
 # all over it.
 _BLOCK_BITS = 5
 
-_DOCUMENT = ["doc", "row_hash"]
-_CANDIDATE = [*_DOCUMENT, "phrase_id", "start"]
+_CANDIDATE = [*ROW_KEY, "phrase_id", "start"]
 
 
 def _words() -> Column:
     return F.transform(F.regexp_extract_all(text_or_empty(), F.lit(_WORD), 0), ascii_lower)
 
 
-def _doc() -> Column:
-    """With ``row_hash``, a join key for a document that is never null."""
-    return F.coalesce("doc_id", F.lit(0))
-
-
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """``item_id`` and ``phrase`` for every ``width`` consecutive words; a shorter item, unless empty, is one window."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
@@ -51,7 +45,7 @@ def _intersect(candidates: DataFrame, postings: DataFrame, terms: DataFrame, slo
     lists = postings.join(broadcast_if_small(terms.select("term").distinct()), "term", "semi")
     return (
         lists.withColumn("block", F.shiftright("position", _BLOCK_BITS))
-        .join(probes, [*_DOCUMENT, "block", "term"])
+        .join(probes, [*ROW_KEY, "block", "term"])
         .withColumn("distance", F.abs(F.col("position") - place))
         .where(F.col("distance") <= slop)
     )
@@ -92,7 +86,7 @@ class PositionalIndex:
         numbered = phrases.select("phrase").distinct().withColumn("phrase_id", F.monotonically_increasing_id())
         terms = materialize(self._ranked_terms(numbered), "phrase-terms")
         rarest = broadcast_if_small(terms.where("rank = 1"))
-        postings = self.postings.withColumn("doc", _doc())
+        postings = self.postings.withColumn("doc", id_or_zero())
 
         proposed = postings.join(rarest, "term").withColumn("start", F.col("position") - F.col("offset"))
         second = terms.where("rank = least(2, length)")
@@ -148,19 +142,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop:
     index, matches = _search_benchmark(docs, benchmark, width, slop)
     exact, item = F.col("displacement") == 0, F.col("item_id").cast("string")
     end = F.when(exact, F.col("start") + F.col("length"))
-    earlier = Window.partitionBy(*_DOCUMENT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*ROW_KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     new_words = F.greatest(end - F.greatest("start", F.max(end).over(earlier)), F.lit(0))
     found = (
-        matches.withColumn("doc", _doc())
+        matches.withColumn("doc", id_or_zero())
         .withColumn("new_words", new_words)
-        .groupBy(*_DOCUMENT)
+        .groupBy(*ROW_KEY)
         .agg(
             F.sum("new_words").alias("n_hit"),
             F.collect_set(F.when(exact, item)).alias("exact_items"),
             F.collect_set(item).alias("all_items"),
         )
     )
-    return index.lengths().withColumn("doc", _doc()).join(found, _DOCUMENT, "left").selectExpr(
+    return index.lengths().withColumn("doc", id_or_zero()).join(found, ROW_KEY, "left").selectExpr(
         "doc_id",
         "n_words",
         "coalesce(n_hit, 0) as n_hit",
@@ -172,6 +166,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
     """The rows of ``docs``, unchanged, in which no window occurs within ``slop``; odd rows as in ``contamination``."""
     matches = benchmark_matches(docs, benchmark, width, slop)
-    leaked = materialize(matches.select(_doc().alias("doc"), "row_hash").distinct(), "contaminated")
-    keyed = docs.select(F.struct("*").alias("row"), _doc().alias("doc"), row_hash().alias("row_hash"))
-    return keyed.join(broadcast_if_small(leaked), _DOCUMENT, "anti").select("row.*")
+    leaked = materialize(matches.select(id_or_zero().alias("doc"), "row_hash").distinct(), "contaminated")
+    keyed = docs.select(F.struct("*").alias("row"), *row_key())
+    return keyed.join(broadcast_if_small(leaked), ROW_KEY, "anti").select("row.*")

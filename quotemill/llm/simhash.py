@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quotemill.llm.salting import HotKeys
-from quotemill.llm.text import per_row, row_hash, text_or_empty
+from quotemill.llm.text import ROW_KEY, id_or_zero, per_row, row_hash, row_key, text_or_empty
 from quotemill.operators.components import components
 from quotemill.session import shuffle_partitions
 from quotemill.sources.scratch import broadcast_if_small, materialize
@@ -152,9 +152,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, ti
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """One unchanged row of ``docs`` per group of ``near_duplicates``: that with the smallest ``doc_id``, once."""
-    named = near_duplicates(docs, shingle_words, radius).where("doc_id <=> component_id")
-    keepers = named.groupBy("root", "doc_id").agg(F.min("row_hash").alias("row_hash"))
-    keys = keepers.select(F.struct("doc_id", "row_hash").alias("key"))
-    keyed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", row_hash().alias("row_hash")).alias("key"))
-    return keyed.dropDuplicates(["key"]).join(keys, "key", "semi").select("row.*")
+    """One unchanged row of ``docs`` per group of ``near_duplicates``: that with the smallest ``doc_id``, once.
+
+    Only the exceptions are looked up: rows that go, and rows that stay but are repeated.
+    """
+    members = near_duplicates(docs, shingle_words, radius).withColumn("doc", id_or_zero())
+    keys = members.groupBy(*ROW_KEY, "root", F.expr("doc_id <=> component_id as is_first")).count()
+    rivals = Window.partitionBy("root", "doc", "is_first")
+    judged = keys.withColumn("stays", F.col("is_first") & (F.col("row_hash") == F.min("row_hash").over(rivals)))
+    exceptions = materialize(judged.where("not stays or count > 1").select(*ROW_KEY, "stays"), "near-duplicates")
+
+    keyed = docs.select(F.struct("*").alias("row"), *row_key())
+    single = keyed.join(broadcast_if_small(exceptions), ROW_KEY, "anti")
+    repeated = keyed.join(broadcast_if_small(exceptions.where("stays")), ROW_KEY, "semi")
+    return single.union(repeated.dropDuplicates(ROW_KEY)).select("row.*")

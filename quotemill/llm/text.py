@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+ROW_KEY = ["doc", "row_hash"]
+
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -31,6 +33,15 @@ def row_hash() -> Column:
     return F.xxhash64("doc_id", text_or_empty())
 
 
+def id_or_zero() -> Column:
+    return F.coalesce("doc_id", F.lit(0))
+
+
+def row_key() -> list[Column]:
+    """The columns ``ROW_KEY``, which are never null. Only rows with the same id and text share them."""
+    return [id_or_zero().alias("doc"), row_hash().alias("row_hash")]
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends on the columns alone, so a retried task draws it again."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(1 << 52)
