@@ -17,11 +17,22 @@ from quotemill.llm.pii import KINDS, find_personal_data
 from quotemill.llm.quality import CompressionClassifier
 from quotemill.llm.sharding import KdSharding, category
 from quotemill.llm.simhash import near_duplicates
+from quotemill.session import shuffle_partitions
+from quotemill.sources.files import Folder
 from quotemill.sources.tables import table_path
 
+# A Parquet file of up to this size may be a single row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+_LEAST_BYTES_PER_TASK = 1 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of the folder. If it is one small file, its rows are dealt out so that all cores can work on them."""
+    path = table_path(data_dir, name)
+    rows = spark.read.parquet(path)
+    size = Folder(spark, path).size() if len(rows.inputFiles()) == 1 else 0
+    tasks = min(size // _LEAST_BYTES_PER_TASK, shuffle_partitions(spark))
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
 
 
 def training_mix() -> Mix:
