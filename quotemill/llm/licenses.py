@@ -41,6 +41,7 @@ class SuffixAutomaton:
     """Recognises every run of tokens of several sequences. State 0 stands for the empty run.
 
     ``ends[state]`` lists where the state's runs end, as (sequence number, position after the last token).
+    ``completes[state]`` lists the sequences that are a suffix of its longest run.
     """
 
     def __init__(self, sequences: Sequence[Sequence[bytes]]):
@@ -56,6 +57,10 @@ class SuffixAutomaton:
                 while state > 0:
                     self.ends[state].append((number, end))
                     state = self.link[state]
+        self.completes: list[list[int]] = [[] for _ in self.moves]
+        for state in sorted(range(1, len(self.moves)), key=self.longest.__getitem__):
+            own = [number for number, end in self.ends[state] if end == len(sequences[number]) == self.longest[state]]
+            self.completes[state] = own + self.completes[self.link[state]]
 
     def matching_statistics(self, tokens: Sequence[bytes], least: int = 1) -> Iterator[tuple[int, int, int]]:
         """(end, length, state) of the longest known run that ends at each token, where it has ``least`` tokens."""
@@ -159,33 +164,24 @@ class LicenseScanner:
         )
 
     def _findings(self, automaton: SuffixAutomaton, sizes: list[int], tokens: list[bytes]) -> tuple[int, list, list]:
-        mentions, maximal = [], {}
+        """Matches are the maximal ones and, since one may lie inside a longer match, those of whole templates."""
+        found, maximal = set(), {}
         for end, length, state in automaton.matching_statistics(tokens, min([self.min_match, *sizes])):
-            maximal[end - length] = (end, state)
-            mentions += self._mentions_ending(automaton, sizes, end, length, state)
-        matches = (
-            (template, _Chain(end - start, start, end, template_end - (end - start), template_end))
-            for start, (end, state) in maximal.items()
-            for template, template_end in automaton.ends[state]
-            if template < len(self.notices) and end - start >= min(self.min_match, sizes[template])
-        )
-        return len(tokens), sorted(mentions, key=lambda mention: mention[1]), self._spans(matches, sizes, len(tokens))
-
-    def _mentions_ending(
-        self, automaton: SuffixAutomaton, sizes: list[int], end: int, length: int, state: int
-    ) -> set[tuple[str, int]]:
-        """The phrases that are a suffix of a match. Phrases follow the notices in each list of ends."""
-        found = set()
-        while state > 0:
-            for number, position in reversed(automaton.ends[state]):
-                if number < len(self.notices):
-                    break
-                if position == sizes[number] <= min(length, automaton.longest[state]):
-                    found.add((self.phrases[number - len(self.notices)][0], end - position))
-            state = automaton.link[state]
-        return found
-
-    def _spans(self, matches: Iterator[tuple[int, _Chain]], sizes: list[int], n_words: int) -> list[tuple]:
+            if length >= self.min_match:
+                maximal[end - length] = (end, state)
+            found.update((end, sizes[n], n, sizes[n]) for n in automaton.completes[state] if sizes[n] <= length)
+        for start, (end, state) in maximal.items():
+            found.update((end, end - start, *place) for place in automaton.ends[state])
+
+        matches, mentions = [], set()
+        for end, length, number, template_end in sorted(found):
+            if number < len(self.notices):
+                matches.append((number, _Chain(length, end - length, end, template_end - length, template_end)))
+            elif length == sizes[number]:
+                mentions.add((end - length, self.phrases[number - len(self.notices)][0]))
+        return len(tokens), [mention[::-1] for mention in sorted(mentions)], self._spans(matches, sizes, len(tokens))
+
+    def _spans(self, matches: list[tuple[int, _Chain]], sizes: list[int], n_words: int) -> list[tuple]:
         """Chain the matches, which come in text order, and keep the best chains that do not overlap."""
         recent, ranked = defaultdict(list), []
         for template, match in matches:

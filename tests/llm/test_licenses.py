@@ -49,6 +49,11 @@ def test_every_notice_is_recognised_as_itself_and_not_as_a_sibling(spark):
     ]
 
 
+def test_a_short_notice_is_found_inside_the_opening_of_a_long_one(spark):
+    (found,) = _scan(spark, "Licensed under the Apache License, Version 2.0. The end.")
+    assert [(span["label"], span["start"], span["end"]) for span in found["spans"]] == [("apache-2.0", 3, 8)]
+
+
 def test_matches_are_chained_over_edits_but_not_over_distance_or_out_of_order(spark):
     a, b, c = (" ".join(f"{part}{n}" for n in range(10)) for part in "abc")
     scanner = LicenseScanner(notices=[("own", f"{a} {b} {c}")])
