@@ -7,8 +7,10 @@ from urllib.parse import unquote
 import pytest
 
 from quotemill import cli
+from quotemill.schemas import CORRECTION
 from quotemill.sources.endpoint import HttpEndpoint
-from tests.samples import coin_record
+from quotemill.sources.tables import write_batches
+from tests.samples import coin_record, frame_of, processed, records_of
 from tests.support import assert_same_rows, json_lines, rows_of, sql_rows
 
 
@@ -30,6 +32,20 @@ def test_scheduled_commands_fill_one_warehouse(tmp_path, capsys):
     assert "Top Market Cap" in capsys.readouterr().out
 
 
+def test_a_corrected_batch_reaches_the_released_marts_and_the_catalog(spark, tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path / "market")]
+    write_batches(records_of(spark, processed("20250101_100000", 0, name=None)), f"{tmp_path}/processed", "json")
+    fix = {**processed("20250101_100000", 0, name="Mended"), "correction_id": 1}
+    frame_of(spark, [fix], CORRECTION).write.parquet(f"{tmp_path}/fixes")
+    cli.main(["load", "--processed", f"{tmp_path}/processed", *warehouse])
+    cli.main(["correct", "--corrections", f"{tmp_path}/fixes", *warehouse])
+    for command in ("release", "register", "superseded"):
+        cli.main([command, *warehouse])
+    assert json_lines(f"{tmp_path}/market/reports/dashboard")[0]["top_coins"][0]["name"] == "Mended"
+    assert spark.table("marts.daily_metrics").first().name == "Mended"
+    assert "quarantine/refused/_data" in capsys.readouterr().out
+
+
 def test_a_failed_ingest_exits_with_an_error(tmp_path):
     with pytest.raises(SystemExit, match="not loaded"):
         cli.main(["ingest", "--url", f"file://{tmp_path}/none", "--retry-delay", "0", "--warehouse", str(tmp_path)])

@@ -1,6 +1,7 @@
 """Streams over rows in random order, killed after an arrival's writes but before its checkpoint."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from quotemill.jobs.ingest import backfill
 from quotemill.marts.prices import closes
 from quotemill.plans import inputs, streams
 from quotemill.schemas import HISTORY, ddl
+from quotemill.session import default_settings
 from quotemill.sources.landing import land, watch_landing
 from quotemill.streaming import ingest, market, marts, quality
 from quotemill.streaming.running import StreamJob, replay_table
@@ -150,6 +152,15 @@ def test_watching_after_a_backfill_adds_only_the_new_pages(spark, warehouse):
     assert values(warehouse.history.read(), "id", "coin_id") == [(1, "alpha"), (2, "late")]
 
 
+def test_a_finished_file_is_moved_to_the_archive(spark, warehouse):
+    land(files_of(spark, *(snapshot("20250101_100000", page, []) for page in (1, 2))), warehouse.landing)
+    files = watch_landing(spark, warehouse.landing, 1, archive=f"{warehouse.root}/done")
+    with default_settings(spark, {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}):
+        StreamJob(files, lambda rows, _: rows.count(), warehouse.checkpoints, lambda: files).catch_up()
+    archived = data_files(f"{warehouse.root}/done")
+    assert archived and len(archived) + len(list(Path(warehouse.landing).rglob("part-*.txt"))) == 2
+
+
 def test_a_stream_keeps_the_default_number_of_shuffle_partitions(spark, tmp_path):
     session, seen = spark.newSession(), []
     session.conf.unset("spark.sql.shuffle.partitions")
