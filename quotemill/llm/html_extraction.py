@@ -8,8 +8,9 @@ template writes share their vector, whereas the words of articles do not. So:
 2. a class is valid if it is frequent, holds markup and keeps its order on most of its pages;
 3. valid classes are nested by the paths of their tokens into the host's template. Its texts are fixed,
    and what remains inside its elements are the slots;
-4. the content slot is the innermost one that holds most of the host's varying text, not counting what
-   the markup itself calls a menu, an advert, a comment and the like.
+4. the content slot is the innermost one that holds the headline with its text, or most of the host's varying
+   text. That counts neither what the markup itself calls a menu, an advert and the like, nor threads: parts of
+   the template that repeat within a page, each time with a byline, as reader comments do.
 
 A page that has no template, or lacks its content slot, is treated as a host of its own: all of its
 elements are template and none of its texts.
@@ -17,17 +18,19 @@ elements are template and none of its texts.
 
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.html_tokens import ARTICLE, BLOCK, BOX, HEADLINE, MAIN, ROOT, TEXT, PageReader, Token
+from quotemill.llm.html_tokens import ARTICLE, BLOCK, BOX, HEADING, HEADLINE, MAIN, ROOT, TEXT, PageReader, Token
 from quotemill.llm.text import per_row, text_or_empty
 from quotemill.sources.scratch import Scratch, broadcast_if_small, materialize
 
 _OUTLINE = "array<struct<token bigint, parent bigint, depth int, kind int, mass bigint, prose bigint, count int>>"
+_TEMPLATE = "slot bigint, threads array<bigint>, fixed array<bigint>"
 
 # Text inside <main> or <article> weighs so many times more in the search for the content slot.
 _ARTICLE_WEIGHT = 4
@@ -36,6 +39,12 @@ _ARTICLE_WEIGHT = 4
 # behind as loose paragraphs.
 _DOMINANT_SHARE, _LOOSE_SHARE = 0.6, 0.02
 
+# On average, a byline has at most so many characters, and a full paragraph more than the other number.
+_BYLINE_CHARACTERS, _PARAGRAPH_CHARACTERS = 80, 160
+
+# An element merely wraps a list of posts if that holds this share of its text.
+_WRAPPED_SHARE = 0.9
+
 
 class _Tally(NamedTuple):
     """A token's characters of possible article text: all inside it, and the ``prose`` not in a heading or inner box."""
@@ -68,32 +77,126 @@ def _outline(tokens: list[Token]) -> list[_Tally]:
     return [_Tally(*tally[:4], mass[tally.token], prose[tally.token], counts[tally.token]) for tally in bare]
 
 
-def _content_slot(tallies: Iterable[_Tally]) -> int:
-    """Walk down from the root for as long as one box holds the bulk of the text, and no further than an article."""
-    boxes, marked, loose, total = defaultdict(list), Counter(), 0, 0
-    for tally in sorted(tallies, key=lambda tally: -tally.depth):
+class _Tree:
+    """The nested tokens of a template or of one page, under a root. Fixed texts have no mass."""
+
+    def __init__(self, tallies: Iterable[_Tally]):
+        self.upwards = sorted(tallies, key=lambda tally: -tally.depth)
+        self.children = defaultdict(list)
+        for tally in self.upwards:
+            self.children[tally.parent].append(tally)
+        top = self.children[ROOT]
+        mass, loose = sum(tally.mass for tally in top), sum(tally.prose for tally in top if tally.kind <= BLOCK)
+        root = _Tally(ROOT, ROOT, 0, BOX, mass, loose, min((tally.count for tally in top), default=1))
+        self.tallies = {tally.token: tally for tally in (root, *self.upwards)}
+
+    def lineage(self, token: int) -> set[int]:
+        """A token and the elements around it."""
+        found = {token}
+        while token != ROOT:
+            found.add(token := self.tallies[token].parent)
+        return found
+
+
+def _is_signed(tree: _Tree, element: _Tally) -> bool:
+    """Whether an element holds one passage and, headings aside, a few words more, as a post and its byline do."""
+    parts = tree.children[element.token]
+    passage = max((part.mass for part in parts if part.kind in (BLOCK, BOX)), default=0)
+    byline = element.mass - passage - sum(part.mass for part in parts if part.kind in (HEADING, HEADLINE))
+    return 0 < byline <= min(passage, _BYLINE_CHARACTERS * element.count)
+
+
+def _is_captioned(tree: _Tree, element: _Tally) -> bool:
+    """Whether an element has a heading that the template writes, such as "Have your say"."""
+    headings = (part for part in tree.children[element.token] if part.kind == HEADING and not part.mass)
+    return any(tree.children[heading.token] for heading in headings)
+
+
+def _post_lists(tree: _Tree) -> dict[int, float]:
+    """The elements that are or mostly hold a run of posts, each with the characters of one post.
+
+    Posts occur more often than the element around them, or are unnamed boxes side by side. They are signed,
+    or boxes under a caption. Sections, which have headings and no byline, and table rows are no posts.
+    """
+    lists = {}
+    for tally in tree.upwards:
+        outer = tree.tallies[tally.parent]
+        if tally.kind not in (BLOCK, BOX) or not tally.mass:
+            continue
+        repeats = tally.count > outer.count
+        among_boxes = tally.kind == BOX and not outer.prose and tally.mass <= _DOMINANT_SHARE * outer.mass
+        if (repeats or among_boxes) and _is_signed(tree, tally):
+            lists[tally.token if repeats else outer.token] = tally.mass / tally.count
+        elif not tally.prose and _is_captioned(tree, tally):
+            post = max(tree.children[tally.token], key=lambda part: part.mass)
+            if post.kind == BOX and post.count > tally.count:
+                lists[tally.token] = post.mass / post.count
+        if tally.token in lists and tally.mass >= _WRAPPED_SHARE * outer.mass:
+            lists[outer.token] = lists[tally.token]
+    return lists
+
+
+def _body(tree: _Tree, lists: dict[int, float], around_headline: set[int]) -> int:
+    """The box with the most prose per occurrence or per post. Full paragraphs under the headline weigh more."""
+
+    def weight(box: _Tally) -> float:
+        runs_on = box.token in around_headline and any(
+            part.kind == BLOCK and part.count >= 2 * box.count and part.prose > _PARAGRAPH_CHARACTERS * part.count
+            for part in tree.children[box.token]
+        )
+        return min(box.prose / box.count, lists.get(box.token, inf)) * (_ARTICLE_WEIGHT if runs_on else 1)
+
+    return max((tally for tally in tree.tallies.values() if tally.kind >= BOX), key=weight).token
+
+
+def _content_slot(tree: _Tree, whole_articles: Collection[int]) -> int:
+    """Walk down from the root while one box is marked, is a whole article or holds the bulk of the text."""
+    marked = Counter()
+    for tally in tree.upwards:
         marked[tally.token] = tally.mass if tally.kind >= MAIN else marked[tally.token]
         marked[tally.parent] += marked[tally.token]
-        if tally.kind >= BOX:
-            boxes[tally.parent].append(tally)
-        if tally.parent == ROOT:
-            total, loose = total + tally.mass, loose + (tally.prose if tally.kind <= BLOCK else 0)
 
     def weight(box: _Tally) -> int:
         return box.mass + (_ARTICLE_WEIGHT - 1) * marked[box.token]
 
-    slot = _Tally(ROOT, ROOT, 0, BOX, total, loose)
-    while slot.kind != ARTICLE and boxes[slot.token]:
-        best = max(boxes[slot.token], key=weight)
+    slot = tree.tallies[ROOT]
+    while slot.kind != ARTICLE and (boxes := [tally for tally in tree.children[slot.token] if tally.kind >= BOX]):
+        best = max(boxes, key=weight)
+        if not marked[best.token]:
+            best = next((box for box in boxes if box.token in whole_articles), best)
         dominant = best.mass > _DOMINANT_SHARE * slot.mass and slot.prose <= _LOOSE_SHARE * slot.mass
-        if not (dominant or marked[best.token]):
+        if not (dominant or marked[best.token] or best.token in whole_articles):
             break
         slot = best
     return slot.token
 
 
-def _nest(members: list[dict]) -> tuple[int, list[int]] | None:
-    """A host's content slot and fixed texts, from the tokens of its valid classes.
+def _locate_article(tallies: Iterable[_Tally]) -> tuple[int, list[int]]:
+    """The content slot, and the threads: lists of posts that stand apart from the article.
+
+    A box that holds both the body and the only headline is a whole article. A list among the body's own
+    paragraphs is a thread only under a caption.
+    """
+    tree = _Tree(tallies)
+    lists = _post_lists(tree)
+    headlines = [tally.token for tally in tree.upwards if tally.kind == HEADLINE and tally.mass]
+    around_headline = tree.lineage(headlines[0] if len(headlines) == 1 else ROOT)
+    body = _body(tree, lists, around_headline)
+    around_body = tree.lineage(body)
+    spine = around_body | around_headline
+    threads = {
+        token: tree.tallies[token].mass
+        for token in lists.keys() - spine
+        if tree.tallies[token].parent in spine
+        and (tree.tallies[token].parent != body or _is_captioned(tree, tree.tallies[token]))
+    }
+    posted, _ = _spread_upwards(tree.upwards, threads)
+    rest = _Tree(tally._replace(mass=tally.mass - posted[tally.token]) for tally in tree.upwards)
+    return _content_slot(rest, around_body & around_headline), sorted(threads)
+
+
+def _nest(members: list[dict]) -> tuple[int, list[int], list[int]] | None:
+    """A host's content slot, threads and fixed texts, from the tokens of its valid classes.
 
     A class that opens inside an element that is no template cannot be nested and is left out. Pages
     that are mostly copies of one article show no template: nothing tells their article from it.
@@ -113,17 +216,17 @@ def _nest(members: list[dict]) -> tuple[int, list[int]] | None:
     varying, whole = (sum(tallies[token].mass for token in judged) for tallies in (slots, nested))
     if varying <= (0.5 if articles else 0.05) * whole:
         return None
-    return _content_slot(slots.values()), sorted(fixed)
+    return *_locate_article(slots.values()), sorted(fixed)
 
 
-def _main_text(tokens: list[Token], slot: int | None, fixed: Collection[int]) -> str:
+def _main_text(tokens: list[Token], slot: int | None, threads: list[int] | None, fixed: Collection[int]) -> str:
     """The varying texts inside the content slot, led by the page's headline if that stands before the slot."""
     if slot is None or slot != ROOT and all(token.id != slot for token in tokens):
-        slot = _content_slot(_outline([token for token in tokens if token.id not in fixed]))
-    inside, headlines, texts, headline = {slot}, set(), [], []
+        slot, threads = _locate_article(_outline([token for token in tokens if token.id not in fixed]))
+    inside, apart, headlines, texts, headline = {slot}, set(threads), set(), [], []
     for token in tokens:
         if token.kind != TEXT:
-            inside.update([token.id] if token.parent in inside else [])
+            inside.update([token.id] if token.parent in inside and token.id not in apart else [])
             headlines.update([token.id] if token.kind == HEADLINE else [])
         elif token.furniture or token.id in fixed:
             continue
@@ -140,10 +243,10 @@ def _outlines(pages: pa.Array) -> pa.Array:
     return pa.array([_outline(reader.tokens(html.as_py())) for html in pages], pa.list_(pa.struct(fields)))
 
 
-def _main_texts(pages: pa.Array, slots: pa.Array, fixed: pa.Array) -> pa.Array:
+def _main_texts(pages: pa.Array, slots: pa.Array, threads: pa.Array, fixed: pa.Array) -> pa.Array:
     reader = PageReader()
-    rows = ((value.as_py() for value in row) for row in zip(pages, slots, fixed))
-    articles = [_main_text(reader.tokens(html), slot, set(texts or ())) for html, slot, texts in rows]
+    rows = ((value.as_py() for value in row) for row in zip(pages, slots, threads, fixed))
+    articles = [_main_text(reader.tokens(html), slot, apart, set(texts or ())) for html, slot, apart, texts in rows]
     return pa.array(articles, pa.string())
 
 
@@ -161,6 +264,7 @@ def _frequent_tokens(occurrences: DataFrame, outlines: DataFrame, min_pages: int
         F.count("*").alias("support"),
         F.sum("mass").alias("mass"),
         F.sum("prose").alias("prose"),
+        F.sum("count").alias("count"),
     )
     needed = outlines.groupBy("host").agg((F.count("*") * min_share).alias("needed"))
     return tokens.where(F.col("support") >= min_pages).join(needed, "host").where("support > needed").drop("needed")
@@ -168,7 +272,7 @@ def _frequent_tokens(occurrences: DataFrame, outlines: DataFrame, min_pages: int
 
 def _valid_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """``host`` and ``vector`` of the classes that hold markup and keep one order on most of their pages."""
-    members = occurrences.drop("kind").join(broadcast_if_small(frequent), ["host", "token"])
+    members = occurrences.drop("kind", "count").join(broadcast_if_small(frequent), ["host", "token"])
     in_page_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
     return (
         members.groupBy("host", "vector", "page")
@@ -183,7 +287,7 @@ def _valid_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.5) -> DataFrame:
-    """A stored row per host with a template: ``host``, and as token ids its content ``slot`` and ``fixed`` texts.
+    """A stored row per host with a template: ``host``, and as token ids its ``slot``, ``threads`` and ``fixed`` texts.
 
     A class is frequent on at least ``min_pages`` pages and more than ``min_share`` of its host's, where
     pages with the same html count once. So a template has at most 1 / ``min_share`` times the tokens of
@@ -201,9 +305,9 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
         members = (
             frequent.join(_valid_classes(occurrences, frequent), ["host", "vector"], "semi")
             .groupBy("host")
-            .agg(F.collect_list(F.struct("token", "parent", "depth", "kind", "mass", "prose")).alias("members"))
+            .agg(F.collect_list(F.struct(*_Tally._fields)).alias("members"))
         )
-        nested = members.select("host", per_row(_nest, "slot bigint, fixed array<bigint>")("members").alias("template"))
+        nested = members.select("host", per_row(_nest, _TEMPLATE)("members").alias("template"))
         return materialize(nested.select("host", "template.*"), "templates").where("slot is not null")
 
 
@@ -219,5 +323,5 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     templates = deduce_templates(pages) if templates is None else templates
     located = pages.select("page_id", "url", _host().alias("host"), text_or_empty("html").alias("html"))
-    text = F.arrow_udf(_main_texts, "string")("html", "slot", "fixed")
+    text = F.arrow_udf(_main_texts, "string")("html", "slot", "threads", "fixed")
     return located.join(broadcast_if_small(templates), "host", "left").select("page_id", "url", text.alias("text"))

@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 ROOT = 0
 
 # Kinds of token. From BOX on, they are elements that can hold a whole article.
-TEXT, BLOCK, HEADING, HEADLINE, BOX, MAIN, ARTICLE = range(7)
+TEXT, BLOCK, HEADING, HEADLINE, BOX, TABLE, MAIN, ARTICLE = range(8)
 
 # Elements that break the flow of text, by kind. All others are inline.
 _KINDS = {
@@ -23,7 +23,7 @@ _KINDS = {
     **dict.fromkeys("hgroup legend li ol p pre summary ul".split(), BLOCK),
     **dict.fromkeys("h2 h3 h4 h5 h6".split(), HEADING),
     **dict.fromkeys("aside center dialog div footer form header menu nav section".split(), BOX),
-    **dict.fromkeys("table tbody td tfoot th thead tr".split(), BOX),
+    **dict.fromkeys("table tbody td tfoot th thead tr".split(), TABLE),
     "h1": HEADLINE,
     "main": MAIN,
     "article": ARTICLE,

@@ -3,6 +3,7 @@
 import random
 import re
 from html import unescape
+from itertools import chain, product
 
 import pytest
 
@@ -37,6 +38,81 @@ def test_the_template_finds_the_article_where_the_markup_tells_nothing(spark):
     assert "Please read our terms." in found[40] and found[41] == "Another layout"
 
 
+# Layouts whose names tell nothing: the page, and one of its reader comments.
+COMMENTED_LAYOUTS = {
+    "beside": (
+        "<div class=a>{title}{body}</div><div class=b>{comments}</div>",
+        "<div class=c><p>{name}: {words}</div>",
+    ),
+    "unnamed": (
+        "<div><div>{title}</div><div>{body}</div><div>{comments}</div></div>",
+        "<div><b>{name}</b><p>{words}</div>",
+    ),
+    "unwrapped": (
+        "<div class=a>{title}<div class=b>{body}</div>{comments}</div>",
+        "<div class=c><div class=d>{name}</div><div class=e>{words}</div></div>",
+    ),
+    "listed": (
+        "<main>{title}<div class=a>{body}</div><section><h3>{count} voices</h3><ol>{comments}</ol></section></main>",
+        "<li><cite>{name}</cite><p>{words}</li>",
+    ),
+    "inside": (
+        "<article>{title}{body}<div class=a><h3>Have your say</h3>{comments}</div></article>",
+        "<div class=b><h4>{name}</h4><p>{words}</div>",
+    ),
+    "tabled": (
+        "<table><tr><td><a href=/>{count} more</a><td>{title}{body}<td>{comments}</table>",
+        "<p>{name}: {words}",
+    ),
+}
+
+
+def test_reader_comments_go_even_if_unmarked_and_longer_than_the_article(spark):
+    rng, rows, expected = random.Random(18), [], []
+    for (host, (page, comment)), n in product(COMMENTED_LAYOUTS.items(), range(24)):
+        title, paragraphs = prose(rng, 5), [prose(rng, 40) for _ in range(1 + n % 4)]
+        comments = [comment.format(name=prose(rng, 2), words=prose(rng, 30)) for _ in range(n % 12)]
+        body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        html = page.format(title=f"<h1>{title}</h1>", body=body, comments="".join(comments), count=len(comments))
+        expected.append((len(rows), f"http://{host}.example/{n}", " ".join([title, *paragraphs])))
+        rows.append((*expected[-1][:2], html))
+    assert values(extract_main_text(_pages(spark, rows)), "page_id", "url", "text") == expected
+
+
+# Parts that an article itself repeats: what surrounds them, and one of them.
+ARTICLE_PARTS = {
+    "sections": ("<div class=b>{}</div>", "<section><h2>{short}</h2><p>{long}</section>"),
+    "boxes": ("{}", "<div><h2>{short}</h2><p>{long}</div>"),
+    "table": ("<div class=b><table>{}</table></div>", "<tr><td>{short}<td>{long}"),
+    "terms": ("<ul>{}</ul>", "<li><b>{short}</b><p>{long}</li>"),
+    "questions": ("<div class=b>{}</div>", "<div class=c><b>{short}</b><p>{long}</div>"),
+    "quotations": ("{}", "<blockquote><cite>{short}</cite><p>{long}</blockquote>"),
+}
+
+
+@pytest.mark.parametrize("url", [None, "http://{}.example/"])
+def test_the_repeated_parts_of_an_article_stay(spark, url):
+    rng, rows, expected = random.Random(19), [], []
+    for (host, (around, part)), n in product(ARTICLE_PARTS.items(), range(8)):
+        title, lead = prose(rng, 5), prose(rng, 60)
+        parts = [(prose(rng, 2), prose(rng, 30)) for _ in range(2 + n % 4)]
+        rest = around.format("".join(part.format(short=short, long=long) for short, long in parts))
+        expected.append((len(rows), " ".join([title, lead, *chain(*parts)])))
+        rows.append((len(rows), url and url.format(host), f"<div class=a><h1>{title}</h1><p>{lead}</p>{rest}</div>"))
+    assert values(extract_main_text(_pages(spark, rows)), "page_id", "text") == expected
+
+
+def test_a_page_of_nothing_but_posts_keeps_them(spark):
+    rng = random.Random(20)
+    pages = [[(prose(rng, 2), prose(rng, 30)) for _ in range(2 + n)] for n in range(6)]
+    rows = [
+        (n, "http://forum.example/", "".join(f"<div class=a><b>{name}</b><p>{words}</div>" for name, words in posts))
+        for n, posts in enumerate(pages)
+    ]
+    expected = [(n, " ".join(chain(*posts))) for n, posts in enumerate(pages)]
+    assert values(extract_main_text(_pages(spark, rows)), "page_id", "text") == expected
+
+
 def test_a_class_without_a_steady_order_is_no_template(spark):
     rng = random.Random(16)
     parts = [f"<div class={name}>Fixed {name}</div>" for name in "abcd"]
