@@ -3,9 +3,10 @@
 Each decision depends on the one before, yet a long series is still thinned slice by slice, side by
 side. All that a slice needs is its *anchor*, the last quote kept before it:
 
-1. Every slice lists the few quotes that can be the first kept under any anchor, and for each of
-   them the quote that would then be kept last.
-2. One walk over those short lists yields the true anchor of every slice.
+1. Every slice lists the quotes that can be the first kept under any anchor, and for each of
+   them the *exit*, the quote that would then be kept last.
+2. Each exit is linked to the one that it leads to. Following these links from a coin's first exit, in
+   strides that double, yields the true anchor of every slice. No task sees more than two slices of quotes.
 3. Every slice is thinned from its anchor, by a fold in the JVM. A short series needs only this step.
 """
 
@@ -14,6 +15,7 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
+from math import isqrt
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -21,23 +23,25 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import from_epoch_micros
 from quotemill.marts.prices import quotes
-from quotemill.operators.series import SLICE, Slicing
+from quotemill.operators.paths import follow_links
+from quotemill.operators.series import MAX_SLICES, SLICE, Slicing, along, last_known
 from quotemill.operators.walks import walk_rows
+from quotemill.sources.scratch import broadcast_if_small, materialize
 
 _COLUMNS = ("coin_id", SLICE, "id", "moment", "current_price", "covers")
 _QUOTE = f"coin_id string, {SLICE} int, id bigint, moment bigint, current_price decimal(20,8)"
-_ROW = f"{_QUOTE}, covers bigint"
 _ROUTE = f"{_QUOTE}, first_moment bigint, first_price decimal(20,8)"
 
 # A slice is folded as one array, so a longer series is cut. Kept quotes are gathered chunk by chunk, which keeps
 # the fold linear.
 _SLICE_QUOTES = 200_000
 _CHUNK_QUOTES = 64
+_BLOCK_SLICES = isqrt(MAX_SLICES)
 
 
 @dataclass(frozen=True)
 class _Band:
-    """The walks of steps 1 and 2; prices strictly between ``low`` and ``high`` times the anchor's are dropped."""
+    """Prices strictly between ``low`` and ``high`` times the anchor's are dropped."""
 
     low: Decimal
     high: Decimal
@@ -66,15 +70,67 @@ class _Band:
                 insort(walks, (price, quote, starts), key=itemgetter(0))
         yield from ((*last, *start) for _, last, starts in walks for start in starts)
 
-    def anchors(self, routes: Iterator[tuple]) -> Iterator[tuple]:
-        """From all routes of a coin in order: the anchor of each slice, as a row of it that covers nothing."""
-        anchor = current = decided = None
-        for coin, number, *last, _, first_price in routes:
-            if number != current and anchor:
-                yield coin, number, *anchor, 0
-            current = number
-            if number != decided and not (anchor and anchor[-1] * self.low < first_price < anchor[-1] * self.high):
-                anchor, decided = last, number
+    def first_break(self, spans: str, after: str) -> str:
+        """SQL for the first of the numbered ``spans`` beyond ``after`` that leaves the band around a row's price."""
+        breaks = f"span.lowest <= current_price * {self.low:f} or span.highest >= current_price * {self.high:f}"
+        return f"get(filter({spans}, span -> span.number > {after} and ({breaks})), 0).number"
+
+
+def _departures(exits: DataFrame, ranges: DataFrame, band: _Band) -> DataFrame:
+    """Give each exit its ``target``: the next slice that would keep a quote. Slices are searched block by block."""
+    spans = F.expr("sort_array(collect_list(struct(number, lowest, highest))) as spans")
+    blocks = materialize(
+        ranges.withColumnRenamed(SLICE, "number")
+        .groupBy("coin_id", F.expr(f"number div {_BLOCK_SLICES} as block"))
+        .agg(spans, F.expr("min(lowest) as lowest"), F.expr("max(highest) as highest")),
+        "price-ranges",
+    )
+    coins = materialize(blocks.withColumnRenamed("block", "number").groupBy("coin_id").agg(spans), "price-ranges")
+    own = f"{SLICE} div {_BLOCK_SLICES}"
+    return (
+        exits.join(broadcast_if_small(coins), "coin_id")
+        .selectExpr(*exits.columns, f"explode(array({own}, {band.first_break('spans', own)})) as block")
+        .join(broadcast_if_small(blocks), ["coin_id", "block"])
+        .groupBy(*exits.columns)
+        .agg(F.expr(f"min({band.first_break('spans', SLICE)}) as target"))
+        .where("target is not null")
+    )
+
+
+def _successors(departures: DataFrame, routes: DataFrame, band: _Band) -> DataFrame:
+    """The ``moment`` of each exit, and of the exit that comes ``next``: that of the first route outside its band.
+
+    Band edges and routes are sorted together, once for rises and once for falls. A window holds the exits of
+    one slice and the routes of another, so two slices bound it even if all exits share their target.
+    """
+    leg = ["coin_id", SLICE, "target"]
+
+    def on_both_sides(rise: str, fall: str) -> str:
+        return f"posexplode(array({rise}, -{fall})) as (side, level)"
+
+    edges = on_both_sides(f"current_price * {band.high:f}", f"current_price * {band.low:f}")
+    entries = routes.selectExpr(
+        "coin_id", f"{SLICE} as target", "struct(first_moment, moment) as route", on_both_sides(*["first_price"] * 2)
+    ).join(departures.select(*leg).distinct(), ["coin_id", "target"])
+    return (
+        departures.selectExpr(*leg, "moment", edges)
+        .unionByName(entries, allowMissingColumns=True)
+        .withColumn("route", F.expr(f"min(route) over (partition by {', '.join(leg)}, side order by level desc)"))
+        .where("moment is not null")
+        .groupBy("coin_id", "moment")
+        .agg(F.expr("min(route).moment as next"))
+    )
+
+
+def _anchors(routes: DataFrame, band: _Band) -> DataFrame:
+    """The anchor of each slice but a coin's first, as a row of that slice which covers nothing."""
+    exits = routes.drop("first_moment", "first_price").distinct()
+    ranges = routes.groupBy("coin_id", SLICE).agg(F.expr("min(first_price) lowest"), F.expr("max(first_price) highest"))
+    links = _successors(materialize(_departures(exits, ranges, band), "departures"), routes, band)
+    taken = follow_links(routes.groupBy("coin_id").agg(F.expr("min_by(moment, first_moment) as moment")), links)
+    kept = exits.join(taken, taken.columns).selectExpr("coin_id", SLICE, "struct(id, moment, current_price) as quote")
+    anchored = along(ranges.join(kept, ["coin_id", SLICE], "left"), Slicing("coin_id", SLICE), last=last_known("quote"))
+    return anchored.where("last is not null").selectExpr("coin_id", SLICE, "last.*", "0L as covers")
 
 
 def _thin(rows: DataFrame, slicing: Slicing, least_move: Decimal) -> DataFrame:
@@ -105,7 +161,7 @@ def thinned_series(history: DataFrame, least_move: Decimal = Decimal("0.01")) ->
     rows = slicing.assign(rows).withColumn("covers", F.expr("1L")).select(*_COLUMNS)
     if slicing.cuts:
         routes = walk_rows(rows.where(slicing.is_long), slicing.groups, "moment", band.routes, _ROUTE)
-        rows = rows.union(walk_rows(routes, ["coin_id"], "first_moment", band.anchors, _ROW))
+        rows = rows.union(_anchors(materialize(routes, "routes"), band))
     kept = _thin(rows, slicing, least_move)
     if slicing.cuts:
         kept = kept.groupBy("id", "coin_id", "moment", "current_price").agg(F.expr("sum(covers) as covers"))

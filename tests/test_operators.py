@@ -12,6 +12,7 @@ from quotemill.operators import series
 from quotemill.marts.summaries import latest_extraction
 from quotemill.operators.components import components
 from quotemill.operators.median import exact_median
+from quotemill.operators.paths import follow_links
 from quotemill.operators.walks import map_short_series
 from quotemill.plans import inputs
 from quotemill.session import default_settings
@@ -129,6 +130,15 @@ def test_components_follow_long_chains_and_cycles(spark):
     assert values(components(spark.createDataFrame(links, "a int, b int"))) == sorted(expected)
 
 
+def test_links_are_followed_from_the_starts_alone(spark):
+    chain = random.Random(5).sample(range(40), 11)
+    side_branches = [("a", 100 + n, node) for n, node in enumerate(chain)]
+    links = [*(("a", *link) for link in zip(chain, chain[1:])), *side_branches, ("b", chain[3], 99)]
+    starts = spark.createDataFrame([("a", chain[2]), ("b", chain[2])], "graph string, node int")
+    found = follow_links(starts, spark.createDataFrame(links, "graph string, node int, next int"))
+    assert values(found) == sorted([*(("a", node) for node in chain[2:]), ("b", chain[2])])
+
+
 def test_short_series_reach_python_whole_and_in_order(spark):
     rows = spark.range(100).selectExpr("id % 7 as key", "-id as time")
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
