@@ -37,6 +37,12 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     return windows.where("phrase <> ''").distinct()
 
 
+def _numbered(phrases: DataFrame) -> DataFrame:
+    """Each distinct ``phrase`` with a ``phrase_id``. A retried task may number anew, so the ids are stored at once."""
+    numbered = phrases.select("phrase").distinct().withColumn("phrase_id", F.monotonically_increasing_id())
+    return materialize(numbered, "phrases")
+
+
 def _intersect(candidates: DataFrame, postings: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
     """The postings of each candidate's ``terms`` that lie within ``slop`` of their place, with that ``distance``."""
     place = F.col("start") + F.col("offset")
@@ -83,8 +89,7 @@ class PositionalIndex:
         match has displacement 0. In a proximity match the phrase is laid over an occurrence of its
         rarest word, and each other word is found at most ``displacement`` <= ``slop`` from its place.
         """
-        numbered = phrases.select("phrase").distinct().withColumn("phrase_id", F.monotonically_increasing_id())
-        terms = materialize(self._ranked_terms(numbered), "phrase-terms")
+        terms = materialize(self._ranked_terms(_numbered(phrases)), "phrase-terms")
         rarest = broadcast_if_small(terms.where("rank = 1"))
         postings = self.postings.withColumn("doc", id_or_zero())
 

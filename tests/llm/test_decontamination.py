@@ -59,6 +59,15 @@ def test_a_stored_index_finds_exact_and_nearby_phrases(spark, tmp_path):
     ]
 
 
+def test_phrase_numbers_are_stored_before_anything_is_derived_from_them(spark, monkeypatch):
+    """A task that runs again may number its phrases differently, so two of its runs must never be mixed."""
+    stored, keep = [], scratch.Scratch.keep
+    monkeypatch.setattr(scratch.Scratch, "keep", lambda folder, rows: stored.append(rows) or keep(folder, rows))
+    stored.append(PositionalIndex.build(texts(spark, "a b")).search(spark.sql("select 'a b' as phrase")))
+    unsteady = [rows.columns for rows in stored if not rows._jdf.queryExecution().analyzed().deterministic()]
+    assert unsteady == [["phrase", "phrase_id"]]
+
+
 def test_only_the_leaking_row_of_an_id_is_dropped(spark):
     docs = documents(spark, [(1, "a secret answer"), (1, "a harmless text"), (None, "Secret answer!"), (None, None)])
     kept = drop_contaminated(docs, _benchmark(spark, [(1, "secret answer")]))
