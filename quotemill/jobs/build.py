@@ -70,10 +70,12 @@ def refresh_marts(warehouse: Warehouse, increment: DataFrame, delivery: str, clo
 
 
 def run_data_tests(rows: DataFrame, folder: str, checks: quality.Checks = quality.SOURCE_CHECKS) -> DataFrame:
-    """Store the failing rows by check, in place of the last run's, and return them. Failures only warn."""
-    found = stored(quality.failures(rows, checks), folder, quality.CHECK)
+    """Store the failing rows by check, under the next ``run`` number, and return them. Failures only warn."""
+    runs = [int(name.removeprefix("run=")) for name in Folder(rows.sparkSession, folder).names("run=")]
+    path = f"{folder}/run={max(runs, default=0) + 1}"
+    found = stored(quality.failures(rows, checks), path, quality.CHECK)
     if found.inputFiles():
-        log.warning("Data tests failed; the failing rows are in %s", folder)
+        log.warning("Data tests failed; the failing rows are in %s", path)
     return found
 
 

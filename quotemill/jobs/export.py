@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 
 from quotemill.marts.daily import in_published_order
-from quotemill.sources.tables import write_table
+from quotemill.sources.tables import write_new_table
 
 
 def export_ranked(daily: DataFrame, path: str) -> DataFrame:
     """Write files that give the published order when read one after another; return them with each ``position``.
 
     The sort is a range shuffle. A row's position is its index in its file plus the rows of all
-    earlier files, so only one count per file passes through a single task.
+    earlier files, so only one count per file passes through a single task. ``path`` must be new or empty.
     """
-    write_table(in_published_order(daily), path)
+    write_new_table(in_published_order(daily), path)
     files = daily.sparkSession.read.schema(daily.schema).parquet(path)
     rows = files.selectExpr("*", "_metadata.file_name as _file", "_metadata.row_index as _index")
     order = r"int(regexp_extract(_file, r'^part-(\d+)')), int(regexp_extract(_file, r'c(\d+)\.'))"

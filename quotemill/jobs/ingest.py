@@ -20,7 +20,7 @@ from quotemill.sources.history import record_checksum
 from quotemill.sources.landing import PAGE, land, landed_among, read_landed_days, read_landing
 from quotemill.sources.merged import MergedTable, Version
 from quotemill.sources.scratch import Scratch
-from quotemill.sources.tables import inlined, write_batches
+from quotemill.sources.tables import inlined, joined_by_batch, write_batches
 from quotemill.warehouse import Warehouse
 
 # The layout of a run's JSON report.
@@ -171,7 +171,7 @@ def _reconcile(counts: DataFrame, report: LoadReport) -> DataFrame:
 
     Sizes are worked back from the final one, so a replay reports the same sizes as the first run.
     """
-    batches = counts.join(report.batches, "batch_id", "left").fillna(0).coalesce(1)
+    batches = joined_by_batch(counts, report.batches).fillna(0)
     later = "sum(records_loaded - replaced) over (order by batch_id desc) - (records_loaded - replaced)"
     return inlined(
         batches.selectExpr(
@@ -206,7 +206,7 @@ def hourly_ingest(
     files = read_landed_days(warehouse.spark, warehouse.landing, _days(runs)).where(_has_landed(runs))
     counts, report = _transform_and_load(files, warehouse, clock)
 
-    counts = runs.select("batch_id", "status").join(counts, "batch_id", "left")
+    counts = joined_by_batch(runs.select("batch_id", "status"), counts)
     status = "case when status = 'failed' then 'extract_failed' when refused then 'load_refused' else 'loaded' end"
     loaded_at = F.when(F.expr("status = 'loaded'"), F.coalesce("load_timestamp", wall_time(clock())))
     batches = (

@@ -7,7 +7,7 @@ from quotemill.marts.quality import repeated_values
 from quotemill.schemas import HISTORY
 from quotemill.session import run_together
 from quotemill.sources.scratch import Scratch, broadcast_if_small, materialize
-from quotemill.sources.tables import stored, write_table
+from quotemill.sources.tables import stored, write_new_table
 
 _OBSERVATION = ["coin_id", "extraction_timestamp"]
 _COMPARED = sorted(name for name in HISTORY if name != "id")
@@ -33,7 +33,7 @@ def remove_copies(history: DataFrame, repaired_path: str, audit_path: str) -> Da
     """Write the history with one row per coin and time, and the removed rows for audit; return the former.
 
     Only keys, ids and prices are shuffled to find the copies. While these are few, Spark joins
-    them to the full rows without moving those.
+    them to the full rows without moving those. Both paths must be new or empty.
     """
     history = history.drop("copies", "price_revised")
     with Scratch(history.sparkSession, "copies") as scratch:
@@ -44,7 +44,7 @@ def remove_copies(history: DataFrame, repaired_path: str, audit_path: str) -> Da
         )
         removed = history.join(repeats, _OBSERVATION).where("id <> kept_id").selectExpr(*history.columns, "kept_id")
         repaired, _ = run_together(
-            history.sparkSession, lambda: stored(kept, repaired_path), lambda: write_table(removed, audit_path)
+            history.sparkSession, lambda: stored(kept, repaired_path), lambda: write_new_table(removed, audit_path)
         )
     return repaired
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.ranking import greatest
-from quotemill.sources.tables import write_table
+from quotemill.sources.tables import write_new_table
 
 HELD_OUT_DAYS = 14
 
@@ -21,8 +21,8 @@ def is_held_out(daily: DataFrame, days: int = HELD_OUT_DAYS) -> Column:
 
 
 def save_model(spark: SparkSession, model: object, path: str) -> None:
-    """Write a model's numbers as one JSON document."""
-    write_table(spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(model)))), path, file_format="text")
+    """Write a model's numbers as one JSON document, into a new or empty folder."""
+    write_new_table(spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(model)))), path, file_format="text")
 
 
 def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model:

@@ -52,6 +52,13 @@ def write_table(
     rows.write.save(path, file_format, mode, list(partition_by), partitionOverwriteMode=overwrite, **options)
 
 
+def write_new_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+    """Write a table where there is nothing yet, so that a mistyped path cannot cost any data."""
+    if Folder(rows.sparkSession, path).names():
+        raise FileExistsError(f"{path} is not empty; give a new folder")
+    write_table(rows, path, partition_by, file_format=file_format, mode="append")
+
+
 def write_batches(rows: DataFrame, path: str, file_format: str = "parquet", below: Sequence[str] = ()) -> None:
     """Give each batch a folder of its own, replacing it if it exists, so that a replay doubles nothing."""
     write_table(
@@ -72,8 +79,8 @@ def read_batches(
 
 
 def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows`` and return them as read back."""
-    write_table(rows, path, partition_by)
+    """Write ``rows`` as a new Parquet table and return them as read back."""
+    write_new_table(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
@@ -96,6 +103,11 @@ def inlined(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
 
 
+def joined_by_batch(batches: DataFrame, details: DataFrame) -> DataFrame:
+    """Left-join two ``inlined`` tables on ``batch_id``. One task does that without a broadcast or a shuffle."""
+    return batches.coalesce(1).join(details.coalesce(1).hint("shuffle_hash"), "batch_id", "left")
+
+
 def read_days(table: Folder, schema: StructType, day: str, days: Sequence[date | str | None]) -> DataFrame:
     """The given days of a table that is partitioned by ``day``, without listing its other days."""
     reader = table.spark.read.schema(schema).option("basePath", table.path)
