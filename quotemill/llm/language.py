@@ -28,6 +28,9 @@ _PENALTY = -16.0
 # Features are filed by their length in characters, and whole words under this one.
 _WHOLE_WORD = 0
 
+# A longer run of letters is learned, and therefore scored, by its n-grams alone. That bounds a feature's size.
+_LONGEST_WORD = 64
+
 _TEXTS_AT_ONCE = 2000
 
 
@@ -43,7 +46,7 @@ def _feature_counts(words: DataFrame, longest_ngram: int) -> DataFrame:
     whole = F.col("length") == _WHOLE_WORD
     return (
         lengths.withColumn("piece", F.explode(F.when(whole, F.array("word")).otherwise(ngrams)))
-        .where(F.length("piece") >= F.col("length"))
+        .where(F.length("piece").between(F.col("length"), _LONGEST_WORD))
         .withColumn("feature", F.when(whole, F.col("piece")).otherwise(F.left("piece", "length")))
         .groupBy("lang", "length", "feature")
         .agg(F.sum("count").alias("count"))
@@ -120,8 +123,9 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from ``text`` and non-null ``lang``, on a sample of about ``docs_per_language`` rows at most.
 
-        The model keeps at most ``max_features`` frequent features, shared equally by the languages and
-        lengths. That bounds what is collected, and the broadcast, which has four bytes per feature and language.
+        The model keeps at most ``max_features`` frequent features of up to 64 characters, shared equally by the
+        languages and lengths. That bounds what is collected and broadcast: the features, and four bytes for each
+        feature and language.
         """
         labelled = docs.where("lang is not null").select("doc_id", "text", F.col("lang").cast("string"))
         with Scratch(docs.sparkSession, "language") as scratch:

@@ -62,3 +62,11 @@ def test_the_query_is_accurate_on_held_out_documents(spark, given_dir):
     found = rows_of(queries.document_languages(spark, given_dir))
     right = [row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]]
     assert len(found) == len(truth) and len(right) > 0.2 * len(found) and sum(right) >= 0.98 * len(right)
+
+
+def test_an_endless_word_does_not_swell_the_model(spark):
+    rows = [(1, "ab" * 50_000, "first"), (2, "xyz" * 50_000, "second")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = LanguageModel.fit(docs)
+    assert len(repr(model.tables.value)) < 5000
+    assert values(model.identify(docs), "doc_id", "lang_pred") == [(1, "first"), (2, "second")]
