@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from quotemill.llm.text import ROW_KEY, ascii_lower, id_or_zero, row_hash, row_key, text_or_empty
 from quotemill.sources.scratch import broadcast_if_small, materialize
 
-# Digits, ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Everything in ASCII but digits and letters.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Each document ends with a posting of this term, which no word equals. Its position is the document's length.
 _END = ""
@@ -26,7 +26,8 @@ _CANDIDATE = [*ROW_KEY, "phrase_id", "start"]
 
 
 def _words() -> Column:
-    return F.transform(F.regexp_extract_all(text_or_empty(), F.lit(_WORD), 0), ascii_lower)
+    """The words as written. They are put in lower case once exploded, where Spark generates code for it."""
+    return F.array_remove(F.split(text_or_empty(), _BETWEEN_WORDS), "")
 
 
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -34,7 +35,7 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     phrases = F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))
     windows = benchmark.select("item_id", _words().alias("words")).select("item_id", F.explode(phrases).alias("phrase"))
-    return windows.where("phrase <> ''").distinct()
+    return windows.where("phrase <> ''").withColumn("phrase", ascii_lower(F.col("phrase"))).distinct()
 
 
 def _numbered(phrases: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ class PositionalIndex:
         """Index every word of ``docs``, or just those in the ``term`` column of ``vocabulary``. Nothing is shuffled."""
         texts = docs.select("doc_id", row_hash().alias("row_hash"), F.array_append(_words(), _END).alias("terms"))
         postings = texts.select("doc_id", "row_hash", F.posexplode_outer("terms").alias("position", "term"))
+        postings = postings.withColumn("term", ascii_lower(F.col("term")))
         if vocabulary is not None:
             end = docs.sparkSession.range(1, numPartitions=1).select(F.lit(_END))
             terms = materialize(vocabulary.select("term").union(end).distinct(), "vocabulary")

@@ -18,9 +18,10 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A-Z and nothing else. For ASCII text ``lower`` does just that, and is much faster."""
+    """Lower-case A-Z and nothing else. The slow ``translate`` is left for texts that mix them with non-ASCII."""
     is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
+    translated = F.translate(text, _CAPITALS, _CAPITALS.lower())
+    return F.when(is_ascii, F.lower(text)).when(text.rlike("[A-Z]"), translated).otherwise(text)
 
 
 def word_count(text: Column) -> Column:
