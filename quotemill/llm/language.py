@@ -6,6 +6,7 @@ greatest length at which it has any. A text's language is the one with the highe
 """
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat
@@ -33,9 +34,28 @@ _LONGEST_WORD = 64
 
 _TEXTS_AT_ONCE = 2000
 
+# A word starts at a letter and runs over letters and combining marks.
+_BETWEEN_WORDS = r"^\PL+|[^\pL\pM]\PL*"
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}[\p{L}\p{M}]*+"), 0)
+
+def _words(tokens: pa.Array) -> pa.ListArray:
+    """The words of each token, in lower case. A token is what white space parts, punctuation and all."""
+    pieces = pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(tokens), _BETWEEN_WORDS, " "), " ")
+    is_word = pc.not_equal(pieces.values, "")
+    words_before = np.append(0, np.cumsum(is_word))[pieces.offsets.to_numpy()]
+    return pa.ListArray.from_arrays(words_before, pieces.values.filter(is_word))
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """The ``count`` of each ``word`` per ``lang``. Tokens are counted first, so each is cut into words only once."""
+
+    @F.arrow_udf("array<string>")
+    def words(tokens: pa.Array) -> pa.Array:
+        return _words(tokens)
+
+    tokens = docs.select("lang", F.explode(F.split(text_or_empty(), r"\s+")).alias("token"))
+    counted = tokens.groupBy("lang", "token").count().withColumn("word", F.explode_outer(words("token")))
+    return counted.where("word is not null").groupBy("lang", "word").agg(F.sum("count").alias("count"))
 
 
 def _feature_counts(words: DataFrame, longest_ngram: int) -> DataFrame:
@@ -89,14 +109,23 @@ def _score_words(words: list[str], features: dict[int, dict[str, int]], weights:
     return scores
 
 
-def _identify(model: Broadcast, texts: pa.ListArray) -> pa.StructArray:
-    """Language and score of each list of words. Every distinct word is scored once."""
+def _sum_over(lists: pa.ListArray, measure: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """For each list, the sum of the rows that ``measure`` gives its strings; it sees each distinct string once."""
+    strings, owners = lists.flatten().dictionary_encode(), pc.list_parent_indices(lists).to_numpy()
+    return _sum_by(owners, strings.indices.to_numpy(), measure(strings.dictionary), len(lists))
+
+
+def _identify(model: Broadcast, texts: pa.Array) -> pa.StructArray:
+    """Language and score of each text. Words add up to tokens, and tokens to texts."""
     languages, features, weights = model.value
-    words, n_words = texts.flatten().dictionary_encode(), pc.list_value_length(texts).to_numpy()
-    scores = _score_words(words.dictionary.to_pylist(), features, weights)
-    owners, rows = np.repeat(np.arange(len(texts)), n_words), words.indices.to_numpy()
-    sums = _sum_by(owners, rows, scores, len(texts))
-    familiar = np.bincount(owners, scores.any(axis=1)[rows], len(texts)) / np.maximum(n_words, 1)
+
+    def measure(words: pa.Array) -> np.ndarray:
+        scores = _score_words(words.to_pylist(), features, weights)
+        return np.column_stack([np.ones(len(words)), scores.any(axis=1), scores])
+
+    totals = _sum_over(pc.ascii_split_whitespace(texts), lambda tokens: _sum_over(_words(tokens), measure))
+    n_words, sums = totals[:, 0], totals[:, 2:]
+    familiar = totals[:, 1] / np.maximum(n_words, 1)
     odds = np.exp((sums - sums.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_words, 1))[:, None])
     best = np.where(n_words > 0, np.array(languages, object)[sums.argmax(axis=1)], UNDETERMINED)
     score = familiar / odds.sum(axis=1)
@@ -131,8 +160,7 @@ class LanguageModel:
         with Scratch(docs.sparkSession, "language") as scratch:
             rates = scratch.keep(labelled.groupBy("lang").agg((docs_per_language / F.count("*")).alias("rate")))
             sample = labelled.join(broadcast_if_small(rates), "lang").where(uniform("doc_id", "text") < F.col("rate"))
-            words = sample.select("lang", F.explode(_words()).alias("word")).groupBy("lang", "word").count()
-            counts = scratch.keep(_feature_counts(words, longest_ngram))
+            counts = scratch.keep(_feature_counts(_word_counts(sample), longest_ngram))
             limit = max_features // (max(1, rates.count()) * (longest_ngram + 1))
             learned = _most_frequent(counts, limit, scratch).toArrow().to_pydict()
 
@@ -155,7 +183,7 @@ class LanguageModel:
             starts = range(0, max(1, len(texts)), _TEXTS_AT_ONCE)
             return pa.concat_arrays([identify(texts.slice(start, _TEXTS_AT_ONCE)) for start in starts])
 
-        return F.arrow_udf(predict, "lang_pred string, score double")(_words())
+        return F.arrow_udf(predict, "lang_pred string, score double")(text_or_empty())
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score`` of every row."""

@@ -1,10 +1,14 @@
 import random
 from math import exp, log
 
+import pyarrow as pa
 import pytest
+import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quotemill.llm import queries
-from quotemill.llm.language import LanguageModel
+from quotemill.llm.language import LanguageModel, _words
 from tests.llm.corpora import documents, given_sql, odd_rows, prose, texts
 from tests.support import rows_of, values
 
@@ -18,6 +22,18 @@ def model(spark):
     return LanguageModel.fit(documents(spark, rows + odd_rows()), docs_per_language=30, max_features=1500)
 
 
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text("aZéЖ漢\u0301\u00a0\x00-'7😀", max_size=8), max_size=5))
+def test_words_are_the_runs_of_letters_and_their_marks(tokens):
+    expected = [regex.findall(r"\p{L}[\p{L}\p{M}]*", token.lower()) for token in tokens]
+    assert _words(pa.array(tokens, pa.string())).to_pylist() == expected
+
+
+def test_punctuation_parts_words_as_white_space_does(spark, model):
+    found = values(model.identify(texts(spark, "kari léou mune", " (Kari),LÉOU\n--\t7mune. ")), "lang_pred", "score")
+    assert found[0][0] == "north" and found[1] == pytest.approx(found[0])
+
+
 def test_a_known_word_outranks_its_letters_and_unseen_words_back_off(spark):
     tiny = LanguageModel.fit(documents(spark, [(1, "zz zz zz both", "a"), (2, "zzzzq both both both", "b")]))
     found = values(tiny.identify(texts(spark, "ZZ", "both", "zzzzzz", "xqx", "both both both both")))
