@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,24 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
 
 
+def read_with_settings(
+    spark: SparkSession, settings: Mapping[str, str], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """``read`` files under the settings that the user has not set, for as long as the result is used.
+
+    Spark lists and splits files by the settings of the session that opened them. So they are opened in a copy
+    of the session and handed back through a view, and no other reader is affected.
+    """
+    own, view = spark.newSession(), f"files_{uuid4().hex}"
+    for key, value in {**settings, **spark.conf.getAll}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    read(own).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a block; lost blocks are recomputed."""

@@ -7,14 +7,18 @@ Two layouts are read, also side by side:
 * files named ``…yyyyMMdd_HHmmss.json`` or ``…yyyyMMdd_HHmmss_p<page>.json``, at any depth.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from pathlib import Path
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import batch_day
-from quotemill.session import run_together, shuffle_partitions
-from quotemill.sources.files import NO_VALUE, Folder
+from quotemill.session import read_with_settings, run_together, shuffle_partitions
+from quotemill.sources.files import NO_VALUE, Folder, partition_name
+from quotemill.sources.scratch import Scratch
 from quotemill.sources.tables import BATCH_FOLDERS, empty_table
 
 PAGE = ["batch_id", "page"]
@@ -24,6 +28,15 @@ LANDED_FILE = {"file_name": "string", "batch_id": "string", "page": "int", "body
 PAGES_PER_FOLDER = 1000
 
 _NAMES = "_names"
+_RUN_FOLDERS = (*BATCH_FOLDERS, "page")
+
+
+def _small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Many pages to a task. By default Spark looks up each path in a task of its own, and adds 4 MB to its size."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
 
 
 def _folder_value(key: str) -> str:
@@ -92,8 +105,12 @@ def watch_landing(
     ``max_age`` older than the newest. By default that is never, so that no late file is dropped.
     """
     archiving = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_arrival, maxFileAge=max_age, **archiving)
-    return _describe(reader.text(folder, wholetext=True, recursiveFileLookup=True), "value")
+
+    def watch(session: SparkSession) -> DataFrame:
+        reader = session.readStream.options(maxFilesPerTrigger=files_per_arrival, maxFileAge=max_age, **archiving)
+        return _describe(reader.text(folder, wholetext=True, recursiveFileLookup=True), "value")
+
+    return read_with_settings(spark, _small_file_settings(spark), watch)
 
 
 def batch_days(rows: DataFrame) -> list[str]:
@@ -122,18 +139,57 @@ def _in_runs(pages: DataFrame) -> DataFrame:
     return spread.withColumn("run", F.expr(start)).withColumn("run", F.expr(f"last(run, true) {ordered}"))
 
 
+def _write_mounted(files: DataFrame, landing: Folder) -> None:
+    """Write the files aside, each task its own runs, and move the runs into place once all are whole."""
+    with Scratch(landing.spark, "pages", parent=f"{landing.path}/_drafts") as draft:
+        aside, root, stamp = draft.mounted_path(), landing.mounted_path(), uuid4().hex
+
+        def write(task: int, rows: Iterable[Row]) -> Iterable[Path]:
+            written = Counter()
+            for *keys, body in rows:
+                run = Path(*map(partition_name, _RUN_FOLDERS, keys))
+                unfinished = Path(aside, run, f".{uuid4().hex}")
+                unfinished.parent.mkdir(parents=True, exist_ok=True)
+                unfinished.write_bytes((body or b"") + b"\n")
+                unfinished.replace(unfinished.with_name(f"part-{task:05}-{stamp}.c{written[run]:03}.txt"))
+                written[run] += 1
+            return list(written)
+
+        for run in set(files.selectExpr(*_RUN_FOLDERS, "binary(body)").rdd.mapPartitionsWithIndex(write).collect()):
+            source, target = Path(aside, run), Path(root, run)
+            if target.exists():
+                for file in list(source.iterdir()):
+                    file.rename(target / file.name)
+            else:
+                target.parent.mkdir(parents=True, exist_ok=True)
+                source.rename(target)
+
+
+def _write_files(files: DataFrame, landing: Folder) -> None:
+    """One file per row, numbered in the order of the rows within each run's folder.
+
+    On a mounted file system, Hadoop without its native library starts two ``chmod`` processes for every file,
+    which takes many times as long as writing a page. There the tasks create the files themselves.
+    """
+    if landing.mounted_path() is None:
+        writer = files.write.partitionBy(*_RUN_FOLDERS).option("maxRecordsPerFile", 1).mode("append")
+        writer.text(landing.path, compression="none")
+    else:
+        _write_mounted(files, landing)
+
+
 def land(pages: DataFrame, folder: str) -> None:
     """Write each row's ``body`` as the new file of its batch and page, ending in a line break.
 
     Rows that share a page need a ``file_name`` each. Such names are kept in a table beside the files, so they
     may be any text; ``with_given_names`` looks them up.
     """
-    Folder(pages.sparkSession, folder).create()
+    landing = Folder(pages.sparkSession, folder)
+    landing.create()
     runs = _in_runs(pages)
     files = runs.select(batch_day("batch_id").alias("batch_day"), "batch_id", "run", "page", "body")
     ordered = files.sortWithinPartitions(*BATCH_FOLDERS, "run", "page").drop("page").withColumnRenamed("run", "page")
-    writer = ordered.write.partitionBy(*BATCH_FOLDERS, "page").option("maxRecordsPerFile", 1).mode("append")
-    writes = [lambda: writer.text(folder, compression="none")]
+    writes = [lambda: _write_files(ordered, landing)]
     if "file_name" in pages.columns:
         names = runs.selectExpr(f"{_RUN_FILE_NAME} as file_name", "file_name as given_name")
         writes.append(lambda: names.write.mode("append").parquet(f"{folder}/{_NAMES}/table"))

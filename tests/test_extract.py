@@ -5,6 +5,9 @@ import random
 from pathlib import Path
 from urllib.parse import unquote
 
+import pytest
+from py4j.protocol import Py4JJavaError
+
 from quotemill.jobs.ingest import extract
 from quotemill.schemas import REQUEST_LOG
 from quotemill.sources.endpoint import HttpEndpoint, RecordedEndpoint, listing_pages
@@ -78,6 +81,28 @@ def test_consecutive_pages_share_a_folder_and_keep_their_numbers(spark, tmp_path
     assert {Path(name).parent.name for name in data_files(str(tmp_path))} == {"page=1", "page=997", "page=1000"}
 
 
+def test_a_mounted_folder_gets_the_same_pages_as_any_other_and_no_side_files(spark, tmp_path):
+    (tmp_path / "store").mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.pages.link./store", f"file://{tmp_path}/store")
+    pages = spark.createDataFrame(
+        [("a=b", 1, "ж"), ("a=b", 2, None), ("a=b", 4, "[]"), ("", 1, "x")], "batch_id string, page int, body string"
+    )
+    mounted, other = f"{tmp_path}/mounted", "viewfs://pages/store/landing"
+    for folder in (mounted, other):
+        land(pages, folder)
+        land(pages.where("page = 4"), folder)
+    assert values(read_landing(spark, mounted)) == values(read_landing(spark, other))
+    assert len([path for path in Path(mounted).rglob("*") if path.is_file()]) == 5
+
+
+def test_a_landing_that_fails_while_writing_leaves_no_page(spark, tmp_path):
+    too_long_for_a_folder = "z" * 300
+    pages = spark.createDataFrame([(name,) for name in (*"abcdefgh", too_long_for_a_folder)], "batch_id string")
+    with pytest.raises(Py4JJavaError):
+        land(pages.selectExpr("batch_id", "1 as page", "'[]' as body"), str(tmp_path))
+    assert not values(read_landing(spark, str(tmp_path)))
+
+
 def test_a_flat_folder_of_stamped_files_is_read_too_even_those_of_no_length(spark, tmp_path):
     files = {
         "a b_20250101_100000.json": ("20250101_100000", 1, "[]"),

@@ -122,6 +122,22 @@ def test_each_file_is_loaded_or_refused_once_by_itself(spark, warehouse):
     assert [values(rows, "page") for rows in quarantined.values()] == [[(1,)], [(2,), (2,)], [(3,)]]
 
 
+def test_an_arrival_of_many_files_is_listed_and_read_by_few_tasks(spark, warehouse):
+    cores, tracker = spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    Path(warehouse.landing).mkdir(parents=True)
+    for page in range(100 * cores):
+        Path(warehouse.landing, f"20250101_100000_p{page}.json").write_text("[]")
+    files, pages = watch_landing(spark, warehouse.landing, 100 * cores), []
+    job = StreamJob(files, lambda rows, _: pages.extend(values(rows, "page")), warehouse.checkpoints, lambda: files)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert pages == [(page,) for page in range(100 * cores)]
+    assert max(tasks) <= cores + 1 and files.sparkSession is spark
+
+
 def test_a_late_row_joins_the_spells_that_it_bridges(inbox, tmp_path):
     stream, deliver = inbox
     job = market.listing_spells(stream, str(tmp_path))
