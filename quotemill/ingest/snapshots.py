@@ -1,6 +1,7 @@
 """Taking snapshot bodies apart into their JSON elements."""
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,11 +24,12 @@ def parse_bodies(files: DataFrame) -> DataFrame:
     repeats, the last value counts.
 
     Spark's parser stops after the first JSON value and overlooks whatever follows. So the body is
-    parsed as the first item of a list whose second item is the body's own hash: that item is found
+    parsed as the first item of a list whose second item is a random mark: that item is found
     only if the body was exactly one value. Only the bodies that fail get a second reading, in Python.
     """
-    parsed = files.selectExpr("*", "try_parse_json('[' || body || ',' || xxhash64(body) || ']') as _pair")
-    checked = parsed.selectExpr("*", "try_variant_get(_pair, '$[1]', 'bigint') <=> xxhash64(body) as _valid")
+    mark = uuid4().hex
+    parsed = files.selectExpr("*", f"""try_parse_json('[' || body || ',"{mark}"]') as _pair""")
+    checked = parsed.selectExpr("*", f"try_variant_get(_pair, '$[1]', 'string') <=> '{mark}' as _valid")
     second = F.arrow_udf(_reread, "valid boolean, elements array<string>")(F.expr("if(_valid, null, binary(body))"))
     elements = """
         if(

@@ -11,8 +11,12 @@ from quotemill.functions.json_values import is_missing, string_value, to_number
 from quotemill.functions.times import batch_time
 from quotemill.ingest.snapshots import UNREADABLE, members, snapshot_elements
 from quotemill.schemas import INTEGER_COLUMNS, NUMBER_COLUMNS, PLACE, PROCESSED, REQUIRED_KEYS, SOURCE_KEYS
+from quotemill.session import default_settings
 from quotemill.sources.scratch import Scratch
 
+# Fused into one method, a record's conversions exceed the 8,000 bytes that the JVM compiles, and are interpreted.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 @dataclass(frozen=True)
 class Transformed:
@@ -22,7 +26,8 @@ class Transformed:
 
     def kept_in(self, scratch: Scratch) -> "Transformed":
         """Parse the files now, once, for callers that use several of the views."""
-        return Transformed(scratch.keep(self.outcomes))
+        with default_settings(self.outcomes.sparkSession, _SHORT_METHODS):
+            return Transformed(scratch.keep(self.outcomes))
 
     @property
     def records(self) -> DataFrame:

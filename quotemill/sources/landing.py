@@ -65,7 +65,10 @@ def _describe(files: DataFrame, body: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    def scan(session: SparkSession) -> DataFrame:
+        return session.read.load(paths, "binaryFile", recursiveFileLookup=True).select("_metadata", "content")
+
+    return read_with_settings(spark, _small_file_settings(spark), scan)
 
 
 def _listing(files: DataFrame) -> DataFrame:

@@ -103,6 +103,16 @@ def test_a_landing_that_fails_while_writing_leaves_no_page(spark, tmp_path):
     assert not values(read_landing(spark, str(tmp_path)))
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for page in range(100 * cores):
+        (tmp_path / f"20250101_100000_p{page}.json").write_text("[]")
+    files = read_landing(spark, str(tmp_path))
+    tasks = values(files.selectExpr("spark_partition_id()"))
+    assert len(tasks) == 100 * cores and len(set(tasks)) <= cores + 1
+    assert files.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_a_flat_folder_of_stamped_files_is_read_too_even_those_of_no_length(spark, tmp_path):
     files = {
         "a b_20250101_100000.json": ("20250101_100000", 1, "[]"),

@@ -13,6 +13,7 @@ from quotemill.ingest.oversized import reread
 from quotemill.ingest.transform import transform
 from quotemill.plans.ingest import json_snapshot_scan
 from quotemill.schemas import REQUIRED_KEYS
+from quotemill.sources.scratch import Scratch
 from quotemill.sources.tables import table_path
 from tests.samples import coin_record, files_of, snapshot
 from tests.support import rows_of, values
@@ -87,6 +88,15 @@ def test_any_json_value_converts_as_it_would_by_hand(spark, samples):
         assert (BAD if row["reason"] else row[key]) == _convert_by_hand(value, key == "market_cap"), (key, value)
 
 
+def test_records_are_converted_by_methods_that_the_jvm_compiles(spark, monkeypatch):
+    setting, keep, limits = "spark.sql.codegen.hugeMethodLimit", Scratch.keep, []
+    monkeypatch.setattr(Scratch, "keep", lambda *given: limits.append(spark.conf.get(setting)) or keep(*given))
+    transformed = transform(files_of(spark, snapshot(BATCH, 1, _listing("market_cap")), snapshot(BATCH, 2, "[1] x")))
+    with Scratch(spark, "test") as scratch:
+        assert values(transformed.kept_in(scratch).outcomes) == values(transformed.outcomes)
+    assert limits == ["8000"] and spark.conf.get(setting, None) is None
+
+
 def test_true_zeros_can_be_kept(spark):
     files = files_of(spark, snapshot(BATCH, 1, [coin_record(price_change_24h=0, market_cap=0, ath=False, atl="")]))
     records = transform(files, zero_as_null=False).records
