@@ -8,11 +8,15 @@ from pyspark.sql.types import StructType
 
 from quotemill.functions.times import batch_day
 from quotemill.schemas import TABLES, ddl
+from quotemill.session import default_settings
 from quotemill.sources.files import Folder
 
 # Everything that a run produces is filed under its day and its stamp.
 BATCH_FOLDERS = ("batch_day", "batch_id")
 
+# A folder takes time however few bytes it holds. By size alone, Spark would leave all small ones to a single task.
+_SPREAD_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -61,13 +65,14 @@ def write_new_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
 
 def write_batches(rows: DataFrame, path: str, file_format: str = "parquet", below: Sequence[str] = ()) -> None:
     """Give each batch a folder of its own, replacing it if it exists, so that a replay doubles nothing."""
-    write_table(
-        rows.withColumn("batch_day", batch_day("batch_id")),
-        path,
-        (*BATCH_FOLDERS, *below),
-        keep_other_partitions=True,
-        file_format=file_format,
-    )
+    with default_settings(rows.sparkSession, _SPREAD_SMALL_FOLDERS):
+        write_table(
+            rows.withColumn("batch_day", batch_day("batch_id")),
+            path,
+            (*BATCH_FOLDERS, *below),
+            keep_other_partitions=True,
+            file_format=file_format,
+        )
 
 
 def read_batches(

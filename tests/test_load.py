@@ -18,7 +18,7 @@ from quotemill.sources.files import Folder
 from quotemill.sources.history import History
 from quotemill.sources.merged import Version
 from quotemill.sources.scratch import Scratch
-from quotemill.sources.tables import read_table
+from quotemill.sources.tables import read_batches, read_table, write_batches
 from quotemill.warehouse import Warehouse
 from tests.samples import (
     at,
@@ -245,3 +245,13 @@ def test_hourly_ingest_restarts_without_loading_twice_and_reports_each_loaded_ru
         "transformation": {"records_transformed": 2, "processing_time": "20250101_010000"},
         "loading": {"records_loaded": 2, "total_records_in_db": 5, "load_timestamp": "2025-01-05T00:00:00.000000"},
     }
+
+
+def test_many_small_batches_are_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    reports = session.range(40).selectExpr("string(id) as batch_id", "id as records")
+    write_batches(reports, str(tmp_path), "json")
+    writers = [path.name.split("-")[1] for path in tmp_path.rglob("part-*.json")]
+    assert len(writers) == 40 and len(set(writers)) >= min(2, spark.sparkContext.defaultParallelism)
+    assert values(read_batches(session, str(tmp_path), dict(reports.dtypes), "json")) == values(reports)
